@@ -33,10 +33,10 @@ class Folder:
         child.create()
         return child
 
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def read_text(self, name: str) -> str:

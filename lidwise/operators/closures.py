@@ -59,13 +59,14 @@ class Closures:
     def readings(self) -> DataFrame:
         """Each closure's own readings, with its bounds.
 
-        ``micros`` is the reading's time as a number, and ``elapsed`` its seconds since the start.
+        ``micros`` is the reading's time as a number. ``elapsed`` and ``elapsed_micros`` are the
+        seconds and the microseconds since the closure's start.
         """
         return self._attach("is_closure")
 
     def run_readings(self) -> DataFrame:
         """Like ``readings``, but for all runs; ``first_tick`` tells those of one instant apart."""
-        return self._attach("true", "first_tick", "last_tick")
+        return self._attach("true", "first_tick")
 
     def buffered_readings(
         self, buffer_seconds: float, labels: DataFrame | None = None
@@ -140,6 +141,7 @@ class Closures:
                 "active_start",
                 "active_end",
                 "tick >> 2 AS micros",
+                "(tick >> 2) - (first_tick >> 2) AS elapsed_micros",
                 "((tick >> 2) - (first_tick >> 2)) / 1e6 AS elapsed",
                 *extra,
             )

@@ -103,8 +103,8 @@ def step_rates(closures: Closures) -> DataFrame:
             .agg(
                 *merged_air(),
                 F.count_if("is_jump").alias("jumps"),
-                _overall_rate("NOT no_ch4").alias("total_rate"),
-                _overall_rate("NOT no_ch4 AND NOT is_jump").alias("diffusive_rate"),
+                overall_rate("NOT no_ch4").alias("total_rate"),
+                overall_rate("NOT no_ch4 AND NOT is_jump").alias("diffusive_rate"),
             )
             .where("total_rate IS NOT NULL")
         )
@@ -112,7 +112,8 @@ def step_rates(closures: Closures) -> DataFrame:
     return closures.analyse(rates)
 
 
-def _overall_rate(which_steps: str) -> Column:
+def overall_rate(which_steps: str) -> Column:
+    """Aggregate: the rise of the steps that meet a SQL condition, over their seconds."""
     return F.expr(
         f"sum(rise) FILTER (WHERE {which_steps}) / sum(seconds) FILTER (WHERE {which_steps})"
     )

@@ -6,11 +6,8 @@ Those that write take an ``output_dir``; without one they use a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from lidwise.plans.extraction import accounting, all_pairs, job, periods, sessions
-from lidwise.plans.ingest.loading import quarantine_lines
 from lidwise.schemas import PERIOD
-from lidwise.scratch import materialize, scratch_folder
-from lidwise.sinks.store import Store
-from lidwise.sources.logger_text import accepted_readings, check_lines
+from lidwise.scratch import scratch_folder
 from lidwise.sources.tables import Trial
 
 
@@ -86,9 +83,8 @@ def extract_from_logger_files(
 ) -> DataFrame:
     """A first look at the sessions in logger text that has not been loaded yet."""
     folder = output_dir or scratch_folder(spark, "exports")
-    checked = materialize(check_lines(Trial(spark, data_dir).table("logger_lines")))
-    quarantine_lines(Store(spark, f"{folder}/rejected"), checked)
-    job.extract(materialize(accepted_readings(checked)), folder, formats=["csv"], row_exports=[])
+    readings = job.readings_from_lines(Trial(spark, data_dir).table("logger_lines"), folder)
+    job.extract(readings, folder, formats=["csv"], row_exports=[])
     return job.read_summary(spark, folder).select(*PERIOD, "total_records")
 
 

@@ -142,11 +142,11 @@ def resample(closures: Closures, grid_seconds: int = 5, max_gap_seconds: int = 3
     def on_grid(readings: DataFrame, series: Series) -> DataFrame:
         points = (
             readings.where(is_finite("ch4"))
-            .groupBy(*CLOSURE_KEY, "micros", F.expr("bigint(rint(elapsed * 1e6)) AS offset"))
+            .groupBy(*CLOSURE_KEY, "micros", "elapsed_micros")
             .agg(F.avg("ch4").alias("ch4"))
         )
         # A point answers for the grid times from its own up to, but not at, the next point's.
-        offset, gap = F.col("offset"), F.col("next.micros") - F.col("micros")
+        offset, gap = F.col("elapsed_micros"), F.col("next.micros") - F.col("micros")
         reach = F.when(gap <= max_gap_seconds * MICROS_PER_SECOND, gap - 1).otherwise(0)
         first, last = floor_div(offset + (grid - 1), grid), floor_div(offset + reach, grid)
         past_point = F.col("step") * grid - offset

@@ -75,9 +75,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def adopt_readings(store: Store, readings: DataFrame) -> None:
     """Start the stored ``READINGS`` from an existing table, unless that has been done."""
-    if not store.has_applied("adopt readings"):
-        with store.update("adopt readings") as update:
-            update.append(READINGS, readings.withColumn("fix_id", F.lit(None)))
+    unfixed = readings.withColumn("fix_id", F.lit(None))
+    store.apply_batch("adopted", 0, lambda _, update, rows: update.append(READINGS, rows), unfixed)
 
 
 def append_lines(store: Store, lines: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def archive_readings(store: Store, readings: DataFrame) -> None:
     measurements = conform(readings)
     with store.update() as update:
         update.replace(ARCHIVE, measurements.where(has_key()))
-        update.replace(UNPLACED_READINGS, measurements.where(~has_key()).hint("rebalance"))
+        update.replace(UNPLACED_READINGS, measurements.where(~has_key()))
 
 
 def archive_contents(store: Store) -> DataFrame:

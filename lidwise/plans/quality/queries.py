@@ -60,7 +60,7 @@ def chamber_duty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyser_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times when two chambers on one analyser were shut together."""
     trial = Trial(spark, data_dir)
-    return screening.analyser_conflicts(trial.closures, trial.chambers)
+    return screening.analyser_conflicts(trial.closures.periods(), trial.chambers)
 
 
 def disturbed_closures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,13 +97,13 @@ def daily_duty(periods: DataFrame) -> DataFrame:
     )
 
 
-def analyser_conflicts(closures: Closures, chambers: DataFrame) -> DataFrame:
+def analyser_conflicts(periods: DataFrame, chambers: DataFrame) -> DataFrame:
     """Closures of two chambers on one analyser that overlap, so that their air was mixed.
 
     Of two overlapping closures, the later starts within the other: a join of starts to intervals.
     """
-    analysers = chambers.select("chamber_id", "analyser_id")
-    periods = closures.stored().periods().join(analysers, "chamber_id")
+    analysers = chambers.select("chamber_id", "analyser_id").dropna()
+    periods = materialize(periods.select(*PERIOD).join(analysers, "chamber_id"))
     later = periods.toDF("later_chamber", "later_start", "later_end", "analyser_id")
     one = "struct(chamber_id, active_start)"
     other = "struct(later_chamber AS chamber_id, later_start AS active_start)"

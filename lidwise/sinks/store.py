@@ -8,7 +8,7 @@ reader keeps the version it started with. Nothing is ever deleted. One job write
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -51,6 +51,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._versions = self.folder / "_versions"
+        self._version = {"number": 0, "batches": {}, "tables": {}}
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Empty if never written."""
@@ -60,36 +61,52 @@ class Store:
         reader = self.spark.read.schema(ddl(table.types))
         return reader.parquet(*(f"{self.folder.uri}/{path}" for path in paths))
 
-    def has_applied(self, label: str) -> bool:
-        """Whether an update with this label has taken effect; a replayed batch is then skipped."""
-        return label in self._latest()["labels"]
-
-    def live_paths(self) -> list[str]:
-        """The folders in use. An operator may delete the others once their readers are done."""
-        return sorted(path for paths in self._latest()["tables"].values() for path in paths)
-
     @contextmanager
-    def update(self, label: str | None = None) -> Iterator[Update]:
+    def update(self) -> Iterator[Update]:
         """Gather writes to any of the tables, and publish them together if none fails."""
         latest = self._latest()
-        update = Update(self.folder, dict(latest["tables"]))
+        update = Update(self.folder, dict(latest["tables"]), dict(latest["batches"]))
         yield update
         number = latest["number"] + 1
-        labels = [*latest["labels"], label] if label else latest["labels"]
-        version = {"number": number, "labels": labels, "tables": update.tables}
-        self._versions.publish_text(f"{number:010d}.json", json.dumps(version))
+        version = {"number": number, "batches": update.batches, "tables": update.tables}
+        self._versions.publish_text(_version_file(number), json.dumps(version))
+
+    def apply_batch(self, source: str, number: int, step: BatchStep, rows: DataFrame) -> None:
+        """Run ``step`` as one update, unless this or a later batch of ``source`` is already in."""
+        if number > self._latest()["batches"].get(source, -1):
+            with self.update() as update:
+                step(self, update, rows)
+                update.batches[source] = number
+
+    def compact(self, table: Table, dates: Collection[date] | None = None) -> None:
+        """Rewrite a table, or some partitions, that many small appends have fragmented."""
+        with self.update() as update:
+            update.replace(table, self.read(table, dates), dates)
+
+    def live_paths(self) -> list[str]:
+        """The folders in use. An operator may delete the others once their readers are done."""
+        return sorted(path for paths in self._latest()["tables"].values() for path in paths)
 
     def _latest(self) -> dict:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "labels": [], "tables": {}}
-        return json.loads(self._versions.read_text(names[-1]))
+        """Versions are numbered without gaps, so doubling steps find the last without a listing."""
+        number, step = self._version["number"], 1
+        while step:
+            if self._versions.contains(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._version["number"]:
+            self._version = json.loads(self._versions.read_text(_version_file(number)))
+        return self._version
 
 
 @dataclass
 class Update:
+    """Writes that are not visible yet: the store still reads as it did before the update."""
+
     folder: Folder
     tables: dict[str, list[str]]
+    batches: dict[str, int]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.tables[table.name] = self.tables.get(table.name, []) + self._write(table, rows)
@@ -105,11 +122,11 @@ class Update:
         target = (self.folder / table.name).new_child("write")
         path = target.uri.removeprefix(f"{self.folder.uri}/")
         rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.types.items()))
+        # Rebalancing gives a small table or partition one file, and a large one many tasks.
         if table.partitioning is None:
-            rows.write.mode("append").parquet(target.uri)
+            rows.hint("rebalance").write.mode("append").parquet(target.uri)
             return [path]
         column = table.partitioning.column
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         (
             rows.withColumn(column, F.expr(table.partitioning.expression))
             .hint("rebalance", column)
@@ -120,6 +137,13 @@ class Update:
         return [f"{path}/{name}" for name in target.names() if name.startswith(f"{column}=")]
 
 
+BatchStep = Callable[[Store, Update, DataFrame], None]
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _in_partitions(paths: list[str], dates: Collection[date]) -> list[str]:
     wanted = {day.isoformat() for day in dates}
     return [path for path in paths if path.rpartition("=")[2] in wanted]

@@ -11,6 +11,11 @@ from lidwise.schemas import LOGGER_HEADERS, ddl
 from lidwise.scratch import materialize
 from lidwise.sources.tables import conform
 
+try:
+    import duckdb
+except ImportError:
+    duckdb = None
+
 # Families of DuckDB types, each with the DuckDB and Spark type it is read as.
 _TYPE_FAMILIES = [
     (r"U?(TINY|SMALL|BIG|HUGE)?INT(EGER)?", "BIGINT", "bigint"),
@@ -30,9 +35,14 @@ def load_database_readings(
     """
     wanted = {name.lower() for pair in LOGGER_HEADERS.items() for name in pair}
     source = ".".join(_quoted(part) for part in table.split("."))
-    with _connect(path) as connection:
-        described = connection.execute(f"DESCRIBE {source}").fetchall()
-        [(row_ids,)] = connection.execute(f"SELECT max(rowid) + 1 FROM {source}").fetchall()
+    if duckdb is None:
+        raise ImportError("Reading a database file needs the duckdb package")
+    try:
+        with _connect(path) as connection:
+            described = connection.execute(f"DESCRIBE {source}").fetchall()
+            [(row_ids,)] = connection.execute(f"SELECT max(rowid) + 1 FROM {source}").fetchall()
+    except duckdb.Error as error:
+        raise ValueError(f"Cannot read table {table} in {path}: {error}") from error
     columns = {name: _read_as(kind) for name, kind, *_ in described if name.lower() in wanted}
     if not columns:
         raise ValueError(f"Missing columns: {table} has none of {', '.join(LOGGER_HEADERS)}")
@@ -56,10 +66,6 @@ def _scan(
 
 
 def _connect(path: str):
-    try:
-        import duckdb
-    except ImportError as error:
-        raise ImportError("Reading a database file needs the duckdb package") from error
     return duckdb.connect(str(path), read_only=True, config={"threads": 1})
 
 

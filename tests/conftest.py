@@ -5,6 +5,7 @@ import pytest
 
 from lidwise.session import start_session
 from lidwise.settings import BLOCK_SECONDS, MAX_BROADCAST_ROWS, MAX_FILE_ROWS, MAX_GROUP_ROWS
+from lidwise.sinks.store import Store
 from tests.awkward import write_awkward_trial
 from tests.support import settings, write_trial
 
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Queries this short finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -41,6 +44,11 @@ def empty_trial(tmp_path_factory) -> str:
     return write_trial(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that small data takes the routes meant for very large groups."""

@@ -44,6 +44,19 @@ def each_second(statuses: list[float | None], chamber: int = 1) -> list[dict]:
     return [reading(second, status, chamber) for second, status in enumerate(statuses)]
 
 
+def two_chambers() -> list[dict]:
+    """A reading each second, with CH4 at 2000 plus the second.
+
+    Chamber 1 is active at 10-14 and 25-28 of 40 seconds; chamber 2 at 0-2, 8 and 17-19 of 20.
+    """
+    statuses = {1: "0000000000111220000000000111100000000000", 2: "11100000100000000111"}
+    return [
+        reading(second, int(status), chamber, ch4=2000.0 + second)
+        for chamber, digits in statuses.items()
+        for second, status in enumerate(digits)
+    ]
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in TABLE_TYPES[table].items())
     return pa.Table.from_pylist(rows, schema)
@@ -97,7 +110,7 @@ def assert_same(
 ) -> None:
     """Equal columns, types and rows, in any row order; floats within a relative tolerance."""
     tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected)]
-    left, right = ([(field.name, str(field.type)) for field in t.schema] for t in tables)
+    left, right = ([(field.name, _type_name(field.type)) for field in t.schema] for t in tables)
     assert left == right
     left, right = (sorted(t.to_pylist(), key=_sort_key) for t in tables)
     for row, wanted in zip(left, right):
@@ -105,12 +118,15 @@ def assert_same(
     assert len(left) == len(right)
 
 
+def _type_name(kind: pa.DataType) -> str:
+    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+
+
 def _sort_key(row: dict) -> tuple:
     """Exact columns first, so that floating-point noise cannot change the order."""
     exact = [str(value) for value in row.values() if not isinstance(value, float | list)]
-    return exact, [f"{value + 0.0:.6e}" for value in row.values() if isinstance(value, float)], [
-        value is None for value in row.values()
-    ]
+    inexact = [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row.values()]
+    return exact, inexact
 
 
 def _close(value, wanted, tolerance: float) -> bool:
