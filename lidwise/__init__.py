@@ -4,5 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from lidwise.operators.closures import Closures
+from lidwise.plans.extraction.job import extract, extract_database
+from lidwise.sinks.store import Store
+from lidwise.sources.tables import Trial, load_readings
+
+__all__ = ["Closures", "Store", "Trial", "extract", "extract_database", "load_readings"]
+
 # Functions that run inside tasks travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

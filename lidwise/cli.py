@@ -75,6 +75,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
         formats=args.formats,
         row_exports=args.row_exports,
         buffer_seconds=args.buffer_seconds,
+        logger_headers=args.logger_headers,
     )
     result.chamber_totals.orderBy("chamber_id").show(args.show, truncate=False)
     print("{sessions} sessions, {rows} rows, {chambers} chambers".format(**result.totals))
@@ -108,6 +109,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output and not writes_files:
         raise ValueError(f"{args.query} writes no files of its own; use --save for its result")
     result = query(spark, args.tables, args.output) if writes_files else query(spark, args.tables)
+    _save_or_show(result, args)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    tables = store.tables()
+    if args.name not in tables:
+        raise ValueError(f"No table {args.name} in {args.store}, which has {sorted(tables)}")
+    if args.compact:
+        store.compact(tables[args.name])
+    _save_or_show(store.read(tables[args.name]), args)
+
+
+def _save_or_show(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -150,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--formats", nargs="+", choices=FORMATS, default=list(FORMATS))
     sub.add_argument("--row-exports", nargs="*", choices=job.ROW_EXPORTS)
     sub.add_argument("--buffer-seconds", type=float, default=BUFFER_SECONDS)
+    sub.add_argument("--logger-headers", action="store_true", help="TIMESTAMP, ChamberID, ...")
 
     sub = command("bundles", _bundles, "export chamber bundles, continuing an earlier attempt")
     add_source_and_output(sub)
@@ -162,15 +178,21 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("run", _run, "run a query on a folder of tables")
     sub.add_argument("query", choices=QUERIES, metavar="QUERY", help="one of those in 'list'")
     sub.add_argument("--tables", required=True, metavar="DIR")
-    sub.add_argument("--output", metavar="DIR", help="where the query keeps exports, tables or models")
-    sub.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of printing")
+    sub.add_argument("--output", metavar="DIR", help="for the query's exports, tables or models")
+    sub.add_argument("--save", metavar="PATH", help="write the result as Parquet")
 
     sub = command("stream", _stream, "keep a store current from Parquet files that arrive")
     sub.add_argument("stream", choices=STREAMS)
     sub.add_argument("--inbox", required=True, metavar="DIR")
     sub.add_argument("--store", required=True, metavar="DIR")
     sub.add_argument("--chambers", metavar="PATH", help="the chambers table, for closure_flux")
-    sub.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: catch up once")
+    sub.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; else runs once")
+
+    sub = command("table", _table, "read a table that a load or a stream keeps in a store")
+    sub.add_argument("name")
+    sub.add_argument("--store", required=True, metavar="DIR")
+    sub.add_argument("--compact", action="store_true", help="first merge its small files")
+    sub.add_argument("--save", metavar="PATH", help="write the table as plain Parquet")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=None)
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import quote
 
@@ -76,3 +77,8 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
     if scheme == "file":
         return LocalFileSystem(), "/" + path.lstrip("/")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+
+
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take ``run [1]`` for a pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", str(path))

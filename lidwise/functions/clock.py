@@ -66,9 +66,3 @@ def calendar_date(time: ColumnOrName) -> Column:
 
 def month_start(time: ColumnOrName) -> Column:
     return F.trunc(calendar_date(time), "month")
-
-
-def clock_text(time: ColumnOrName) -> Column:
-    """``YYYY-MM-DD hh:mm:ss.ffffff``."""
-    text = as_column(time).cast("string")
-    return F.rpad(text, 26, F.when(text.contains("."), "0").otherwise(".000000"))

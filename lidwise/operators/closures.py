@@ -162,7 +162,8 @@ def _run_index(blocked: DataFrame) -> DataFrame:
             "last = stretch_last AS is_last",
             "(stretch_last >> 2) > (stretch_first >> 2) AS is_closure",
         )
-        .withColumns({"active_start": tick_time("first_tick"), "active_end": tick_time("last_tick")})
+        .withColumn("active_start", tick_time("first_tick"))
+        .withColumn("active_end", tick_time("last_tick"))
     )
 
 

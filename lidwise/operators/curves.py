@@ -31,38 +31,8 @@ class CurveFamily:
     highest_shape: float
     x_scale: float
 
-    def fit_small(self, points: DataFrame, keys: list[str]) -> DataFrame:
-        """Fit ``x`` and ``y`` in groups that are known to fit in a task."""
-        return self._fit(points.selectExpr(*keys, "x", "y", "1d AS weight"), keys)
-
-    def fit(self, points: DataFrame, keys: list[str]) -> DataFrame:
-        """Fit groups of any size, after Spark has reduced them to bins 0.01 percent wide in ``x``.
-
-        Over so little the curve is straight, so two points with a bin's mean, spread and slope pull
-        on it just as all of the bin's points do. The error is then measured on the real points.
-        """
-        points = materialize(points)
-        bins = points.groupBy(*keys, F.floor(F.log1p(F.col("x") / self.x_scale) / _BIN_WIDTH)).agg(
-            F.avg("x").alias("x"),
-            F.avg("y").alias("y"),
-            F.stddev_pop("x").alias("spread"),
-            F.coalesce(LineFit("x", "y").slope, F.lit(0.0)).alias("slope"),
-            (F.count("*") / 2).alias("weight"),
-        )
-        stand_ins = bins.selectExpr("*", "explode(array(-spread, spread)) AS dx").selectExpr(
-            *keys, "x + dx AS x", "y + slope * dx AS y", "weight"
-        )
-        curves = self._fit(stand_ins, keys).drop("rmse")
-        fitted = F.col("offset") + F.col("scale") * self.basis(F.col("x"), F.col("shape"), F)
-        rmse = F.sqrt(F.avg(F.pow(F.col("y") - fitted, 2))).alias("rmse")
-        return points.join(curves, keys).groupBy(*curves.columns).agg(rmse)
-
-    def _fit(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        results = "points bigint, offset double, scale double, shape double, rmse double"
-        return map_groups(rows, keys, ["x", "y"], self._solve, results)
-
-    def _solve(self, groups: Groups) -> dict[str, np.ndarray]:
-        """Scan a logarithmic grid of shapes, then keep halving the step around each group's best."""
+    def solve(self, groups: Groups) -> dict[str, np.ndarray]:
+        """Scan a logarithmic grid of shapes, then narrow in on each group's best."""
         x, weight = groups["x"], groups["weight"]
         count = groups.sum(weight)
         mean_y = groups.sum(weight * groups["y"]) / count
@@ -89,10 +59,45 @@ class CurveFamily:
         step = grid[1] / grid[0]
         for _ in range(_NARROWING_STEPS):
             step = np.sqrt(step)
-            below, above = (fit(np.clip(best[1] * by, grid[0], grid[-1])) for by in (1 / step, step))
+            below = fit(np.maximum(best[1] / step, self.lowest_shape))
+            above = fit(np.minimum(best[1] * step, self.highest_shape))
             best = better(better(best, below), above)
             if np.all(np.maximum(below[0], above[0]) <= best[0] * (1 + 1e-6)):
                 break
         squares, shape, scale, offset = best
         points, rmse = np.rint(count).astype(np.int64), np.sqrt(squares / count)
         return {"points": points, "offset": offset, "scale": scale, "shape": shape, "rmse": rmse}
+
+
+def fit_small_curves(points: DataFrame, keys: list[str], family: CurveFamily) -> DataFrame:
+    """Fit ``x`` and ``y`` in groups that are known to fit in a task."""
+    return _fit(points.selectExpr(*keys, "x", "y", "1d AS weight"), keys, family)
+
+
+def fit_curves(points: DataFrame, keys: list[str], family: CurveFamily) -> DataFrame:
+    """Fit groups of any size, after Spark has reduced them to bins 0.01 percent wide in ``x``.
+
+    Over so little the curve is straight, so two points with a bin's mean, spread and slope pull
+    on it just as all of the bin's points do. The error is then measured on the real points.
+    """
+    points = materialize(points)
+    x_bin = F.floor(F.log1p(F.col("x") / family.x_scale) / _BIN_WIDTH)
+    bins = points.groupBy(*keys, x_bin.alias("x_bin")).agg(
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        F.stddev_pop("x").alias("spread"),
+        F.coalesce(LineFit("x", "y").slope, F.lit(0.0)).alias("slope"),
+        (F.count("*") / 2).alias("weight"),
+    )
+    stand_ins = bins.selectExpr("*", "explode(array(-spread, spread)) AS dx").selectExpr(
+        *keys, "x + dx AS x", "y + slope * dx AS y", "weight"
+    )
+    curves = materialize(_fit(stand_ins, keys, family).drop("rmse"))
+    fitted = F.col("offset") + F.col("scale") * family.basis(F.col("x"), F.col("shape"), F)
+    rmse = F.sqrt(F.avg(F.pow(F.col("y") - fitted, 2))).alias("rmse")
+    return points.join(curves, keys).groupBy(*curves.columns).agg(rmse)
+
+
+def _fit(rows: DataFrame, keys: list[str], family: CurveFamily) -> DataFrame:
+    results = "points bigint, offset double, scale double, shape double, rmse double"
+    return map_groups(rows, keys, ["x", "y"], family.solve, results)

@@ -27,6 +27,9 @@ class Groups:
     def sum(self, per_row: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_row, self.starts)
 
+    def max(self, per_row: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(per_row, self.starts)
+
     def spread(self, per_group: np.ndarray) -> np.ndarray:
         """Give every row its group's value."""
         return np.repeat(per_group, self.sizes)
@@ -38,6 +41,15 @@ class Groups:
 Solver = Callable[[Groups], dict[str, np.ndarray | list]]
 
 
+def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Hash over all shuffle partitions, for work that is far heavier than its input is large.
+
+    Adaptive execution sizes tasks by their input, and would merge these into a few.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)
+
+
 def map_groups(
     frame: DataFrame, keys: list[str], order: list[str], solve: Solver, results: str
 ) -> DataFrame:

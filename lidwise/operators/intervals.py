@@ -38,7 +38,8 @@ def cover_blocks(
 
     interval_cells = (
         intervals.where(F.col(start) <= F.col(end))
-        .withColumns({"first_block": time_block(start, width), "last_block": time_block(end, width)})
+        .withColumn("first_block", time_block(start, width))
+        .withColumn("last_block", time_block(end, width))
         .withColumn("level", ((span_bits - 1) / _LEVEL_BITS).cast("int"))
         .withColumn("cell", F.explode(F.sequence(cell("first_block"), cell("last_block"))))
     )

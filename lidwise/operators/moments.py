@@ -1,9 +1,10 @@
 """Least-squares lines over groups that are summarised in parts and merged later."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidwise.functions.regression import LineFit
+from lidwise.operators.series import Series
 
 MOMENT_TYPES = {
     "points": "bigint",
@@ -23,22 +24,21 @@ def moments(line: LineFit) -> list[Column]:
     return [value.alias(name) for name, value in zip(MOMENT_TYPES, values)]
 
 
-def merged_lines(parts: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """Merge the few parts of each group into its ``points``, ``slope`` and ``r2``.
+def merged_lines(parts: DataFrame, series: Series, *aggregates: Column) -> DataFrame:
+    """Merge the parts of each series into its ``points``, ``slope`` and ``r2``.
 
-    Parts are measured from the group's own means, so that large offsets cost no precision.
+    Parts are measured from the series' own means, so that large offsets cost no precision.
     """
-    group = Window.partitionBy(*keys)
-
-    def offset(mean: str) -> Column:
-        weighted = F.sum(F.col("points") * F.col(mean)).over(group)
-        return F.col(mean) - F.try_divide(weighted, F.sum("points").over(group))
-
+    centred = series.with_overall(
+        parts,
+        all_points=F.sum("points"),
+        all_x=F.expr("sum(points * mean_x)"),
+        all_y=F.expr("sum(points * mean_y)"),
+    ).selectExpr("*", *(f"mean_{v} - try_divide(all_{v}, all_points) AS d{v}" for v in "xy"))
     slope = "CASE WHEN x_varies THEN if(y_varies, try_divide(sxy, sxx), 0) END"
     r2 = "CASE WHEN x_varies AND y_varies THEN try_divide(sxy, sxx) * try_divide(sxy, syy) END"
     return (
-        parts.withColumns({"dx": offset("mean_x"), "dy": offset("mean_y")})
-        .groupBy(*keys)
+        centred.groupBy(*series.keys)
         .agg(
             *aggregates,
             F.expr("sum(points) AS points"),

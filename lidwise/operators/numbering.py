@@ -38,6 +38,6 @@ def number_within(frame: DataFrame, keys: list[str], order: list[str]) -> DataFr
         F.min("overall").alias("group_first"), F.count("*").alias("group_rows")
     )
     position = F.col("overall") - F.col("group_first")
-    return numbered.join(groups, keys).select(
+    return numbered.join(materialize(groups), keys).select(
         *frame.columns, position.alias("position"), "group_rows"
     )

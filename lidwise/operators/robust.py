@@ -79,7 +79,7 @@ def fit_huber_lines(
 
 
 def _solve(delta: float, groups: Groups) -> dict[str, np.ndarray]:
-    """Damped Newton steps. With full damping a step is reweighted least squares, which never fails."""
+    """Damped Newton steps. Fully damped, they are reweighted least squares and always descend."""
     weight = groups["weight"]
     count = groups.sum(weight)
     mean_y = groups.sum(weight * groups["y"]) / count
@@ -110,9 +110,9 @@ def _solve(delta: float, groups: Groups) -> dict[str, np.ndarray]:
         stiffness = np.where(pull == residual, 1.0, outside)
         trial = line + newton_step(weight * pull, weight * stiffness)
 
-        # The pull left after the step is balanced, so by duality it bounds the best loss from below.
+        # The pull left after the step is balanced, so by duality it bounds the best loss.
         dual = pull + stiffness * (residuals(trial) - residual)
-        dual /= groups.spread(np.maximum(np.maximum.reduceat(np.abs(dual), groups.starts) / delta, 1))
+        dual /= groups.spread(np.maximum(groups.max(np.abs(dual)) / delta, 1))
         lower_bound = np.fmax(lower_bound, groups.sum(weight * dual * (residual - dual / 2)))
 
         trial_loss = loss_of(trial)

@@ -13,69 +13,24 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidwise.operators.groups import Groups, map_groups
+from lidwise.operators.groups import Groups, map_groups, spread_out
 from lidwise.scratch import materialize
 from lidwise.settings import MAX_GROUP_ROWS
 
-# An open piece is a row of: the cost before it, its first x and y, and six sums measured from there.
+# An open piece is a row: the cost before it, its first x and y, and six sums measured from there.
 _BEFORE, _X, _Y, _SUMS, _WIDTH = 0, 1, 2, slice(3, 9), 9
 _TILE = 48
+_RESULTS = "points bigint, cost double, starts array<double>"
 
 
 @dataclass(frozen=True)
 class Segmenter:
-    """Results have ``points``, ``cost``, and ``starts``: the first ``x`` of each piece.
-
-    ``x`` holds whole numbers that are distinct within a group.
-    """
+    """What a piece costs and how short it may be, with the sweep that runs inside tasks."""
 
     penalty: float
     min_points: int
 
-    def cut_small(self, points: DataFrame, keys: list[str]) -> DataFrame:
-        """Cut groups that are known to fit in a task."""
-        results = "points bigint, cost double, starts array<double>"
-        cuts = map_groups(points.select(*keys, "x", "y"), keys, ["x"], self._cut_whole, results)
-        return cuts.where(F.col("points") >= self.min_points)
-
-    def cut(self, points: DataFrame, keys: list[str]) -> DataFrame:
-        """Cut groups of any size, sweeping their chunks in parallel.
-
-        A chunk needs the open pieces that the one before leaves. It is first swept without them,
-        and again whenever they have changed. A sweep soon forgets how it began, so this usually
-        settles in two passes, and what it settles on is what one long sweep would find.
-        """
-        chunk_no = F.floor(F.col("x") / MAX_GROUP_ROWS.get(points.sparkSession)).alias("chunk")
-        stale = (
-            points.groupBy(*keys, chunk_no)
-            .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("rows"))
-            .selectExpr(*keys, "chunk", "rows.x", "rows.y", "CAST(array() AS array<double>) AS given")
-        )
-        sweep = F.pandas_udf(
-            self._sweep_chunks,
-            "left array<double>, spent double, closing double, last double,"
-            " node array<double>, parent array<double>",
-        )
-        in_order = Window.partitionBy(*keys).orderBy("chunk")
-        is_settled = F.expr(
-            "handed IS NULL OR size(handed) = size(given)"
-            " AND forall(zip_with(handed, given, (a, b) -> abs(a - b)), gap -> gap < 1e-6)"
-        )
-        settled = None
-        while settled is None or not stale.isEmpty():
-            swept = stale.withColumn("swept", sweep("x", "y", "given"))
-            swept = materialize(swept if settled is None else swept.union(settled))
-            handed = swept.select(*keys, "chunk", F.lag("swept.left").over(in_order).alias("handed"))
-            checked = swept.join(handed, [*keys, "chunk"])
-            settled = checked.where(is_settled).drop("handed")
-            stale = checked.where(~is_settled).selectExpr(*keys, "chunk", "x", "y", "handed AS given")
-
-        chunks = settled.selectExpr(*keys, "chunk", "bigint(size(x)) AS points", "swept.*").drop("left")
-        results = "points bigint, cost double, starts array<double>"
-        cuts = map_groups(chunks, keys, ["chunk"], _join_chunks, results)
-        return cuts.where(F.col("points") >= self.min_points)
-
-    def _cut_whole(self, groups: Groups) -> dict:
+    def cut_whole(self, groups: Groups) -> dict:
         costs, starts = [], []
         for x, y in zip(groups.split("x"), groups.split("y")):
             _, parents, cost, last = self._sweep(x, y, np.empty((0, _WIDTH)))
@@ -83,7 +38,7 @@ class Segmenter:
             starts.append(_trace(parents, last))
         return {"points": groups.sizes, "cost": costs, "starts": starts}
 
-    def _sweep_chunks(self, xs: pd.Series, ys: pd.Series, given: pd.Series) -> pd.DataFrame:
+    def sweep_chunks(self, xs: pd.Series, ys: pd.Series, given: pd.Series) -> pd.DataFrame:
         rows = []
         for x, y, pieces in zip(xs, ys, given):
             pieces, parents, cost, last = self._sweep(x, y, pieces.reshape(-1, _WIDTH))
@@ -130,7 +85,7 @@ class Segmenter:
             parents.update(zip(pieces[old:, _X].tolist(), [last, *best_starts]))
             cost, last = before[-1], best_starts[-1]
 
-            # A piece that trails by a whole penalty loses to one opened there, once that is long enough.
+            # A piece a whole penalty behind loses to one opened there, once that is long enough.
             ripe = max(size - self.min_points + 1, 0)
             trailing = totals[:, :ripe] > before[old + 1 :][:ripe] + self.penalty
             beaten = (trailing & np.isfinite(costs[:, :ripe])).any(axis=1)
@@ -146,6 +101,53 @@ class Segmenter:
         return np.where(n >= self.min_points, np.maximum(squares, 0) + self.penalty, np.inf)
 
 
+def cut_small_series(points: DataFrame, keys: list[str], segmenter: Segmenter) -> DataFrame:
+    """Cut groups that are known to fit in a task. ``x`` holds distinct whole numbers.
+
+    The result has ``points``, ``cost``, and ``starts``: the first ``x`` of each piece.
+    """
+    cuts = map_groups(points.select(*keys, "x", "y"), keys, ["x"], segmenter.cut_whole, _RESULTS)
+    return cuts.where(F.col("points") >= segmenter.min_points)
+
+
+def cut_series(points: DataFrame, keys: list[str], segmenter: Segmenter) -> DataFrame:
+    """Cut groups of any size, sweeping their chunks in parallel.
+
+    A chunk needs the open pieces that the one before leaves. It is first swept without them,
+    and again whenever they have changed. A sweep soon forgets how it began, so this usually
+    settles in two passes, and what it settles on is what one long sweep would find.
+    """
+    chunk_no = F.floor(F.col("x") / MAX_GROUP_ROWS.get(points.sparkSession)).alias("chunk")
+    stale = (
+        points.groupBy(*keys, chunk_no)
+        .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("rows"))
+        .select(*keys, "chunk", "rows.x", "rows.y")
+        .withColumn("given", F.array().cast("array<double>"))
+    )
+    sweep = F.pandas_udf(
+        segmenter.sweep_chunks,
+        "left array<double>, spent double, closing double, last double,"
+        " node array<double>, parent array<double>",
+    )
+    chunk_key = [*keys, "chunk"]
+    left_before = F.lag("swept.left").over(Window.partitionBy(*keys).orderBy("chunk"))
+    is_settled = F.expr(
+        "handed IS NULL OR size(handed) = size(given)"
+        " AND forall(zip_with(handed, given, (a, b) -> abs(a - b)), gap -> gap < 1e-6)"
+    )
+    settled = None
+    while settled is None or not stale.isEmpty():
+        swept = spread_out(stale, *chunk_key).withColumn("swept", sweep("x", "y", "given"))
+        swept = materialize(swept if settled is None else swept.union(settled))
+        checked = swept.join(swept.select(*chunk_key, left_before.alias("handed")), chunk_key)
+        settled = checked.where(is_settled).drop("handed")
+        stale = checked.where(~is_settled).selectExpr(*chunk_key, "x", "y", "handed AS given")
+
+    chunks = settled.selectExpr(*chunk_key, "bigint(size(x)) AS points", "swept.*").drop("left")
+    cuts = map_groups(chunks, keys, ["chunk"], _join_chunks, _RESULTS)
+    return cuts.where(F.col("points") >= segmenter.min_points)
+
+
 def _trace(parents: dict[float, float], node: float) -> np.ndarray:
     starts = []
     while node in parents:

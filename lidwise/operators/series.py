@@ -136,11 +136,12 @@ class LongSeries(Series):
     def with_overall(self, frame: DataFrame, **aggregates: Column) -> DataFrame:
         rows = materialize(frame)
         named = (value.alias(name) for name, value in aggregates.items())
-        return rows.join(rows.groupBy(*self.keys).agg(*named), self.keys)
+        return rows.join(materialize(rows.groupBy(*self.keys).agg(*named)), self.keys)
 
     def with_median(self, frame: DataFrame, value: str, name: str) -> DataFrame:
         rows = materialize(frame)
-        return rows.join(sorted_quantiles(rows, self.keys, value, {name: 0.5}), self.keys, "left")
+        medians = materialize(sorted_quantiles(rows, self.keys, value, {name: 0.5}))
+        return rows.join(medians, self.keys, "left")
 
     def _with_block(self, frame: DataFrame) -> DataFrame:
         width = BLOCK_SECONDS.get(frame.sparkSession)

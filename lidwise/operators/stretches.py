@@ -15,20 +15,18 @@ def stitch(pieces: DataFrame, keys: list[str]) -> DataFrame:
     A piece has ``keys``, ``block``, ``value``, its ``first`` and ``last`` position, its ``rows``,
     and the flags ``opens_block`` and ``closes_block``. Pieces with neither flag may be left out.
     """
-    inner = ~(F.col("opens_block") | F.col("closes_block"))
-    lane = Window.partitionBy(*keys, "lane").orderBy("first")
-    stretch = Window.partitionBy(*keys, "lane", "stretch_first")
-    continues = F.col("opens_block") & F.lag("value").over(lane).eqNullSafe(F.col("value"))
-    so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lane = f"PARTITION BY {', '.join(keys)}, lane"
+    in_order = f"{lane} ORDER BY first"
+    continues = f"opens_block AND lag(value) OVER ({in_order}) <=> value"
     return (
-        pieces.withColumn("lane", F.when(inner, F.col("block")))
-        .withColumn("begins", F.when(~continues, F.col("first")))
-        .withColumn("stretch_first", F.max("begins").over(so_far))
-        .select(
+        pieces.selectExpr("*", "if(opens_block OR closes_block, NULL, block) AS lane")
+        .selectExpr("*", f"if({continues}, NULL, first) AS begins")
+        .selectExpr("*", f"max(begins) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS stretch_first")
+        .selectExpr(
             *pieces.columns,
             "stretch_first",
-            F.max("last").over(stretch).alias("stretch_last"),
-            F.sum("rows").over(stretch).alias("stretch_rows"),
+            f"max(last) OVER ({lane}, stretch_first) AS stretch_last",
+            f"sum(rows) OVER ({lane}, stretch_first) AS stretch_rows",
         )
     )
 

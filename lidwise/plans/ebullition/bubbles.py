@@ -69,8 +69,9 @@ def bubble_free_slopes(closures: Closures) -> DataFrame:
     """The slope of each closure's longest piece between jumps, the earliest on ties."""
 
     def longest_piece(readings: DataFrame, series: Series) -> DataFrame:
+        jumps_so_far = Running(F.sum, F.expr("int(is_jump)"))
         pieces = (
-            series.with_running(ch4_steps(readings, series), piece=Running(F.sum, F.expr("int(is_jump)")))
+            series.with_running(ch4_steps(readings, series), piece=jumps_so_far)
             .withColumn("second", F.expr("micros div 1000000") - time_block("active_start", 1))
             .groupBy(*CLOSURE_KEY, "piece")
             .agg(

@@ -8,7 +8,7 @@ from lidwise.sources.tables import Trial
 
 
 def screened_closure_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closures behind the emission report: each one's corrected flux, or why it was rejected."""
+    """The closures behind the emission report: their corrected fluxes, and any rejection."""
     trial = Trial(spark, data_dir)
     readings = report.clean_readings(
         trial.table("readings"),
@@ -20,7 +20,7 @@ def screened_closure_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emission_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plot's seasonal CH4: corrected, screened, split, gap-filled, and with its uncertainty."""
+    """Each plot's seasonal CH4: corrected, screened, split, gap-filled and with uncertainty."""
     trial = Trial(spark, data_dir)
     return report.season_totals(
         screened_closure_fluxes(spark, data_dir),

@@ -13,7 +13,7 @@ from lidwise.plans.ingest.corrections import apply_fixes, dedupe_readings
 from lidwise.plans.models.gap_filling import PLOT_DAY, daily_conditions, with_modelled_flux
 from lidwise.plans.quality.screening import (
     MAX_SECONDS,
-    analyser_conflicts,
+    conflicted_closures,
     disturbed_closures,
     quality_flags,
 )
@@ -32,15 +32,14 @@ def clean_readings(
 
     A spike's way up would pass for a bubble, so its CH4 is blanked.
     """
-    calibrated = materialize(
-        calibrate(materialize(dedupe_readings(apply_fixes(readings, fixes))), chambers, span_checks)
-        .select(*READING_KEY, "chamber_status", "chamber_tc", "ch4", "ps01")
-    )
+    needed = [*READING_KEY, "chamber_status", "chamber_tc", "ps01"]
+    corrected = materialize(dedupe_readings(apply_fixes(readings, fixes)).select(*needed, "ch4"))
+    calibrated = materialize(calibrate(corrected, chambers, span_checks, ["ch4"]))
     spikes = materialize(spike_readings(calibrated).select(*READING_KEY, "local_median"))
     return (
         calibrated.join(spikes, READING_KEY, "left")
         .withColumn("ch4", F.expr("if(local_median IS NULL, ch4, NULL)"))
-        .drop("local_median")
+        .select(*needed, "ch4")
     )
 
 
@@ -54,17 +53,12 @@ def screened_fluxes(closures: Closures, chambers: DataFrame, field_log: DataFram
     disturbed = disturbed_closures(periods, chambers, field_log).select(*CLOSURE_KEY, "entries")
     # A closure fused across lost readings only seems to overlap all those in between.
     unfused = periods.where(seconds_between("active_start", "active_end") <= MAX_SECONDS)
-    mixed = (
-        analyser_conflicts(unfused, chambers)
-        .selectExpr("stack(2, chamber_a, start_a, chamber_b, start_b) AS (chamber_id, active_start)")
-        .groupBy(*CLOSURE_KEY)
-        .agg(F.count("*").alias("conflicts"))
-    )
+    mixed = conflicted_closures(unfused, chambers).withColumn("is_mixed", F.lit(True))
     rejection = """CASE
         WHEN quality NOT IN ('ok', 'poor_fit') THEN quality
         WHEN total_flux IS NULL THEN 'no_flux'
         WHEN entries > 0 THEN 'disturbed'
-        WHEN conflicts > 0 THEN 'mixed_air'
+        WHEN is_mixed THEN 'mixed_air'
     END AS rejection"""
     return (
         quality_flags(closures)

@@ -17,14 +17,14 @@ from lidwise.schemas import CLOSURE_KEY, MEASUREMENT_TYPES, PERIOD_TYPES, READIN
 from lidwise.scratch import materialize
 from lidwise.sinks.store import BY_READING_DATE, BY_START_MONTH, Store, Table, Update
 
-SUMMARY = Table("session_summary", PERIOD_TYPES | STATISTIC_TYPES, BY_START_MONTH, tuple(CLOSURE_KEY))
+SUMMARY = Table("session_summary", PERIOD_TYPES | STATISTIC_TYPES, BY_START_MONTH, CLOSURE_KEY)
 
 # The readings so far, and the dates on which each chamber has any.
 _HISTORY = Table(
     "summary_readings",
     {name: MEASUREMENT_TYPES[name] for name in (*READING_KEY, "chamber_status", *MEANS.values())},
     BY_READING_DATE,
-    tuple(READING_KEY),
+    READING_KEY,
 )
 _DAYS = Table("summary_days", {"chamber_id": "bigint", "day": "date"})
 

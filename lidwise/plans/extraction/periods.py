@@ -36,7 +36,7 @@ def active_periods(closures: Closures, buffer_seconds: float = BUFFER_SECONDS) -
 
 
 def neighbouring_statuses(readings: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Each chamber's distinct times and statuses, with their ``copies`` and the adjacent statuses."""
+    """Each chamber's distinct times and statuses, with their copies and the adjacent statuses."""
     states = (
         readings.where(has_key())
         .groupBy(*READING_KEY, "chamber_status")

@@ -103,9 +103,8 @@ def export_chamber_csv(
     """Write one CSV bundle per chamber; return where each row was stored."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.export_rows(session_rows(spark, data_dir), folder, ["chamber"])
-    return job.read_bundles(spark, folder, numbered=True).select(
-        "bundle", "row_no", "chamber_id", "session_number", "active_start", "reading_time"
-    )
+    columns = ["chamber_id", "session_number", "active_start", "reading_time"]
+    return job.read_bundles_in_order(spark, folder, columns)
 
 
 def export_workbooks(

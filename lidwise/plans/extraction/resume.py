@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidwise.folders import Folder
+from lidwise.folders import Folder, literal
 from lidwise.functions.labels import bundle_name
 from lidwise.plans.extraction.job import read_bundles, write_rows
 from lidwise.plans.extraction.sessions import ROW_TYPES
@@ -62,7 +62,8 @@ def bundle_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.json(f"{folder}/{RECEIPTS}", _RECEIPT).withColumns(export_and_part())
+    receipts = spark.read.json(literal(f"{folder}/{RECEIPTS}"), _RECEIPT)
+    return receipts.withColumns(export_and_part())
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lidwise.functions.status import is_not_idle
 from lidwise.operators.closures import Closures
 from lidwise.operators.intervals import interval_join
 from lidwise.plans.extraction.periods import BUFFER_SECONDS, numbered
-from lidwise.schemas import MEASUREMENT_TYPES, MEASUREMENTS, PERIOD
+from lidwise.schemas import CLOSURE_KEY, MEASUREMENT_TYPES, MEASUREMENTS, PERIOD
 
 # The columns of a session's exported rows.
 ROW_TYPES = {
@@ -44,9 +44,12 @@ SUMMARY_TYPES = {
 }
 
 
-def session_rows(closures: Closures, buffer_seconds: float = BUFFER_SECONDS) -> DataFrame:
-    """One row per session and reading, labelled with the session."""
-    labels = numbered(closures.stored().periods()).drop("active_end")
+def session_rows(
+    closures: Closures, buffer_seconds: float = BUFFER_SECONDS, summary: DataFrame | None = None
+) -> DataFrame:
+    """One row per session and reading. A ``summary`` at hand saves numbering the sessions again."""
+    sessions = numbered(closures.stored().periods()) if summary is None else summary
+    labels = sessions.select(*CLOSURE_KEY, "session_number", "duration_seconds")
     return as_session_rows(closures.buffered_readings(buffer_seconds, labels))
 
 
@@ -81,7 +84,7 @@ def as_summary(statistics: DataFrame) -> DataFrame:
 
 
 def slice_ranges(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's readings: those of its chamber from ``from_time`` to ``to_time``, inclusive."""
+    """The readings of each request's chamber from ``from_time`` to ``to_time``, inclusive."""
     slices = interval_join(
         readings, requests, ["chamber_id"], "reading_time", "from_time", "to_time"
     )

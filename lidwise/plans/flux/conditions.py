@@ -28,9 +28,10 @@ def flux_with_conditions(
         *CLOSURE_KEY, "ch4_flux", "plot_id", "site_id", crop_days.alias("crop_days")
     )
     station = weather.select("site_id", "observed_at", "air_tc", "pressure_hpa")
-    return as_of_join(
-        with_soil(placed, soil_probes), station, ["site_id"], "active_start", "observed_at", 2 * HOUR
-    ).select(*CLOSURE_KEY, "ch4_flux", "water_cm", "soil_tc", "air_tc", "pressure_hpa", "crop_days")
+    probed = with_soil(placed, soil_probes)
+    return as_of_join(probed, station, ["site_id"], "active_start", "observed_at", 2 * HOUR).select(
+        *CLOSURE_KEY, "ch4_flux", "water_cm", "soil_tc", "air_tc", "pressure_hpa", "crop_days"
+    )
 
 
 def flux_after_field_work(fluxes: DataFrame, field_log: DataFrame, days: int = 21) -> DataFrame:

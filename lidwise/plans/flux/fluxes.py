@@ -9,7 +9,7 @@ from lidwise.functions.numbers import finite, floor_div, is_finite, snap_to_zero
 from lidwise.functions.regression import LineFit
 from lidwise.operators.closures import Closures
 from lidwise.operators.moments import merged_lines, moments
-from lidwise.operators.series import Series
+from lidwise.operators.series import Series, ShortSeries
 from lidwise.schemas import CLOSURE_KEY, GASES, PERIOD, PERIOD_TYPES
 from lidwise.sinks.store import BY_START_MONTH, Store, Table
 
@@ -18,7 +18,7 @@ FLUXES = Table(
     "closure_fluxes",
     PERIOD_TYPES | dict.fromkeys(["mean_tc", "mean_hpa", *FLUX_COLUMNS], "double"),
     BY_START_MONTH,
-    sort_by=tuple(CLOSURE_KEY),
+    sort_by=CLOSURE_KEY,
 )
 
 
@@ -93,7 +93,8 @@ def dry_air_flux(closures: Closures, chambers: DataFrame) -> DataFrame:
             dry_slope.alias("dry"),
         )
         .join(chambers, "chamber_id")
-        .select(*CLOSURE_KEY, "points", flux("wet").alias("wet_flux"), flux("dry").alias("dry_flux"))
+        .withColumns({"wet_flux": flux("wet"), "dry_flux": flux("dry")})
+        .select(*CLOSURE_KEY, "points", "wet_flux", "dry_flux")
         .dropna()
         .withColumns(snap_to_zero("wet_flux", "dry_flux"))
     )
@@ -120,7 +121,8 @@ def best_linear_window(
             .withColumn("window_no", F.explode(windows_with_cell))
             .where("window_no BETWEEN 0 AND last_window")
         )
-        windows = merged_lines(cells, [*CLOSURE_KEY, "window_no"], F.sum("times").alias("times"))
+        each_window = ShortSeries([*CLOSURE_KEY, "window_no"], "cell")
+        windows = merged_lines(cells, each_window, F.sum("times").alias("times"))
         qualifying = windows.where((F.col("times") >= min_times) & F.col("r2").isNotNull())
         window_start = F.col("active_start") + seconds(step_seconds) * F.col("best.window_no")
         return (

@@ -25,7 +25,7 @@ def plot_means(fluxes: DataFrame, plots: DataFrame) -> DataFrame:
 
 
 def daily_flux(fluxes: DataFrame) -> DataFrame:
-    """Each plot's daily mean, its chambers weighing equally, and the standard error between them."""
+    """Each plot's daily mean over its chambers' means, and the standard error between them."""
     return (
         fluxes.where("plot_id IS NOT NULL")
         .groupBy("plot_id", flux_date(), "chamber_id")
@@ -79,7 +79,7 @@ def seasonal_emissions(fluxes: DataFrame, plots: DataFrame) -> DataFrame:
 
 
 def treatment_effects(fluxes: DataFrame, plots: DataFrame) -> DataFrame:
-    """Each water treatment against the control at its site, with plots as replicates (Welch's t)."""
+    """Each water treatment against its site's control, with plots as replicates (Welch's t)."""
     variance = F.when(varies("plot_flux"), F.var_samp("plot_flux")).when(F.count("*") > 1, 0.0)
     is_control = F.col("treatment") == CONTROL_TREATMENT
     control = F.max(F.when(is_control, F.struct("plot_count", "mean_flux", "mean_variance")))
@@ -133,11 +133,13 @@ def per_tonne_of_grain(per_hectare: Column) -> Column:
 
 
 def flux_rollup(fluxes: DataFrame, plots: DataFrame) -> DataFrame:
-    """Flux by site, treatment and month, with subtotals; ``depth`` counts the columns grouped by."""
+    """Flux by site, treatment and month, with subtotals; ``depth`` counts the levels used."""
     levels = ["site_id", "treatment", "month_start"]
     return (
         fluxes.groupBy("plot_id", "chamber_id", month_start("active_start").alias("month_start"))
-        .agg(F.count("*").alias("n"), F.sum("ch4_flux").alias("sum"), F.max("ch4_flux").alias("max"))
+        .agg(
+            F.count("*").alias("n"), F.sum("ch4_flux").alias("sum"), F.max("ch4_flux").alias("max")
+        )
         .join(plots, "plot_id")
         .rollup(*levels)
         .agg(

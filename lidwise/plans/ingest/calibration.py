@@ -13,12 +13,14 @@ from lidwise.schemas import GASES
 _ANALYSER_HISTORY = LongSeries(["analyser_id"], "checked_at")
 
 
-def calibrate(readings: DataFrame, chambers: DataFrame, span_checks: DataFrame) -> DataFrame:
+def calibrate(
+    readings: DataFrame, chambers: DataFrame, span_checks: DataFrame, gases: list[str] = GASES
+) -> DataFrame:
     """Scale each gas by its analyser's factor at the reading's time, and add ``<gas>_factor``.
 
     The factor is linear between checks, constant beyond the first and last, and 1 without any.
     Checks are first matched to each chamber's time blocks, so that the readings themselves take
-    part in one join for all three gases.
+    part in one join for all gases.
     """
     rows = with_block(readings.where(has_key()), "reading_time")
     blocks = (
@@ -27,18 +29,18 @@ def calibrate(readings: DataFrame, chambers: DataFrame, span_checks: DataFrame)
         .join(chambers.select("chamber_id", "analyser_id"), "chamber_id")
     )
     spans = cover_blocks(
-        _spans_between_checks(span_checks), blocks, ["analyser_id"], "valid_from", "valid_to"
+        _spans_between_checks(span_checks, gases), blocks, ["analyser_id"], "valid_from", "valid_to"
     ).withColumnsRenamed({"chamber_id": "span_chamber", "block": "span_block"})
     applies = F.expr(
         "chamber_id = span_chamber AND block = span_block"
         " AND reading_time BETWEEN valid_from AND valid_to"
     )
-    factors = {f"{gas}_factor": _factor(gas) for gas in GASES}
+    factors = {f"{gas}_factor": _factor(gas) for gas in gases}
     return (
         rows.join(spans, applies, "left")
         .withColumn("micros", to_micros("reading_time"))
         .withColumns(factors)
-        .withColumns({gas: F.col(gas) * F.col(f"{gas}_factor") for gas in GASES})
+        .withColumns({gas: F.col(gas) * F.col(f"{gas}_factor") for gas in gases})
         .select(*readings.columns, *factors)
     )
 
@@ -50,7 +52,7 @@ def _factor(gas: str) -> Column:
     return F.expr(f"coalesce({between}, {before}.factor, {after}.factor, 1)")
 
 
-def _spans_between_checks(span_checks: DataFrame) -> DataFrame:
+def _spans_between_checks(span_checks: DataFrame, gases: list[str]) -> DataFrame:
     """Cut all time at each analyser's checks; a span knows each gas's check before and after it."""
     certified, measured = F.col("certified"), F.col("measured")
     usable = is_finite(certified) & is_finite(measured) & (certified > 0) & (measured > 0)
@@ -58,17 +60,17 @@ def _spans_between_checks(span_checks: DataFrame) -> DataFrame:
         to_micros("checked_at").alias("micros"), F.try_divide(certified, measured).alias("factor")
     )
     checks = (
-        span_checks.where(usable & F.col("gas").isin(GASES))
+        span_checks.where(usable & F.col("gas").isin(gases))
         .groupBy("analyser_id", "checked_at")
         .agg(
             *(
                 F.max_by(check, F.when(F.col("gas") == gas, F.col("check_id"))).alias(gas)
-                for gas in GASES
+                for gas in gases
             )
         )
     )
-    befores = {f"{gas}_before": Running(F.max, gas) for gas in GASES}
-    afters = {f"{gas}_after": Running(F.min, gas, backwards=True) for gas in GASES}
+    befores = {f"{gas}_before": Running(F.max, gas) for gas in gases}
+    afters = {f"{gas}_after": Running(F.min, gas, backwards=True) for gas in gases}
     timeline = _ANALYSER_HISTORY.with_neighbours(
         _ANALYSER_HISTORY.with_running(checks, **befores, **afters), "checked_at", *afters
     )

@@ -21,7 +21,7 @@ from lidwise.sources.tables import conform
 
 
 def _by_date(name: str, types: dict[str, str]) -> Table:
-    return Table(name, types, BY_READING_DATE, sort_by=tuple(READING_KEY))
+    return Table(name, types, BY_READING_DATE, sort_by=READING_KEY)
 
 
 READINGS = _by_date("readings", {**TABLE_TYPES["readings"], "fix_id": "bigint"})

@@ -73,12 +73,14 @@ def closure_labels(closures: Closures, reviews: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, model_path: str, seed: int = 0) -> bool:
-    """Fit a random forest to labelled features and save it. False if there was nothing to learn from.
+    """Fit a random forest to labelled features and save it. False if there are none.
 
     Classes weigh equally, so that rare faults are not drowned out by clean closures.
     """
     sizes = dict(examples.groupBy("label").count().collect())
-    weights = F.lit([max(sizes.values(), default=1) / sizes.get(label, 1) for label in VERDICTS])
+    if not sizes:
+        return False
+    weights = F.lit([max(sizes.values()) / sizes.get(label, 1) for label in VERDICTS])
     index = (F.array_position(F.lit(VERDICTS), F.col("label")) - 1).cast("int")
     classes = {"ml_attr": {"type": "nominal", "vals": VERDICTS}}
     rows = examples.select(
@@ -90,10 +92,9 @@ def train(examples: DataFrame, model_path: str, seed: int = 0) -> bool:
     forest = RandomForestClassifier(
         labelCol="class", weightCol="weight", numTrees=30, maxDepth=4, maxBins=64, seed=seed
     )
-    model = fit_repeatably(forest, rows, CLOSURE_KEY)
-    if model:
-        model.save(model_path)
-    return model is not None
+    [model] = fit_repeatably(rows, CLOSURE_KEY, forest)
+    model.save(model_path)
+    return True
 
 
 def predict(features: DataFrame, model_path: str) -> DataFrame:
@@ -106,11 +107,12 @@ def predict(features: DataFrame, model_path: str) -> DataFrame:
 def held_out_recall(classified: DataFrame) -> dict[str, float]:
     """For each verdict, the share of its held-out closures that were predicted right."""
     tested = classified.where("held_out AND label IS NOT NULL")
-    return dict(sorted(tested.groupBy("label").agg(F.expr("avg(int(predicted = label))")).collect()))
+    recall = tested.groupBy("label").agg(F.expr("avg(int(predicted = label))"))
+    return dict(sorted(recall.collect()))
 
 
 def classify(closures: Closures, reviews: DataFrame, models_dir: str) -> DataFrame:
-    """Train, save, and label every closure with the saved model; ``'clean'`` if nothing is labelled.
+    """Train, save, and label every closure with the saved model, or as clean without labels.
 
     Every fourth day of the month is held out of training. Each run keeps its model and
     ``held_out_recall.json`` in a new folder under ``models_dir``.

@@ -1,7 +1,6 @@
 """Models of a single closure's CH4 curve that go beyond a least-squares line."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 from lidwise.functions.clock import block_start
 from lidwise.functions.numbers import is_finite
 from lidwise.operators.closures import Closures
-from lidwise.operators.curves import CurveFamily
+from lidwise.operators.curves import CurveFamily, fit_curves, fit_small_curves
 from lidwise.operators.robust import fit_huber_lines, fit_small_huber_lines
-from lidwise.operators.segments import Segmenter
+from lidwise.operators.segments import Segmenter, cut_series, cut_small_series
 from lidwise.plans.ebullition.bubbles import points_per_second
 from lidwise.schemas import CLOSURE_KEY
+from lidwise.scratch import materialize
 
 MIN_TIMES = 10
 
@@ -24,7 +24,7 @@ SATURATION = CurveFamily(
     x_scale=10,
 )
 
-Fit = Callable[[DataFrame, list[str]], DataFrame]
+Fit = Callable[..., DataFrame]
 
 
 def saturation_curves(closures: Closures) -> DataFrame:
@@ -32,14 +32,13 @@ def saturation_curves(closures: Closures) -> DataFrame:
 
     Gas that builds up under the lid slows its own flux, so a straight line underestimates it.
     """
-    fits = _fit_curves(closures, "elapsed - first_elapsed", SATURATION.fit_small, SATURATION.fit)
-    return fits.withColumnsRenamed({"offset": "start_ppb", "scale": "initial_slope", "shape": "bend"})
+    fits = _fit(closures, "elapsed - first_elapsed", fit_small_curves, fit_curves, SATURATION)
+    return fits.toDF(*CLOSURE_KEY, "points", "start_ppb", "initial_slope", "bend", "rmse")
 
 
 def robust_slopes(closures: Closures, delta_ppb: float = 2) -> DataFrame:
     """Each closure's CH4 line under the Huber loss, which spikes barely move."""
-    small, large = (partial(fit, delta=delta_ppb) for fit in (fit_small_huber_lines, fit_huber_lines))
-    return _fit_curves(closures, "elapsed", small, large)
+    return _fit(closures, "elapsed", fit_small_huber_lines, fit_huber_lines, delta_ppb)
 
 
 def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5) -> DataFrame:
@@ -55,15 +54,15 @@ def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5
 
     segmenter = Segmenter(penalty, min_points)
     ordinary, oversized = closures.by_size()
-    cuts = segmenter.cut_small(points(ordinary), CLOSURE_KEY)
+    cuts = cut_small_series(points(ordinary.repartition(*CLOSURE_KEY)), CLOSURE_KEY, segmenter)
     if oversized is not None:
-        cuts = cuts.union(segmenter.cut(points(oversized), CLOSURE_KEY))
+        cuts = cuts.union(cut_series(points(oversized), CLOSURE_KEY, segmenter))
     times = F.transform("starts", lambda second: block_start(second.cast("bigint"), 1))
     return cuts.withColumn("piece_starts", times).drop("starts")
 
 
-def _fit_curves(closures: Closures, x: str, fit_small: Fit, fit_large: Fit) -> DataFrame:
-    """Fit the finite CH4 of closures that have it at ``MIN_TIMES`` distinct times, against ``x``."""
+def _fit(closures: Closures, x: str, fit_small: Fit, fit_large: Fit, *model) -> DataFrame:
+    """Fit CH4 against ``x`` in the closures where it is finite at enough distinct times."""
 
     def points(readings: DataFrame) -> DataFrame:
         enough = readings.where(F.col("times") >= MIN_TIMES)
@@ -77,11 +76,12 @@ def _fit_curves(closures: Closures, x: str, fit_small: Fit, fit_large: Fit) -> D
         .withColumn("times", F.max("time_no").over(closure))
         .withColumn("first_elapsed", F.min("elapsed").over(closure))
     )
-    fits = fit_small(points(ordinary), CLOSURE_KEY)
+    fits = fit_small(points(ordinary), CLOSURE_KEY, *model)
     if oversized is None:
         return fits
     oversized = oversized.where(is_finite("ch4"))
     extents = oversized.groupBy(*CLOSURE_KEY).agg(
         F.count_distinct("elapsed").alias("times"), F.min("elapsed").alias("first_elapsed")
     )
-    return fits.union(fit_large(points(oversized.join(extents, CLOSURE_KEY)), CLOSURE_KEY))
+    oversized = oversized.join(materialize(extents), CLOSURE_KEY)
+    return fits.union(fit_large(points(oversized), CLOSURE_KEY, *model))

@@ -71,8 +71,8 @@ def report_errors(filled: DataFrame, folder: str) -> None:
 def held_out_errors(filled: DataFrame) -> dict[str, float | None]:
     """The model's mean absolute error on held-out days, beside that of the other days' median."""
     measured = filled.where("measured_flux IS NOT NULL")
-    medians = group_quantiles(measured.where("NOT held_out"), ["held_out"], "measured_flux", {"m": 0.5})
-    median = next((row.m for row in medians.collect()), None)
+    medians = group_quantiles(measured, ["held_out"], "measured_flux", {"median": 0.5})
+    median = dict(medians.collect()).get(False)
     errors = measured.where("held_out").agg(
         F.count("*").alias("days"),
         F.avg(F.abs(F.col("measured_flux") - F.col("modelled_flux"))).alias("model_error"),
@@ -121,16 +121,18 @@ def with_modelled_flux(days: DataFrame, known_flux: Column) -> DataFrame:
     ]
     rows = days.withColumn("features", feature_vector(F.array(*features)))
     ridge = LinearRegression(labelCol="target", regParam=0.02, solver="normal")
-    model = fit_repeatably(ridge, rows.where("target IS NOT NULL"), PLOT_DAY)
-    if model is None:
+    models = fit_repeatably(rows.where("target IS NOT NULL"), PLOT_DAY, ridge)
+    if not models:
         return days.selectExpr(
             "*", "0d AS modelled_flux", "double(NULL) AS level_error", "double(NULL) AS day_error"
         )
 
-    rows = model.transform(rows).withColumn("miss", F.expr("target - prediction"))
+    rows = models[0].transform(rows).withColumn("miss", F.expr("target - prediction"))
     misses = materialize(
         rows.groupBy("plot_id").agg(
-            F.count("miss").alias("n"), F.avg("miss").alias("bias"), F.var_pop("miss").alias("spread")
+            F.count("miss").alias("n"),
+            F.avg("miss").alias("bias"),
+            F.var_pop("miss").alias("spread"),
         )
     )
     within, between = _variance_components(misses)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidwise.functions.numbers import is_finite, varies
-from lidwise.operators.curves import CurveFamily
+from lidwise.operators.curves import CurveFamily, fit_curves
 from lidwise.plans.flux.conditions import with_soil
 
 MIN_CLOSURES = 10
@@ -24,13 +24,15 @@ def light_response(fluxes: DataFrame) -> DataFrame:
     """Fit each plot's CO2 flux as ``respiration - max_uptake * light / (light + half_light)``."""
     points = fluxes.selectExpr("plot_id", "mean_light AS x", "co2_flux AS y").dropna()
     return (
-        LIGHT_RESPONSE.fit(points, ["plot_id"])
+        fit_curves(points, ["plot_id"], LIGHT_RESPONSE)
         .where(F.col("points") >= MIN_CLOSURES)
         .toDF("plot_id", "closures", "respiration", "max_uptake", "half_light", "rmse")
     )
 
 
-def temperature_sensitivity(fluxes: DataFrame, plots: DataFrame, soil_probes: DataFrame) -> DataFrame:
+def temperature_sensitivity(
+    fluxes: DataFrame, plots: DataFrame, soil_probes: DataFrame
+) -> DataFrame:
     """Regress log CH4 flux on soil temperature and water level for each treatment.
 
     ``q10`` is the factor by which flux grows over 10 degrees. The normal equations need only

@@ -1,6 +1,6 @@
 """Typical shapes of CH4 curves, found without labels."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +31,21 @@ def closure_shapes(closures: Closures, bins: int = 8, min_range_ppb: float = 1)
     )
 
 
-def cluster_shapes(closures: Closures, clusters: int = 5, bins: int = 8, seed: int = 0) -> DataFrame:
+def cluster_shapes(
+    closures: Closures, clusters: int = 5, bins: int = 8, seed: int = 0
+) -> DataFrame:
     """Group shapes by k-means, and give each its ``distance`` from its cluster's mean shape."""
-    shapes = materialize(closure_shapes(closures, bins)).withColumn("features", feature_vector("shape"))
-    k_means = KMeans(k=clusters, seed=seed, initSteps=5, tol=1e-3, predictionCol="cluster_no")
-    model = fit_repeatably(k_means, shapes, CLOSURE_KEY)
-    grouped = model.transform(shapes) if model else shapes.withColumn("cluster_no", F.lit(0))
+    shapes = materialize(closure_shapes(closures, bins))
+    shapes = shapes.withColumn("features", feature_vector("shape"))
+    # One start can settle on outliers, so the tightest of several is kept.
+    starts = [
+        KMeans(k=clusters, initMode=mode, seed=seed + n, tol=5e-3, predictionCol="cluster_no")
+        for n, mode in enumerate(["k-means||", "random", "random"])
+    ]
+    if models := fit_repeatably(shapes, CLOSURE_KEY, *starts):
+        grouped = min(models, key=_tightness).transform(shapes)
+    else:
+        grouped = shapes.withColumn("cluster_no", F.lit(0))
     centres = grouped.groupBy("cluster_no").agg(
         F.array(*(F.avg(F.col("shape")[place]) for place in range(bins))).alias("centre")
     )
@@ -47,3 +56,8 @@ def cluster_shapes(closures: Closures, clusters: int = 5, bins: int = 8, seed: i
         "cluster_no",
         f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square)) AS distance",
     )
+
+
+def _tightness(model: KMeansModel) -> float:
+    """The cost in few digits, so that noise cannot decide between starts that ended alike."""
+    return float(f"{model.summary.trainingCost:.5g}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lidwise.functions import ColumnOrName
 from lidwise.functions.clock import calendar_date
 
-_ROWS_PER_PARTITION = 250_000
+_ROWS_PER_PARTITION = 50_000
 
 
 def is_held_out(time: str) -> Column:
@@ -21,18 +21,18 @@ def feature_vector(values: ColumnOrName) -> Column:
     return array_to_vector(F.transform(values, lambda value: value.cast("float")))
 
 
-def fit_repeatably(estimator: Estimator, rows: DataFrame, keys: list[str]) -> Model | None:
-    """Fit on all ``rows``, or return None if there are none.
+def fit_repeatably(rows: DataFrame, keys: list[str], *estimators: Estimator) -> list[Model]:
+    """Fit each estimator on all ``rows``; without rows there are no models.
 
     Spark ML seeds its sampling per partition. Laying the rows out by their unique ``keys``, in a
     number of partitions that depends only on their count, makes the model a function of the data.
     """
     count = rows.count()
     if not count:
-        return None
+        return []
     partitions = -(-count // _ROWS_PER_PARTITION)
     laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
-        return estimator.fit(laid_out)
+        return [estimator.fit(laid_out) for estimator in estimators]
     finally:
         laid_out.unpersist()

@@ -124,6 +124,18 @@ def analyser_conflicts(periods: DataFrame, chambers: DataFrame) -> DataFrame:
     )
 
 
+def conflicted_closures(periods: DataFrame, chambers: DataFrame) -> DataFrame:
+    """The closures in any of ``analyser_conflicts``, found by a sweep that forms no pairs."""
+    turns = LongSeries(["analyser_id"], "active_start", ties=("chamber_id",))
+    shut = periods.join(chambers.select("chamber_id", "analyser_id").dropna(), "chamber_id")
+    swept = turns.with_running(
+        turns.with_neighbours(shut, "active_start", "active_end"),
+        busy_until=Running(F.max, "previous.active_end"),
+    )
+    overlaps = "active_start < busy_until OR next.active_start < active_end"
+    return swept.where(overlaps).select(*CLOSURE_KEY)
+
+
 def disturbed_closures(
     periods: DataFrame, chambers: DataFrame, field_log: DataFrame, settle_seconds: int = 30 * MINUTE
 ) -> DataFrame:
@@ -133,9 +145,9 @@ def disturbed_closures(
     touch a closure are those unsettled at its start, less those that began after its end.
     """
 
-    def marks(start: Column, end: Column, kinds: tuple[int, int]) -> Column:
-        both = zip((start, end), kinds)
-        return F.inline(F.array(*(F.struct(at.alias("at"), F.lit(k).alias("kind")) for at, k in both)))
+    def marks(times: dict[int, Column]) -> Column:
+        rows = (F.struct(at.alias("at"), F.lit(kind).alias("kind")) for kind, at in times.items())
+        return F.inline(F.array(*rows))
 
     # At one instant the sweep meets these in descending order, which makes all bounds inclusive.
     began, closure_end, closure_start, settled = range(4)
@@ -143,12 +155,12 @@ def disturbed_closures(
     entries = field_log.select(
         "plot_id",
         F.struct("started_at", "entry_id").alias("entry"),
-        marks(F.col("started_at"), settled_at, (began, settled)),
+        marks({began: F.col("started_at"), settled: settled_at}),
     )
     bounds = periods.join(chambers.where("plot_id IS NOT NULL"), "chamber_id").select(
         "plot_id",
         *CLOSURE_KEY,
-        marks(F.col("active_start"), F.col("active_end"), (closure_start, closure_end)),
+        marks({closure_start: F.col("active_start"), closure_end: F.col("active_end")}),
     )
     kind = F.col("kind")
     swept = LongSeries(["plot_id"], "at", ties=("kind",)).with_running(
@@ -158,11 +170,12 @@ def disturbed_closures(
         earliest=Running(F.min, F.when(kind == settled, F.col("entry")), backwards=True),
     )
     at_start = kind == closure_start
+    signed_count = F.when(at_start, F.col("unsettled")).otherwise(-F.col("not_begun"))
     return (
         swept.where("chamber_id IS NOT NULL")
         .groupBy(*CLOSURE_KEY)
         .agg(
-            F.sum(F.when(at_start, F.col("unsettled")).otherwise(-F.col("not_begun"))).alias("entries"),
+            F.sum(signed_count).alias("entries"),
             F.max(F.when(at_start, F.col("earliest.entry_id"))).alias("entry_id"),
         )
         .where("entries > 0")

@@ -15,6 +15,7 @@ from lidwise.functions.numbers import finite, floor_div, is_finite, varies
 from lidwise.functions.regression import LineFit
 from lidwise.functions.status import has_key
 from lidwise.operators.intervals import with_block
+from lidwise.operators.moments import merged_lines, moments
 from lidwise.operators.series import LongSeries, Running
 from lidwise.operators.stretches import equal_stretches
 from lidwise.schemas import READING_KEY, VALUES
@@ -103,10 +104,8 @@ def spike_readings(
     reach, micros = reach_seconds * MICROS_PER_SECOND, F.col("micros")
     blocks = F.sequence(floor_div(micros - reach, width), floor_div(micros + reach, width))
     around = Window.partitionBy("chamber_id", "block").orderBy(micros).rangeBetween(-reach, reach)
-
-    def distance(value: Column) -> Column:
-        return F.abs(value - F.col("local_median"))
-
+    furthest = F.expr("greatest(ch4 - array_min(nearby), array_max(nearby) - ch4)")
+    distance = F.expr("abs(ch4 - local_median)")
     return (
         readings.where(has_key() & is_finite("ch4"))
         .groupBy(*READING_KEY)
@@ -115,35 +114,47 @@ def spike_readings(
         .withColumn("block", F.explode(blocks))
         .withColumn("nearby", F.collect_list("ch4").over(around))
         .where((F.col("block") == floor_div(micros, width)) & (F.size("nearby") >= min_points))
-        .where(F.array_max("nearby") - F.array_min("nearby") > min_ppb)
-        .withColumn("local_median", _median(F.col("nearby")))
-        .where(distance(F.col("ch4")) > min_ppb)
-        .withColumn("local_mad", _median(F.transform("nearby", distance)))
-        .where(distance(F.col("ch4")) > min_mads * F.col("local_mad"))
+        .where(furthest > min_ppb)
+        .transform(_with_median, "nearby", "local_median")
+        .where(distance > min_ppb)
+        .transform(_with_median, "transform(nearby, v -> abs(v - local_median))", "local_mad")
+        .where(distance > min_mads * F.col("local_mad"))
         .select(*READING_KEY, "ch4", "local_median", "local_mad")
     )
 
 
-def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+def _with_median(rows: DataFrame, values: str, name: str) -> DataFrame:
+    """Add an array's median. The explode keeps Catalyst from copying the sort into each filter."""
+    middle = "(ordered[(size(ordered) - 1) >> 1] + ordered[size(ordered) >> 1]) / 2"
+    ordered = rows.selectExpr("*", f"explode(array(sort_array({values}))) AS ordered")
+    return ordered.selectExpr(*rows.columns, f"{middle} AS {name}")
 
 
 def water_vapour_agreement(readings: DataFrame, chambers: DataFrame) -> DataFrame:
-    """Bias, error, gain and correlation of each analyser's two vapour channels, by month."""
+    """Bias, error, gain and correlation of each analyser's two vapour channels, by month.
+
+    Readings are summarised by chamber before the join, so that they are never shuffled.
+    """
     x, y = F.col("h2o_li7810"), F.col("h2o_li7820")
-    line = LineFit(x, y)
-    return (
+    by_chamber = (
         readings.where(has_key() & is_finite(x) & is_finite(y) & (x >= 0) & (y >= 0))
-        .join(chambers.where("analyser_id IS NOT NULL"), "chamber_id")
-        .groupBy("analyser_id", month_start("reading_time").alias("month_start"))
+        .groupBy("chamber_id", month_start("reading_time").alias("month_start"))
         .agg(
-            F.count("*").alias("pairs"),
-            F.avg(y - x).alias("bias"),
-            F.sqrt(F.avg((y - x) * (y - x))).alias("rmse"),
-            line.slope.alias("gain"),
-            line.correlation.alias("correlation"),
+            *moments(LineFit(x, y)),
+            F.sum(y - x).alias("errors"),
+            F.sum((y - x) * (y - x)).alias("squares"),
         )
+        .join(chambers.select("chamber_id", "analyser_id").dropna(), "chamber_id")
+    )
+    keys = ["analyser_id", "month_start"]
+    sums = (F.sum(name).alias(name) for name in ("errors", "squares"))
+    return merged_lines(by_chamber, LongSeries(keys, "month_start"), *sums).selectExpr(
+        *keys,
+        "points AS pairs",
+        "errors / points AS bias",
+        "sqrt(squares / points) AS rmse",
+        "slope AS gain",
+        "sign(slope) * sqrt(r2) AS correlation",
     )
 
 

@@ -1 +1 @@
-"""The extraction's intermediate results, one stage at a time, for tracing where a session came from."""
+"""The extraction's intermediate results, for tracing where a session came from."""

@@ -91,7 +91,9 @@ def number_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the two exports that each session's rows go to."""
     return number_sessions(spark, data_dir).select(
-        *CLOSURE_KEY, labels.session_key().alias("session_key"), labels.bundle_name().alias("bundle")
+        *CLOSURE_KEY,
+        labels.session_key().alias("session_key"),
+        labels.bundle_name().alias("bundle"),
     )
 
 
@@ -140,7 +142,9 @@ def session_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _statistics(spark, data_dir, "min_timestamp", "max_timestamp")
 
 
-def sink_summary_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sink_summary_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write only the summary as CSV, in a scratch folder by default, and read it back."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.extract(project_measurements(spark, data_dir), folder, formats=["csv"], row_exports=[])

@@ -1,13 +1,18 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidwise.folders import Folder
+from lidwise.folders import Folder, OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,12 +27,28 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the Spark application."""
+    """A new, empty shared folder, removed when the application or ``scratch_scope`` ends."""
     folder = shared_folder(spark).new_child(purpose)
-    folder.remove_on_exit()
+    if (scope := _short_lived.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block, so that a stream does not pile them up."""
+    made: list[OwnFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage.
 
@@ -37,4 +58,4 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal(path))

@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     defaults = {
         "spark.ui.enabled": "false",

@@ -8,16 +8,18 @@ reader keeps the version it started with. Nothing is ever deleted. One job write
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidwise.folders import Folder
+from lidwise.folders import Folder, literal
 from lidwise.schemas import ddl
+from lidwise.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,17 @@ BY_START_MONTH = Partitioning("start_month", "trunc(CAST(active_start AS DATE),
 
 @dataclass(frozen=True)
 class Table:
+    """A stored table's columns. Each file of a partition is sorted by ``sort_by``."""
+
     name: str
     types: dict[str, str]
     partitioning: Partitioning | None = None
-    sort_by: tuple[str, ...] = ()
+    sort_by: Sequence[str] = ()
+
+    @staticmethod
+    def from_dict(saved: dict) -> Table:
+        partitioning = saved["partitioning"] and Partitioning(**saved["partitioning"])
+        return Table(**saved | {"partitioning": partitioning})
 
 
 class Store:
@@ -51,30 +60,32 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._versions = self.folder / "_versions"
-        self._version = {"number": 0, "batches": {}, "tables": {}}
+        self._version = {"number": 0, "batches": {}, "tables": {}, "paths": {}}
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
+        return {name: Table.from_dict(saved) for name, saved in self._latest()["tables"].items()}
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Empty if never written."""
-        paths = self._latest()["tables"].get(table.name, [])
+        paths = self._latest()["paths"].get(table.name, [])
         if dates is not None:
             paths = _in_partitions(paths, dates)
         reader = self.spark.read.schema(ddl(table.types))
-        return reader.parquet(*(f"{self.folder.uri}/{path}" for path in paths))
+        return reader.parquet(*(literal(f"{self.folder.uri}/{path}") for path in paths))
 
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Gather writes to any of the tables, and publish them together if none fails."""
-        latest = self._latest()
-        update = Update(self.folder, dict(latest["tables"]), dict(latest["batches"]))
-        yield update
-        number = latest["number"] + 1
-        version = {"number": number, "batches": update.batches, "tables": update.tables}
-        self._versions.publish_text(_version_file(number), json.dumps(version))
+        version = deepcopy(self._latest())
+        version["number"] += 1
+        yield Update(self.folder, version["tables"], version["paths"], version["batches"])
+        self._versions.publish_text(_version_file(version["number"]), json.dumps(version))
 
     def apply_batch(self, source: str, number: int, step: BatchStep, rows: DataFrame) -> None:
         """Run ``step`` as one update, unless this or a later batch of ``source`` is already in."""
         if number > self._latest()["batches"].get(source, -1):
-            with self.update() as update:
+            with scratch_scope(), self.update() as update:
                 step(self, update, rows)
                 update.batches[source] = number
 
@@ -85,7 +96,7 @@ class Store:
 
     def live_paths(self) -> list[str]:
         """The folders in use. An operator may delete the others once their readers are done."""
-        return sorted(path for paths in self._latest()["tables"].values() for path in paths)
+        return sorted(path for paths in self._latest()["paths"].values() for path in paths)
 
     def _latest(self) -> dict:
         """Versions are numbered without gaps, so doubling steps find the last without a listing."""
@@ -105,17 +116,19 @@ class Update:
     """Writes that are not visible yet: the store still reads as it did before the update."""
 
     folder: Folder
-    tables: dict[str, list[str]]
+    tables: dict[str, dict]
+    paths: dict[str, list[str]]
     batches: dict[str, int]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.tables[table.name] = self.tables.get(table.name, []) + self._write(table, rows)
+        self.tables[table.name] = asdict(table)
+        self.paths.setdefault(table.name, []).extend(self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of only some of its partitions."""
-        paths = self.tables.get(table.name, [])
+        paths = self.paths.get(table.name, [])
         replaced = set(paths if dates is None else _in_partitions(paths, dates))
-        self.tables[table.name] = [path for path in paths if path not in replaced]
+        self.paths[table.name] = [path for path in paths if path not in replaced]
         self.append(table, rows)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidwise.folders import Folder
+from lidwise.folders import Folder, literal
 from lidwise.schemas import VALUES
 from lidwise.sources.text_files import with_line_numbers
 
@@ -30,8 +30,9 @@ def read_logger_files(spark: SparkSession, folder: str) -> DataFrame:
     and alongside whatever else the file is read.
     """
     depth = len([part for part in Folder(spark, folder).uri.split("/") if part])
-    name = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
-    lines = spark.read.text(folder, recursiveFileLookup=True).withColumn("file_name", name)
+    escaped = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
+    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(literal(folder), recursiveFileLookup=True).withColumn("file_name", name)
     return with_line_numbers(lines, "file_name", [], "line_no").selectExpr(
         "xxhash64(file_name) AS file_id", "line_no", "value AS line_text", "file_name"
     )

@@ -25,7 +25,12 @@ _MINUTE_SUMS = (
     | {f"{source}_count": "bigint" for source in MEANS.values()}
 )
 _BY_MINUTE_DATE = Partitioning("minute_date", "CAST(minute_start AS DATE)")
-_MINUTES = Table("minute_sums", _MINUTE_KEY | _MINUTE_SUMS, _BY_MINUTE_DATE, tuple(_MINUTE_KEY))
+_MINUTES = Table(
+    "minute_means",
+    _MINUTE_KEY | dict.fromkeys(MEANS, "double") | _MINUTE_SUMS,
+    _BY_MINUTE_DATE,
+    list(_MINUTE_KEY),
+)
 
 _BOARD = Table(
     "chamber_state",
@@ -57,13 +62,13 @@ def start_minute_means(
 
 def minute_means(store: Store) -> DataFrame:
     """Each chamber's counts and mean finite values per clock minute."""
-    means = (f"try_divide({source}_sum, {source}_count) AS {name}" for name, source in MEANS.items())
-    return store.read(_MINUTES).selectExpr(*_MINUTE_KEY, "row_count", "active_rows", *means)
+    return store.read(_MINUTES).select(*_MINUTE_KEY, "row_count", "active_rows", *MEANS)
 
 
 def _add_to_minutes(store: Store, update: Update, batch: DataFrame) -> None:
     rows = batch.where(has_key())
-    too_late = F.col("loaded_at") > F.col("reading_time") + seconds(MAX_DELAY_SECONDS)
+    deadline = F.col("reading_time") + seconds(MAX_DELAY_SECONDS)
+    too_late = (F.col("loaded_at") > deadline).eqNullSafe(True)
     counted = rows.where(~too_late).select(
         "chamber_id",
         floor_time("reading_time", MINUTE).alias("minute_start"),
@@ -74,11 +79,12 @@ def _add_to_minutes(store: Store, update: Update, batch: DataFrame) -> None:
     )
     dates = _BY_MINUTE_DATE.dates(counted)
     sums = (
-        counted.unionByName(store.read(_MINUTES, dates))
+        counted.union(store.read(_MINUTES, dates).select(*counted.columns))
         .groupBy(*_MINUTE_KEY)
         .agg(*(F.sum(name).alias(name) for name in _MINUTE_SUMS))
     )
-    update.replace(_MINUTES, sums, dates)
+    means = {name: F.try_divide(f"{of}_sum", f"{of}_count") for name, of in MEANS.items()}
+    update.replace(_MINUTES, sums.withColumns(means), dates)
     update.append(LATE_READINGS, rows.where(too_late))
 
 

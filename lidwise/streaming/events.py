@@ -89,7 +89,8 @@ def _announce_periods(store: Store, update: Update, batch: DataFrame) -> None:
 
 def _announce_fluxes(chambers: DataFrame, store: Store, update: Update, batch: DataFrame) -> None:
     summaries = [*moments(LineFit("elapsed", "ch4")), *air_sums()]
-    parts = ShortSeries(_RUN, "active_start").with_overall(
+    each_run = ShortSeries(_RUN, "active_start")
+    parts = each_run.with_overall(
         _finished_parts(store, update, batch, _OPEN_FLUXES, summaries),
         run_start=F.min("active_start"),
     )
@@ -97,7 +98,7 @@ def _announce_fluxes(chambers: DataFrame, store: Store, update: Update, batch: D
     offset = seconds_between("run_start", "active_start")
     aligned = parts.withColumns({x: F.col(x) + offset for x in ("mean_x", "min_x", "max_x")})
     fluxes = (
-        merged_lines(aligned, _RUN, *_bounds(), *merged_air())
+        merged_lines(aligned, each_run, *_bounds(), *merged_air())
         .join(chambers, "chamber_id")
         .withColumn("ch4_flux", flux("slope"))
         .where("ch4_flux IS NOT NULL")
@@ -113,7 +114,7 @@ def _bounds() -> list[Column]:
 def _finished_parts(
     store: Store, update: Update, batch: DataFrame, state: Table, summaries: list[Column]
 ) -> DataFrame:
-    """The parts of the runs that this batch ends, each with its ``run``. The rest stay in ``state``.
+    """The parts of the runs that this batch ends, with their ``run``. Others stay in ``state``.
 
     All parts before a chamber's first idle reading in the batch, remembered ones too, are one run.
     """

@@ -14,7 +14,7 @@ from lidwise.sinks.store import BY_READING_DATE, Store, Table, Update
 from lidwise.streaming.runner import start_stream
 
 DISTINCT_READINGS = Table(
-    "distinct_readings", TABLE_TYPES["readings"], BY_READING_DATE, tuple(READING_KEY)
+    "distinct_readings", TABLE_TYPES["readings"], BY_READING_DATE, READING_KEY
 )
 
 

@@ -22,9 +22,13 @@ def start_stream(
     Without ``every``, the stream takes what has arrived and stops; starting it again continues from
     there. Spark replays a batch after a failure, and the store skips it if it had taken effect.
     """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        store.apply_batch(name, number, step, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: store.apply_batch(name, number, step, batch))
+        rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{store.folder.uri}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -1,4 +1,4 @@
-"""A small trial full of odd rows. Everything in it, the broken text too, is made up for the tests."""
+"""A small trial full of odd rows. All of it, the broken text too, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -38,7 +38,9 @@ def write_awkward_trial(folder: Path, seed: int = 7) -> str:
     probes = [
         (plot, time, _spoil(rng, rng.uniform(-9, 5), 0.1), _spoil(rng, rng.uniform(15, 30), 0.1))
         for plot in (1, 2, 3)
-        for time in sorted({*rng.sample(hours, 5), *(moment() - 24 * _HOUR * (n % 2) for n in range(20))})
+        for time in sorted(
+            {*rng.sample(hours, 5), *(moment() - 24 * _HOUR * (n % 2) for n in range(20))}
+        )
     ]
     activities = ["drain", " Flood ", "FERTILISE", "weed", None]
     work = [moment() - _HOUR * rng.choice([0, 0, 0.5, 24, 21 * 24, 100]) for _ in range(20)] * 2
@@ -58,7 +60,8 @@ def write_awkward_trial(folder: Path, seed: int = 7) -> str:
             "chambers",
             [(1, 1, 1, 0.2, 0.25), (2, 1, 1, 0.3, 0.25), (3, 2, 1, 0.2, 0.16), (4, 3, 2, 0.2, 0.2)]
             + [(5, 4, 2, 0.2, 0.2), (6, 5, None, 0.2, 0.2), (7, None, 2, 0.2, 0.2)]
-            + [(8, 1, 3, None, 0.2), (9, 2, 3, 0.2, 0), (10, 99, 3, 0.1, 0.1), (50, 6, 4, 0.2, 0.2)],
+            + [(8, 1, 3, None, 0.2), (9, 2, 3, 0.2, 0), (10, 99, 3, 0.1, 0.1)]
+            + [(50, 6, 4, 0.2, 0.2)],
         ),
         plots=rows(
             "plots",
@@ -146,7 +149,8 @@ def _logger_lines(rng: random.Random, readings: list[dict]) -> list[tuple]:
         fields = ["" if row[name] is None else str(row[name]) for name in MEASUREMENTS]
         fields[1] = rng.choice([fields[1], f" {fields[1]}.0 ", f"{fields[1]}00"])
         if rng.random() < 0.1:
-            fields[rng.choice([0, 1, 5])] = rng.choice(["", "1.5", "1d", "2024-02-30 10:00:00", "1,2"])
+            damage = rng.choice(["", "1.5", "1d", "2024-02-30 10:00:00", "1,2"])
+            fields[rng.choice([0, 1, 5])] = damage
         texts.append(",".join(fields))
     lines = [(number % 3, number // 3 + 1, text) for number, text in enumerate(texts)]
     return lines + rng.sample(lines, 40)

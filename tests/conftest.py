@@ -4,10 +4,12 @@ from pathlib import Path
 import pytest
 
 from lidwise.session import start_session
-from lidwise.settings import BLOCK_SECONDS, MAX_BROADCAST_ROWS, MAX_FILE_ROWS, MAX_GROUP_ROWS
 from lidwise.sinks.store import Store
 from tests.awkward import write_awkward_trial
-from tests.support import settings, write_trial
+from tests.support import write_trial
+
+# Queries this short finish before the optimising compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Queries this short finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -47,17 +48,3 @@ def empty_trial(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def tight_limits(spark):
-    """Limits so low that small data takes the routes meant for very large groups."""
-    limits = {
-        BLOCK_SECONDS.key: 7,
-        MAX_GROUP_ROWS.key: 12,
-        MAX_BROADCAST_ROWS.key: 1,
-        MAX_FILE_ROWS.key: 150,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, limits):
-        yield

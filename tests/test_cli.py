@@ -52,10 +52,11 @@ def test_a_bad_database_fails_clearly_and_writes_nothing(lidwise, tmp_path, colu
 
 def test_load_a_folder_of_logger_text(lidwise, tmp_path, store):
     lines = [",".join(str(row[name]) for name in MEASUREMENTS) for row in two_chambers()]
-    (tmp_path / "logs").mkdir()
+    logs = tmp_path / "logs"
+    logs.mkdir()
     # The last line is cut short on purpose.
-    (tmp_path / "logs" / "june.dat").write_text("\n".join([*lines, "2024-06-01 00:0"]))
-    code, printed = lidwise("load", "--logger-files", tmp_path / "logs", "--store", store.folder.uri)
+    (logs / "june.dat").write_text("\n".join([*lines, "2024-06-01 00:0"]))
+    code, printed = lidwise("load", "--logger-files", logs, "--store", store.folder.uri)
     assert code == 0 and "june.dat" in printed
     assert store.read(LOGGER_READINGS).count() == 60
     rejected = store.read(QUARANTINE).select("file_name", "line_no", "reason")
@@ -69,10 +70,13 @@ def test_run_saves_a_query_result(lidwise, tmp_path):
 
 
 def test_stream_catches_up_and_stops(lidwise, tmp_path, store):
-    (tmp_path / "in").mkdir()
-    pq.write_table(arrow_table("readings", two_chambers()), tmp_path / "in" / "1.parquet")
-    code, _ = lidwise("stream", "active_periods", "--inbox", tmp_path / "in", "--store", store.folder.uri)
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    pq.write_table(arrow_table("readings", two_chambers()), inbox / "1.parquet")
+    code, _ = lidwise("stream", "active_periods", "--inbox", inbox, "--store", store.folder.uri)
     assert code == 0 and store.read(FINISHED_PERIODS).count() == 3
+    code, printed = lidwise("table", "finished_periods", "--store", store.folder.uri, "--compact")
+    assert code == 0 and printed.count("2024-06-01") == 6
 
 
 def test_list_describes_every_query(lidwise):

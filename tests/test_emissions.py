@@ -54,5 +54,6 @@ def test_every_plot_of_the_awkward_trial_gets_a_consistent_row(spark, awkward_tr
     assert sorted(report["plot_id"]) == [1, 2, 3, 4, 5, 6]
     assert (np.isfinite(report["ch4_kg_ha"]) == (report["measured_days"] > 0)).all()
     rows = report.dropna(subset="ch4_kg_ha")
-    assert len(rows) and np.allclose(rows["diffusive_kg_ha"] + rows["bubble_kg_ha"], rows["ch4_kg_ha"])
+    assert len(rows) > 0
+    assert np.allclose(rows["diffusive_kg_ha"] + rows["bubble_kg_ha"], rows["ch4_kg_ha"])
     assert rows["ch4_kg_ha"].between(rows["ch4_kg_ha_low"], rows["ch4_kg_ha_high"]).all()

@@ -22,7 +22,8 @@ def trial(request, data_root, awkward_trial) -> str:
 def test_gas_quantiles_are_values_near_the_wanted_rank(spark, trial):
     readings = pd.read_parquet(f"{trial}/readings.parquet", dtype_backend="pyarrow")
     readings = readings.dropna(subset=["chamber_id", "chamber_status"])
-    values = readings.assign(is_shut=readings["chamber_status"] != 0).melt(["chamber_id", "is_shut"], GASES)
+    readings = readings.assign(is_shut=readings["chamber_status"] != 0)
+    values = readings.melt(["chamber_id", "is_shut"], GASES)
     values = values[np.isfinite(values["value"].to_numpy(float, na_value=np.nan))]
     groups = dict(list(values.groupby(["chamber_id", "is_shut", "variable"])["value"]))
     rows = records(quality.approx_gas_quantiles(spark, trial))
@@ -36,17 +37,18 @@ def test_gas_quantiles_are_values_near_the_wanted_rank(spark, trial):
 
 
 def test_coverage_is_within_five_percent(spark, trial):
-    readings = pd.read_parquet(f"{trial}/readings.parquet").dropna(subset=["chamber_id", "reading_time"])
-    readings = readings[np.isfinite(readings["ch4"])]
+    readings = pd.read_parquet(f"{trial}/readings.parquet")
+    readings = readings[np.isfinite(readings["ch4"])].dropna(subset=["chamber_id", "reading_time"])
     readings = readings.assign(minute=readings["reading_time"].dt.floor("min"))
     day = readings["minute"].dt.date.astype(str)
-    spans = {"all": readings} | dict(list(readings.groupby(day))) | dict(list(readings.groupby(day.str[:7])))
+    spans = dict([("all", readings), *readings.groupby(day), *readings.groupby(day.str[:7])])
     found = {row["time_span"]: row for row in records(quality.approx_coverage(spark, trial))}
     assert found.keys() == spans.keys()
     for span, rows in spans.items():
         assert found[span]["row_count"] == len(rows)
-        for name, keys in [("chamber_count", ["chamber_id"]), ("chamber_minutes", ["chamber_id", "minute"])]:
-            assert found[span][name] == pytest.approx(len(rows.drop_duplicates(keys)), rel=0.05, abs=2)
+        exact = rows["chamber_id"].nunique(), len(rows.drop_duplicates(["chamber_id", "minute"]))
+        estimates = found[span]["chamber_count"], found[span]["chamber_minutes"]
+        assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_the_sample_is_fair_repeatable_and_unjudged(spark, trial):
@@ -64,9 +66,11 @@ def test_the_sample_is_fair_repeatable_and_unjudged(spark, trial):
 
 @pytest.mark.parametrize("shard_rows", [MAX_GROUP_ROWS.default, 2], ids=["one shard", "shards"])
 def test_bootstrap_intervals_match_a_full_enumeration(spark, shard_rows):
-    arms = {"wet": [3.0, 4.5, 9.0, 20.0, 21.5, 80.0], "dry": [-1.0, 2.0], "lone": [7.0], None: [1.0]}
+    arms = {"wet": [3, 4.5, 9, 20, 21.5, 80], "dry": [-1, 2], "lone": [7], None: [1]}
     plots = list(enumerate((arm, flux) for arm, values in arms.items() for flux in values))
-    fluxes = spark.createDataFrame([(n, flux) for n, (_, flux) in plots], "plot_id long, ch4_flux double")
+    fluxes = spark.createDataFrame(
+        [(n, float(flux)) for n, (_, flux) in plots], "plot_id long, ch4_flux double"
+    )
     treated = frame(spark, [{"plot_id": n, "treatment": arm} for n, (arm, _) in plots], "plots")
     with settings(spark, {MAX_GROUP_ROWS.key: shard_rows}):
         intervals = treatment_intervals(fluxes, treated).toArrow()

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from lidwise.operators.closures import Closures
+from lidwise.operators.curves import fit_curves, fit_small_curves
 from lidwise.operators.robust import fit_huber_lines
-from lidwise.operators.segments import Segmenter
+from lidwise.operators.segments import Segmenter, cut_series
 from lidwise.plans.models import queries as models
 from lidwise.plans.models.anomalies import anomaly_scores
 from lidwise.plans.models.closure_curves import SATURATION
@@ -66,13 +67,13 @@ def points_frame(spark, *curves):
     return spark.createDataFrame(pd.concat(rows, ignore_index=True))
 
 
-@pytest.mark.parametrize("fit", [SATURATION.fit_small, SATURATION.fit], ids=["whole", "binned"])
+@pytest.mark.parametrize("fit", [fit_small_curves, fit_curves], ids=["whole", "binned"])
 def test_dense_and_noiseless_curves(spark, fit):
     random = np.random.default_rng(1)
     x = np.concatenate([[0], random.uniform(0, 400, 3_000), random.uniform(400, 402, 9_000)])
     exact = 2_000 + 7 * (1 - np.exp(-0.0123 * x)) / 0.0123
     curves = [(x, exact), (x, exact + random.normal(size=len(x)))]
-    for row in records(fit(points_frame(spark, *curves), ["group"])):
+    for row in records(fit(points_frame(spark, *curves), ["group"], SATURATION)):
         group, points, *parameters = row.values()
         assert points == len(x)
         assert_best_saturation(*curves[group], *parameters)
@@ -147,7 +148,7 @@ def test_pieces_that_span_chunks_and_chunks_shorter_than_a_piece(spark):
     line = 2_000 + 0.3 * x + random.normal(size=len(x))
     curves = [(x, line), (x, line + 200 * np.cumsum(random.random(len(x)) < 0.04))]
     with settings(spark, {MAX_GROUP_ROWS.key: 80}):
-        cuts = records(Segmenter(1_000, 5).cut(points_frame(spark, *curves), ["group"]))
+        cuts = records(cut_series(points_frame(spark, *curves), ["group"], Segmenter(1_000, 5)))
     assert len(cuts) == 2
     for cut in cuts:
         assert_cheapest_cutting(*curves[cut["group"]], cut["cost"], cut["starts"])

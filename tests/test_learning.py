@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lidwise.plans.flux.fluxes import ch4_fluxes
 from lidwise.plans.models import classifier, gap_filling
 from lidwise.plans.models import queries as models
+from lidwise.plans.quality.screening import reviews_by_closure
 from lidwise.schemas import CLOSURE_KEY
 from lidwise.scratch import materialize
 from lidwise.sources.tables import Trial
@@ -26,7 +27,7 @@ def test_the_classifier_recalls_held_out_verdicts(spark, data_root, tmp_path):
     assert (report.parent / "model").is_dir()
 
 
-def test_labels_follow_the_latest_verdict_and_held_out_ones_teach_nothing(spark, awkward_trial, tmp_path):
+def test_the_latest_verdict_counts_and_held_out_ones_teach_nothing(spark, awkward_trial, tmp_path):
     trial = Trial(spark, awkward_trial)
     reviews = trial.table("closure_reviews")
     classified = classifier.classify(trial.closures, reviews, str(tmp_path))
@@ -35,7 +36,8 @@ def test_labels_follow_the_latest_verdict_and_held_out_ones_teach_nothing(spark,
     expected = {}
     for closure in records(stated("closures", awkward_trial)):
         chamber, start, end = closure["chamber_id"], closure["active_start"], closure["active_end"]
-        inside = [m for m in marks if m["chamber_id"] == chamber and start <= m["marked_time"] <= end]
+        own = [mark for mark in marks if mark["chamber_id"] == chamber]
+        inside = [mark for mark in own if start <= mark["marked_time"] <= end]
         verdicts = [(mark["verdict"] or "").strip().lower() for mark in inside]
         labels = [None, *(verdict for verdict in verdicts if verdict in classifier.VERDICTS)]
         expected[chamber, start] = (labels[-1], start.day % 4 == 0)
@@ -43,7 +45,7 @@ def test_labels_follow_the_latest_verdict_and_held_out_ones_teach_nothing(spark,
     assert {row[:2]: row[2:4] for row in found} == expected
     assert {row[4] for row in found} <= set(classifier.VERDICTS)
 
-    held_out = classifier.reviews_by_closure(trial.closures, reviews).where("day(active_start) % 4 = 0")
+    held_out = reviews_by_closure(trial.closures, reviews).where("day(active_start) % 4 = 0")
     assert not held_out.isEmpty()
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         blind = classifier.classify(
@@ -56,7 +58,8 @@ def test_gap_filling_beats_the_median_on_held_out_days(spark, data_root, tmp_pat
     days = models.gap_fill_daily_flux(spark, str(data_root / "sf0.1"), str(tmp_path)).toPandas()
     assert np.isfinite(days["modelled_flux"]).all()
     measured = days.dropna()
-    tested, median = measured.query("held_out"), measured.query("not held_out")["measured_flux"].median()
+    tested = measured.query("held_out")
+    median = measured.query("not held_out")["measured_flux"].median()
     errors = {
         "days": len(tested),
         "model_error": (tested["measured_flux"] - tested["modelled_flux"]).abs().mean(),

@@ -158,5 +158,8 @@ def test_runs_equal_a_plain_scan_for_any_block_width(spark, logged, block_second
     rows = [reading(time / 2, STATUS_ORDER[rank], chamber) for chamber, time, rank in logged]
     with settings(spark, {BLOCK_SECONDS.key: block_seconds}):
         runs = records(Closures(frame(spark, rows)).runs())
-    found = [[r["chamber_id"], second_of(r["active_start"]), second_of(r["active_end"])] for r in runs]
+    found = [
+        [run["chamber_id"], second_of(run["active_start"]), second_of(run["active_end"])]
+        for run in runs
+    ]
     assert sorted(found) == expected

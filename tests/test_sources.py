@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lidwise.functions.clock import clock_text
 from lidwise.schemas import LOGGER_HEADERS, MEASUREMENTS
 from lidwise.sources.database import load_database_readings
 from lidwise.sources.logger_text import accepted_readings, check_lines, read_logger_files
@@ -22,7 +21,7 @@ ODD_READINGS = [
 def as_logged(readings):
     """Logger headers, times as ISO text and chamber ids as floats."""
     retyped = {
-        "reading_time": F.translate(clock_text("reading_time"), " ", "T"),
+        "reading_time": F.translate(F.col("reading_time").cast("string"), " ", "T"),
         "chamber_id": F.col("chamber_id").cast("double"),
     }
     return readings.withColumns(retyped).withColumnsRenamed(LOGGER_HEADERS)
@@ -111,7 +110,7 @@ def test_each_line_gets_the_first_outcome_that_applies(spark):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     (tmp_path / "north").mkdir()
-    for name in ("a.dat", "north/a.dat"):
+    for name in ("a.dat", "north/a + b.dat"):
         (tmp_path / name).write_text("".join(f"{name} {n}\r\n" for n in range(1, 401)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         rows = records(read_logger_files(spark, str(tmp_path)))

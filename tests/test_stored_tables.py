@@ -10,6 +10,7 @@ from lidwise.operators.closures import Closures
 from lidwise.plans.extraction.incremental import SUMMARY, refresh_summary
 from lidwise.plans.extraction.sessions import session_statistics
 from lidwise.plans.ingest import corrections, loading
+from lidwise.scratch import materialize, shared_folder
 from lidwise.sinks.store import Store, Table
 from lidwise.sources.tables import Trial
 from tests.support import assert_same, at, each_second, frame, reading, records, stated
@@ -40,6 +41,15 @@ def test_a_reader_keeps_its_version_and_compaction_keeps_the_rows(spark, store):
     assert_same(Store(spark, store.folder.uri).read(NUMBERS), earlier)
 
 
+def test_a_batch_leaves_no_scratch_tables_behind(spark, store):
+    def step(_, update, rows):
+        update.append(NUMBERS, materialize(rows))
+
+    before = shared_folder(spark).names()
+    store.apply_batch("numbers", 0, step, spark.range(3))
+    assert store.read(NUMBERS).count() == 3 and shared_folder(spark).names() == before
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.update():
         with Store(spark, store.folder.uri).update():
@@ -70,15 +80,15 @@ def test_appending_lines_twice_inserts_the_first_of_each_reading_once(spark, sto
     assert sorted(row["ch4"] for row in records(store.read(loading.READINGS))) == [-1, -1, 2]
 
 
-def test_the_archive_is_sorted_by_date_and_replaced_by_a_rerun(spark, tmp_path, store, awkward_trial):
+def test_the_archive_is_sorted_and_replaced_by_a_rerun(spark, tmp_path, store, awkward_trial):
     readings = Trial(spark, awkward_trial).table("readings")
     loading.archive_readings(store, frame(spark, [reading(0, 1), reading(None, 1)]))
     loading.archive_readings(store, readings)
     kept, unplaced = store.read(loading.ARCHIVE), store.read(loading.UNPLACED_READINGS)
     assert (kept.count(), unplaced.count()) == (readings.count() - 20, 20)
 
-    folders = [path for path in store.live_paths() if "reading_date=" in path]
-    for file in (file for folder in folders for file in (tmp_path / "store" / folder).glob("*.parquet")):
+    folders = [tmp_path / "store" / path for path in store.live_paths() if "reading_date=" in path]
+    for file in (file for folder in folders for file in folder.glob("*.parquet")):
         keys = [(row["chamber_id"], row["reading_time"]) for row in records(pq.read_table(file))]
         assert keys == sorted(keys)
         assert {f"reading_date={time.date()}" for _, time in keys} == {file.parent.name}

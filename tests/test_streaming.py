@@ -65,7 +65,8 @@ def test_minute_means_and_late_readings_account_for_everything(inbox, store, awk
     inbox.deliver(boards.start_minute_means, *batches_by(awkward_trial, "loaded_at"))
     means = boards.minute_means(store)
     assert_same(means, stated("minute_means", awkward_trial))
-    counted, late = sum(row["row_count"] for row in records(means)), store.read(boards.LATE_READINGS)
+    counted = sum(row["row_count"] for row in records(means))
+    late = store.read(boards.LATE_READINGS)
     assert 0 < late.count() == stated("ordered_readings", awkward_trial).num_rows - counted
 
 
