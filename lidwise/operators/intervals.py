@@ -7,16 +7,13 @@ one task. With the block in the join key, a point meets only the intervals near
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidwise.functions.clock import seconds, time_block
+from lidwise.functions.clock import DAY, seconds, time_block
 from lidwise.settings import BLOCK_SECONDS
 
 # Blocks are grouped into cells on a ladder of levels, each 64 times as wide as the one below.
 _LEVEL_BITS = 6
 _LEVELS = 7
 
-# An as-of join copies a block's last observation into at most this many following blocks.
-_BLOCKS_PER_TOLERANCE = 24
-
 
 def with_block(points: DataFrame, time: str) -> DataFrame:
     return points.withColumn("block", time_block(time, BLOCK_SECONDS.get(points.sparkSession)))
@@ -81,7 +78,8 @@ def as_of_join(
     Events without one get nulls. Both sides are sorted together within a key and a time block, so
     no pairs are formed. Each block's last observation is also sent to the blocks it can reach.
     """
-    width = -(-tolerance_seconds // _BLOCKS_PER_TOLERANCE) or 1
+    # Narrow blocks spread a busy key; wide ones need fewer copies.
+    width = min(max(tolerance_seconds // 4, 1), DAY)
     tolerance = seconds(tolerance_seconds)
     fields = [name for name in observations.columns if name not in (*keys, observed_time)]
     observed_at = F.col("observation")[observed_time]
@@ -95,7 +93,7 @@ def as_of_join(
     carried = (
         own.groupBy(*keys, "block")
         .agg(F.max("observation").alias("observation"))
-        .withColumn("block", F.explode(F.slice(reach, 2, _BLOCKS_PER_TOLERANCE)))
+        .withColumn("block", F.explode(F.array_remove(reach, F.col("block"))))
     )
     asked = events.select(
         *keys,

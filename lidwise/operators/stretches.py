@@ -17,7 +17,7 @@ def stitch(pieces: DataFrame, keys: list[str]) -> DataFrame:
     """
     lane = f"PARTITION BY {', '.join(keys)}, lane"
     in_order = f"{lane} ORDER BY first"
-    continues = f"opens_block AND lag(value) OVER ({in_order}) <=> value"
+    continues = f"opens_block AND lag(struct(value)) OVER ({in_order}) = struct(value)"
     return (
         pieces.selectExpr("*", "if(opens_block OR closes_block, NULL, block) AS lane")
         .selectExpr("*", f"if({continues}, NULL, first) AS begins")
@@ -44,12 +44,13 @@ def equal_stretches(
     marked = points.select(*keys, "block", position, value.alias("value")).withColumns(
         {
             "row_no": F.row_number().over(block),
-            "starts": ~same_value(F.lag("value").over(block)),
-            "ends": ~same_value(F.lead("value").over(block)),
+            "like_previous": same_value(F.lag("value").over(block)),
+            "like_next": same_value(F.lead("value").over(block)),
             "closes_block": F.lead(position).over(block).isNull(),
         }
     )
-    starts, ends = F.col("starts"), F.col("ends")
+    starts = F.expr("row_no = 1 OR NOT like_previous")
+    ends = F.expr("closes_block OR NOT like_next")
     inner = (F.col("row_no") > 1) & ~F.col("closes_block")
     too_short = starts & ends & inner & F.lit(min_rows > 1)
 

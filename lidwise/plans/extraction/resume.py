@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lidwise.folders import Folder, literal
 from lidwise.functions.labels import bundle_name
-from lidwise.plans.extraction.job import read_bundles, write_rows
+from lidwise.plans.extraction.job import export_rows, read_bundles
 from lidwise.plans.extraction.sessions import ROW_TYPES
 from lidwise.scratch import materialize
 from lidwise.settings import MAX_FILE_ROWS
@@ -27,7 +27,6 @@ def export_bundles(rows: DataFrame, folder: str, stop_after_chamber: int | None
     receipts = materialize(_receipts(spark, folder))
     attempt = 1 + (receipts.agg(F.max("attempt")).first()[0] or 0)
 
-    rows = rows.withColumn("export", bundle_name())
     if stop_after_chamber is not None:
         rows = rows.where(F.col("chamber_id") <= stop_after_chamber)
     finished = (
@@ -36,12 +35,10 @@ def export_bundles(rows: DataFrame, folder: str, stop_after_chamber: int | None
         .agg(F.count("*").alias("files"))
     )
     receipt = F.to_json(F.struct("fingerprint", F.lit(attempt).alias("attempt")))
-    pending = materialize(
-        _fingerprints(rows)
-        .join(finished, finished.columns, "anti")
-        .select("export", receipt.alias("receipt"))
-    )
-    write_rows(rows.join(pending, "export"), folder)
+    pending = materialize(_fingerprints(rows).join(finished, finished.columns, "anti"))
+    [most_rows] = pending.agg(F.max("rows")).first()
+    unwritten = rows.join(pending, "chamber_id")
+    export_rows(unwritten, folder, ["chamber"], most_rows=most_rows, receipt=receipt)
     return attempt
 
 
@@ -67,11 +64,13 @@ def _receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each bundle's number of files, and a digest of its rows that ignores their order."""
+    """Each bundle's name and size, and a digest of its rows that ignores their order."""
     limit = MAX_FILE_ROWS.get(rows.sparkSession)
     # The hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64(*ROW_TYPES, *map(F.isnull, ROW_TYPES)).cast("decimal(20, 0)")
-    return rows.groupBy("export").agg(
+    return rows.groupBy("chamber_id").agg(
+        bundle_name().alias("export"),
+        F.count("*").alias("rows"),
         F.concat_ws("/", F.count("*"), F.sum(row_hash), F.lit(limit)).alias("fingerprint"),
         F.expr(f"(count(*) - 1) div {limit} + 1 AS files"),
     )
