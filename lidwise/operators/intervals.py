@@ -84,7 +84,8 @@ def as_of_join(
     fields = [name for name in observations.columns if name not in (*keys, observed_time)]
     observed_at = F.col("observation")[observed_time]
 
-    own = observations.dropna(subset=[*keys, observed_time]).select(
+    distinct = observations.dropna(subset=[*keys, observed_time]).distinct()
+    own = distinct.select(
         *keys,
         time_block(observed_time, width).alias("block"),
         F.struct(observed_time, *fields).alias("observation"),

@@ -65,14 +65,14 @@ def fit_huber_lines(
             )
         )
         proposed = map_groups(centres, keys, ["x", "y"], partial(_solve, delta), _RESULTS)
-        judged = materialize(
+        checked = materialize(
             centres.groupBy(*keys, "intercept", "slope")
             .agg(F.sum("weight").alias("points"), F.sum("loss").alias("loss"))
             .join(proposed.selectExpr(*keys, "struct(intercept, slope, loss) AS next"), keys)
             .withColumn("is_done", F.col("loss") <= F.col("next.loss") * (1 + tolerance) + 1e-7)
         )
-        finished.append(judged.where("is_done").select(*proposed.columns))
-        lines = judged.where("NOT is_done").select(*keys, "next.intercept", "next.slope")
+        finished.append(checked.where("is_done").select(*proposed.columns))
+        lines = checked.where("NOT is_done").select(*keys, "next.intercept", "next.slope")
         if lines.isEmpty():
             return reduce(DataFrame.union, finished)
     raise RuntimeError(f"Robust fits did not converge in {_MAX_PASSES} passes: {lines.first()}")

@@ -44,12 +44,17 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
         )
     )
     touched = new_days.groupBy("chamber_id").agg(F.min("earliest").alias("earliest"))
-    safe_start = F.when(F.col("active_start") + buffer < F.col("earliest"), F.col("active_start"))
-    anchors = materialize(
-        touched.join(store.read(SUMMARY), "chamber_id", "left")
+    last_safe = (
+        store.read(SUMMARY)
+        .join(touched, "chamber_id")
+        .where(F.col("active_start") + buffer < F.col("earliest"))
         .groupBy("chamber_id")
-        .agg(F.max(safe_start).alias("anchor"))
-        .withColumn("needed_from", F.col("anchor") - buffer)
+        .agg(F.max("active_start").alias("anchor"))
+    )
+    anchors = materialize(
+        touched.join(last_safe, "chamber_id", "left").select(
+            "chamber_id", "anchor", (F.col("anchor") - buffer).alias("needed_from")
+        )
     )
     [dates] = (
         store.read(_DAYS)

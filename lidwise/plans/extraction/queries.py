@@ -5,7 +5,7 @@ Those that write take an ``output_dir``; without one they use a scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidwise.plans.extraction import accounting, all_pairs, job, periods, sessions
+from lidwise.plans.extraction import accounting, all_pairs, exported, job, periods, sessions
 from lidwise.schemas import PERIOD
 from lidwise.scratch import scratch_folder
 from lidwise.sources.tables import Trial
@@ -66,7 +66,7 @@ def extract_all(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Export sessions, bundles and the summary as CSV and Excel; return the written summary."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.extract(Trial(spark, data_dir).measurements, folder)
-    return job.read_summary(spark, folder)
+    return exported.read_summary(spark, folder)
 
 
 def extract_all_pairs(
@@ -75,7 +75,7 @@ def extract_all_pairs(
     """Export the summary with each start paired to every later end; return it as written."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.extract(Trial(spark, data_dir).measurements, folder, pairing="all_pairs")
-    return job.read_summary(spark, folder)
+    return exported.read_summary(spark, folder)
 
 
 def extract_from_logger_files(
@@ -85,7 +85,7 @@ def extract_from_logger_files(
     folder = output_dir or scratch_folder(spark, "exports")
     readings = job.readings_from_lines(Trial(spark, data_dir).table("logger_lines"), folder)
     job.extract(readings, folder, formats=["csv"], row_exports=[])
-    return job.read_summary(spark, folder).select(*PERIOD, "total_records")
+    return exported.read_summary(spark, folder).select(*PERIOD, "total_records")
 
 
 def export_session_csv(
@@ -94,7 +94,7 @@ def export_session_csv(
     """Write one CSV file per session; return all their rows as read back."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.export_rows(session_rows(spark, data_dir), folder, ["session"])
-    return job.read_sessions(spark, folder)
+    return exported.read_sessions(spark, folder)
 
 
 def export_chamber_csv(
@@ -104,7 +104,7 @@ def export_chamber_csv(
     folder = output_dir or scratch_folder(spark, "exports")
     job.export_rows(session_rows(spark, data_dir), folder, ["chamber"])
     columns = ["chamber_id", "session_number", "active_start", "reading_time"]
-    return job.read_bundles_in_order(spark, folder, columns)
+    return exported.read_bundles_in_order(spark, folder, columns)
 
 
 def export_workbooks(
@@ -113,4 +113,4 @@ def export_workbooks(
     """Write Excel workbooks for every session, every chamber and the summary, and list them."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.extract(Trial(spark, data_dir).measurements, folder, formats=["xlsx"])
-    return job.list_workbooks(spark, folder)
+    return exported.list_workbooks(spark, folder)

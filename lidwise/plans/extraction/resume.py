@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lidwise.folders import Folder, literal
 from lidwise.functions.labels import bundle_name
-from lidwise.plans.extraction.job import export_rows, read_bundles
+from lidwise.plans.extraction.exported import read_bundles
+from lidwise.plans.extraction.job import export_rows
 from lidwise.plans.extraction.sessions import ROW_TYPES
 from lidwise.scratch import materialize
 from lidwise.settings import MAX_FILE_ROWS

@@ -60,7 +60,7 @@ def merge_fixes(store: Store, fixes: DataFrame) -> None:
     dates = BY_READING_DATE.dates(new)
     if not dates:
         return
-    contenders = new.unionByName(merged.join(new, READING_KEY, "semi"))
+    contenders = new.unionByName(merged.join(new.select(*READING_KEY).distinct(), READING_KEY))
     with store.update() as update:
         update.replace(READINGS, apply_fixes(store.read(READINGS, dates), contenders), dates)
         update.append(MERGED_FIXES, new)

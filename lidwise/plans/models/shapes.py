@@ -50,6 +50,7 @@ def cluster_shapes(
         F.array(*(F.avg(F.col("shape")[place]) for place in range(bins))).alias("centre")
     )
     squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"
+    # There is one centre per cluster, whatever the size of the data.
     return grouped.join(F.broadcast(centres), "cluster_no").selectExpr(
         *CLOSURE_KEY,
         "shape",

@@ -152,21 +152,21 @@ def disturbed_closures(
     # At one instant the sweep meets these in descending order, which makes all bounds inclusive.
     began, closure_end, closure_start, settled = range(4)
     settled_at = F.greatest("started_at", "ended_at") + seconds(settle_seconds)
-    entries = field_log.select(
-        "plot_id",
-        F.struct("started_at", "entry_id").alias("entry"),
-        marks({began: F.col("started_at"), settled: settled_at}),
+    entries = (
+        field_log.select("*", marks({began: F.col("started_at"), settled: settled_at}))
+        .groupBy("plot_id", "at", "kind")
+        .agg(F.count("*").alias("n"), F.min(F.struct("started_at", "entry_id")).alias("entry"))
     )
     bounds = periods.join(chambers.where("plot_id IS NOT NULL"), "chamber_id").select(
         "plot_id",
         *CLOSURE_KEY,
         marks({closure_start: F.col("active_start"), closure_end: F.col("active_end")}),
     )
-    kind = F.col("kind")
+    kind, n = F.col("kind"), F.col("n")
     swept = LongSeries(["plot_id"], "at", ties=("kind",)).with_running(
         entries.unionByName(bounds, allowMissingColumns=True),
-        unsettled=Running(F.sum, (kind == settled).cast("int"), backwards=True),
-        not_begun=Running(F.sum, (kind == began).cast("int"), backwards=True),
+        unsettled=Running(F.sum, F.when(kind == settled, n).otherwise(0), backwards=True),
+        not_begun=Running(F.sum, F.when(kind == began, n).otherwise(0), backwards=True),
         earliest=Running(F.min, F.when(kind == settled, F.col("entry")), backwards=True),
     )
     at_start = kind == closure_start
@@ -200,8 +200,9 @@ def review_sample(
 
     The draw takes the smallest hashes, and Spark keeps only that many per task before it shuffles.
     """
-    judged = reviews_by_closure(closures, reviews.where("verdict IS NOT NULL"))
-    candidates = materialize(closures.periods().join(judged, CLOSURE_KEY, "anti"))
+    verdicts = reviews_by_closure(closures, reviews.where("verdict IS NOT NULL"))
+    reviewed = verdicts.select(*CLOSURE_KEY).distinct()
+    candidates = materialize(closures.periods().join(reviewed, CLOSURE_KEY, "anti"))
     lottery = Window.partitionBy("chamber_id").orderBy(
         F.xxhash64(F.lit(seed), *CLOSURE_KEY), "active_start"
     )

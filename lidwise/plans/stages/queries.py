@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lidwise.functions import clock, labels
 from lidwise.functions.status import has_key, is_not_idle
 from lidwise.operators.numbering import number_within
-from lidwise.plans.extraction import job, periods, sessions
+from lidwise.plans.extraction import exported, job, periods, sessions
 from lidwise.schemas import CLOSURE_KEY, MEASUREMENTS, PERIOD, READING_KEY, VALUES
 from lidwise.scratch import scratch_folder
 from lidwise.sources.tables import Trial
@@ -148,7 +148,7 @@ def sink_summary_csv(
     """Write only the summary as CSV, in a scratch folder by default, and read it back."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.extract(project_measurements(spark, data_dir), folder, formats=["csv"], row_exports=[])
-    return job.read_summary(spark, folder)
+    return exported.read_summary(spark, folder)
 
 
 def _statistics(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

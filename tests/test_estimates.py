@@ -51,7 +51,7 @@ def test_coverage_is_within_five_percent(spark, trial):
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_the_sample_is_fair_repeatable_and_unjudged(spark, trial):
+def test_the_sample_is_fair_repeatable_and_unreviewed(spark, trial):
     sample = quality.review_sample(spark, trial)
     candidates = stated("unreviewed_closures", trial).to_pandas()
     candidates["rank"] = candidates.groupby("chamber_id")["active_start"].rank()

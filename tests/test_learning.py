@@ -1,4 +1,4 @@
-"""Learned models, judged on data they were not trained on."""
+"""Learned models, scored on data they were not trained on."""
 
 import json
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lidwise.operators.closures import Closures
+from lidwise.plans.ebullition import queries as ebullition
 from lidwise.plans.extraction import queries as extraction
 from lidwise.plans.extraction.sessions import session_statistics
 from lidwise.plans.flux import queries as flux
@@ -62,6 +63,15 @@ def test_the_index_is_broadcast_only_when_counted_and_small(spark, awkward_trial
         assert "Broadcast" not in plan_of(closures.readings())
 
 
+def test_a_sample_is_narrowed_before_its_shuffle(spark, awkward_trial, plan_of):
+    assert "row_number(), 5, Partial" in plan_of(quality.review_sample(spark, awkward_trial))
+
+
+def test_an_analysis_of_ordinary_closures_shuffles_once(spark, awkward_trial, plan_of):
+    plan = plan_of(ebullition.bubble_events(spark, awkward_trial))
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_a_reading_copied_into_a_third_of_all_rows_is_split_over_tasks(spark, plan_of):
     readings = spark.range(0, 90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id div 3000) AS chamber_id",
