@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lidwise.functions import ColumnOrName, as_column
-from lidwise.functions.numbers import is_finite, varies
+from lidwise.functions.numbers import NEGLIGIBLE, is_finite, varies
 
 
 class LineFit:
@@ -40,6 +40,14 @@ class LineFit:
         ratio = F.try_divide(F.covar_pop(self.x, self.y), spread)
         return F.when(varies(self.x) & varies(self.y), ratio)
 
+    @property
+    def slope_error(self) -> Column:
+        """The slope's standard error; null if the points leave no scatter to estimate it from."""
+        spread_x, spread_y = F.var_pop(self.x), F.var_pop(self.y)
+        scatter = spread_y - F.pow(self.slope, 2) * spread_x
+        variance = F.try_divide(scatter, (self.points - 2) * spread_x)
+        return F.when(varies(self.y) & (scatter > NEGLIGIBLE * spread_y), F.sqrt(variance))
+
     @property
     def r2(self) -> Column:
         return F.pow(self.correlation, 2)

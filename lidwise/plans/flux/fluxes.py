@@ -77,6 +77,31 @@ def store_fluxes(store: Store, fluxes: DataFrame) -> None:
         update.replace(FLUXES, fluxes.withColumns(snap_to_zero(*FLUX_COLUMNS)))
 
 
+def detection_limits(closures: Closures, chambers: DataFrame, errors: float = 3) -> DataFrame:
+    """Each closure's fluxes beside the smallest that its scatter lets it tell from zero.
+
+    The limit is ``errors`` standard errors of the slope, as a flux. It takes residuals to be
+    independent, so it is too hopeful for a curve that bends or bubbles. A gas without scatter, as
+    from a stuck sensor or two repeated readings, says nothing about noise and gets no row.
+    """
+    lines = {gas: LineFit("elapsed", gas) for gas in GASES}
+    fits = [
+        F.struct(F.lit(gas).alias("gas"), fit.slope.alias("slope"), fit.slope_error.alias("error"))
+        for gas, fit in lines.items()
+    ]
+    return (
+        closures.readings()
+        .groupBy(*CLOSURE_KEY)
+        .agg(*mean_air(), F.array(*fits).alias("fits"))
+        .join(chambers, "chamber_id")
+        .select("*", F.inline("fits"))
+        .withColumns({"flux": flux("slope"), "detection_limit": flux(errors * F.col("error"))})
+        .select(*CLOSURE_KEY, "gas", "flux", "detection_limit")
+        .dropna()
+        .withColumn("is_detected", F.expr("abs(flux) > detection_limit"))
+    )
+
+
 def dry_air_flux(closures: Closures, chambers: DataFrame) -> DataFrame:
     """CH4 flux as measured, and corrected for dilution by the vapour that builds up."""
     vapour = F.col("h2o_li7810") / 1e6

@@ -21,6 +21,12 @@ def closure_fluxes(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return store.read(fluxes.FLUXES)
 
 
+def flux_detection_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fluxes stand out from the analyser's noise; small N2O fluxes often do not."""
+    trial = Trial(spark, data_dir)
+    return fluxes.detection_limits(trial.closures, trial.chambers)
+
+
 def dry_air_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closure's CH4 flux corrected for dilution by water vapour."""
     trial = Trial(spark, data_dir)

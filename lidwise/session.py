@@ -11,7 +11,9 @@ def start_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "WARN",
-        # Recording a Python call site for every column expression doubles the time to build a plan.
+        # Jobs share most of their stages, and a stream repeats them, so keep their compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording a Python call site for every column expression slows the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("lidwise").config(map=defaults | (settings or {}))
