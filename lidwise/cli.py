@@ -59,8 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lidwise").setLevel(logging.INFO)
+    # Spark logs a stack trace per failed task, which would bury the one line that matters.
+    spark = start_session(args.master, {"spark.log.level": "WARN" if args.verbose else "FATAL"})
     try:
-        args.command(start_session(args.master), args)
+        args.command(spark, args)
     except (ValueError, OSError, PySparkException) as error:
         print(f"lidwise: {str(error).strip()}", file=sys.stderr)
         return 1
@@ -147,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=run)
         sub.add_argument("--master", help="Spark master, if not given to spark-submit")
+        sub.add_argument("--verbose", action="store_true", help="show Spark's own warnings")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         return sub
 

@@ -48,7 +48,7 @@ def load_database_readings(
         raise ValueError(f"Missing columns: {table} has none of {', '.join(LOGGER_HEADERS)}")
 
     casts = ", ".join(f"{_quoted(name)}::{kind} AS {name}" for name, (kind, _) in columns.items())
-    query = f"SELECT {casts} FROM {source} WHERE rowid >= ? AND rowid < ?"
+    query = f"SELECT {casts} FROM {source}"
     row_ids = row_ids or 1
     step = min(rows_per_task, -(-row_ids // spark.sparkContext.defaultParallelism))
     first_ids = spark.range(0, row_ids, step, numPartitions=-(-row_ids // step))
@@ -62,7 +62,8 @@ def _scan(
     with _connect(path) as connection:
         for batch in batches:
             for first in batch["id"].to_pylist():
-                yield from connection.execute(query, [first, first + step]).to_arrow_reader(65_536)
+                rows = connection.sql(f"{query} WHERE rowid >= {first} AND rowid < {first + step}")
+                yield from rows.to_arrow_reader(65_536)
 
 
 def _connect(path: str):

@@ -13,7 +13,7 @@ from tests.support import arrow_table, two_chambers, write_trial
 
 @pytest.fixture
 def lidwise(spark, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda master: spark)
+    monkeypatch.setattr(cli, "start_session", lambda master, settings: spark)
 
     def run(*arguments) -> tuple[int, str]:
         code = cli.main(list(map(str, arguments)))
