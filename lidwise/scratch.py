@@ -4,31 +4,35 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lidwise.folders import Folder, OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a session on one machine may leave it unset, and then uses the system's temporary folder.
+    """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lidwise-"))
-        path = context.getCheckpointDir()
+        path = Path(tempfile.gettempdir()).as_uri()
     return Folder(spark, path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder, removed when the application or ``scratch_scope`` ends."""
-    folder = shared_folder(spark).new_child(purpose)
+    folder = shared_folder(spark).new_child(f"lidwise-{purpose}")
     if (scope := _short_lived.get()) is None:
         folder.remove_on_exit()
     else:
@@ -53,9 +57,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage.
 
     A Parquet table survives lost executors like a checkpoint does. It also lets later readers
-    prune columns, and gives Catalyst a true size to choose joins by.
+    prune columns, and gives Catalyst a true size to choose joins by. The shuffle files that led to
+    it are released at once, not whenever the JVM next collects garbage.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.mode("append").parquet(path)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(frame.schema).parquet(literal(path))
