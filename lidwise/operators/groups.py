@@ -65,21 +65,26 @@ def map_groups(
     )
 
 
-def _solve_partition(
-    keys: list[str], solve: Solver, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def solved(rows: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
-        found = {name: rows[name].take(starts) for name in keys} | solve(Groups(rows, starts))
-        return pa.table(found).combine_chunks().to_batches()
-
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut batches sorted by ``keys`` so that no group is split. Gives rows and group starts."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*unfinished, batch])
         columns = [rows[name].to_numpy() for name in keys]
         changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in columns], axis=0)) + 1
         if len(changes):
-            yield from solved(rows[: changes[-1]], np.append(0, changes[:-1]))
+            yield rows[: changes[-1]], np.append(0, changes[:-1])
             rows = rows[changes[-1] :]
         unfinished = rows.to_batches()
     if unfinished:
-        yield from solved(pa.Table.from_batches(unfinished), np.array([0]))
+        yield pa.Table.from_batches(unfinished), np.array([0])
+
+
+def _solve_partition(
+    keys: list[str], solve: Solver, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows, starts in whole_groups(batches, keys):
+        found = {name: rows[name].take(starts) for name in keys} | solve(Groups(rows, starts))
+        yield from pa.table(found).combine_chunks().to_batches()
