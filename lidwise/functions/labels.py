@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from lidwise.functions import ColumnOrName
 
-# Export names: one per session, one bundle per chamber, and the summary.
-SESSION_NAMES = "Chamber_*_Session_*"
-BUNDLE_NAMES = "Chamber_*_all_sessions"
+# Where each kind of row export lies in an output folder. The summary lies at its top.
+SUBFOLDERS = {"session": "sessions", "chamber": "chambers"}
 SUMMARY_NAME = "session_summary"
 
 

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidwise.folders import Folder, literal
-from lidwise.functions.labels import bundle_name
+from lidwise.functions.labels import SUBFOLDERS, bundle_name
 from lidwise.plans.extraction.exported import read_bundles
 from lidwise.plans.extraction.job import export_rows
 from lidwise.plans.extraction.sessions import ROW_TYPES
 from lidwise.scratch import materialize
-from lidwise.settings import MAX_FILE_ROWS
 from lidwise.sinks.exports import RECEIPTS
-from lidwise.sources.exports import export_and_part, list_export_files
+from lidwise.sources.exports import export_name, list_export_files
 
 _RECEIPT = "fingerprint string, attempt int"
 
@@ -20,26 +19,21 @@ def export_bundles(rows: DataFrame, folder: str, stop_after_chamber: int | None
     """Write the CSV bundles that are not complete yet, and return this attempt's number.
 
     The task that finishes a file saves a receipt with a fingerprint of its bundle's rows. A bundle
-    is skipped only if each of its files is there, with a receipt for the rows it would get now.
+    is skipped only if its file is there, with a receipt for the rows it would get now.
     ``stop_after_chamber`` leaves higher ids for later, to spread an export over several windows.
     """
     spark = rows.sparkSession
     (Folder(spark, folder) / RECEIPTS).create()
+    bundles = (Folder(spark, folder) / SUBFOLDERS["chamber"]).create()
     receipts = materialize(_receipts(spark, folder))
     attempt = 1 + (receipts.agg(F.max("attempt")).first()[0] or 0)
 
     if stop_after_chamber is not None:
         rows = rows.where(F.col("chamber_id") <= stop_after_chamber)
-    finished = (
-        receipts.join(list_export_files(spark, folder, "csv"), ["export", "part"], "semi")
-        .groupBy("export", "fingerprint")
-        .agg(F.count("*").alias("files"))
-    )
+    finished = receipts.join(list_export_files(spark, bundles.uri, "csv"), "export", "semi")
+    pending = materialize(_fingerprints(rows).join(finished, ["export", "fingerprint"], "anti"))
     receipt = F.to_json(F.struct("fingerprint", F.lit(attempt).alias("attempt")))
-    pending = materialize(_fingerprints(rows).join(finished, finished.columns, "anti"))
-    [most_rows] = pending.agg(F.max("rows")).first()
-    unwritten = rows.join(pending, "chamber_id")
-    export_rows(unwritten, folder, ["chamber"], most_rows=most_rows, receipt=receipt)
+    export_rows(rows.join(pending, "chamber_id"), folder, ["chamber"], receipt=receipt)
     return attempt
 
 
@@ -51,27 +45,20 @@ def bundle_progress(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("count").alias("total_records"),
         F.min("session_number").alias("first_session"),
     )
-    attempts = (
-        _receipts(spark, folder)
-        .groupBy(F.col("export").alias("bundle"))
-        .agg(F.max("attempt").alias("attempt"))
-    )
+    attempts = _receipts(spark, folder).selectExpr("export AS bundle", "attempt")
     return bundles.join(attempts, "bundle", "left").drop("bundle")
 
 
 def _receipts(spark: SparkSession, folder: str) -> DataFrame:
     receipts = spark.read.json(literal(f"{folder}/{RECEIPTS}"), _RECEIPT)
-    return receipts.withColumns(export_and_part())
+    return receipts.select("*", export_name())
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each bundle's name and size, and a digest of its rows that ignores their order."""
-    limit = MAX_FILE_ROWS.get(rows.sparkSession)
+    """Each bundle's name, and a digest of its rows that ignores their order."""
     # The hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64(*ROW_TYPES, *map(F.isnull, ROW_TYPES)).cast("decimal(20, 0)")
     return rows.groupBy("chamber_id").agg(
         bundle_name().alias("export"),
-        F.count("*").alias("rows"),
-        F.concat_ws("/", F.count("*"), F.sum(row_hash), F.lit(limit)).alias("fingerprint"),
-        F.expr(f"(count(*) - 1) div {limit} + 1 AS files"),
+        F.concat_ws("/", F.count("*"), F.sum(row_hash)).alias("fingerprint"),
     )

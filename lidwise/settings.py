@@ -29,6 +29,3 @@ MAX_GROUP_ROWS = Setting("spark.lidwise.maxGroupRows", 100_000)
 
 # A counted table of a few narrow columns is broadcast up to this size, and shuffled beyond it.
 MAX_BROADCAST_ROWS = Setting("spark.lidwise.maxBroadcastRows", 1_000_000)
-
-# A longer export continues in numbered part files. The default fills four Excel sheets.
-MAX_FILE_ROWS = Setting("spark.lidwise.maxFileRows", 4 * 1_048_575)

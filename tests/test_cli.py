@@ -33,7 +33,7 @@ def test_extract_from_a_database(lidwise, tmp_path):
     path, output = database(tmp_path / "field.duckdb"), tmp_path / "out"
     code, printed = lidwise("extract", "--database", path, "--table", "raw", "--output", output)
     assert code == 0 and "4 sessions, 45 rows, 2 chambers" in printed
-    assert len(list(output.glob("*.xlsx"))) == 7
+    assert len(list(output.rglob("*.xlsx"))) == 7
 
 
 @pytest.mark.parametrize(
