@@ -17,6 +17,7 @@ from lidwise.scratch import materialize
 _GRID_POINTS = 49
 _NARROWING_STEPS = 36
 _BIN_WIDTH = 1e-4
+_RESULTS = "points bigint, offset double, scale double, shape double"
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,9 @@ class CurveFamily:
             best = better(better(best, below), above)
             if np.all(np.maximum(below[0], above[0]) <= best[0] * (1 + 1e-6)):
                 break
-        squares, shape, scale, offset = best
-        points, rmse = np.rint(count).astype(np.int64), np.sqrt(squares / count)
-        return {"points": points, "offset": offset, "scale": scale, "shape": shape, "rmse": rmse}
-
-
-def fit_small_curves(points: DataFrame, keys: list[str], family: CurveFamily) -> DataFrame:
-    """Fit ``x`` and ``y`` in groups that are known to fit in a task."""
-    return _fit(points.selectExpr(*keys, "x", "y", "1d AS weight"), keys, family)
+        _, shape, scale, offset = best
+        points = np.rint(count).astype(np.int64)
+        return {"points": points, "offset": offset, "scale": scale, "shape": shape}
 
 
 def fit_curves(points: DataFrame, keys: list[str], family: CurveFamily) -> DataFrame:
@@ -92,12 +88,7 @@ def fit_curves(points: DataFrame, keys: list[str], family: CurveFamily) -> DataF
     stand_ins = bins.selectExpr("*", "explode(array(-spread, spread)) AS dx").selectExpr(
         *keys, "x + dx AS x", "y + slope * dx AS y", "weight"
     )
-    curves = materialize(_fit(stand_ins, keys, family).drop("rmse"))
+    curves = materialize(map_groups(stand_ins, keys, ["x", "y"], family.solve, _RESULTS))
     fitted = F.col("offset") + F.col("scale") * family.basis(F.col("x"), F.col("shape"), F)
     rmse = F.sqrt(F.avg(F.pow(F.col("y") - fitted, 2))).alias("rmse")
     return points.join(curves, keys).groupBy(*curves.columns).agg(rmse)
-
-
-def _fit(rows: DataFrame, keys: list[str], family: CurveFamily) -> DataFrame:
-    results = "points bigint, offset double, scale double, shape double, rmse double"
-    return map_groups(rows, keys, ["x", "y"], family.solve, results)

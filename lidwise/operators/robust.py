@@ -13,27 +13,22 @@ from lidwise.functions.regression import LineFit
 from lidwise.operators.groups import Groups, map_groups
 from lidwise.scratch import materialize
 
-_RESULTS = "points bigint, intercept double, slope double, loss double"
+_RESULTS = "intercept double, slope double, bound double"
 _MAX_STEPS = 500
 _MAX_PASSES = 30
 _X_BINS = 32
 _RESIDUAL_BIN_WIDTH = 0.01
 
 
-def fit_small_huber_lines(points: DataFrame, keys: list[str], delta: float) -> DataFrame:
-    """Fit groups that are known to fit in a task. Each needs two distinct ``x``."""
-    rows = points.selectExpr(*keys, "x", "y", "1d AS weight")
-    return map_groups(rows, keys, ["x", "y"], partial(_solve, delta), _RESULTS)
-
-
 def fit_huber_lines(
     points: DataFrame, keys: list[str], delta: float, tolerance: float = 5e-5
 ) -> DataFrame:
-    """Fit groups of any size, in a few passes over their points.
+    """Fit groups of any size, in a few passes over their points. Each needs two distinct ``x``.
 
     A pass bins the points by ``x`` and by their residual from the current line, and fits the next
     line to the bins' centres. The loss is convex, so the best loss on the centres is a lower bound
-    for the points. A group is done when its current line is within ``tolerance`` of that bound.
+    for the points. A group is done when its current line is within ``tolerance`` of that bound,
+    and no line is returned without that proof.
     """
     start = LineFit("x", "y")
     fractions = F.lit([step / _X_BINS for step in range(1, _X_BINS)])
@@ -68,13 +63,14 @@ def fit_huber_lines(
         checked = materialize(
             centres.groupBy(*keys, "intercept", "slope")
             .agg(F.sum("weight").alias("points"), F.sum("loss").alias("loss"))
-            .join(proposed.selectExpr(*keys, "struct(intercept, slope, loss) AS next"), keys)
-            .withColumn("is_done", F.col("loss") <= F.col("next.loss") * (1 + tolerance) + 1e-7)
+            .join(proposed.selectExpr(*keys, "struct(intercept, slope, bound) AS next"), keys)
+            .withColumn("is_done", F.col("loss") <= F.col("next.bound") * (1 + tolerance) + 1e-7)
         )
-        finished.append(checked.where("is_done").select(*proposed.columns))
+        finished.append(checked.where("is_done"))
         lines = checked.where("NOT is_done").select(*keys, "next.intercept", "next.slope")
         if lines.isEmpty():
-            return reduce(DataFrame.union, finished)
+            fits = reduce(DataFrame.union, finished)
+            return fits.select(*keys, "points", "intercept", "slope", "loss")
     raise RuntimeError(f"Robust fits did not converge in {_MAX_PASSES} passes: {lines.first()}")
 
 
@@ -121,5 +117,4 @@ def _solve(delta: float, groups: Groups) -> dict[str, np.ndarray]:
         damping = np.clip(damping * np.where(improved, 0.25, 8), 1e-9, 1)
         if np.all(loss <= lower_bound * (1 + 1e-7) + 1e-9):
             break
-    points = np.rint(count).astype(np.int64)
-    return {"points": points, "intercept": line[0] + mean_y, "slope": line[1], "loss": loss}
+    return {"intercept": line[0] + mean_y, "slope": line[1], "bound": lower_bound}

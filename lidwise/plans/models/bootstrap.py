@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lidwise.plans.flux.reports import plot_means
 from lidwise.scratch import materialize
-from lidwise.settings import MAX_GROUP_ROWS
 
 
 def treatment_intervals(
@@ -16,18 +15,20 @@ def treatment_intervals(
     confidence: float = 0.95,
     resamples: int = 5_000,
     seed: int = 0,
+    shard_plots: int = 100_000,
 ) -> DataFrame:
     """The percentile bootstrap interval of each treatment's mean over plots. Reruns agree.
 
     A treatment's plots are hashed into shards. Each resample first deals its draws out to the
     shards in proportion to their size; every shard then draws from its own plots. That is exactly
-    sampling with replacement, and no task sees more than one shard.
+    sampling with replacement, and no task sees more than one shard. The draws depend on ``seed``
+    and ``shard_plots``, and on no setting of the session.
     """
     values = materialize(plot_means(fluxes, plots).select("treatment", "plot_id", "plot_flux"))
     treatments = values.groupBy("treatment").agg(
         F.count("*").alias("plot_count"), F.avg("plot_flux").alias("mean_flux")
     )
-    shard_count = F.ceil(F.col("plot_count") / MAX_GROUP_ROWS.get(fluxes.sparkSession))
+    shard_count = F.ceil(F.col("plot_count") / shard_plots)
     shards = (
         values.join(treatments, "treatment")
         .groupBy("treatment", F.pmod(F.xxhash64("plot_id"), shard_count).alias("shard"))

@@ -1,15 +1,13 @@
 """Models of a single closure's CH4 curve that go beyond a least-squares line."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lidwise.functions.clock import block_start
 from lidwise.functions.numbers import is_finite
 from lidwise.operators.closures import Closures
-from lidwise.operators.curves import CurveFamily, fit_curves, fit_small_curves
-from lidwise.operators.robust import fit_huber_lines, fit_small_huber_lines
+from lidwise.operators.curves import CurveFamily, fit_curves
+from lidwise.operators.robust import fit_huber_lines
 from lidwise.operators.segments import Segmenter, cut_series, cut_small_series
 from lidwise.plans.ebullition.bubbles import points_per_second
 from lidwise.schemas import CLOSURE_KEY
@@ -24,21 +22,19 @@ SATURATION = CurveFamily(
     x_scale=10,
 )
 
-Fit = Callable[..., DataFrame]
-
 
 def saturation_curves(closures: Closures) -> DataFrame:
     """Fit ``start_ppb + initial_slope * (1 - exp(-bend * t)) / bend`` from each first value on.
 
     Gas that builds up under the lid slows its own flux, so a straight line underestimates it.
     """
-    fits = _fit(closures, "elapsed - first_elapsed", fit_small_curves, fit_curves, SATURATION)
+    fits = fit_curves(_points(closures, "elapsed - first_elapsed"), CLOSURE_KEY, SATURATION)
     return fits.toDF(*CLOSURE_KEY, "points", "start_ppb", "initial_slope", "bend", "rmse")
 
 
 def robust_slopes(closures: Closures, delta_ppb: float = 2) -> DataFrame:
     """Each closure's CH4 line under the Huber loss, which spikes barely move."""
-    return _fit(closures, "elapsed", fit_small_huber_lines, fit_huber_lines, delta_ppb)
+    return fit_huber_lines(materialize(_points(closures, "elapsed")), CLOSURE_KEY, delta_ppb)
 
 
 def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5) -> DataFrame:
@@ -61,27 +57,11 @@ def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5
     return cuts.withColumn("piece_starts", times).drop("starts")
 
 
-def _fit(closures: Closures, x: str, fit_small: Fit, fit_large: Fit, *model) -> DataFrame:
-    """Fit CH4 against ``x`` in the closures where it is finite at enough distinct times."""
-
-    def points(readings: DataFrame) -> DataFrame:
-        enough = readings.where(F.col("times") >= MIN_TIMES)
-        return enough.selectExpr(*CLOSURE_KEY, f"{x} AS x", "ch4 AS y")
-
-    ordinary, oversized = closures.by_size()
-    closure = Window.partitionBy(*CLOSURE_KEY)
-    ordinary = (
-        ordinary.where(is_finite("ch4"))
-        .withColumn("time_no", F.dense_rank().over(closure.orderBy("elapsed")))
-        .withColumn("times", F.max("time_no").over(closure))
-        .withColumn("first_elapsed", F.min("elapsed").over(closure))
-    )
-    fits = fit_small(points(ordinary), CLOSURE_KEY, *model)
-    if oversized is None:
-        return fits
-    oversized = oversized.where(is_finite("ch4"))
-    extents = oversized.groupBy(*CLOSURE_KEY).agg(
+def _points(closures: Closures, x: str) -> DataFrame:
+    """CH4 as ``y`` against ``x``, in the closures where it is finite at enough distinct times."""
+    readings = closures.readings().where(is_finite("ch4"))
+    extents = readings.groupBy(*CLOSURE_KEY).agg(
         F.count_distinct("elapsed").alias("times"), F.min("elapsed").alias("first_elapsed")
     )
-    oversized = oversized.join(materialize(extents), CLOSURE_KEY)
-    return fits.union(fit_large(points(oversized), CLOSURE_KEY, *model))
+    enough = materialize(extents.where(F.col("times") >= MIN_TIMES))
+    return readings.join(enough, CLOSURE_KEY).selectExpr(*CLOSURE_KEY, f"{x} AS x", "ch4 AS y")

@@ -64,17 +64,18 @@ def test_the_sample_is_fair_repeatable_and_unreviewed(spark, trial):
         assert_same(quality.review_sample(spark, trial), sample)
 
 
-@pytest.mark.parametrize("shard_rows", [MAX_GROUP_ROWS.default, 2], ids=["one shard", "shards"])
-def test_bootstrap_intervals_match_a_full_enumeration(spark, shard_rows):
+@pytest.mark.parametrize("shard_plots", [100, 2], ids=["one shard", "shards"])
+def test_bootstrap_intervals_match_a_full_enumeration(spark, shard_plots):
     arms = {"wet": [3, 4.5, 9, 20, 21.5, 80], "dry": [-1, 2], "lone": [7], None: [1]}
     plots = list(enumerate((arm, flux) for arm, values in arms.items() for flux in values))
     fluxes = spark.createDataFrame(
         [(n, float(flux)) for n, (_, flux) in plots], "plot_id long, ch4_flux double"
     )
     treated = frame(spark, [{"plot_id": n, "treatment": arm} for n, (arm, _) in plots], "plots")
-    with settings(spark, {MAX_GROUP_ROWS.key: shard_rows}):
-        intervals = treatment_intervals(fluxes, treated).toArrow()
-        assert_same(treatment_intervals(fluxes.repartition(3), treated), intervals, tolerance=0)
+    intervals = treatment_intervals(fluxes, treated, shard_plots=shard_plots).toArrow()
+    with settings(spark, {MAX_GROUP_ROWS.key: 3}):
+        again = treatment_intervals(fluxes.repartition(3), treated, shard_plots=shard_plots)
+        assert_same(again, intervals, tolerance=0)
     assert sorted(intervals["treatment"].to_pylist()) == ["dry", "lone", "wet"]
     for row in records(intervals):
         values = arms[row["treatment"]]
