@@ -2,8 +2,8 @@
 
 A cutting costs its squared residuals plus a penalty per piece. The search is exact: optimal
 partitioning with the pruning of Killick, Fearnhead and Eckley (2012), known as PELT. It sweeps the
-points once, keeping the *open pieces* that could still end up in the best cutting. Its time grows
-with the points times the length of a piece.
+points once, keeping the *open pieces* that could still end up in the best cutting. Along a straight
+stretch none can be ruled out, so those far behind sleep until a lower bound says they may matter.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ from lidwise.settings import MAX_GROUP_ROWS
 # An open piece is a row: the cost before it, its first x and y, and six sums measured from there.
 _BEFORE, _X, _Y, _SUMS, _WIDTH = 0, 1, 2, slice(3, 9), 9
 _TILE = 48
+_SPAN = 6 * _TILE
 _RESULTS = "points bigint, cost double, starts array<double>"
 
 
@@ -59,7 +60,50 @@ class Segmenter:
         Returns the pieces still open; for each x, the start of the best piece that ends just before
         it; and the cost and last start of the best cutting that ends with the final point.
         """
-        parents, cost, last = {}, 0.0, -np.inf
+        parents = {}
+        for first in range(0, len(x), _SPAN):
+            span = x[first : first + _SPAN], y[first : first + _SPAN]
+            swept = self._sweep_leaders(*span, pieces) or self._sweep_all(*span, pieces)
+            pieces, found, best, last = swept
+            parents |= found
+        return pieces, parents, best[-1], last
+
+    def _sweep_leaders(self, x: np.ndarray, y: np.ndarray, pieces: np.ndarray) -> tuple | None:
+        """``_sweep_all`` without the pieces half a penalty behind, if that is provably the same.
+
+        Extending a piece adds at least the residuals of the new points around their own line. If
+        even that keeps every sleeper above the best cost at every point, none of them mattered.
+        """
+        if len(pieces) < _SPAN // 2:
+            return None
+        totals = pieces[:, _BEFORE] + self._costs(pieces[:, _SUMS].T)
+        asleep = np.isfinite(totals) & (totals > totals.min() + self.penalty / 2)
+        leaders, parents, best, last = self._sweep_all(x, y, pieces[~asleep])
+        dx, dy = x - x[0], y - y[0]
+        sums = np.cumsum([np.ones(len(x)), dx, dy, dx * dx, dx * dy, dy * dy], axis=1)
+        least_added = np.nan_to_num(self._costs(sums) - self.penalty, posinf=0)
+        if np.any(totals[asleep].min(initial=np.inf) + least_added <= best):
+            return None
+
+        sleepers = pieces[asleep]
+        n, sx, sy, sxx, sxy, syy = sums[:, -1]
+        ox, oy = x[0] - sleepers[:, _X], y[0] - sleepers[:, _Y]
+        sleepers[:, _SUMS] += np.column_stack(
+            [
+                np.full(len(sleepers), n),
+                sx + n * ox,
+                sy + n * oy,
+                sxx + ox * (2 * sx + n * ox),
+                sxy + ox * sy + oy * (sx + n * ox),
+                syy + oy * (2 * sy + n * oy),
+            ]
+        )
+        pieces = np.vstack([sleepers, leaders])
+        return pieces[np.argsort(pieces[:, _X], kind="stable")], parents, best, last
+
+    def _sweep_all(self, x: np.ndarray, y: np.ndarray, pieces: np.ndarray) -> tuple:
+        """``_sweep`` with every piece tried at every point. Gives the best cost after each."""
+        parents, best, cost, last = {}, np.empty(len(x)), 0.0, -np.inf
         if len(pieces):
             costs = pieces[:, _BEFORE] + self._costs(pieces[:, _SUMS].T)
             cost, last = costs.min(), pieces[costs.argmin(), _X]
@@ -84,6 +128,7 @@ class Segmenter:
             best_starts = pieces[totals.argmin(axis=0), _X].tolist()
             parents.update(zip(pieces[old:, _X].tolist(), [last, *best_starts]))
             cost, last = before[-1], best_starts[-1]
+            best[first : first + size] = before[old + 1 :]
 
             # A piece a whole penalty behind loses to one opened there, once that is long enough.
             ripe = max(size - self.min_points + 1, 0)
@@ -91,7 +136,7 @@ class Segmenter:
             beaten = (trailing & np.isfinite(costs[:, :ripe])).any(axis=1)
             pieces[:, _BEFORE], pieces[:, _SUMS] = before[:-1], sums[:, :, -1].T
             pieces = pieces[np.isfinite(before[:-1]) & ~beaten]
-        return pieces, parents, cost, last
+        return pieces, parents, best, last
 
     def _costs(self, sums: np.ndarray) -> np.ndarray:
         """The squared residuals and penalty of pieces with these sums; infinite if too short."""

@@ -1,117 +1,62 @@
 """Separate each chamber's own level of CH4 flux from that of the days it was measured on.
 
 Log flux, less its site's mean, is modelled as a chamber effect plus a site-and-day effect, with a
-ridge penalty of 1. The normal equations are a sparse graph: a *node* per effect, and an *edge* each
-way between a chamber and a day, weighted by their closures. Conjugate gradients solve them.
+ridge penalty of 1. Given the day effects, a chamber's effect is a plain average. Putting that into
+the normal equations leaves one days-by-days system per site, whose size depends on the calendar and
+not on the number of chambers.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lidwise.functions.clock import DAY, time_block
 from lidwise.plans.models.responses import MIN_FLUX
 from lidwise.scratch import materialize
-from lidwise.settings import MAX_GROUP_ROWS
-
-# No effect is wrong by more than the length of the residual, as all eigenvalues are at least 1.
-_TOLERANCE = 1e-9
-_MAX_STEPS = 5_000
-_NODE = ["site_id", "is_chamber", "id"]
 
 
 def chamber_day_effects(fluxes: DataFrame, plots: DataFrame) -> DataFrame:
-    """Each chamber's ``chamber_factor``: its flux relative to its site's on the same days.
-
-    Sites are independent problems. Small ones are solved in one task each, large ones by Spark.
-    """
+    """Each chamber's ``chamber_factor``: its flux relative to its site's on the same days."""
     cells = materialize(
         fluxes.where(F.col("ch4_flux") > MIN_FLUX)
         .join(plots, "plot_id")
         .groupBy("site_id", "chamber_id", time_block("active_start", DAY).alias("day"))
         .agg(F.count("*").alias("n"), F.sum(F.log("ch4_flux")).alias("log_sum"))
     )
-    sites = cells.groupBy("site_id").agg(
-        (F.sum("log_sum") / F.sum("n")).alias("site_mean"),
-        (F.count("*") > MAX_GROUP_ROWS.get(fluxes.sparkSession)).alias("is_large"),
+    sites = cells.groupBy("site_id").agg((F.sum("log_sum") / F.sum("n")).alias("site_mean"))
+    chamber = Window.partitionBy("chamber_id")
+    cells = materialize(
+        cells.join(materialize(sites), "site_id")
+        .withColumn("y", F.expr("log_sum - n * site_mean"))
+        .withColumn("weight", F.sum("n").over(chamber) + 1)
+        .withColumn("chamber_mean", F.sum("y").over(chamber) / F.col("weight"))
     )
-    centred = cells.join(sites, "site_id").withColumn("y", F.expr("log_sum - n * site_mean"))
-    effects = (
-        centred.where("NOT is_large")
-        .groupBy("site_id")
-        .applyInPandas(_solve_site, "chamber_id long, site_id long, closures long, effect double")
+    equations = (
+        cells.join(cells.selectExpr("chamber_id", "day AS other_day", "n AS other_n"), "chamber_id")
+        .groupBy("site_id", "day", "other_day")
+        .agg(
+            F.expr("sum(if(day = other_day, n, 0) - n * other_n / weight) AS coefficient"),
+            F.expr("sum(if(day = other_day, y - n * chamber_mean, 0)) AS constant"),
+        )
     )
-    if not sites.where("is_large").isEmpty():
-        effects = effects.unionByName(_solve_distributed(centred.where("is_large")))
-    return effects.withColumn("chamber_factor", F.exp("effect")).drop("effect")
-
-
-def _solve_site(cells: pd.DataFrame) -> pd.DataFrame:
-    chamber, chamber_ids = pd.factorize(cells["chamber_id"])
-    day = pd.factorize(cells["day"])[0] + len(chamber_ids)
-    node, other = np.concatenate([chamber, day]), np.concatenate([day, chamber])
-    n = np.tile(cells["n"], 2)
-    diagonal = np.bincount(node, n) + 1
-    residual = np.bincount(node, np.tile(cells["y"], 2))
-    effect, direction = np.zeros_like(residual), residual / diagonal
-    while residual @ residual > _TOLERANCE**2:
-        product = diagonal * direction + np.bincount(node, n * direction[other])
-        before = residual @ (residual / diagonal)
-        step = before / (direction @ product)
-        effect += step * direction
-        residual -= step * product
-        direction = residual / diagonal + residual @ (residual / diagonal) / before * direction
-    chambers = slice(len(chamber_ids))
-    return pd.DataFrame(
-        {
-            "chamber_id": chamber_ids,
-            "site_id": cells["site_id"].iloc[0],
-            "closures": diagonal[chambers].astype(np.int64) - 1,
-            "effect": effect[chambers],
-        }
+    days = equations.groupBy("site_id").applyInPandas(
+        _solve_days, "site_id bigint, day bigint, day_effect double"
+    )
+    return (
+        cells.join(materialize(days), ["site_id", "day"])
+        .groupBy("chamber_id", "site_id")
+        .agg(
+            F.sum("n").alias("closures"),
+            F.expr("exp(sum(y - n * day_effect) / (sum(n) + 1)) AS chamber_factor"),
+        )
     )
 
 
-def _solve_distributed(cells: DataFrame) -> DataFrame:
-    """``_solve_site`` with a join and an aggregation per step. Only dot products are collected."""
-    both_ways = "stack(2, true, chamber_id, day, false, day, chamber_id) AS (is_chamber, id, other)"
-    edges = materialize(cells.selectExpr("site_id", "n", "y", both_ways))
-    nodes = (
-        edges.groupBy(*_NODE)
-        .agg((F.sum("n") + 1).alias("diagonal"), F.sum("y").alias("residual"))
-        .selectExpr("*", "0d AS effect", "residual / diagonal AS direction")
-    )
-    for _ in range(_MAX_STEPS):
-        from_neighbours = (
-            edges.join(nodes, _NODE)
-            .groupBy("site_id", F.expr("NOT is_chamber AS is_chamber"), F.expr("other AS id"))
-            .agg(F.expr("sum(n * direction) AS pulled"))
-        )
-        nodes = materialize(
-            nodes.join(from_neighbours, _NODE)
-            .withColumn("product", F.expr("diagonal * direction + pulled"))
-            .drop("pulled")
-        )
-        size, before, curvature, cross, square = nodes.selectExpr(
-            "sum(residual * residual)",
-            "sum(residual * residual / diagonal)",
-            "sum(direction * product)",
-            "sum(residual * product / diagonal)",
-            "sum(product * product / diagonal)",
-        ).first()
-        if size <= _TOLERANCE**2:
-            return nodes.where("is_chamber").selectExpr(
-                "id AS chamber_id", "site_id", "diagonal - 1 AS closures", "effect"
-            )
-        step = before / curvature
-        after = before - 2 * step * cross + step**2 * square
-        residual = F.col("residual") - step * F.col("product")
-        nodes = nodes.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": residual,
-                "direction": residual / F.col("diagonal") + after / before * F.col("direction"),
-            }
-        )
-    raise RuntimeError(f"Chamber effects did not converge in {_MAX_STEPS} steps")
+def _solve_days(equations: pd.DataFrame) -> pd.DataFrame:
+    days, row = np.unique(equations["day"], return_inverse=True)
+    matrix = np.eye(len(days))
+    matrix[row, np.searchsorted(days, equations["other_day"])] += equations["coefficient"]
+    effects = np.linalg.solve(matrix, np.bincount(row, equations["constant"]))
+    site = equations["site_id"].iloc[0]
+    return pd.DataFrame({"site_id": site, "day": days, "day_effect": effects})

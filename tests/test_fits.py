@@ -5,15 +5,15 @@ import pandas as pd
 import pytest
 
 from lidwise.operators.closures import Closures
-from lidwise.operators.curves import fit_curves, fit_small_curves
+from lidwise.operators.curves import fit_curves
 from lidwise.operators.robust import fit_huber_lines
-from lidwise.operators.segments import Segmenter, cut_series
+from lidwise.operators.segments import Segmenter, cut_series, cut_small_series
 from lidwise.plans.models import queries as models
 from lidwise.plans.models.anomalies import anomaly_scores
-from lidwise.plans.models.closure_curves import SATURATION
+from lidwise.plans.models.closure_curves import SATURATION, robust_slopes, saturation_curves
 from lidwise.schemas import CLOSURE_KEY
 from lidwise.settings import MAX_GROUP_ROWS
-from tests.support import frame, reading, records, settings, stated
+from tests.support import assert_same, frame, reading, records, settings, stated
 
 
 @pytest.fixture(params=["field data", "awkward data in large groups"])
@@ -67,13 +67,12 @@ def points_frame(spark, *curves):
     return spark.createDataFrame(pd.concat(rows, ignore_index=True))
 
 
-@pytest.mark.parametrize("fit", [fit_small_curves, fit_curves], ids=["whole", "binned"])
-def test_dense_and_noiseless_curves(spark, fit):
+def test_dense_and_noiseless_curves(spark):
     random = np.random.default_rng(1)
     x = np.concatenate([[0], random.uniform(0, 400, 3_000), random.uniform(400, 402, 9_000)])
     exact = 2_000 + 7 * (1 - np.exp(-0.0123 * x)) / 0.0123
     curves = [(x, exact), (x, exact + random.normal(size=len(x)))]
-    for row in records(fit(points_frame(spark, *curves), ["group"], SATURATION)):
+    for row in records(fit_curves(points_frame(spark, *curves), ["group"], SATURATION)):
         group, points, *parameters = row.values()
         assert points == len(x)
         assert_best_saturation(*curves[group], *parameters)
@@ -112,6 +111,18 @@ def test_robust_lines_of_large_groups_with_jumps_and_far_points(spark):
         assert_best_huber_line(*curves[fit["group"]], fit)
 
 
+@pytest.mark.parametrize("fit", [robust_slopes, saturation_curves])
+def test_a_fit_does_not_depend_on_the_group_limit(spark, fit):
+    random = np.random.default_rng(5)
+    dense = [reading(t / 50, 1, ch4=2_000 + t**0.8 + random.standard_t(2)) for t in range(15_000)]
+    short = [reading(t, 1, 2, ch4=2_000 + t + random.standard_t(2)) for t in range(40)]
+    readings = frame(spark, dense + short)
+    usual = fit(Closures(readings)).toArrow()
+    assert usual.num_rows == 2
+    with settings(spark, {MAX_GROUP_ROWS.key: 12}):
+        assert_same(fit(Closures(readings)), usual, tolerance=1e-12)
+
+
 def piece_cost(x: np.ndarray, y: np.ndarray) -> float:
     dx, dy = x - x.mean(), y - y.mean()
     return 1_000 + ((dy - dx * (dx @ dy) / (dx @ dx)) ** 2).sum()
@@ -154,6 +165,32 @@ def test_pieces_that_span_chunks_and_chunks_shorter_than_a_piece(spark):
         assert_cheapest_cutting(*curves[cut["group"]], cut["cost"], cut["starts"])
 
 
+def test_a_straight_series_of_50_000_points_is_cut_only_at_its_bubble(spark):
+    x = np.arange(50_000.0)
+    y = 2_000 + 0.3 * x + np.random.default_rng(6).normal(size=len(x)) + 90 * (x >= 49_000)
+    [cut] = records(cut_small_series(points_frame(spark, (x, y)), ["group"], Segmenter(1_000, 5)))
+    assert cut["starts"] == [0, 49_000]
+    pieces = zip(np.split(x, [49_000]), np.split(y, [49_000]))
+    assert cut["cost"] == pytest.approx(sum(piece_cost(*piece) for piece in pieces), rel=1e-6)
+
+
+def test_slow_bends_and_faint_steps_are_cut_as_without_any_pruning(spark):
+    x = np.arange(2_500.0)
+    noise = np.random.default_rng(7).normal(size=len(x))
+    curves = [(x, noise + shape) for shape in (6e-6 * x**2, 4 * np.sin(x / 300), 4 * (x // 700))]
+    for cut in records(cut_series(points_frame(spark, *curves), ["group"], Segmenter(1_000, 5))):
+        y = curves[cut["group"]][1]
+        sums = np.pad(np.cumsum([x**0, x, y, x * x, x * y, y * y], axis=1), ((0, 0), (1, 0)))
+        best = np.append(0, np.full(len(x), np.inf))
+        for end in range(5, len(x) + 1):
+            n, sx, sy, sxx, sxy, syy = sums[:, [end]] - sums[:, : end - 4]
+            squares = syy - sy**2 / n - (sxy - sx * sy / n) ** 2 / (sxx - sx**2 / n)
+            best[end] = (best[: end - 4] + squares).min() + 1_000
+        pieces = zip(*(np.split(axis, np.array(cut["starts"][1:], int)) for axis in (x, y)))
+        assert len(cut["starts"]) > 1 and cut["cost"] == pytest.approx(best[-1], rel=1e-7)
+        assert sum(piece_cost(*piece) for piece in pieces) == pytest.approx(best[-1], rel=1e-7)
+
+
 def test_light_response(spark, trial):
     closures = stated("closure_air", trial).to_pandas()[[*CLOSURE_KEY, "plot_id", "mean_light"]]
     closures = closures.merge(stated("closure_fluxes", trial).to_pandas())
@@ -170,7 +207,7 @@ def test_light_response(spark, trial):
         assert fit["rmse"] <= least_rmse(light / (light + half_lights), flux) * 1.0001
 
 
-@pytest.mark.parametrize("group_limit", [MAX_GROUP_ROWS.default, 5], ids=["in a task", "by Spark"])
+@pytest.mark.parametrize("group_limit", [MAX_GROUP_ROWS.default, 5])
 def test_chamber_day_effects(spark, awkward_trial, group_limit):
     with settings(spark, {MAX_GROUP_ROWS.key: group_limit}):
         found = models.chamber_day_effects(spark, awkward_trial).toPandas().set_index("chamber_id")
