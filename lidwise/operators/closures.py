@@ -29,7 +29,7 @@ class Closures:
 
     A pass over three columns makes an index with one row per run and time block. Readings are then
     joined to it on chamber and block, so no step needs a whole chamber, or even a whole closure, in
-    one task. Nothing is computed until a result is; call ``stored`` to share the first pass.
+    one task. The index is stored and counted when readings are first joined to it.
     """
 
     def __init__(self, readings: DataFrame):
@@ -82,7 +82,8 @@ class Closures:
             F.when(F.col("is_first"), time_block(start, width)).otherwise(block),
             F.when(F.col("is_last"), time_block(end, width)).otherwise(block),
         )
-        cover = self._index.where("is_closure").select(*PERIOD, F.explode(reach).alias("block"))
+        pieces = self.stored()._index.where("is_closure")
+        cover = pieces.select(*PERIOD, F.explode(reach).alias("block"))
         if labels is not None:
             cover = cover.join(labels, CLOSURE_KEY)
         cover = cover.withColumns({"buffer_start": start, "buffer_end": end})
@@ -122,19 +123,19 @@ class Closures:
         return tuple(self._index.selectExpr("count(*)", "coalesce(max(most_rows), 0)").first())
 
     def _join_side(self, cover: DataFrame, rows_per_piece: float = 1) -> DataFrame:
-        """Broadcast a table made from the index only if the index has been counted and is small.
+        """Broadcast a table made from the index if the counted index is small.
 
         Otherwise hash it after a shuffle, which spares sorting the readings. Adaptive execution
         splits the partition of a block that is swollen by copies.
         """
         limit = MAX_BROADCAST_ROWS.get(self.spark)
-        small = self._is_stored and self._size[0] * rows_per_piece <= limit
+        small = self._size[0] * rows_per_piece <= limit
         return cover.hint("broadcast" if small else "shuffle_hash")
 
     def _attach(self, which_pieces: str, *extra: str) -> DataFrame:
         return (
             self._blocked.where("chamber_status != 0")
-            .join(self._join_side(self._index.where(which_pieces)), _BLOCK_KEY)
+            .join(self._join_side(self.stored()._index.where(which_pieces)), _BLOCK_KEY)
             .where("tick BETWEEN first_tick AND last_tick")
             .selectExpr(
                 *self.all_readings.columns,

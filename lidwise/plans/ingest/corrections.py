@@ -1,17 +1,21 @@
 """Resolve repeated readings, and apply fixes that replace, insert or delete readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lidwise.functions.status import has_key
-from lidwise.operators.closures import Closures
+from lidwise.functions.clock import time_block
+from lidwise.functions.status import has_key, is_active, tick, tick_time
+from lidwise.operators.stretches import stitch
 from lidwise.plans.ingest.loading import READINGS
 from lidwise.schemas import CLOSURE_KEY, MEASUREMENTS, READING_KEY, TABLE_TYPES, VALUES
 from lidwise.scratch import materialize
+from lidwise.settings import BLOCK_SECONDS
 from lidwise.sinks.store import BY_READING_DATE, Store, Table
 
 MERGED_FIXES = Table("merged_fixes", TABLE_TYPES["reading_fixes"])
 
+_BLOCK_KEY = ["chamber_id", "block"]
+
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One reading per chamber and time: the last loaded, then the one with the greatest values.
@@ -57,7 +61,7 @@ def merge_fixes(store: Store, fixes: DataFrame) -> None:
     """
     merged = store.read(MERGED_FIXES)
     new = materialize(fixes.join(merged, "fix_id", "anti"))
-    dates = BY_READING_DATE.dates(new)
+    dates = BY_READING_DATE.keys(new)
     if not dates:
         return
     contenders = new.unionByName(merged.join(new.select(*READING_KEY).distinct(), READING_KEY))
@@ -67,25 +71,57 @@ def merge_fixes(store: Store, fixes: DataFrame) -> None:
 
 
 def closure_changes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The closures that fixes would add, remove, or change in their end or number of readings."""
-    affected = readings.join(fixes.select("chamber_id").distinct(), "chamber_id", "semi")
-
-    def closures(side: str, rows: DataFrame) -> DataFrame:
-        return (
-            Closures(rows)
-            .readings()
-            .groupBy(*CLOSURE_KEY, F.col("active_end").alias(f"{side}_end"))
-            .agg(F.count("*").alias(f"{side}_readings"))
-        )
+    """The closures that fixes would add, remove, or change in their end or number of readings.
 
+    The readings are scanned once and cut into pieces by time block. Only the blocks that hold a fix
+    are cut a second time; both sides are then stitched from the pieces.
+    """
+    block = time_block("reading_time", BLOCK_SECONDS.get(readings.sparkSession)).alias("block")
+    fixed_blocks = materialize(fixes.select("chamber_id", block).distinct())
+    states = materialize(
+        readings.where(has_key())
+        .join(materialize(fixed_blocks.select("chamber_id").distinct()), "chamber_id", "semi")
+        .groupBy(*READING_KEY, "chamber_status")
+        .agg(F.count("*").alias("copies"), block)
+    )
+    old = materialize(_pieces(states))
+    redone = apply_fixes(states.join(fixed_blocks, _BLOCK_KEY, "semi"), fixes)
+    redone = redone.withColumn("block", block).fillna({"copies": 1})
+    new = old.join(fixed_blocks, _BLOCK_KEY, "anti").unionByName(_pieces(redone))
     kind = """CASE
         WHEN old_end IS NULL THEN 'added'
         WHEN new_end IS NULL THEN 'removed'
         WHEN old_end != new_end OR old_readings != new_readings THEN 'changed'
     END AS change_kind"""
     return (
-        closures("old", affected)
-        .join(closures("new", apply_fixes(affected, fixes)), CLOSURE_KEY, "full")
+        _closures("old", old)
+        .join(_closures("new", new), CLOSURE_KEY, "full")
         .selectExpr(*CLOSURE_KEY, kind, "old_end", "old_readings", "new_end", "new_readings")
         .where("change_kind IS NOT NULL")
     )
+
+
+def _pieces(states: DataFrame) -> DataFrame:
+    """Each block's active and idle pieces with their exact rows, in the form ``stitch`` takes."""
+    block = Window.partitionBy(*_BLOCK_KEY)
+    in_order = block.orderBy("tick")
+    return (
+        states.withColumns({"tick": tick(), "value": is_active()})
+        .withColumn("changes", F.col("value") != F.lag("value").over(in_order))
+        .withColumn("piece", F.count_if("changes").over(in_order))
+        .groupBy(*_BLOCK_KEY, "piece", "value")
+        .agg(F.min("tick").alias("first"), F.max("tick").alias("last"), F.expr("sum(copies) rows"))
+        .withColumn("opens_block", F.col("piece") == 0)
+        .withColumn("closes_block", F.col("piece") == F.max("piece").over(block))
+    )
+
+
+def _closures(side: str, pieces: DataFrame) -> DataFrame:
+    start, end = tick_time("stretch_first"), tick_time("stretch_last")
+    runs = stitch(pieces, ["chamber_id"]).where("value AND first = stretch_first")
+    return runs.where(end > start).select(
+        "chamber_id",
+        start.alias("active_start"),
+        end.alias(f"{side}_end"),
+        F.col("stretch_rows").alias(f"{side}_readings"),
+    )

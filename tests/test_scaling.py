@@ -34,7 +34,6 @@ def plan_of(capsys):
         extraction.status_edges,
         extraction.slice_chamber_ranges,
         extraction.buffer_baselines,
-        ingest.closure_changes_after_fixes,
         quality.stuck_sensors,
         quality.spike_readings,
         flux.daily_flux,
@@ -48,8 +47,15 @@ def test_no_cross_join_single_task_or_python(spark, awkward_trial, plan_of, quer
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|InArrow", plan)
 
 
+def test_changes_after_fixes_are_stitched_without_rescanning(spark, awkward_trial, plan_of):
+    plan = plan_of(ingest.closure_changes_after_fixes(spark, awkward_trial))
+    assert "readings.parquet" not in plan
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|InArrow", plan)
+
+
 def test_scans_read_only_needed_columns_and_push_filters(spark, awkward_trial, plan_of):
-    plan = plan_of(flux.daily_flux(spark, awkward_trial))
+    plan = plan_of(Trial(spark, awkward_trial).closures.periods())
+    plan += plan_of(flux.daily_flux(spark, awkward_trial))
     scans = re.findall(r"readings.parquet\]\nPushedFilters: (.*)\nReadSchema: struct<(.*)>", plan)
     assert sorted(len(columns.split(",")) for _, columns in scans) == [3, 6]
     assert all("IsNotNull(reading_time)" in filters for filters, _ in scans)
@@ -57,8 +63,9 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, awkward_trial, p
 
 def test_the_index_is_broadcast_only_when_counted_and_small(spark, awkward_trial, plan_of):
     closures = Trial(spark, awkward_trial).closures
-    assert "Broadcast" not in plan_of(closures.readings())
-    assert "Broadcast" in plan_of(closures.stored().readings())
+    for result in (session_statistics(closures), flux.daily_flux(spark, awkward_trial)):
+        plan = plan_of(result)
+        assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\(.*block", plan)
     with settings(spark, {MAX_BROADCAST_ROWS.key: 10}):
         assert "Broadcast" not in plan_of(closures.readings())
 
@@ -80,6 +87,7 @@ def test_a_reading_copied_into_a_third_of_all_rows_is_split_over_tasks(spark, pl
         *(f"rand({seed}) AS {name}" for seed, name in enumerate(["ch4", "co2", "chamber_tc"])),
     )
     small_cluster = {
+        MAX_BROADCAST_ROWS.key: 1,
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
