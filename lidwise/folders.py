@@ -37,6 +37,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 

@@ -15,9 +15,17 @@ from lidwise.plans.extraction.periods import BUFFER_SECONDS
 from lidwise.plans.extraction.sessions import MEANS, STATISTIC_TYPES, session_statistics
 from lidwise.schemas import CLOSURE_KEY, MEASUREMENT_TYPES, PERIOD_TYPES, READING_KEY
 from lidwise.scratch import materialize
-from lidwise.sinks.store import BY_READING_DATE, BY_START_MONTH, Store, Table, Update
+from lidwise.sinks.store import (
+    BY_CHAMBER_BUCKET,
+    BY_READING_DATE,
+    BY_START_MONTH,
+    Store,
+    Table,
+    Update,
+)
 
-SUMMARY = Table("session_summary", PERIOD_TYPES | STATISTIC_TYPES, BY_START_MONTH, CLOSURE_KEY)
+_MONTH_BUCKETS = BY_START_MONTH.and_chamber_bucket()
+SUMMARY = Table("session_summary", PERIOD_TYPES | STATISTIC_TYPES, _MONTH_BUCKETS, CLOSURE_KEY)
 
 # The readings so far, and the dates on which each chamber has any.
 _HISTORY = Table(
@@ -26,7 +34,7 @@ _HISTORY = Table(
     BY_READING_DATE,
     READING_KEY,
 )
-_DAYS = Table("summary_days", {"chamber_id": "bigint", "day": "date"})
+_DAYS = Table("summary_days", {"chamber_id": "bigint", "day": "date"}, BY_CHAMBER_BUCKET)
 
 
 def refresh_summary(store: Store, readings: DataFrame, batch_number: int) -> None:
@@ -35,7 +43,7 @@ def refresh_summary(store: Store, readings: DataFrame, batch_number: int) -> Non
 
 
 def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
-    """Add a batch to the history, and rewrite the months of ``SUMMARY`` that it can change."""
+    """Add a batch to the history, and rewrite the partitions of ``SUMMARY`` that it can change."""
     buffer = seconds(BUFFER_SECONDS)
     new = readings.where(has_key()).select(*_HISTORY.types)
     new_days = materialize(
@@ -44,8 +52,9 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
         )
     )
     touched = new_days.groupBy("chamber_id").agg(F.min("earliest").alias("earliest"))
+    old_days = store.read(_DAYS, BY_CHAMBER_BUCKET.keys(touched))
     last_safe = (
-        store.read(SUMMARY)
+        store.read(SUMMARY, _summary_partitions(old_days.join(touched, "chamber_id", "semi")))
         .join(touched, "chamber_id")
         .where(F.col("active_start") + buffer < F.col("earliest"))
         .groupBy("chamber_id")
@@ -56,14 +65,12 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
             "chamber_id", "anchor", (F.col("anchor") - buffer).alias("needed_from")
         )
     )
-    [dates] = (
-        store.read(_DAYS)
-        .union(new_days.select(*_DAYS.types))
+    days = (
+        old_days.union(new_days.select(*_DAYS.types))
         .join(anchors, "chamber_id")
         .where("anchor IS NULL OR day >= CAST(needed_from AS DATE)")
-        .agg(F.collect_set("day"))
-        .first()
     )
+    [dates] = days.agg(F.collect_set("day")).first()
     earlier = (
         store.read(_HISTORY, dates)
         .join(anchors, "chamber_id")
@@ -74,12 +81,17 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
         .join(anchors, "chamber_id")
         .where("anchor IS NULL OR active_start >= anchor")
     )
-    months = {day.replace(day=1) for day in dates}
+    changed = _summary_partitions(days)
     kept = (
-        store.read(SUMMARY, months)
+        store.read(SUMMARY, changed)
         .join(anchors.withColumn("is_touched", F.lit(True)), "chamber_id", "left")
         .where("is_touched IS NULL OR active_start < anchor")
     )
-    update.replace(SUMMARY, recomputed.unionByName(kept.drop("is_touched")), months)
+    update.replace(SUMMARY, recomputed.unionByName(kept.drop("is_touched")), changed)
     update.append(_HISTORY, new)
-    update.append(_DAYS, new_days.join(store.read(_DAYS), list(_DAYS.types), "anti"))
+    update.append(_DAYS, new_days.join(old_days, list(_DAYS.types), "anti"))
+
+
+def _summary_partitions(days: DataFrame) -> list[str]:
+    """The partitions of the sessions that start on these days of these chambers."""
+    return _MONTH_BUCKETS.keys(days.withColumnRenamed("day", "active_start"))

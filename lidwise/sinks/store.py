@@ -2,7 +2,7 @@
 
 Every write goes to a new folder. An update takes effect when a numbered JSON file appears that
 lists the folders now making up each table, so a job that dies halfway has changed nothing, and a
-reader keeps the version it started with. Nothing is ever deleted. One job writes at a time.
+reader keeps the version it started with. No version is ever deleted. One job writes at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +22,32 @@ from lidwise.folders import Folder, literal
 from lidwise.schemas import ddl
 from lidwise.scratch import scratch_scope
 
+# Tables that batches rewrite are also split by chamber, so that a batch leaves most files alone.
+CHAMBER_BUCKET = "pmod(chamber_id, 8)"
+
+# A partition that appends have spread over more folders than this has its small ones merged.
+_MAX_FOLDERS = 8
+
+Keys = Collection[date | int | str]
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A date column to partition by, and the SQL expression that gives it."""
+    """A column to partition by, and the SQL expression that gives it."""
 
     column: str
     expression: str
 
-    def dates(self, rows: DataFrame) -> list[date]:
-        """The partitions that ``rows`` fall in: at most one per calendar day."""
+    def keys(self, rows: DataFrame) -> Keys:
+        """The partitions that ``rows`` fall in: at most one per calendar day and chamber bucket."""
         return rows.selectExpr(f"collect_set({self.expression})").first()[0]
 
+    def and_chamber_bucket(self) -> Partitioning:
+        both = f"concat({self.expression}, '_', {CHAMBER_BUCKET})"
+        return Partitioning(f"{self.column}_bucket", both)
 
+
+BY_CHAMBER_BUCKET = Partitioning("bucket", CHAMBER_BUCKET)
 BY_READING_DATE = Partitioning("reading_date", "CAST(reading_time AS DATE)")
 BY_START_MONTH = Partitioning("start_month", "trunc(CAST(active_start AS DATE), 'month')")
 
@@ -66,13 +80,12 @@ class Store:
         """The tables that have been written, by name."""
         return {name: Table.from_dict(saved) for name, saved in self._latest()["tables"].items()}
 
-    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, keys: Keys | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Empty if never written."""
         paths = self._latest()["paths"].get(table.name, [])
-        if dates is not None:
-            paths = _in_partitions(paths, dates)
-        reader = self.spark.read.schema(ddl(table.types))
-        return reader.parquet(*(literal(f"{self.folder.uri}/{path}") for path in paths))
+        if keys is not None:
+            paths = _in_partitions(paths, keys)
+        return _read(self.spark, self.folder, table, paths)
 
     @contextmanager
     def update(self) -> Iterator[Update]:
@@ -89,10 +102,10 @@ class Store:
                 step(self, update, rows)
                 update.batches[source] = number
 
-    def compact(self, table: Table, dates: Collection[date] | None = None) -> None:
+    def compact(self, table: Table, keys: Keys | None = None) -> None:
         """Rewrite a table, or some partitions, that many small appends have fragmented."""
         with self.update() as update:
-            update.replace(table, self.read(table, dates), dates)
+            update.replace(table, self.read(table, keys), keys)
 
     def live_paths(self) -> list[str]:
         """The folders in use. An operator may delete the others once their readers are done."""
@@ -121,16 +134,39 @@ class Update:
     batches: dict[str, int]
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        known = self.tables.get(table.name)
+        if self.paths.get(table.name) and Table.from_dict(known).partitioning != table.partitioning:
+            raise ValueError(f"{table.name} has other partitions; rewrite it with Store.compact")
         self.tables[table.name] = asdict(table)
-        self.paths.setdefault(table.name, []).extend(self._write(table, rows))
-
-    def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        written = self._write(table, rows)
+        paths = [*self.paths.get(table.name, []), *written]
+        if crowded := self._crowded(_in_partitions(paths, set(map(_partition, written)))):
+            merged = self._write(table, _read(rows.sparkSession, self.folder, table, crowded))
+            paths = [path for path in paths if path not in crowded] + merged
+        self.paths[table.name] = paths
+
+    def replace(self, table: Table, rows: DataFrame, keys: Keys | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of only some of its partitions."""
         paths = self.paths.get(table.name, [])
-        replaced = set(paths if dates is None else _in_partitions(paths, dates))
+        replaced = set(paths if keys is None else _in_partitions(paths, keys))
         self.paths[table.name] = [path for path in paths if path not in replaced]
         self.append(table, rows)
 
+    def _crowded(self, paths: list[str]) -> set[str]:
+        """In each partition with too many folders, those from the first that later ones outweigh.
+
+        A row is then rewritten only when its folder at least doubles, and the folders that stay
+        fall steeply in size, so their number grows with the logarithm of the partition's bytes.
+        """
+        crowded = set()
+        for _, members in groupby(sorted(paths, key=_partition), _partition):
+            folders = list(members)
+            if len(folders) > _MAX_FOLDERS:
+                sizes = [(self.folder / path).size() for path in folders]
+                outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+                crowded.update(folders[next(outweighed, len(folders)) :])
+        return crowded
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         target = (self.folder / table.name).new_child("write")
         path = target.uri.removeprefix(f"{self.folder.uri}/")
@@ -138,7 +174,10 @@ class Update:
         # Rebalancing gives a small table or partition one file, and a large one many tasks.
         if table.partitioning is None:
             rows.hint("rebalance").write.mode("append").parquet(target.uri)
-            return [path]
+            if not _read(rows.sparkSession, self.folder, table, [path]).isEmpty():
+                return [path]
+            target.remove()
+            return []
         column = table.partitioning.column
         (
             rows.withColumn(column, F.expr(table.partitioning.expression))
@@ -147,7 +186,10 @@ class Update:
             .write.mode("append")
             .parquet(target.uri, partitionBy=column)
         )
-        return [f"{path}/{name}" for name in target.names() if name.startswith(f"{column}=")]
+        written = [f"{path}/{name}" for name in target.names() if name.startswith(f"{column}=")]
+        if not written:
+            target.remove()
+        return written
 
 
 BatchStep = Callable[[Store, Update, DataFrame], None]
@@ -157,6 +199,16 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _in_partitions(paths: list[str], dates: Collection[date]) -> list[str]:
-    wanted = {day.isoformat() for day in dates}
-    return [path for path in paths if path.rpartition("=")[2] in wanted]
+def _read(spark: SparkSession, folder: Folder, table: Table, paths: Collection[str]) -> DataFrame:
+    reader = spark.read.schema(ddl(table.types))
+    return reader.parquet(*(literal(f"{folder.uri}/{path}") for path in paths))
+
+
+def _partition(path: str) -> str:
+    """The key in a folder's name, which is empty for a table without partitions."""
+    return path.partition("=")[2]
+
+
+def _in_partitions(paths: list[str], keys: Keys) -> list[str]:
+    wanted = set(map(str, keys))
+    return [path for path in paths if _partition(path) in wanted]

@@ -11,7 +11,7 @@ from lidwise.plans.extraction.incremental import update_summary
 from lidwise.plans.extraction.sessions import MEANS
 from lidwise.schemas import TABLE_TYPES
 from lidwise.scratch import materialize
-from lidwise.sinks.store import Partitioning, Store, Table, Update
+from lidwise.sinks.store import BY_CHAMBER_BUCKET, Partitioning, Store, Table, Update
 from lidwise.streaming.runner import start_stream
 
 MAX_DELAY_SECONDS = DAY
@@ -24,11 +24,11 @@ _MINUTE_SUMS = (
     | {f"{source}_sum": "double" for source in MEANS.values()}
     | {f"{source}_count": "bigint" for source in MEANS.values()}
 )
-_BY_MINUTE_DATE = Partitioning("minute_date", "CAST(minute_start AS DATE)")
+_DATE_BUCKETS = Partitioning("minute_date", "CAST(minute_start AS DATE)").and_chamber_bucket()
 _MINUTES = Table(
     "minute_means",
     _MINUTE_KEY | dict.fromkeys(MEANS, "double") | _MINUTE_SUMS,
-    _BY_MINUTE_DATE,
+    _DATE_BUCKETS,
     list(_MINUTE_KEY),
 )
 
@@ -42,8 +42,9 @@ _BOARD = Table(
         "shut_since": "timestamp_ntz",
         "last_idle_tick": "bigint",
     },
+    BY_CHAMBER_BUCKET,
 )
-_SHUT_TICKS = Table("shut_ticks", {"chamber_id": "bigint", "tick": "bigint"})
+_SHUT_TICKS = Table("shut_ticks", {"chamber_id": "bigint", "tick": "bigint"}, BY_CHAMBER_BUCKET)
 
 
 def start_session_summary(
@@ -77,14 +78,14 @@ def _add_to_minutes(store: Store, update: Update, batch: DataFrame) -> None:
         *(finite(name).alias(f"{name}_sum") for name in MEANS.values()),
         *(finite(name).isNotNull().cast("int").alias(f"{name}_count") for name in MEANS.values()),
     )
-    dates = _BY_MINUTE_DATE.dates(counted)
+    touched = _DATE_BUCKETS.keys(counted)
     sums = (
-        counted.union(store.read(_MINUTES, dates).select(*counted.columns))
+        counted.union(store.read(_MINUTES, touched).select(*counted.columns))
         .groupBy(*_MINUTE_KEY)
         .agg(*(F.sum(name).alias(name) for name in _MINUTE_SUMS))
     )
     means = {name: F.try_divide(f"{of}_sum", f"{of}_count") for name, of in MEANS.items()}
-    update.replace(_MINUTES, sums.withColumns(means), dates)
+    update.replace(_MINUTES, sums.withColumns(means), touched)
     update.append(LATE_READINGS, rows.where(too_late))
 
 
@@ -103,6 +104,7 @@ def chamber_state(store: Store) -> DataFrame:
 def _update_board(store: Store, update: Update, batch: DataFrame) -> None:
     """A late idle reading can cut the current run anywhere, so that run's ticks are remembered."""
     rows = batch.where(has_key()).withColumn("tick", tick())
+    touched = BY_CHAMBER_BUCKET.keys(rows)
     arrived = rows.select(
         "chamber_id",
         F.lit(1).alias("row_count"),
@@ -111,7 +113,7 @@ def _update_board(store: Store, update: Update, batch: DataFrame) -> None:
         F.when(~is_active(), F.col("tick")).alias("last_idle_tick"),
     )
     latest = materialize(
-        arrived.union(store.read(_BOARD).select(*arrived.columns))
+        arrived.union(store.read(_BOARD, touched).select(*arrived.columns))
         .groupBy("chamber_id")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -123,12 +125,12 @@ def _update_board(store: Store, update: Update, batch: DataFrame) -> None:
     shut = materialize(
         rows.where(is_active())
         .select(*_SHUT_TICKS.types)
-        .union(store.read(_SHUT_TICKS))
+        .union(store.read(_SHUT_TICKS, touched))
         .join(latest.where(is_active("last_status")), "chamber_id")
         .where("last_idle_tick IS NULL OR tick > last_idle_tick")
         .select(*_SHUT_TICKS.types)
         .distinct()
     )
     since = shut.groupBy("chamber_id").agg(F.min(tick_time("tick")).alias("shut_since"))
-    update.replace(_SHUT_TICKS, shut)
-    update.replace(_BOARD, latest.join(since, "chamber_id", "left"))
+    update.replace(_SHUT_TICKS, shut, touched)
+    update.replace(_BOARD, latest.join(since, "chamber_id", "left"), touched)

@@ -32,6 +32,6 @@ def _add_unseen(store: Store, update: Update, batch: DataFrame) -> None:
     """The table is its own memory, of which only the batch's dates are read."""
     rows = batch.where(has_key())
     arrived = rows.groupBy(*MEASUREMENTS).agg(F.min("loaded_at").alias("loaded_at"))
-    seen = store.read(DISTINCT_READINGS, BY_READING_DATE.dates(rows))
+    seen = store.read(DISTINCT_READINGS, BY_READING_DATE.keys(rows))
     same = reduce(and_, (arrived[name].eqNullSafe(seen[name]) for name in MEASUREMENTS))
     update.append(DISTINCT_READINGS, arrived.join(seen, same, "anti"))

@@ -41,6 +41,26 @@ def test_a_reader_keeps_its_version_and_compaction_keeps_the_rows(spark, store):
     assert_same(Store(spark, store.folder.uri).read(NUMBERS), earlier)
 
 
+def test_empty_appends_add_no_folder_and_many_small_ones_are_merged(spark, store):
+    with store.update() as update:
+        update.append(NUMBERS, spark.range(100, 100_000))
+        update.append(NUMBERS, spark.range(0))
+    [large] = store.live_paths()
+    for number in range(18):
+        with store.update() as update:
+            update.append(NUMBERS, spark.range(number, number + 1, numPartitions=1))
+        assert large in store.live_paths() and len(store.live_paths()) <= 8
+    assert_same(store.read(NUMBERS).where("id < 100"), spark.range(18))
+
+
+def test_a_batch_of_one_chamber_leaves_the_other_buckets_alone(spark, store):
+    rows = [row for chamber in range(1, 7) for row in each_second([1, 1, 0], chamber)]
+    refresh_summary(store, frame(spark, rows), 0)
+    before = set(store.live_paths())
+    refresh_summary(store, frame(spark, [reading(1.5, 1, 3)]), 1)
+    assert [path.partition("=")[2] for path in before - set(store.live_paths())] == ["2024-06-01_3"]
+
+
 def test_a_batch_leaves_no_scratch_tables_behind(spark, store):
     def step(_, update, rows):
         update.append(NUMBERS, materialize(rows))
@@ -122,7 +142,7 @@ def test_late_readings_split_extend_and_create_sessions(spark, store):
         refresh_summary(store, frame(spark, batch), number)
         so_far = frame(spark, [row for rows in batches[: number + 1] for row in rows])
         assert_same(store.read(SUMMARY), session_statistics(Closures(so_far)))
-        january = [path for path in store.live_paths() if path.endswith("start_month=2024-01-01")]
+        january = [path for path in store.live_paths() if "start_month_bucket=2024-01-01" in path]
         assert january and january == (untouched := untouched or january)
 
     paths = store.live_paths()
