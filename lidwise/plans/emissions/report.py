@@ -78,7 +78,8 @@ def season_totals(
     The season runs from planting to harvest, or to the first or last measured day where those are
     unknown. Measured days count as measured and the others as modelled. The interval covers
     day-to-day scatter and the plot's level in the model, not errors in chamber size or calibration.
-    A plot without a measured day in its season gets no estimate.
+    A plot without a measured day in its season gets no estimate. The CO2 equivalents are those of
+    CH4 alone; ``warming_potential`` adds N2O.
     """
     measured = materialize(
         screened.groupBy("plot_id", flux_date()).agg(
@@ -102,7 +103,7 @@ def season_totals(
     level_part = "sum(if(measured_flux IS NULL, flux * level_error, 0))"
     sums = (
         with_modelled_flux(days, F.col("measured_flux"))
-        .withColumn("flux", F.coalesce("measured_flux", "modelled_flux"))
+        .withColumn("flux", F.coalesce("measured_flux", "expected_flux"))
         .groupBy("plot_id")
         .agg(
             F.sum("closures_used").alias("closures_used"),
@@ -133,7 +134,7 @@ def season_totals(
             (ch4 + _Z_95 * F.col("error")).alias("ch4_kg_ha_high"),
             (ch4 - bubbles).alias("diffusive_kg_ha"),
             bubbles.alias("bubble_kg_ha"),
-            co2e.alias("co2e_kg_ha"),
-            per_tonne_of_grain(co2e).alias("co2e_kg_t"),
+            co2e.alias("ch4_co2e_kg_ha"),
+            per_tonne_of_grain(co2e).alias("ch4_co2e_kg_t"),
         )
     )

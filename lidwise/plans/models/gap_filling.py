@@ -107,8 +107,10 @@ def daily_conditions(spans: DataFrame, soil_probes: DataFrame, weather: DataFram
 def with_modelled_flux(days: DataFrame, known_flux: Column) -> DataFrame:
     """Add ``modelled_flux`` to ``daily_conditions``, learned where ``known_flux`` is not null.
 
+    That is the typical flux of a day. Fluxes are skewed, so sums must use the higher
+    ``expected_flux``, which averages over the training residuals (Duan's smearing estimate).
     ``level_error`` is the relative standard error that all of a plot's days share, and
-    ``day_error`` that of a single day. With nothing to learn from, the flux is 0 and both are null.
+    ``day_error`` that of a single day. With nothing to learn from, fluxes are 0 and errors null.
     """
     days = materialize(days.withColumn("target", F.asinh(finite(known_flux) / _FLUX_SCALE)))
     # Missing conditions get the average of training days, and none goes beyond their range.
@@ -123,9 +125,9 @@ def with_modelled_flux(days: DataFrame, known_flux: Column) -> DataFrame:
     ridge = LinearRegression(labelCol="target", regParam=0.02, solver="normal")
     models = fit_repeatably(rows.where("target IS NOT NULL"), PLOT_DAY, ridge)
     if not models:
-        return days.selectExpr(
-            "*", "0d AS modelled_flux", "double(NULL) AS level_error", "double(NULL) AS day_error"
-        )
+        fluxes = dict.fromkeys(["modelled_flux", "expected_flux"], F.lit(0.0))
+        errors = dict.fromkeys(["level_error", "day_error"], F.expr("double(NULL)"))
+        return days.withColumns(fluxes | errors)
 
     rows = models[0].transform(rows).withColumn("miss", F.expr("target - prediction"))
     misses = materialize(
@@ -138,9 +140,17 @@ def with_modelled_flux(days: DataFrame, known_flux: Column) -> DataFrame:
     within, between = _variance_components(misses)
     level_variance = 1 / (1 / between + F.col("n") / within)
     level = F.coalesce(F.col("bias") * F.col("n") / within * level_variance, F.lit(0.0))
-    return rows.join(misses, "plot_id").select(
+    rows = rows.join(misses, "plot_id").withColumn("typical", F.col("prediction") + level)
+    residual = F.col("target") - F.col("typical")
+    mean_cosh, mean_sinh = rows.agg(F.avg(F.cosh(residual)), F.avg(F.sinh(residual))).first()
+    smeared = F.sinh("typical") * mean_cosh + F.cosh("typical") * mean_sinh
+    # Residuals lack the variance that the fitted level absorbed, and a new day has it on top. Each
+    # of the two raises the mean by the exponential of half that variance.
+    expected = smeared * F.exp(level_variance)
+    return rows.select(
         *days.columns,
-        (F.sinh(F.col("prediction") + level) * _FLUX_SCALE).alias("modelled_flux"),
+        (F.sinh("typical") * _FLUX_SCALE).alias("modelled_flux"),
+        (expected * _FLUX_SCALE).alias("expected_flux"),
         F.sqrt(level_variance).alias("level_error"),
         F.lit(math.sqrt(within)).alias("day_error"),
     )

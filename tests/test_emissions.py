@@ -3,11 +3,13 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lidwise.functions.clock import DAY, HOUR
 from lidwise.plans.emissions import queries as emissions
-from tests.support import at, reading, records, write_trial
+from lidwise.plans.emissions.report import season_totals
+from tests.support import at, frame, reading, records, write_trial
 
 # The flux of 1 ppb/s at 25 degrees and 1000 hPa under a lid one metre above the ground.
 FLUX_PER_RATE = 100 * 1000 / (8.314 * 298.15)
@@ -43,12 +45,37 @@ def test_the_report_recovers_a_known_season(spark, tmp_path):
     truth = 4 * FLUX_PER_RATE * 10 * 0.01385856
     expected = {"closures_used": 3, "closures_rejected": 2, "season_days": 10, "measured_days": 3}
     expected |= {"ch4_kg_ha": truth, "diffusive_kg_ha": truth * 0.75, "bubble_kg_ha": truth * 0.25}
-    expected |= {"co2e_kg_ha": truth * 27, "co2e_kg_t": truth * 27 / 5}
+    expected |= {"ch4_co2e_kg_ha": truth * 27, "ch4_co2e_kg_t": truth * 27 / 5}
     assert {name: measured[name] for name in expected} == pytest.approx(expected)
     assert measured["ch4_kg_ha_low"] < truth < measured["ch4_kg_ha_high"]
     assert (unmeasured["measured_days"], unmeasured["ch4_kg_ha"]) == (0, None)
 
 
+def test_totals_are_unbiased_and_covered_under_skewed_daily_noise(spark):
+    random, plots, days = np.random.default_rng(0), 1_500, 100
+    fluxes = 150 * np.exp(random.normal(0, 0.4, (plots, 1)) + random.normal(0, 0.5, (plots, days)))
+    plot, day = np.nonzero(random.random((plots, days)).argsort(axis=1) < 7)
+    measured = pd.DataFrame({"plot_id": plot, "day": day, "total_flux": fluxes[plot, day]})
+    screened = spark.createDataFrame(measured).selectExpr(
+        "*",
+        "TIMESTAMP_NTZ '2024-06-01' + INTERVAL 1 DAY * day AS active_start",
+        "0d AS bubble_flux",
+        "string(NULL) AS rejection",
+    )
+    season = {"site_id": 1, "planted_on": date(2024, 6, 1), "harvested_on": date(2024, 9, 8)}
+    report = season_totals(
+        screened,
+        frame(spark, [season | {"plot_id": n} for n in range(plots)], "plots"),
+        frame(spark, [], "soil_probes"),
+        frame(spark, [], "weather"),
+    )
+    report = report.orderBy("plot_id").toPandas()
+    truth = fluxes.sum(axis=1) * 0.01385856
+    assert report["ch4_kg_ha"].mean() == pytest.approx(truth.mean(), rel=0.02)
+    covered = (report["ch4_kg_ha_low"] <= truth) & (truth <= report["ch4_kg_ha_high"])
+    assert 0.93 <= covered.mean() <= 0.97
+
+
 def test_every_plot_of_the_awkward_trial_gets_a_consistent_row(spark, awkward_trial):
     report = emissions.emission_report(spark, awkward_trial).toPandas()
     assert sorted(report["plot_id"]) == [1, 2, 3, 4, 5, 6]
