@@ -50,6 +50,25 @@ def neighbouring_statuses(readings: DataFrame, keep: Column | None = None) -> Da
     )
 
 
+def with_adjacent_statuses(readings: DataFrame) -> DataFrame:
+    """One row per reading: its chamber, time and status, ``prev_status`` and ``next_status``.
+
+    Copies of a reading are each other's neighbours. They are counted before the shuffle and
+    expanded again in runs of a thousand, so that no row holds them all.
+    """
+    return (
+        neighbouring_statuses(readings)
+        .selectExpr("*", "explode(sequence(1L, copies, 1000L)) AS first_copy")
+        .selectExpr("*", "explode(sequence(first_copy, least(first_copy + 999, copies))) AS copy")
+        .selectExpr(
+            *READING_KEY,
+            "chamber_status",
+            "if(copy = 1, prev_status, chamber_status) AS prev_status",
+            "if(copy = copies, next_status, chamber_status) AS next_status",
+        )
+    )
+
+
 def status_edges(readings: DataFrame) -> DataFrame:
     """The first and the last reading of every run. A lone reading is both, in one row."""
     between_active = is_active("previous.chamber_status") & is_active("next.chamber_status")

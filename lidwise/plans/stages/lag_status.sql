@@ -1,5 +1,4 @@
 -- uses: ordered_readings
-SELECT chamber_id, reading_time, chamber_status, count(*) AS copies,
-    lag(chamber_status) OVER (PARTITION BY chamber_id ORDER BY min(place)) AS prev_status
+SELECT chamber_id, reading_time, chamber_status,
+    lag(chamber_status) OVER (PARTITION BY chamber_id ORDER BY place) AS prev_status
 FROM ordered_readings
-GROUP BY chamber_id, reading_time, chamber_status

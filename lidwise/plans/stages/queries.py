@@ -38,13 +38,13 @@ def flag_is_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct chamber, time and status, with its copies and the status before them."""
-    return periods.neighbouring_statuses(project_measurements(spark, data_dir)).drop("next_status")
+    """Each reading's chamber, time and status, with the status of the reading before it."""
+    return periods.with_adjacent_statuses(project_measurements(spark, data_dir)).drop("next_status")
 
 
 def lead_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct chamber, time and status, with its copies and the status after them."""
-    return periods.neighbouring_statuses(project_measurements(spark, data_dir)).drop("prev_status")
+    """Each reading's chamber, time and status, with the status of the reading after it."""
+    return periods.with_adjacent_statuses(project_measurements(spark, data_dir)).drop("prev_status")
 
 
 def pair_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,19 +16,23 @@ try:
 except ImportError:
     duckdb = None
 
-# Families of DuckDB types, each with the DuckDB and Spark type it is read as.
+# Families of DuckDB types, each with the SQL that reads a column and the Spark type it gives.
 _TYPE_FAMILIES = [
-    (r"U?(TINY|SMALL|BIG|HUGE)?INT(EGER)?", "BIGINT", "bigint"),
-    (r"FLOAT|DOUBLE|DECIMAL.*|BOOLEAN", "DOUBLE", "double"),
-    (r"TIMESTAMP(_\w+)?|DATE", "TIMESTAMP", "timestamp_ntz"),
-    (r".*", "VARCHAR", "string"),
+    (r"U?(TINY|SMALL|BIG|HUGE)?INT(EGER)?", "{}::BIGINT", "bigint"),
+    (r"FLOAT|DOUBLE|DECIMAL.*|BOOLEAN", "{}::DOUBLE", "double"),
+    (r"TIMESTAMP(_\w+)?|DATE", "{}::TIMESTAMP", "timestamp_ntz"),
+    (r"TIMESTAMP WITH TIME ZONE", "make_timestamp(epoch_us({}))", "timestamp_ntz"),
+    (r".*", "{}::VARCHAR", "string"),
 ]
 
+# Every task has to evaluate a whole view to find its share, so more tasks would gain little.
+_MAX_VIEW_TASKS = 32
+
 
 def load_database_readings(
     spark: SparkSession, path: str, table: str, rows_per_task: int = 1_000_000
 ) -> DataFrame:
-    """The measurement columns of a table, read in parallel by ranges of row ids.
+    """The measurement columns of a table or view, read in parallel by row ids or by row hashes.
 
     ``path`` must be mounted on every executor. The file is opened read-only, scanned once into a
     scratch table and released before this returns, so bad values are reported here too.
@@ -40,29 +44,41 @@ def load_database_readings(
     try:
         with _connect(path) as connection:
             described = connection.execute(f"DESCRIBE {source}").fetchall()
-            [(row_ids,)] = connection.execute(f"SELECT max(rowid) + 1 FROM {source}").fetchall()
+            row_ids = _count_row_ids(connection, source)
     except duckdb.Error as error:
         raise ValueError(f"Cannot read table {table} in {path}: {error}") from error
     columns = {name: _read_as(kind) for name, kind, *_ in described if name.lower() in wanted}
     if not columns:
         raise ValueError(f"Missing columns: {table} has none of {', '.join(LOGGER_HEADERS)}")
 
-    casts = ", ".join(f"{_quoted(name)}::{kind} AS {name}" for name, (kind, _) in columns.items())
-    query = f"SELECT {casts} FROM {source}"
-    row_ids = row_ids or 1
-    step = min(rows_per_task, -(-row_ids // spark.sparkContext.defaultParallelism))
+    tasks = spark.sparkContext.defaultParallelism
+    row_id = "rowid"
+    if row_ids is None:
+        row_ids = min(tasks, _MAX_VIEW_TASKS)
+        row_id = f"hash({', '.join(map(_quoted, columns))}) % {row_ids}"
+    reads = (f"{read.format(_quoted(name))} AS {name}" for name, (read, _) in columns.items())
+    query = f"SELECT {', '.join(reads)} FROM {source} WHERE {row_id}"
+    step = min(rows_per_task, -(-row_ids // tasks))
     first_ids = spark.range(0, row_ids, step, numPartitions=-(-row_ids // step))
     schema = ddl({name: kind for name, (_, kind) in columns.items()})
     return materialize(conform(first_ids.mapInArrow(partial(_scan, path, query, step), schema)))
 
 
+def _count_row_ids(connection, source: str) -> int | None:
+    """One more than a table's highest row id, and at least 1. A view has none."""
+    try:
+        return connection.execute(f"SELECT max(rowid) + 1 FROM {source}").fetchone()[0] or 1
+    except duckdb.BinderException:
+        return None
+
+
 def _scan(
     path: str, query: str, step: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with _connect(path) as connection:
         for batch in batches:
             for first in batch["id"].to_pylist():
-                rows = connection.sql(f"{query} WHERE rowid >= {first} AND rowid < {first + step}")
+                rows = connection.sql(f"{query} BETWEEN {first} AND {first + step - 1}")
                 yield from rows.to_arrow_reader(65_536)
 
 
@@ -72,8 +88,8 @@ def _connect(path: str):
 
 def _read_as(database_type: str) -> tuple[str, str]:
     return next(
-        (kind, spark_kind)
-        for pattern, kind, spark_kind in _TYPE_FAMILIES
+        (read, spark_kind)
+        for pattern, read, spark_kind in _TYPE_FAMILIES
         if re.fullmatch(pattern, database_type)
     )
 

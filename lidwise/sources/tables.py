@@ -4,20 +4,24 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
 
+from lidwise.functions.clock import from_micros
 from lidwise.operators.closures import Closures
 from lidwise.schemas import LOGGER_HEADERS, MEASUREMENT_TYPES, TABLE_TYPES
 
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,9})?)?)?\z"
+_DATE, _TIME = r"\d{4}-\d\d-\d\d", r"[ T]\d\d:\d\d(:\d\d(\.\d{1,9})?)?"
+_CLOCK_TIME = rf"\A{_DATE}({_TIME})?\z"
+_ZONED_TIME = rf"\A{_DATE}{_TIME}(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def conform(frame: DataFrame, types: dict[str, str] = MEASUREMENT_TYPES) -> DataFrame:
     """Keep the declared columns, by default the eleven measurements, in their declared types.
 
     Names match in any case, and measurements may go by their logger headers. Times may be ISO
-    text and ids whole floats. A missing column raises ``ValueError``; a malformed time or a
-    fractional id fails the job that meets it, with the value in the message.
+    text and ids whole floats. Zoned timestamps and text with an offset become UTC; other times stay
+    as they are. A missing column raises ``ValueError``; a malformed time or a fractional id fails
+    the job that meets it, with the value in the message.
     """
     present = {field.name.lower(): field for field in frame.schema}
     found = {
@@ -33,8 +37,11 @@ def _converted(field: StructField, name: str, kind: str) -> Column | str:
     if field.name == name and field.dataType.simpleString() == kind:
         return name
     value = F.col(field.name)
+    if kind == "timestamp_ntz" and isinstance(field.dataType, TimestampType):
+        return _in_utc(value).alias(name)
     if kind == "timestamp_ntz" and isinstance(field.dataType, StringType):
-        checked, problem = F.when(value.rlike(_ISO_TIME), value.try_cast(kind)), "Malformed time"
+        checked, problem = F.when(value.rlike(_CLOCK_TIME), value.try_cast(kind)), "Malformed time"
+        checked = checked.when(value.rlike(_ZONED_TIME), _in_utc(value.try_cast("timestamp_ltz")))
     elif kind == "bigint" and not isinstance(field.dataType, IntegralType):
         number = value.try_cast("decimal(38, 18)")
         checked, problem = F.when(number % 1 == 0, number.try_cast(kind)), "Not a whole number"
@@ -44,6 +51,10 @@ def _converted(field: StructField, name: str, kind: str) -> Column | str:
     return F.when(value.isNotNull(), F.coalesce(checked, failure)).alias(name)
 
 
+def _in_utc(instant: Column) -> Column:
+    return from_micros(F.unix_micros(instant))
+
+
 def load_readings(
     spark: SparkSession, path: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -41,7 +41,8 @@ def test_a_missing_column_is_named(spark):
     ("column", "value", "message"),
     [
         ("reading_time", "2024-02-30 10:00:00", "Malformed time in reading_time: 2024-02-30"),
-        ("reading_time", "2024-02-03T10:00:00+02:00", "Malformed time"),
+        ("reading_time", "2024-02-03T10:00:00+25:00", "Malformed time"),
+        ("reading_time", "2024-02-03T10:00:00+2", "Malformed time"),
         ("chamber_id", 1.5, "Not a whole number in chamber_id: 1.5"),
         ("chamber_id", INF, "Not a whole number"),
     ],
@@ -70,6 +71,30 @@ def test_a_database_is_read_whole_unchanged_and_released(spark, tmp_path):
         load_database_readings(spark, str(path), "absent")
 
 
+def test_times_with_an_offset_become_utc_and_others_stay(spark):
+    texts = {
+        "2024-06-01 07:00:01+07:00": at(1),
+        "2024-05-31T20:30:02.000001-03:30": at(2.000001),
+        "2024-06-01T00:00:03Z": at(3),
+        "2024-06-01T05:45:04+0545": at(4),
+        "2024-06-01 00:00:05": at(5),
+    }
+    given = spark.createDataFrame([(text,) for text in texts], "reading_time string")
+    parsed = conform(given, {"reading_time": "timestamp_ntz"})
+    assert [row["reading_time"] for row in records(parsed)] == list(texts.values())
+
+
+def test_a_view_of_zoned_timestamps_is_read_like_a_table(spark, tmp_path):
+    path, rows = tmp_path / "field.duckdb", [reading(0, 1, chamber) for chamber in range(20)]
+    zoned = "SELECT * REPLACE (TIMESTAMPTZ '2024-06-01 07:00:00+07' AS reading_time) FROM logged"
+    with duckdb.connect(str(path)) as connection:
+        connection.register("logged", frame(spark, rows).toArrow())
+        connection.execute(f"CREATE TABLE north AS {zoned}")
+        connection.execute("CREATE VIEW twice AS FROM north UNION ALL FROM north")
+    loaded = load_database_readings(spark, str(path), "twice")
+    assert_same(loaded, frame(spark, rows * 2).select(*MEASUREMENTS))
+
+
 def line(time="2024-06-01 00:00:01", chamber="7", value="1") -> str:
     return ",".join([time, chamber, *["1"] * 8, value])
 
