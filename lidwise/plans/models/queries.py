@@ -13,6 +13,7 @@ from lidwise.plans.models import (
     responses,
     shapes,
 )
+from lidwise.plans.models.thresholds import score_thresholds
 from lidwise.scratch import scratch_folder
 from lidwise.sources.tables import Trial
 
@@ -96,3 +97,9 @@ def gap_fill_daily_flux(
     )
     gap_filling.report_errors(filled, output_dir or scratch_folder(spark, "models"))
     return filled
+
+
+def tune_bubble_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well bubble detection agrees with the reviews at each whole jump threshold."""
+    trial = Trial(spark, data_dir)
+    return score_thresholds(trial.closures, trial.table("closure_reviews"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidwise.plans.quality import screening, sensors, sketches
+from lidwise.plans.quality import screening, sensors, sketches, water
 from lidwise.sources.tables import Trial
 
 
@@ -74,3 +74,9 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random closures without a verdict from every chamber, for people to label."""
     trial = Trial(spark, data_dir)
     return screening.review_sample(trial.closures, trial.table("closure_reviews"))
+
+
+def water_regime_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each plot's soil probe shows the water treatment that it is reported under."""
+    trial = Trial(spark, data_dir)
+    return water.audit_water_regimes(trial.table("soil_probes"), trial.plots)
