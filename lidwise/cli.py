@@ -22,6 +22,7 @@ from lidwise.plans.models import queries as models
 from lidwise.plans.quality import queries as quality
 from lidwise.plans.stages import queries as stages
 from lidwise.schemas import TABLE_TYPES
+from lidwise.scratch import CHECKPOINT_SETTING
 from lidwise.session import start_session
 from lidwise.sinks.formats import FORMATS
 from lidwise.sinks.store import Store
@@ -60,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lidwise").setLevel(logging.INFO)
     # Spark logs a stack trace per failed task, which would bury the one line that matters.
-    spark = start_session(args.master, {"spark.log.level": "WARN" if args.verbose else "FATAL"})
+    settings = {"spark.log.level": "WARN" if args.verbose else "FATAL"}
+    if args.scratch:
+        settings[CHECKPOINT_SETTING] = args.scratch
+    spark = start_session(args.master, settings)
     try:
         args.command(spark, args)
     except (ValueError, OSError, PySparkException) as error:
@@ -149,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=run)
         sub.add_argument("--master", help="Spark master, if not given to spark-submit")
+        sub.add_argument("--scratch", metavar="DIR", help=f"sets {CHECKPOINT_SETTING}")
         sub.add_argument("--verbose", action="store_true", help="show Spark's own warnings")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         return sub
@@ -159,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--database", metavar="FILE", help="a DuckDB file")
         source.add_argument("--logger-files", metavar="DIR", help="a folder of raw logger text")
         sub.add_argument("--format", default="parquet", help="the file format of --readings")
-        sub.add_argument("--table", default="readings", help="the table in --database")
+        sub.add_argument("--table", default="readings", help="the table or view in --database")
         sub.add_argument("--output", default="chamber_data", metavar="DIR")
 
     sub = command("extract", _extract, "cut readings into sessions and export them")
