@@ -63,6 +63,15 @@ def constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataF
     return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"struct<{columns}>")))
 
 
+def bounded_sample(frame: DataFrame, size: int, lot: Column) -> DataFrame:
+    """At most ``size`` rows, chosen by the hash ``lot``.
+
+    A limit alone would gather that many rows from every partition, so the rows are thinned first.
+    """
+    one_in = max(1, frame.count() // (2 * size))
+    return frame.where(F.pmod(lot, one_in) == 0).orderBy(lot).limit(size)
+
+
 def sum_before(stored: DataFrame, amount: Column, run: str, order: list[str]) -> Column:
     """For each row, the sum of ``amount`` over all rows before it by ``run``, then ``order``.
 

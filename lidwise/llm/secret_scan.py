@@ -20,9 +20,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lidwise.llm.corpus import ROW_KEY, attach, row_key, text
+from lidwise.llm.corpus import ROW_KEY, attach, bounded_sample, row_key, text
 from lidwise.llm.lookup import count_items
 from lidwise.llm.texts import as_strings, per_text, split_words
+from lidwise.scratch import materialize
 
 # Each alternative captures the candidate in its only group.
 _CANDIDATE = re.compile(
@@ -93,14 +94,12 @@ def train_secret_filter(
     """
     dictionary = frozenset(word.lower() for word in dictionary)
     labelled = findings.select("value", "before", "after", "path", "is_secret")
-    sample = (
-        labelled.where("is_secret IS NOT NULL")
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(seed), *labelled.columns))
-        .limit(max_findings)
-    )
-    examples = _features(sample, dictionary)
-    examples = examples.withColumn("label", F.col("candidate.is_secret").cast("double")).persist()
+    labelled = materialize(labelled.where("is_secret IS NOT NULL").distinct())
+    sample = bounded_sample(labelled, max_findings, F.xxhash64(F.lit(seed), *labelled.columns))
+    label = F.col("candidate.is_secret").cast("double").alias("label")
+    examples = materialize(_features(sample, dictionary).select("shape", "words", label))
+    if examples.select("label").distinct().count() < 2:
+        return SecretFilter(dictionary, None)
     stages = [
         HashingTF(inputCol="words", outputCol="bag", numFeatures=_WORD_FEATURES, binary=True),
         VectorAssembler(inputCols=["shape", "bag"], outputCol="features"),
@@ -108,12 +107,7 @@ def train_secret_filter(
             numTrees=trees, maxDepth=14, maxBins=16, featureSubsetStrategy="0.2", seed=seed
         ),
     ]
-    try:
-        has_both_labels = examples.select("label").distinct().count() == 2
-        forest = Pipeline(stages=stages).fit(examples) if has_both_labels else None
-    finally:
-        examples.unpersist()
-    return SecretFilter(dictionary, forest)
+    return SecretFilter(dictionary, Pipeline(stages=stages).fit(examples))
 
 
 def scan_secrets(
