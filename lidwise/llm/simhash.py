@@ -44,15 +44,17 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     It is the row with the smallest id. Null ids come last, and equal ids go by a hash of the text.
     """
-    key, copy = unused_name(docs, "kept_key"), unused_name(docs, "copy")
+    # The key is two plain columns. A struct would be cast for the join, and the window would then
+    # shuffle the texts a second time.
+    *key, copy = (unused_name(docs, name) for name in ("kept_key", "kept_content", "copy"))
     groups = _groups(docs, shingle_words, max_distance)
-    leaders = groups.where(f"{ROW_KEY} = leader.{ROW_KEY}").select(F.col(ROW_KEY).alias(key))
+    leaders = groups.where(f"{ROW_KEY} = leader.{ROW_KEY}").select(f"{ROW_KEY}.*").toDF(*key)
     return (
-        docs.withColumn(key, row_key())
+        docs.withColumns(dict(zip(key, (row_key()["id"], row_key()["content"]))))
         .join(leaders, key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
         .where(F.col(copy) == 1)
-        .drop(key, copy)
+        .drop(*key, copy)
     )
 
 
