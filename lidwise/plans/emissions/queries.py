@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lidwise.operators.closures import Closures
 from lidwise.plans.emissions import report
+from lidwise.scratch import materialize_result
 from lidwise.sources.tables import Trial
 
 
@@ -22,9 +23,13 @@ def screened_closure_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plot's seasonal CH4: corrected, screened, split, gap-filled and with uncertainty."""
     trial = Trial(spark, data_dir)
-    return report.season_totals(
-        screened_closure_fluxes(spark, data_dir),
-        trial.plots,
-        trial.table("soil_probes"),
-        trial.table("weather"),
-    )
+
+    def totals() -> DataFrame:
+        return report.season_totals(
+            screened_closure_fluxes(spark, data_dir),
+            trial.plots,
+            trial.table("soil_probes"),
+            trial.table("weather"),
+        )
+
+    return materialize_result(spark, totals)

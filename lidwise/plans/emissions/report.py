@@ -33,8 +33,9 @@ def clean_readings(
     A spike's way up would pass for a bubble, so its CH4 is blanked.
     """
     needed = [*READING_KEY, "chamber_status", "chamber_tc", "ps01"]
-    corrected = materialize(dedupe_readings(apply_fixes(readings, fixes)).select(*needed, "ch4"))
-    calibrated = materialize(calibrate(corrected, chambers, span_checks, ["ch4"]))
+    corrected = dedupe_readings(apply_fixes(readings, fixes)).select(*needed, "ch4")
+    calibrated = calibrate(corrected, chambers, span_checks, ["ch4"])
+    calibrated = materialize(calibrated.select(corrected.columns))
     spikes = materialize(spike_readings(calibrated).select(*READING_KEY, "local_median"))
     return (
         calibrated.join(spikes, READING_KEY, "left")

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -60,8 +60,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     prune columns, and gives Catalyst a true size to choose joins by. The shuffle files that led to
     it are released at once, not whenever the JVM next collects garbage.
     """
-    spark = frame.sparkSession
+    return _write_and_reread(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``job`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _write_and_reread(job(), path)
+
+
+def _write_and_reread(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
