@@ -5,6 +5,8 @@ of ``documents``, and any other input column is dropped, so no name can clash. E
 texts whole, and gives an empty table for an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lidwise.llm.queries import SHARD_DIMENSIONS, SHARDS, read_table, standard_m
 from lidwise.llm.repetition import judge_repetition
 from lidwise.llm.sharding import shard_by_curve
 from lidwise.llm.simhash import drop_near_copies
-from lidwise.scratch import materialize
+from lidwise.scratch import materialize_result
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the folder's ``documents``, storing each result in the shared folder.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
