@@ -22,28 +22,31 @@ def connected_components(adjacency: DataFrame) -> DataFrame:
     forests = adjacency.mapInArrow(_spanning_forests, "high bigint, low bigint")
     links = materialize(forests.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     roots = links.selectExpr("low AS node", "low AS root").distinct()
     return links.selectExpr("high AS node", "low AS root").unionByName(roots)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its lower end to that end's smallest neighbour, if that is lower."""
-    smallest = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(smallest, "low", "left")
+    moved = _with_smallest_neighbour(links, "low")
     return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the smallest of them."""
     member = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_smallest_neighbours(links), "high")
+    moved = _with_smallest_neighbour(links, "high")
     return moved.select(member.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    # Stored, because Spark splits the hot key of a join only if neither side ends in an aggregate.
-    return materialize(links.groupBy("high").agg(F.min("low").alias("smallest")))
+def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``smallest`` lower neighbour of each link's ``end``, or null if it has none."""
+    # Spark splits the hot key of a join only if both sides come straight from a shuffle. The minima
+    # are already partitioned by node, so the join is on the node's complement.
+    minima = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    minima = minima.select(F.bitwise_not("high").alias("complement"), "smallest")
+    return links.withColumn("complement", F.bitwise_not(end)).join(minima, "complement", "left")
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -5,9 +5,19 @@ import numpy as np
 import pytest
 import xxhash
 
-from lidwise.llm.components import connected_components
+from lidwise.llm.components import _large_star, _small_star, connected_components
 from lidwise.llm.simhash import drop_near_copies, group_near_copies, near_fingerprints
-from tests.llm.corpora import corpus, document, lower_ascii, odd_rows, prose, results, words_of
+from lidwise.scratch import materialize
+from tests.llm.corpora import (
+    corpus,
+    document,
+    lower_ascii,
+    odd_rows,
+    plan_of,
+    prose,
+    results,
+    words_of,
+)
 
 
 def fingerprint(text):
@@ -77,3 +87,17 @@ def test_components_of_a_long_path_and_a_star(spark):
     found = connected_components(adjacency.repartition(6)).collect()
     expected = [(n, -30) for n in path] + [(n, 100) for n in [*range(100, 200), 500]]
     assert sorted(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("high, low", [("id", "0L"), ("20000L", "id - 1")])
+def test_the_links_of_a_hub_are_split_among_tasks(spark, high, low):
+    session = spark.newSession()
+    # Links this few would otherwise be broadcast, or merged into a single task.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    links = session.range(1, 20_001, numPartitions=8).selectExpr(f"{high} high", f"{low} low")
+    star = _small_star(_large_star(materialize(links)))
+    assert sorted(star.collect()) == [(node, 0) for node in range(1, 20_001)]
+    assert "skew=true" in plan_of(star)
