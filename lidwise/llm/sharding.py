@@ -4,7 +4,7 @@ Everything here is built-in Spark SQL. The statistics come from one narrow store
 documents themselves are shuffled once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -94,6 +94,23 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(F.count("*").alias("documents"), *bounds)
 
 
+def select_ranges(stored: DataFrame, bounds: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
+    """The rows of written shards that lie in every inclusive ``(low, high)`` of ``ranges``.
+
+    ``bounds`` are the ``shard_bounds`` of ``stored``. Only the folders of shards whose bounds meet
+    all ranges are opened. An end of ``None`` is open, and a null value is in no range.
+    """
+
+    def meets(least: Column, greatest: Column, low: object, high: object) -> Column:
+        reaches = greatest.isNotNull() if low is None else greatest >= low
+        return reaches if high is None else reaches & (least <= high)
+
+    for name, ends in ranges.items():
+        bounds = bounds.where(meets(F.col(name)["min"], F.col(name)["max"], *ends))
+        stored = stored.where(meets(F.col(name), F.col(name), *ends))
+    return stored.where(F.col("shard").isin([shard for (shard,) in bounds[["shard"]].collect()]))
+
+
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     """The place of a grid cell on the Hilbert curve, after Skilling (2004).
 

@@ -5,7 +5,14 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from lidwise.llm.sharding import hilbert_index, shard_bounds, shard_by_curve, write_shards
+from lidwise.llm.sharding import (
+    hilbert_index,
+    select_ranges,
+    shard_bounds,
+    shard_by_curve,
+    write_shards,
+)
+from lidwise.scratch import materialize
 from tests.llm.corpora import corpus, document, odd_rows, plan_of, prose, results
 
 DIMENSIONS = ["source", "lang", "n_chars"]
@@ -65,3 +72,22 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
     bounds = shard_bounds(spark.read.parquet(str(tmp_path / "shards")), ["day", "y"]).collect()
     assert [row.documents for row in bounds] == [256] * 16
     assert all((row.day.max - row.day.min).days == row.y.max - row.y.min == 15 for row in bounds)
+
+
+def test_selected_ranges_are_whole_and_leave_other_shards_unopened(spark, tmp_path):
+    columns = ["id AS doc_id", "'x' AS text", "nullif(id % 32, 0) AS x", "id div 32 AS y"]
+    docs, folder = spark.range(1024).selectExpr(*columns), tmp_path / "shards"
+    write_shards(shard_by_curve(docs, ["x", "y"], 16), str(folder))
+    stored = spark.read.parquet(str(folder))
+    bounds = materialize(shard_bounds(stored, ["x", "y"]))
+
+    def selected(**ranges):
+        return sorted(row.doc_id for row in select_ranges(stored, bounds, ranges).collect())
+
+    assert selected() == list(range(1024))
+    assert selected(y=(30, None)) == list(range(960, 1024))
+    # Made-up damage: opening any shard but the first now fails.
+    for file in set(folder.glob("*/*.parquet")) - set(folder.glob("shard=0/*")):
+        file.write_bytes(b"damaged")
+    assert selected(x=(None, 2), y=(1, 2)) == [33, 34, 65, 66]
+    assert selected(x=(40, 50)) == []
