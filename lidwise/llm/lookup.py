@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lidwise.llm.corpus import ROW_KEY, ROW_KEY_TYPE, row_key, text
-from lidwise.llm.texts import chunks
+from lidwise.llm.texts import GOLDEN, chunks
 from lidwise.scratch import materialize
 from lidwise.settings import Setting
 
@@ -24,6 +25,7 @@ from lidwise.settings import Setting
 MAX_BROADCAST_BYTES = Setting("spark.lidwise.llm.maxBroadcastBytes", 16 << 20)
 
 _CHUNK_BYTES = 2 << 20
+_COUNTS_PER_FLUSH = 1 << 20
 
 # Gives the items of some texts, one text after another, and how many each text has.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -32,28 +34,21 @@ Batches = Iterator[pa.RecordBatch]
 
 def count_items(docs: DataFrame, training: Column, split: Splitter, item_type: str) -> DataFrame:
     """Each distinct ``item``, its ``uses`` in all texts and its count in the ``trained`` ones."""
-
-    def count_chunks(batches: Batches) -> Batches:
-        for part in (b[rows] for b in batches for rows in chunks(b["text"], _CHUNK_BYTES)):
-            for is_training in (True, False):
-                texts = part["text"].filter(pc.equal(part["training"], is_training))
-                if len(texts):
-                    items, uses = pc.value_counts(split(texts)[0]).flatten()
-                    trained = pc.multiply(uses, int(is_training))
-                    yield pa.record_batch({"item": items, "trained": trained, "uses": uses})
-
     return (
         docs.select(text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-        .mapInArrow(count_chunks, f"item {item_type}, trained bigint, uses bigint")
+        .mapInArrow(partial(_count, split), f"item {item_type}, trained bigint, uses bigint")
         .groupBy("item")
         .agg(F.sum("trained").alias("trained"), F.sum("uses").alias("uses"))
     )
 
 
-def sum_over_items(docs: DataFrame, table: DataFrame, split: Splitter) -> DataFrame:
+def sum_over_items(
+    docs: DataFrame, table: DataFrame, split: Splitter, chunk_bytes: int = _CHUNK_BYTES
+) -> DataFrame:
     """For each ``row_key``, the sums of the stored table's values over the text's items.
 
     ``table`` has every ``item`` of the documents, its ``uses``, and the values as double columns.
+    A task holds the items of about ``chunk_bytes`` of text at a time.
     """
     values = [name for name in table.columns if name not in ("item", "uses")]
     is_frequent = _most_used(table, len(values))
@@ -63,7 +58,8 @@ def sum_over_items(docs: DataFrame, table: DataFrame, split: Splitter) -> DataFr
         f"rare array<{table.schema['item'].dataType.simpleString()}>",
         *(f"{name} double" for name in values),
     ]
-    look_up = partial(_sum_frequent, docs.sparkSession.sparkContext.broadcast(frequent), split)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    look_up = partial(_sum_frequent, shared, split, chunk_bytes)
     texts = docs.select(row_key().alias(ROW_KEY), text().alias("text"))
     partly = materialize(texts.mapInArrow(look_up, ", ".join(columns)))
     rest = partly.select(ROW_KEY, F.explode("rare").alias("item")).join(
@@ -78,6 +74,62 @@ def sum_over_items(docs: DataFrame, table: DataFrame, split: Splitter) -> DataFr
     )
 
 
+def _count(split: Splitter, batches: Batches, flush_at: int = _COUNTS_PER_FLUSH) -> Batches:
+    """Partial counts. Chunks share most of their items, so several are added up before they go."""
+    waiting: list[pa.RecordBatch] = []
+
+    def flush() -> list[pa.RecordBatch]:
+        by_item = pa.Table.from_batches(waiting).group_by("item", use_threads=False)
+        sums = by_item.aggregate([("trained", "sum"), ("uses", "sum")])
+        waiting.clear()
+        return sums.rename_columns({"trained_sum": "trained", "uses_sum": "uses"}).to_batches()
+
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
+        for is_training in (True, False):
+            texts = part["text"].filter(pc.equal(part["training"], is_training))
+            if len(texts):
+                items, uses = _distinct(split(texts)[0])
+                trained = pc.multiply(uses, int(is_training))
+                waiting.append(pa.record_batch({"item": items, "trained": trained, "uses": uses}))
+        if sum(map(len, waiting)) >= flush_at:
+            yield from flush()
+    if waiting:
+        yield from flush()
+
+
+def _distinct(items: pa.Array) -> list[pa.Array]:
+    """The distinct items and their counts. Integers are sorted several times faster than hashed."""
+    if pa.types.is_integer(items.type):
+        return list(map(pa.array, np.unique(items.to_numpy(), return_counts=True)))
+    return pc.value_counts(items).flatten()
+
+
+def _finder(known: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the index of each item in ``known``, or -1.
+
+    Integers first try a table with one key per slot, which settles most of them in two array reads.
+    """
+    if not (pa.types.is_int64(known.type) and len(known)):
+        return lambda items: pc.index_in(items, known).fill_null(-1).to_numpy()
+    keys = known.to_numpy()
+    bits = len(keys).bit_length() + 2
+
+    def slot(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * GOLDEN >> (64 - bits)).view(np.int64)
+
+    slots, every_key = np.zeros(1 << bits, np.int32), pd.Index(keys)
+    slots[slot(keys)] = np.arange(len(keys))
+
+    def find(items: pa.Array) -> np.ndarray:
+        values = items.to_numpy()
+        found = slots.take(slot(values))
+        others = np.flatnonzero(keys.take(found) != values)
+        found[others] = every_key.get_indexer(values[others])
+        return found
+
+    return find
+
+
 def _most_used(table: DataFrame, values: int) -> Column:
     """A condition for the most used rows that fit the broadcast, found from a histogram."""
     level = F.floor(4 * F.log2("uses"))
@@ -91,18 +143,21 @@ def _most_used(table: DataFrame, values: int) -> Column:
     return F.lit(True)
 
 
-def _sum_frequent(frequent: Broadcast, split: Splitter, batches: Batches) -> Batches:
+def _sum_frequent(
+    frequent: Broadcast, split: Splitter, chunk_bytes: int, batches: Batches
+) -> Batches:
     table = frequent.value
+    find = _finder(table["item"])
     # An item that is not found takes the index -1, and with it the zero appended here.
     values = {
         name: np.append(table[name].to_numpy(), 0.0)
         for name in table.column_names
         if name != "item"
     }
-    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], chunk_bytes)):
         items, sizes = split(part["text"])
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        found = pc.index_in(items, table["item"]).fill_null(-1).to_numpy()
+        found = find(items)
         rare = np.flatnonzero(found < 0)
         offsets = np.searchsorted(rare, np.append(0, np.cumsum(sizes))).astype(np.int32)
         yield pa.record_batch(

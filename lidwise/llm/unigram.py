@@ -13,6 +13,8 @@ from lidwise.scratch import materialize
 
 # The token that ends every text. No word can be spelt like it.
 _END = " "
+# The frequent words are hashed anew for each chunk, so a chunk should have more words than that.
+_CHUNK_BYTES = 8 << 20
 
 
 def score_by_word_frequency(docs: DataFrame, training: Column) -> DataFrame:
@@ -35,7 +37,7 @@ def score_by_word_frequency(docs: DataFrame, training: Column) -> DataFrame:
         (trained > 0).cast("double").alias("n_known"),
         F.log10((trained + 0.5) / (total + 0.5 * (distinct + 1))).alias("base_score"),
     )
-    sums = sum_over_items(docs, table, _tokens).withColumns(
+    sums = sum_over_items(docs, table, _tokens, _CHUNK_BYTES).withColumns(
         {
             "n_tokens": F.col("n_tokens").cast("bigint"),
             "n_known": F.col("n_known").cast("bigint"),

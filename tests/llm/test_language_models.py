@@ -1,14 +1,17 @@
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from math import log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lidwise.llm.context_tree import score_by_context_tree
-from lidwise.llm.lookup import MAX_BROADCAST_BYTES
-from lidwise.llm.unigram import score_by_word_frequency
+from lidwise.llm.context_tree import _grams, score_by_context_tree
+from lidwise.llm.lookup import MAX_BROADCAST_BYTES, _count, _finder
+from lidwise.llm.unigram import _tokens, score_by_word_frequency
 from tests.llm.corpora import corpus, document, lower_ascii, odd_rows, prose, results, words_of
 
 
@@ -89,3 +92,25 @@ def test_word_frequencies_equal_brute_force(spark, small_broadcast):
         assert (row["n_tokens"], row["n_known"]) == (len(seen), np.count_nonzero(seen))
         assert row["train_tokens"] == counts.total()
         assert row["base_score"] == pytest.approx(sum(log10((c + 0.5) / mass) for c in seen))
+
+
+@pytest.mark.parametrize("split", [_tokens, partial(_grams, 2)], ids=["words", "grams"])
+@pytest.mark.parametrize("flush_at", [1, 700, 1 << 20])
+def test_partial_counts_add_up_wherever_they_are_flushed(split, flush_at):
+    rows = [{"text": prose(n % 11, n), "training": n % 3 > 0} for n in range(60)]
+    expected, found = Counter(), Counter()
+    for row in rows:
+        for item in split(pa.array([row["text"]]))[0].to_pylist():
+            expected.update({(item, "uses"): 1, (item, "trained"): row["training"]})
+    for batch in _count(split, iter(pa.Table.from_pylist(rows).to_batches(7)), flush_at):
+        for item, trained, uses in zip(*batch.to_pydict().values()):
+            found.update({(item, "uses"): uses, (item, "trained"): trained})
+    assert found == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), unique=True), st.integers(0, 30))
+def test_integers_are_found_at_their_index_or_not_at_all(items, known):
+    find = _finder(pa.chunked_array([items[:known]], pa.int64()))
+    expected = [index if index < known else -1 for index in range(len(items))]
+    assert find(pa.array(items * 2, pa.int64())).tolist() == expected * 2
