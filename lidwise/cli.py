@@ -89,7 +89,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bundles(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = sessions.session_rows(Closures(_readings(spark, args)))
-    resume.export_bundles(rows, args.output, args.stop_after_chamber)
+    resume.export_bundles(rows, args.output, args.stop_after_chamber, args.wave_ends)
     resume.bundle_progress(spark, args.output).orderBy("chamber_id").show(args.show)
 
 
@@ -178,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("bundles", _bundles, "export chamber bundles, continuing an earlier attempt")
     add_source_and_output(sub)
     sub.add_argument("--stop-after-chamber", type=int, metavar="ID")
+    sub.add_argument("--wave-ends", type=int, nargs="+", default=(), metavar="ID")
 
     sub = command("load", _load, "load raw logger text into a store")
     sub.add_argument("--logger-files", required=True, metavar="DIR")

@@ -1,5 +1,7 @@
 """An export of chamber bundles that can be stopped at any point and started again."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,20 @@ from lidwise.sources.exports import export_name, list_export_files
 _RECEIPT = "fingerprint string, attempt int"
 
 
-def export_bundles(rows: DataFrame, folder: str, stop_after_chamber: int | None = None) -> int:
+def export_bundles(
+    rows: DataFrame,
+    folder: str,
+    stop_after_chamber: int | None = None,
+    wave_ends: Sequence[int] = (),
+) -> int:
     """Write the CSV bundles that are not complete yet, and return this attempt's number.
 
     The task that finishes a file saves a receipt with a fingerprint of its bundle's rows. A bundle
     is skipped only if its file is there, with a receipt for the rows it would get now.
     ``stop_after_chamber`` leaves higher ids for later, to spread an export over several windows.
+
+    No file is finished before all rows have been shuffled, so an early failure saves nothing.
+    ``wave_ends`` are chamber ids that cut a long export into waves, each finished before the next.
     """
     spark = rows.sparkSession
     (Folder(spark, folder) / RECEIPTS).create()
@@ -33,7 +43,8 @@ def export_bundles(rows: DataFrame, folder: str, stop_after_chamber: int | None
     finished = receipts.join(list_export_files(spark, bundles.uri, "csv"), "export", "semi")
     pending = materialize(_fingerprints(rows).join(finished, ["export", "fingerprint"], "anti"))
     receipt = F.to_json(F.struct("fingerprint", F.lit(attempt).alias("attempt")))
-    export_rows(rows.join(pending, "chamber_id"), folder, ["chamber"], receipt=receipt)
+    for wave in _waves(rows.join(pending, "chamber_id"), wave_ends):
+        export_rows(wave, folder, ["chamber"], receipt=receipt)
     return attempt
 
 
@@ -49,6 +60,14 @@ def bundle_progress(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.join(attempts, "bundle", "left").drop("bundle")
 
 
+def _waves(rows: DataFrame, ends: Sequence[int]) -> Iterator[DataFrame]:
+    later = rows
+    for end in sorted(set(ends)):
+        yield later.where(F.col("chamber_id") <= end)
+        later = rows.where(F.col("chamber_id") > end)
+    yield later
+
+
 def _receipts(spark: SparkSession, folder: str) -> DataFrame:
     receipts = spark.read.json(literal(f"{folder}/{RECEIPTS}"), _RECEIPT)
     return receipts.select("*", export_name())
