@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, on the tables of one folder.
 
-The folder holds ``documents.parquet`` and, for decontamination, ``benchmark.parquet``. Every query
-reports one row per document.
+The folder holds ``documents.parquet`` and, for the queries that need them, ``benchmark.parquet`` and
+``embeddings.parquet``. A query on the documents reports one row for each.
 """
 
 from itertools import cycle
@@ -15,6 +15,8 @@ from lidwise.llm.corpus import text
 from lidwise.llm.decontamination import find_contamination
 from lidwise.llm.license_templates import COMMON_NAMES
 from lidwise.llm.mixing import MAX_SOURCES, Mixture, mix_sources
+from lidwise.llm.pivot_search import build_pivot_index, quantise
+from lidwise.llm.prefix_trie import prefix_trie
 from lidwise.llm.repetition import judge_repetition
 from lidwise.llm.secret_scan import common_words, scan_secrets, train_secret_filter
 from lidwise.llm.sharding import shard_by_curve, stored_size
@@ -160,5 +162,19 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", quantise("embedding", 256).alias("embedding"))
+    return build_pivot_index(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each distinct conversation prefix, and what caching saves below it at one token a byte."""
+    nodes = prefix_trie(turns, conversations).with_end_digests()
+    counts = ["n_convs", "n_children", "n_leaves", "saved_bytes AS saved_tokens"]
+    return nodes.selectExpr("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
 def _bytes() -> Column:
     return F.octet_length(text()).cast("bigint")
