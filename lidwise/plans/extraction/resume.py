@@ -5,16 +5,13 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lidwise.folders import Folder, literal
-from lidwise.functions.labels import SUBFOLDERS, bundle_name
-from lidwise.plans.extraction.exported import read_bundles
+from lidwise.plans.extraction.exported import of_kind, read_bundles
 from lidwise.plans.extraction.job import export_rows
 from lidwise.plans.extraction.sessions import ROW_TYPES
 from lidwise.scratch import materialize
-from lidwise.sinks.exports import RECEIPTS
-from lidwise.sources.exports import export_name, list_export_files
+from lidwise.sources.exports import ExportFolder
 
-_RECEIPT = "fingerprint string, attempt int"
+_RECEIPT = "chamber_id bigint, fingerprint string, attempt int"
 
 
 def export_bundles(
@@ -25,39 +22,38 @@ def export_bundles(
 ) -> int:
     """Write the CSV bundles that are not complete yet, and return this attempt's number.
 
-    The task that finishes a file saves a receipt with a fingerprint of its bundle's rows. A bundle
-    is skipped only if its file is there, with a receipt for the rows it would get now.
+    The manifest keeps a receipt for each bundle, with a fingerprint of its rows. A bundle is skipped
+    only if all its parts are there unchanged, with a receipt for the rows that it would get now.
     ``stop_after_chamber`` leaves higher ids for later, to spread an export over several windows.
 
-    No file is finished before all rows have been shuffled, so an early failure saves nothing.
+    No bundle is published before all have been drafted, so an early failure saves nothing.
     ``wave_ends`` are chamber ids that cut a long export into waves, each finished before the next.
     """
-    spark = rows.sparkSession
-    (Folder(spark, folder) / RECEIPTS).create()
-    bundles = (Folder(spark, folder) / SUBFOLDERS["chamber"]).create()
-    receipts = materialize(_receipts(spark, folder))
-    attempt = 1 + (receipts.agg(F.max("attempt")).first()[0] or 0)
+    output = ExportFolder(rows.sparkSession, folder)
+    files = materialize(output.files(of_kind("chamber") & (F.col("format") == "csv")))
+    attempt = 1 + (_receipts(files).agg(F.max("attempt")).first()[0] or 0)
 
     if stop_after_chamber is not None:
         rows = rows.where(F.col("chamber_id") <= stop_after_chamber)
-    finished = receipts.join(list_export_files(spark, bundles.uri, "csv"), "export", "semi")
-    pending = materialize(_fingerprints(rows).join(finished, ["export", "fingerprint"], "anti"))
-    receipt = F.to_json(F.struct("fingerprint", F.lit(attempt).alias("attempt")))
+    finished = _receipts(output.intact(files))
+    pending = materialize(_fingerprints(rows).join(finished, ["chamber_id", "fingerprint"], "anti"))
+    receipt = F.to_json(F.struct("chamber_id", "fingerprint", F.lit(attempt).alias("attempt")))
     for wave in _waves(rows.join(pending, "chamber_id"), wave_ends):
-        export_rows(wave, folder, ["chamber"], receipt=receipt)
+        export_rows(wave, folder, ["chamber"], more_keys=["fingerprint"], receipt=receipt)
     return attempt
 
 
 def bundle_progress(spark: SparkSession, folder: str) -> DataFrame:
     """What each bundle in the folder holds, and the attempt that wrote it."""
-    sessions = read_bundles(spark, folder).groupBy("bundle", "chamber_id", "session_number").count()
-    bundles = sessions.groupBy("bundle", "chamber_id").agg(
+    keys = ["chamber_id", "session_number"]
+    sessions = read_bundles(spark, folder, keys).groupBy(*keys).count()
+    bundles = sessions.groupBy("chamber_id").agg(
         F.count("*").alias("sessions"),
         F.sum("count").alias("total_records"),
         F.min("session_number").alias("first_session"),
     )
-    attempts = _receipts(spark, folder).selectExpr("export AS bundle", "attempt")
-    return bundles.join(attempts, "bundle", "left").drop("bundle")
+    attempts = _receipts(ExportFolder(spark, folder).files(of_kind("chamber"))).drop("fingerprint")
+    return bundles.join(attempts, "chamber_id", "left")
 
 
 def _waves(rows: DataFrame, ends: Sequence[int]) -> Iterator[DataFrame]:
@@ -68,16 +64,15 @@ def _waves(rows: DataFrame, ends: Sequence[int]) -> Iterator[DataFrame]:
     yield later
 
 
-def _receipts(spark: SparkSession, folder: str) -> DataFrame:
-    receipts = spark.read.json(literal(f"{folder}/{RECEIPTS}"), _RECEIPT)
-    return receipts.select("*", export_name())
+def _receipts(files: DataFrame) -> DataFrame:
+    first_parts = files.where("first_row = 0 AND receipt IS NOT NULL")
+    return first_parts.select(F.inline(F.array(F.from_json("receipt", _RECEIPT))))
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Each bundle's name, and a digest of its rows that ignores their order."""
+    """A digest of each bundle's rows that ignores their order."""
     # The hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64(*ROW_TYPES, *map(F.isnull, ROW_TYPES)).cast("decimal(20, 0)")
     return rows.groupBy("chamber_id").agg(
-        bundle_name().alias("export"),
-        F.concat_ws("/", F.count("*"), F.sum(row_hash)).alias("fingerprint"),
+        F.concat_ws("/", F.count("*"), F.sum(row_hash)).alias("fingerprint")
     )

@@ -29,3 +29,9 @@ MAX_GROUP_ROWS = Setting("spark.lidwise.maxGroupRows", 100_000)
 
 # A counted table of a few narrow columns is broadcast up to this size, and shuffled beyond it.
 MAX_BROADCAST_ROWS = Setting("spark.lidwise.maxBroadcastRows", 1_000_000)
+
+# The rows in each part of a CSV export but the last. One task writes a part.
+PART_ROWS = Setting("spark.lidwise.partRows", 25_000)
+
+# The rows below the header on each sheet of a workbook but the last. Excel opens no longer sheet.
+SHEET_ROWS = Setting("spark.lidwise.sheetRows", 1_048_575)
