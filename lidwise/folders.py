@@ -68,6 +68,12 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made by ``Folder.new_child`` in this run: the only kind that is ever removed."""
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move a finished child into ``target``, and refuse to replace anything there."""
+        paths = (self._hadoop_path(folder._path, name) for folder in (self, target))
+        if target.contains(name) or not self._fs.rename(*paths):
+            raise FileExistsError(f"{target.uri}/{name} was written by another job")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -1,13 +1,25 @@
-"""Read readings from a DuckDB file. DuckDB only scans; Spark does all the computing."""
+"""Read the tables and views of a DuckDB file. DuckDB only scans; Spark does all the computing.
 
-import re
-from collections.abc import Iterator
+Tasks open the file read-only, so it must be mounted on every executor. Their *splits* come from its
+catalog. A table is cut into ranges of physical row ids. A view that treats each row by itself, by
+selecting, filtering and uniting, is cut along its tables: a task hides them behind temporary views
+that show only its own range, and then reads the view as it stands. Any other view is evaluated
+once, by one task. Either way no row is computed by two tasks.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lidwise.schemas import LOGGER_HEADERS, ddl
+from lidwise.schemas import LOGGER_HEADERS
 from lidwise.scratch import materialize
 from lidwise.sources.tables import conform
 
@@ -16,83 +28,228 @@ try:
 except ImportError:
     duckdb = None
 
-# Families of DuckDB types, each with the SQL that reads a column and the Spark type it gives.
-_TYPE_FAMILIES = [
-    (r"U?(TINY|SMALL|BIG|HUGE)?INT(EGER)?", "{}::BIGINT", "bigint"),
-    (r"FLOAT|DOUBLE|DECIMAL.*|BOOLEAN", "{}::DOUBLE", "double"),
-    (r"TIMESTAMP(_\w+)?|DATE", "{}::TIMESTAMP", "timestamp_ntz"),
-    (r"TIMESTAMP WITH TIME ZONE", "make_timestamp(epoch_us({}))", "timestamp_ntz"),
-    (r".*", "{}::VARCHAR", "string"),
-]
-
-# Every task has to evaluate a whole view to find its share, so more tasks would gain little.
-_MAX_VIEW_TASKS = 32
+# DuckDB types that Spark has too, and the nearest for some that it lacks. All others become text.
+_SAME_TYPES = {
+    *("boolean", "tinyint", "smallint", "integer", "bigint", "float", "double", "decimal"),
+    *("blob", "date", "timestamp", "timestamp with time zone"),
+}
+_NEAREST_TYPES = {
+    "utinyint": "SMALLINT",
+    "usmallint": "INTEGER",
+    "uinteger": "BIGINT",
+    "ubigint": "DECIMAL(20, 0)",
+    **dict.fromkeys(["hugeint", "uhugeint"], "DECIMAL(38, 0)"),
+    **dict.fromkeys(["timestamp_s", "timestamp_ms", "timestamp_ns"], "TIMESTAMP"),
+}
+
+# The steps of a query plan under which a row's fate does not depend on other rows.
+_SCAN = "SEQ_SCAN"
+_ROW_WISE_STEPS = {_SCAN, "FILTER", "PROJECTION", "UNION", "UNNEST", "ORDER_BY"}
+
+_CATALOG = """
+    SELECT database_name, schema_name, table_name, estimated_size FROM duckdb_tables()
+    UNION ALL
+    SELECT database_name, schema_name, view_name, NULL FROM duckdb_views() WHERE NOT internal
+    ORDER BY ALL"""
+
+
+@dataclass(frozen=True)
+class Relation:
+    """A table with its number of ``row_ids``, deleted rows included, or a view with none."""
+
+    database: str
+    schema: str
+    own_name: str
+    row_ids: int | None
+
+    @property
+    def name(self) -> str:
+        return self.own_name if self.schema == "main" else f"{self.schema}.{self.own_name}"
+
+    @property
+    def sql(self) -> str:
+        return ".".join(map(quoted, (self.database, self.schema, self.own_name)))
+
+
+@dataclass(frozen=True)
+class Split:
+    """A task's share of a relation: the ``source`` to read, after running the ``setup``."""
+
+    source: str
+    setup: Sequence[str] = ()
+
+
+class Database:
+    """A DuckDB file. It is never changed, and is open only while a call or a task reads it."""
+
+    def __init__(self, spark: SparkSession, path: str, rows_per_task: int = 1_000_000):
+        if duckdb is None:
+            raise ImportError("Reading a database file needs the duckdb package")
+        self.spark = spark
+        self.path = str(path)
+        self.rows_per_task = rows_per_task
+
+    def relations(self) -> list[Relation]:
+        with _connect(self.path, "the catalog") as connection:
+            return [Relation(*row) for row in connection.execute(_CATALOG).fetchall()]
+
+    def relation(self, name: str) -> Relation:
+        """The table or view of that name, in any case and with or without its schema."""
+        for found in self.relations():
+            if name.lower() in (found.name.lower(), f"{found.schema}.{found.own_name}".lower()):
+                return found
+        raise ValueError(f"Cannot read table {name} in {self.path}: there is no such table or view")
+
+    def column_types(self, relation: Relation) -> dict:
+        with _connect(self.path, f"table {relation.name}") as connection:
+            return _column_types(connection, relation)
+
+    def splits(self, relation: Relation) -> list[Split]:
+        """Shares that together hold each row once: one per core, or more for a large relation."""
+        with _connect(self.path, f"table {relation.name}") as connection:
+            tables = _split_tables(connection, relation, self.relations())
+            columns = {table: list(_column_types(connection, table)) for table in tables}
+        row_ids = sum(table.row_ids for table in tables)
+        even_share = -(-row_ids // self.spark.sparkContext.defaultParallelism)
+        step = max(1, min(self.rows_per_task, even_share))
+
+        splits = []
+        for table in tables:
+            for first in range(0, max(1, table.row_ids), step):
+                ends = f" AND rowid < {first + step}" if first + step < table.row_ids else ""
+                shown = dict.fromkeys(tables, "false") | {table: f"rowid >= {first}{ends}"}
+                rows = {each: _rows(each, columns[each], which) for each, which in shown.items()}
+                if table == relation:
+                    splits.append(Split(f"({rows[table]})"))
+                else:
+                    splits.append(Split(relation.sql, [_hide(*pair) for pair in rows.items()]))
+        return splits or [Split(relation.sql)]
+
+    def scan(
+        self, relation: Relation, columns: Sequence[str] | None = None, where: str = "true"
+    ) -> DataFrame:
+        """The rows that meet ``where``, a condition in DuckDB's SQL by which it skips row groups.
+
+        Columns keep their names and order, and their types as far as Spark has them. Times finer
+        than a microsecond are cut. The file is read whenever the result is, so store the result.
+        """
+        types = self.column_types(relation)
+        names = list(columns or types)
+        reads = (f"{quoted(name)}::{_portable(types[name])} AS c{n}" for n, name in enumerate(names))
+        clauses = f"SELECT {', '.join(reads)} WHERE {where}"
+        with _connect(self.path, f"table {relation.name}") as connection:
+            no_rows = connection.sql(f"FROM {relation.sql} {clauses} LIMIT 0").to_arrow_table()
+        splits = self.splits(relation)
+        read = partial(_scan, self.path, relation.name, splits, clauses)
+        schema = from_arrow_schema(no_rows.schema, prefer_timestamp_ntz=True)
+        return self.spark.range(0, len(splits), 1, len(splits)).mapInArrow(read, schema).toDF(*names)
+
+    def verify_count(self, relation: Relation, copy: DataFrame, where: str = "true") -> None:
+        """Fail unless ``copy`` has as many rows as the database itself counts."""
+        with _connect(self.path, f"table {relation.name}") as connection:
+            [own] = connection.execute(f"SELECT count(*) FROM {relation.sql} WHERE {where}").fetchone()
+        if (copied := copy.count()) != own:
+            raise ValueError(f"Read {copied} rows of {relation.name}, but {self.path} counts {own}")
+
+    def readings(self, relation: Relation, where: str = "true") -> DataFrame:
+        """The measurement columns, stored and counted, so that bad values are reported here too."""
+        wanted = {name.lower() for pair in LOGGER_HEADERS.items() for name in pair}
+        columns = [name for name in self.column_types(relation) if name.lower() in wanted]
+        readings = materialize(conform(self.scan(relation, columns, where)))
+        self.verify_count(relation, readings, where)
+        return readings
 
 
 def load_database_readings(
     spark: SparkSession, path: str, table: str, rows_per_task: int = 1_000_000
 ) -> DataFrame:
-    """The measurement columns of a table or view, read in parallel by row ids or by row hashes.
+    """The measurement columns of a table or view. The file is released before this returns."""
+    database = Database(spark, path, rows_per_task)
+    return database.readings(database.relation(table))
 
-    ``path`` must be mounted on every executor. The file is opened read-only, scanned once into a
-    scratch table and released before this returns, so bad values are reported here too.
-    """
-    wanted = {name.lower() for pair in LOGGER_HEADERS.items() for name in pair}
-    source = ".".join(_quoted(part) for part in table.split("."))
-    if duckdb is None:
-        raise ImportError("Reading a database file needs the duckdb package")
+
+def quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+@contextmanager
+def _connect(path: str, purpose: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    """In UTC, so that no view depends on the machine that evaluates it."""
     try:
-        with _connect(path) as connection:
-            described = connection.execute(f"DESCRIBE {source}").fetchall()
-            row_ids = _count_row_ids(connection, source)
+        with duckdb.connect(path, read_only=True, config={"threads": 1}) as connection:
+            yield connection.execute("SET TimeZone = 'UTC'")
     except duckdb.Error as error:
-        raise ValueError(f"Cannot read table {table} in {path}: {error}") from error
-    columns = {name: _read_as(kind) for name, kind, *_ in described if name.lower() in wanted}
-    if not columns:
-        raise ValueError(f"Missing columns: {table} has none of {', '.join(LOGGER_HEADERS)}")
-
-    tasks = spark.sparkContext.defaultParallelism
-    row_id = "rowid"
-    if row_ids is None:
-        row_ids = min(tasks, _MAX_VIEW_TASKS)
-        row_id = f"hash({', '.join(map(_quoted, columns))}) % {row_ids}"
-    reads = (f"{read.format(_quoted(name))} AS {name}" for name, (read, _) in columns.items())
-    query = f"SELECT {', '.join(reads)} FROM {source} WHERE {row_id}"
-    step = min(rows_per_task, -(-row_ids // tasks))
-    first_ids = spark.range(0, row_ids, step, numPartitions=-(-row_ids // step))
-    schema = ddl({name: kind for name, (_, kind) in columns.items()})
-    return materialize(conform(first_ids.mapInArrow(partial(_scan, path, query, step), schema)))
-
-
-def _count_row_ids(connection, source: str) -> int | None:
-    """One more than a table's highest row id, and at least 1. A view has none."""
-    try:
-        return connection.execute(f"SELECT max(rowid) + 1 FROM {source}").fetchone()[0] or 1
-    except duckdb.BinderException:
-        return None
+        raise ValueError(f"Cannot read {purpose} in {path}: {error}") from error
 
 
 def _scan(
-    path: str, query: str, step: int, batches: Iterator[pa.RecordBatch]
+    path: str, name: str, splits: list[Split], clauses: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    with _connect(path) as connection:
-        for batch in batches:
-            for first in batch["id"].to_pylist():
-                rows = connection.sql(f"{query} BETWEEN {first} AND {first + step - 1}")
-                yield from rows.to_arrow_reader(65_536)
+    for split in (splits[index] for batch in batches for index in batch["id"].to_pylist()):
+        with _connect(path, f"table {name}") as connection:
+            for statement in split.setup:
+                connection.execute(statement)
+            yield from connection.sql(f"FROM {split.source} {clauses}").to_arrow_reader(65_536)
 
 
-def _connect(path: str):
-    return duckdb.connect(str(path), read_only=True, config={"threads": 1})
+def _column_types(connection, relation: Relation) -> dict:
+    rows = connection.sql(f"FROM {relation.sql}")
+    return dict(zip(rows.columns, rows.types))
 
 
-def _read_as(database_type: str) -> tuple[str, str]:
-    return next(
-        (read, spark_kind)
-        for pattern, read, spark_kind in _TYPE_FAMILIES
-        if re.fullmatch(pattern, database_type)
-    )
+def _rows(table: Relation, columns: list[str], which: str) -> str:
+    """Select by physical row id. The columns go by other names meanwhile, as one may be ``rowid``."""
+    aliases = [f"c{index}" for index in range(len(columns))]
+    restored = (f"{alias} AS {quoted(name)}" for alias, name in zip(aliases, columns))
+    return f"SELECT {', '.join(restored)} FROM {table.sql} AS t({', '.join(aliases)}) WHERE {which}"
 
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def _hide(table: Relation, rows: str) -> str:
+    return f"CREATE TEMPORARY VIEW {quoted(table.own_name)} AS {rows}"
+
+
+def _split_tables(connection, relation: Relation, catalog: list[Relation]) -> list[Relation]:
+    """The tables along which a relation can be cut, or none.
+
+    A view must be row-wise as written, and have nothing left to read once its tables are hidden.
+    """
+    if relation.row_ids is not None:
+        return [relation]
+    connection.execute("PRAGMA disable_optimizer")
+    steps = _plan_steps(connection, relation)
+    connection.execute("PRAGMA enable_optimizer")
+    scanned = {f".{table}".replace('"', "").lower() for _, table in steps if table}
+
+    def may_be_scanned(other: Relation) -> bool:
+        return any(name.endswith(f".{other.own_name.lower()}") for name in scanned)
+
+    tables = list(filter(may_be_scanned, catalog))
+    if {kind for kind, _ in steps} - _ROW_WISE_STEPS or any(t.row_ids is None for t in tables):
+        return []
+    try:
+        for table in tables:
+            nothing = _rows(table, list(_column_types(connection, table)), "false")
+            connection.execute(_hide(table, nothing))
+        return [] if _SCAN in dict(_plan_steps(connection, relation)) else tables
+    except (duckdb.BinderException, duckdb.CatalogException):
+        return []
+
+
+def _plan_steps(connection, view: Relation) -> list[tuple[str, str | None]]:
+    """The kind of each step in the database's own plan for a view, and the table that it scans."""
+    nodes = json.loads(connection.execute(f"EXPLAIN (FORMAT JSON) FROM {view.sql}").fetchone()[1])
+    for node in nodes:
+        nodes += node["children"]
+    return [(node["name"].strip(), node["extra_info"].get("Table")) for node in nodes]
+
+
+def _portable(kind) -> str:
+    """The DuckDB type that holds the values of ``kind`` and that Spark has too."""
+    if kind.id in ("list", "array"):
+        return f"{_portable(kind.children[0][1])}[]"
+    if kind.id == "map":
+        return f"MAP({', '.join(_portable(child) for _, child in kind.children)})"
+    if kind.id == "struct":
+        fields = (f"{quoted(name)} {_portable(child)}" for name, child in kind.children)
+        return f"STRUCT({', '.join(fields)})"
+    return str(kind) if kind.id in _SAME_TYPES else _NEAREST_TYPES.get(kind.id, "VARCHAR")
