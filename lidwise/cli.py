@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +15,21 @@ from lidwise.plans.ebullition import queries as ebullition
 from lidwise.plans.emissions import queries as emissions
 from lidwise.plans.extraction import job, resume, sessions
 from lidwise.plans.extraction import queries as extraction
+from lidwise.plans.extraction.lookup import Lookup
 from lidwise.plans.extraction.periods import BUFFER_SECONDS
 from lidwise.plans.flux import queries as flux
-from lidwise.plans.ingest import loading
+from lidwise.plans.ingest import importing, loading
 from lidwise.plans.ingest import queries as ingest
 from lidwise.plans.models import queries as models
 from lidwise.plans.quality import queries as quality
 from lidwise.plans.stages import queries as stages
 from lidwise.schemas import TABLE_TYPES
-from lidwise.scratch import CHECKPOINT_SETTING
+from lidwise.scratch import CHECKPOINT_SETTING, materialize
 from lidwise.session import start_session
 from lidwise.sinks.formats import FORMATS
-from lidwise.sinks.store import Store
+from lidwise.sinks.store import Store, Table
 from lidwise.sources.database import load_database_readings
+from lidwise.sources.exports import ExportFolder
 from lidwise.sources.logger_text import read_logger_files
 from lidwise.sources.tables import conform, load_readings
 from lidwise.streaming import boards, events
@@ -93,6 +96,35 @@ def _bundles(spark: SparkSession, args: argparse.Namespace) -> None:
     resume.bundle_progress(spark, args.output).orderBy("chamber_id").show(args.show)
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    folder = ExportFolder(spark, args.output)
+    folder.require_manifest()
+    files = folder.files()
+    damaged = materialize(folder.damaged(files))
+    if count := damaged.count():
+        damaged.select("file", "problem").orderBy("file").show(args.show, truncate=False)
+        raise ValueError(f"{count} of {files.count()} files are missing or changed")
+    print(f"All {files.count()} files are as they were exported")
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    copies = importing.import_database(spark, args.database, args.output)
+    profile = importing.column_profile(spark, copies)
+    _save_or_show(profile.orderBy("relation_name", "column_no"), args)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    lookup = Lookup(args.chamber, args.from_time, args.to_time)
+    if args.database:
+        found = lookup.in_database(spark, args.database, args.table)
+    elif args.store:
+        store = Store(spark, args.store)
+        found = lookup.in_store(store, _stored_table(store, args.table))
+    else:
+        found = lookup.in_table(spark.read.load(args.readings, args.format, header="true"))
+    _save_or_show(found, args)
+
+
 def _readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.database:
         return load_database_readings(spark, args.database, args.table)
@@ -120,12 +152,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
-    tables = store.tables()
-    if args.name not in tables:
-        raise ValueError(f"No table {args.name} in {args.store}, which has {sorted(tables)}")
+    table = _stored_table(store, args.name)
     if args.compact:
-        store.compact(tables[args.name])
-    _save_or_show(store.read(tables[args.name]), args)
+        store.compact(table)
+    _save_or_show(store.read(table), args)
+
+
+def _stored_table(store: Store, name: str) -> Table:
+    tables = store.tables()
+    if name not in tables:
+        raise ValueError(f"No table {name} in {store.folder.uri}, which has {sorted(tables)}")
+    return tables[name]
 
 
 def _save_or_show(result: DataFrame, args: argparse.Namespace) -> None:
@@ -158,13 +195,16 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         return sub
 
-    def add_source_and_output(sub: argparse.ArgumentParser) -> None:
+    def add_source(sub: argparse.ArgumentParser, other: str, meaning: str) -> None:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--readings", metavar="PATH", help="a table of readings")
         source.add_argument("--database", metavar="FILE", help="a DuckDB file")
-        source.add_argument("--logger-files", metavar="DIR", help="a folder of raw logger text")
+        source.add_argument(other, metavar="DIR", help=meaning)
         sub.add_argument("--format", default="parquet", help="the file format of --readings")
-        sub.add_argument("--table", default="readings", help="the table or view in --database")
+        sub.add_argument("--table", default="readings", help="the table or view to read")
+
+    def add_source_and_output(sub: argparse.ArgumentParser) -> None:
+        add_source(sub, "--logger-files", "a folder of raw logger text")
         sub.add_argument("--output", default="chamber_data", metavar="DIR")
 
     sub = command("extract", _extract, "cut readings into sessions and export them")
@@ -180,6 +220,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop-after-chamber", type=int, metavar="ID")
     sub.add_argument("--wave-ends", type=int, nargs="+", default=(), metavar="ID")
 
+    sub = command("verify", _verify, "check the files of an output folder against its manifest")
+    sub.add_argument("--output", default="chamber_data", metavar="DIR")
+
+    sub = command("lookup", _lookup, "fetch one chamber's readings between two times")
+    sub.add_argument("chamber", type=int)
+    sub.add_argument("from_time", type=datetime.fromisoformat)
+    sub.add_argument("to_time", type=datetime.fromisoformat)
+    add_source(sub, "--store", "a store that a load or a stream keeps")
+    sub.add_argument("--save", metavar="PATH", help="write the readings as Parquet")
+
+    sub = command("import", _import, "copy every table and view of a database file to Parquet")
+    sub.add_argument("--database", required=True, metavar="FILE")
+    sub.add_argument("--output", required=True, metavar="DIR")
+    sub.add_argument("--save", metavar="PATH", help="write the column counts as Parquet")
+
     sub = command("load", _load, "load raw logger text into a store")
     sub.add_argument("--logger-files", required=True, metavar="DIR")
     sub.add_argument("--store", required=True, metavar="DIR")

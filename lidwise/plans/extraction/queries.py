@@ -6,6 +6,7 @@ Those that write take an ``output_dir``; without one they use a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from lidwise.plans.extraction import accounting, all_pairs, exported, job, periods, sessions
+from lidwise.plans.extraction.lookup import newest_request
 from lidwise.schemas import PERIOD
 from lidwise.scratch import scratch_folder
 from lidwise.sources.tables import Trial
@@ -42,6 +43,12 @@ def slice_chamber_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.slice_ranges(trial.measurements, trial.table("slice_requests"))
 
 
+def lookup_chamber_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of the newest requested range in time order, without reading all others."""
+    trial = Trial(spark, data_dir)
+    return newest_request(trial.table("slice_requests")).in_table(trial.as_stored("readings"))
+
+
 def chamber_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each chamber's bundle under both pairings, before anything is exported."""
     return all_pairs.record_counts(Trial(spark, data_dir).closures)
@@ -91,7 +98,7 @@ def extract_from_logger_files(
 def export_session_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one CSV file per session; return all their rows as read back."""
+    """Write one CSV export per session; return all their rows as read back."""
     folder = output_dir or scratch_folder(spark, "exports")
     job.export_rows(session_rows(spark, data_dir), folder, ["session"])
     return exported.read_sessions(spark, folder)
@@ -104,7 +111,7 @@ def export_chamber_csv(
     folder = output_dir or scratch_folder(spark, "exports")
     job.export_rows(session_rows(spark, data_dir), folder, ["chamber"])
     columns = ["chamber_id", "session_number", "active_start", "reading_time"]
-    return exported.read_bundles_in_order(spark, folder, columns)
+    return exported.read_bundles(spark, folder, columns)
 
 
 def export_workbooks(

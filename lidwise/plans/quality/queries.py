@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lidwise.plans.quality import screening, sensors, sketches, water
+from lidwise.plans.quality import schedule, screening, sensors, sketches, water
 from lidwise.sources.tables import Trial
 
 
@@ -63,6 +63,12 @@ def analyser_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.analyser_conflicts(trial.closures.periods(), trial.chambers)
 
 
+def missed_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns that chambers missed while their analyser measured the others, with the cause."""
+    trial = Trial(spark, data_dir)
+    return schedule.missed_closures(trial.closures, trial.chambers)
+
+
 def disturbed_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closures measured during or just after field work, which can shake bubbles loose."""
     trial = Trial(spark, data_dir)

@@ -87,6 +87,10 @@ class Store:
             paths = _in_partitions(paths, keys)
         return _read(self.spark, self.folder, table, paths)
 
+    def keys(self, table: Table) -> list[str]:
+        """The partitions that a table has."""
+        return sorted(set(map(_partition, self._latest()["paths"].get(table.name, []))))
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Gather writes to any of the tables, and publish them together if none fails."""

@@ -70,7 +70,10 @@ class Trial:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return conform(self.spark.read.parquet(self._path(name)), TABLE_TYPES[name])
+        return conform(self.as_stored(name), TABLE_TYPES[name])
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name))
 
     @cached_property
     def measurements(self) -> DataFrame:

@@ -35,6 +35,11 @@ def test_extract_from_a_database(lidwise, tmp_path):
     assert code == 0 and "4 sessions, 45 rows, 2 chambers" in printed
     assert len(list(output.rglob("*.xlsx"))) == 7
 
+    assert lidwise("verify", "--output", output) == (0, "All 15 files are as they were exported\n")
+    (output / "session_summary.xlsx").unlink()
+    code, printed = lidwise("verify", "--output", output)
+    assert code == 1 and "1 of 15 files" in printed and "session_summary.xlsx" in printed
+
 
 @pytest.mark.parametrize(
     ("columns", "message"),
@@ -50,6 +55,15 @@ def test_a_bad_database_fails_clearly_and_writes_nothing(lidwise, tmp_path, colu
     assert code == 1 and message in printed and not output.exists()
 
 
+def test_import_a_database_and_look_readings_up_in_both(lidwise, tmp_path):
+    path, output = database(tmp_path / "field.duckdb"), tmp_path / "out"
+    code, printed = lidwise("import", "--database", path, "--output", output)
+    assert code == 0 and "h2o_li7820" in printed
+    for source in (["--database", path, "--table", "raw"], ["--readings", output / "raw.parquet"]):
+        code, printed = lidwise("lookup", 2, "2024-06-01T00:00:03", "2024-06-01T00:00:07", *source)
+        assert code == 0 and printed.count("2024-06-01") == 5
+
+
 def test_load_a_folder_of_logger_text(lidwise, tmp_path, store):
     lines = [",".join(str(row[name]) for name in MEASUREMENTS) for row in two_chambers()]
     logs = tmp_path / "logs"
