@@ -2,13 +2,17 @@
 
 MinHash estimates Jaccard similarity, which is tiny between a short item and a long document even
 when the item is wholly inside. So the items are partitioned by size, and for each partition the
-documents are cut into windows of about that size. If a document holds a share ``t`` of an item's
-``q`` shingles, each hash function makes the item collide with one of its windows of ``w`` shingles
-with probability at least ``t * q / (q + w)``, however long the document is and wherever the
-shingles lie. Each partition gets as many functions as its smallest item needs. Collisions are then
-verified on the words themselves.
+documents are cut into windows of about that size. If a document holds ``s`` of the ``q`` shingles
+in an item's sketch, each hash function makes the item collide with one of its windows of ``w``
+shingles with probability at least ``s / (q + w - 1)``, however long the document is and wherever
+the shingles lie. Each partition gets as many functions as its hardest item needs.
+
+A phrase that many items share would make each of them a suspect wherever it stands. A sketch
+therefore leaves such shingles out, as far as every leak must still hold enough of the others.
+Suspects are thinned by their shingles' hashes, and then verified on the words themselves.
 """
 
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,7 +23,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +32,10 @@ from lidwise.llm.texts import GOLDEN, as_strings, expand_ranges, per_text, scram
 from lidwise.scratch import materialize
 
 _WORD = re.compile(r"\w+")
-_NARROWEST_WINDOW = 16
-# Minima are first tested in a bitmap over their low bits, which nearly all of them miss.
-_BITMAP_MASK = (1 << 20) - 1
+# A shingle that more items have is common, and a sketch no larger is searched shingle by shingle.
+_FEW = 8
+# The least share of an item's shingles that a leak has in the item's sketch.
+_SKETCH_MARGIN = 0.1
 
 
 def find_contamination(
@@ -44,12 +49,12 @@ def find_contamination(
     """Add ``leaks``: the items (``item_id``, ``text``) of ``benchmark`` that a document contains.
 
     Each leak has its ``item_id`` and its exact ``containment``: the share of the item's distinct
-    shingles that the document has, which is at least ``threshold``. Case, punctuation and spacing
-    are ignored. A true leak is missed with probability at most ``miss_rate``. The benchmark is
-    broadcast in blocks of about ``block_bytes``, each at the cost of one pass over the corpus; with
-    one block, no document is shuffled.
+    shingles that the document has, which is at least ``threshold``. An item with fewer words than a
+    shingle is one shingle. Case, punctuation and spacing are ignored. A true leak is missed with
+    probability at most ``miss_rate``. The benchmark is broadcast one block of about ``block_bytes``
+    at a time, each at the cost of a pass over the corpus; with one block, no document is shuffled.
 
-    A document or item that is null or shorter than one shingle matches nothing. Long documents are
+    A document or item that is null or has no word matches nothing. Long documents and items are
     searched whole, each row alone, whatever its id. Repeated items count once. A column ``leaks``
     is replaced, an empty corpus stays empty, and an empty benchmark leaks nowhere.
     """
@@ -57,85 +62,181 @@ def find_contamination(
         raise ValueError("Need 0 < threshold <= 1, 0 < miss_rate < 1 and shingle_words > 0")
     id_type = benchmark.select("item_id").dtypes[0][1]
 
-    def search(items: pa.Table) -> Column:
-        texts = as_strings(items["text"])
-        partitions = _index(texts, threshold, shingle_words, miss_rate)
-        index = docs.sparkSession.sparkContext.broadcast(
-            (items["item_id"].to_pylist(), texts, partitions)
-        )
-        leaks = partial(_search, index, threshold, shingle_words)
-        return per_text(leaks, f"array<struct<item_id: {id_type}, containment: double>>")
-
-    searches = [search(items) for items in _blocks(benchmark, block_bytes)]
-    if len(searches) == 1:
-        return docs.withColumn("leaks", F.sort_array(searches[0]))
-    found = (
-        materialize(docs.select(row_key().alias(ROW_KEY), F.explode(leaks).alias("leak")))
-        for leaks in searches
-    )
-    by_row = reduce(DataFrame.unionByName, found).groupBy(ROW_KEY)
+    def search(block: DataFrame) -> tuple[Broadcast, Column]:
+        index = ItemIndex(block.toArrow(), threshold, shingle_words, miss_rate)
+        shared = docs.sparkSession.sparkContext.broadcast(_WithItsClasses(index))
+        leak = f"struct<item_id: {id_type}, containment: double>"
+        return shared, per_text(partial(_search, shared), f"array<{leak}>")
+
+    def stored_leaks(block: DataFrame) -> DataFrame:
+        shared, leaks = search(block)
+        try:
+            return materialize(docs.select(row_key(), F.explode(leaks)).toDF(ROW_KEY, "leak"))
+        finally:
+            shared.destroy()
+
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return docs.withColumn("leaks", F.sort_array(search(blocks[0])[1]))
+    by_row = reduce(DataFrame.unionByName, map(stored_leaks, blocks)).groupBy(ROW_KEY)
     leaks = by_row.agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     return attach(docs, leaks).withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+class ItemIndex:
+    """One block of items: their sketches, and the hashes of their shingles, rarest first."""
+
+    def __init__(self, items: pa.Table, threshold: float, shingle_words: int, miss_rate: float):
+        self.ids, self.texts = items["item_id"].to_pylist(), as_strings(items["text"])
+        self.threshold = threshold
+        shingled = _Shingled(self.texts)
+        self.lengths = np.clip(shingled.n_words, 1, shingle_words)
+        sets = [np.unique(shingled.of(item, length)) for item, length in enumerate(self.lengths)]
+        self.sizes = np.array(list(map(len, sets)), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.needed = np.ceil(threshold * self.sizes * (1 - 1e-12)).astype(np.int64)
+
+        hashes = np.concatenate([np.empty(0, np.uint64), *sets])
+        _, place, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        _, owner = expand_ranges(self.starts, self.sizes)
+        self.hashes = hashes[np.lexsort((uses[place], owner))]
+        rare = np.bincount(owner[uses[place] <= _FEW], minlength=len(sets))
+        spare, margin = self.sizes - self.needed, np.ceil(_SKETCH_MARGIN * self.sizes)
+        self.sketched = np.minimum(np.maximum(rare, spare + margin), self.sizes).astype(np.int64)
+
+        members = defaultdict(list)
+        for item in np.flatnonzero(self.sizes):
+            size = int(self.sketched[item])
+            window = 1 << (size - 1).bit_length() if size > _FEW else 1
+            members[self.lengths[item], window].append(item)
+        self.partitions = [
+            _Partition(self, np.int32(own), *key, miss_rate) for key, own in members.items()
+        ]
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        docs = _Shingled(as_strings(texts))
+        found = [set() for _ in docs.words]
+        for row, length, items in self.suspects(docs):
+            present = np.unique(docs.of(row, length))
+            items = self._still_possible(items, self.sizes[items] - self.needed[items] + 1, present)
+            items = self._still_possible(items, self.sizes[items], present)
+            own = _shingles(docs.words[row], length) if len(items) else set()
+            for item in items:
+                wanted = _shingles(_words(self.texts[item]), length)
+                if (containment := len(wanted & own) / len(wanted)) >= self.threshold:
+                    found[row].add((self.ids[item], containment))
+        return list(map(list, found))
+
+    def suspects(self, docs: "_Shingled") -> Iterator[tuple[int, int, np.ndarray]]:
+        """A document's row, a shingle length, and the items of one partition that collide."""
+        for partition in self.partitions:
+            for row, spans in partition.collisions(docs).items():
+                items = np.concatenate([partition.items[low:high] for low, high in spans])
+                yield row, partition.length, np.unique(items)
+
+    def _still_possible(self, items: np.ndarray, rarest: np.ndarray, present: np.ndarray):
+        """The items that do not miss too many among so many of their ``rarest`` shingles."""
+        places, owner = expand_ranges(self.starts[items], rarest)
+        hashes = self.hashes[places]
+        absent = present.take(np.searchsorted(present, hashes), mode="clip") != hashes
+        missing = np.bincount(owner[absent], minlength=len(items))
+        return items[self.sizes[items] - missing >= self.needed[items]]
+
+
+class _Partition:
+    """Items of one shingle length and about one size, sorted by their minima."""
+
+    def __init__(self, index: ItemIndex, items: np.ndarray, length: int, window: int, miss: float):
+        self.length, self.window, self.shortest = length, window, index.needed[items].min()
+        sizes = index.sketched[items]
+        held = sizes - index.sizes[items] + index.needed[items]
+        chance = np.min(held / (sizes + window - 1))
+        self.functions = 1 if chance == 1 else ceil(log(miss) / log(1 - chance))
+        sketches = index.hashes[expand_ranges(index.starts[items], sizes)[0]]
+        keys = np.concatenate(
+            [
+                np.int64(function) << 32 | minima
+                for function, minima in self._minima(sketches, np.cumsum(sizes) - sizes)
+            ]
+        )
+        order = np.argsort(keys)
+        self.keys, self.items = keys[order], np.tile(items, self.functions)[order]
+        # Minima are first tested in a bitmap over their low bits, which nearly all of them miss.
+        self.mask = (1 << min(24, 6 + len(keys).bit_length())) - 1 | 0xFFFF
+        self.bitmap = np.zeros(self.mask + 1, bool)
+        self.bitmap[keys & self.mask] = True
+
+    def collisions(self, docs: "_Shingled") -> dict[int, set[tuple[int, int]]]:
+        """For each document that is long enough to hold an item, the stretches of ``items`` hit."""
+        sizes = docs.n_words - self.length + 1
+        sizes[sizes < self.shortest] = 0
+        hashes = docs.hashes(self.length)[expand_ranges(docs.starts, sizes)[0]]
+        number, row = expand_ranges(np.zeros_like(sizes), -(-sizes // self.window))
+        window_starts = (np.cumsum(sizes) - sizes)[row] + number * self.window
+        found = defaultdict(set)
+        for function, minima in self._minima(hashes, window_starts):
+            windows = np.flatnonzero(self.bitmap.take(minima & self.mask))
+            probes = np.int64(function) << 32 | minima[windows]
+            lows, highs = (np.searchsorted(self.keys, probes, side) for side in ("left", "right"))
+            for hit in np.flatnonzero(highs > lows):
+                found[row[windows[hit]]].add((lows[hit], highs[hit]))
+        return found
+
+    def _minima(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Under each hash function, the minimum from each start to the next."""
+        short, are_single = hashes.astype(np.uint32), len(starts) == len(hashes)
+        factors = scramble(np.arange(self.functions)).astype(np.uint32) | 1
+        for function, values in enumerate(short * factor for factor in factors):
+            yield function, values if are_single else np.minimum.reduceat(values, starts)
+
+
+class _Shingled:
+    """Texts as words, with the hashes of their shingles of any length."""
+
+    def __init__(self, texts: list[str]):
+        self.words = list(map(_words, texts))
+        self.n_words = np.array(list(map(len, self.words)), np.int64)
+        self.starts = np.cumsum(self.n_words) - self.n_words
+        spelt = map(str.encode, chain.from_iterable(self.words))
+        self._single = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64)
+        self._by_length: dict[int, np.ndarray] = {}
+
+    def hashes(self, length: int) -> np.ndarray:
+        """A hash of the shingle at every word of all texts in a row."""
+        if length not in self._by_length:
+            rolling = self._single
+            for offset in range(1, length):
+                rolling = rolling[:-1] * GOLDEN + self._single[offset:]
+            self._by_length[length] = scramble(rolling)
+        return self._by_length[length]
+
+    def of(self, row: int, length: int) -> np.ndarray:
+        return self.hashes(length)[self.starts[row] :][: max(0, self.n_words[row] - length + 1)]
+
+
+class _WithItsClasses:
+    """Unpickles as ``value``. A plain broadcast would need this package on the executors."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The items in blocks that exceed ``block_bytes`` by at most their last item."""
     items = materialize(
         benchmark.select("item_id", text().alias("text"), F.spark_partition_id().alias("run"))
     )
     start = sum_before(items, F.octet_length("text") + 8, "run", ["item_id", "text"])
     items = items.withColumn("block", F.floor(start / block_bytes))
-    for block in sorted(row.block for row in items.select("block").distinct().collect()) or [0]:
-        yield items.where(F.col("block") == block).toArrow()
-
-
-def _index(texts: list[str], threshold: float, shingle_words: int, miss_rate: float) -> list[tuple]:
-    """Per size partition: its window, its number of hash functions and its table of minima."""
-    hashes, starts, sizes = _shingle_hashes(list(map(_words, texts)), shingle_words)
-    by_window = defaultdict(dict)
-    for item in np.flatnonzero(sizes):
-        distinct = np.unique(hashes[starts[item] : starts[item] + sizes[item]])
-        by_window[max(_NARROWEST_WINDOW, 1 << (len(distinct) - 1).bit_length())][item] = distinct
-
-    partitions = []
-    for window, members in by_window.items():
-        smallest = min(map(len, members.values()))
-        functions = ceil(log(miss_rate) / log(1 - threshold * smallest / (smallest + window)))
-        sets = np.column_stack([np.resize(distinct, window) for distinct in members.values()])
-        minima = _min_hashes(sets, functions)
-        bitmap = np.zeros(_BITMAP_MASK + 1, bool)
-        bitmap[minima & _BITMAP_MASK] = True
-        keys = (np.arange(functions)[:, None] << 32 | minima).ravel()
-        order = np.argsort(keys)
-        items = np.tile(np.array(list(members), np.int32), functions)
-        partitions.append((window, functions, bitmap, keys[order], items[order]))
-    return partitions
-
-
-def _search(index: Broadcast, threshold: float, shingle_words: int, texts: pa.Array) -> list[list]:
-    item_ids, item_texts, partitions = index.value
-    words = list(map(_words, as_strings(texts)))
-    hashes, starts, sizes = _shingle_hashes(words, shingle_words)
-    candidates = defaultdict(set)
-    for window, functions, bitmap, keys, items in partitions:
-        number, owner = expand_ranges(np.zeros_like(sizes), -(-sizes // window))
-        # The last window of a text is filled up with its last shingle.
-        offsets = np.minimum(number * window + np.arange(window)[:, None], sizes[owner] - 1)
-        minima = _min_hashes(hashes[starts[owner] + offsets], functions)
-        function, column = np.nonzero(bitmap.take(minima & _BITMAP_MASK))
-        probes = function << 32 | minima[function, column]
-        lows, highs = np.searchsorted(keys, probes), np.searchsorted(keys, probes, "right")
-        for hit in np.flatnonzero(highs > lows):
-            candidates[owner[column[hit]]].update(items[lows[hit] : highs[hit]].tolist())
-
-    leaks = [set() for _ in words]
-    for row, suspects in candidates.items():
-        present = _shingles(words[row], shingle_words)
-        for item in suspects:
-            wanted = _shingles(_words(item_texts[item]), shingle_words)
-            if (containment := len(wanted & present) / len(wanted)) >= threshold:
-                leaks[row].add((item_ids[item], containment))
-    return list(map(list, leaks))
+    blocks = sorted(row.block for row in items.select("block").distinct().collect()) or [0]
+    return [items.where(F.col("block") == block) for block in blocks]
+
+
+def _search(index: Broadcast, texts: pa.Array) -> list[list[tuple]]:
+    return index.value.leaks(texts)
 
 
 def _words(whole: str) -> list[str]:
@@ -144,21 +245,3 @@ def _words(whole: str) -> list[str]:
 
 def _shingles(words: list[str], length: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[offset:] for offset in range(length))))
-
-
-def _shingle_hashes(texts: list[list[str]], length: int) -> tuple[np.ndarray, ...]:
-    """A hash of the shingle at every word, and each text's first word and number of shingles."""
-    sizes = np.array([len(words) for words in texts], np.int64)
-    spelt = map(str.encode, chain.from_iterable(texts))
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, sizes.sum())
-    rolling = words
-    for offset in range(1, length):
-        rolling = rolling[:-1] * GOLDEN + words[offset:]
-    hashes = scramble(rolling).astype(np.uint32)
-    return hashes, np.cumsum(sizes) - sizes, np.maximum(sizes - length + 1, 0)
-
-
-def _min_hashes(sets: np.ndarray, functions: int) -> np.ndarray:
-    """The minimum of each column under each hash function, one row per function."""
-    multipliers = scramble(np.arange(functions)).astype(np.uint32) | 1
-    return np.stack([(sets * multiplier).min(axis=0) for multiplier in multipliers])

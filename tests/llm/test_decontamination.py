@@ -1,17 +1,41 @@
+"""Decontamination against brute force. The benchmark items are made up."""
+
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from lidwise.llm.decontamination import find_contamination
+from lidwise.llm.decontamination import ItemIndex, _Shingled, find_contamination
 from tests.llm.corpora import corpus, document, odd_rows, prose, results
 
 ITEM_WORDS = [5, 6, 12, 20, 21, 37, 60, 150, 400]
+STEM = "Which of the following statements is true about"
 
 
-def shingles(text):
+def shingles(text, length):
     words = re.findall(r"\w+", (text or "").casefold())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+    return {tuple(words[start : start + length]) for start in range(len(words) - length + 1)}
+
+
+def brute_force(texts, items) -> list[set]:
+    lengths = [min(5, len(re.findall(r"\w+", text or ""))) for _, text in items]
+    wanted = [(key, n, shingles(text, n)) for (key, text), n in zip(items, lengths) if n]
+    found = []
+    for text in texts:
+        present = {length: shingles(text, length) for length in set(lengths)}
+        shares = ((key, len(own & present[n]) / len(own)) for key, n, own in wanted)
+        found.append({leak for leak in shares if leak[1] >= 0.8})
+    return found
+
+
+def index_of(items) -> ItemIndex:
+    return ItemIndex(pa.table(list(zip(*items)), ["item_id", "text"]), 0.8, 5, 1e-6)
+
+
+def leaks(index, texts) -> list[set]:
+    return list(map(set, index.leaks(pa.array(texts))))
 
 
 @pytest.mark.parametrize("block_bytes", [8 << 20, 2000])
@@ -30,18 +54,14 @@ def test_leaks_equal_brute_force(spark, block_bytes):
     texts.append(f"{prose(1, 20_000)} {items[0][1]} {prose(2, 20_000)} {items[3][1]}")
     rows = [document(*pair) for pair in enumerate(texts)] + [document(None, items[2][1])] * 2
     rows += odd_rows()
-    items += [items[2], (None, items[3][1]), (50, None), (51, prose(9005, 4))]
+    items += [items[2], (None, items[3][1]), (50, None), (51, prose(9005, 4)), (52, "?!")]
 
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     searched = find_contamination(corpus(spark, rows), benchmark, block_bytes=block_bytes)
-    wanted = {item: shingles(text) for item, text in items if shingles(text)}
     found = results(searched, rows)
-    for row in found:
-        present = shingles(row["text"])
-        shares = {item: len(own & present) / len(own) for item, own in wanted.items()}
-        expected = [(item, share) for item, share in shares.items() if share >= 0.8]
-        leaks = [tuple(leak.values()) for leak in row["leaks"]]
-        assert sorted(leaks, key=repr) == sorted(expected, key=repr)
+    for row, expected in zip(found, brute_force([row["text"] for row in found], items)):
+        own = [tuple(leak.values()) for leak in row["leaks"]]
+        assert sorted(own, key=repr) == sorted(expected, key=repr)
     assert 100 < sum(bool(row["leaks"]) for row in found) < 170
 
 
@@ -49,3 +69,41 @@ def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     found = results(find_contamination(corpus(spark, odd_rows()), benchmark), odd_rows())
     assert all(row["leaks"] == [] for row in found)
+
+
+def test_an_item_shorter_than_a_shingle_must_stand_whole():
+    items = [(1, "Who wrote Don Quixote?"), (2, "Quixote"), (3, "wrote Don"), (4, "a a a")]
+    texts = ["They ask: WHO wrote Don Quixote.", "who wrote", "don quixote", "a a", "a a a", ""]
+    found = [{key for key, _ in own} for own in leaks(index_of(items), texts)]
+    assert found == [{1, 2, 3}, set(), {2}, set(), {4}, set()]
+
+
+def test_a_very_long_item_among_short_documents_takes_little_memory():
+    long = prose(0, 20_000)
+    items = [(0, long), (1, prose(1, 12))]
+    texts = [*(prose(n, 12) for n in range(1, 6_000)), long[: len(long) * 9 // 10], long[:90_000]]
+    tracemalloc.start()
+    found = leaks(index_of(items), texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == brute_force(texts, items) and sum(map(len, found)) == 2
+    assert peak < 50 << 20
+
+
+@pytest.mark.parametrize("own_words", [2, 6, 20])
+def test_a_stem_that_all_items_share_makes_no_suspects(own_words):
+    items = [(n, f"{STEM} {prose(n, own_words)}") for n in range(10_000)]
+    texts = [f"{prose(-n, 150)} {STEM} nothing at all" for n in range(20_000, 20_200)]
+    texts[:2] = items[7][1], f"{STEM} {items[8][1]} {items[9][1]}"
+    index = index_of(items)
+    assert leaks(index, texts) == brute_force(texts, items)
+    assert sum(len(suspects) for *_, suspects in index.suspects(_Shingled(texts))) < 100
+
+
+def test_items_that_are_mostly_one_passage_all_leak_with_it():
+    passage, chance = prose(0, 60).split(), random.Random(0)
+    items = [(n, f"{' '.join(passage)} {prose(n, n % 30)}") for n in range(1, 200)]
+    cuts = (" ".join(passage[chance.randrange(25) :]) for _ in range(150))
+    texts = [f"{cut} {prose(n, chance.randrange(30))}" for n, cut in enumerate(cuts, 1)]
+    found = leaks(index_of(items), texts)
+    assert found == brute_force(texts, items) and 20 < sum(map(bool, found)) < 130
