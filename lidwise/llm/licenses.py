@@ -4,6 +4,10 @@ A k-gram that stands at word ``p`` of a document and at word ``q`` of a template
 diagonal ``p - q``. A copy of the template puts all its votes on one diagonal, and each inserted or
 dropped word moves the rest to a neighbouring one. Bands of neighbouring diagonals with enough votes
 are verified by their edit distance in words. Only votes are shuffled, never the texts.
+
+No copy within a template's limit of edits is missed. Its best alignment leaves some run of k-grams
+intact, and splits at the start of that run into a best left and a best right half. So the vote that
+starts a run carries the words around it, and both halves are tried at every possible length.
 """
 
 import re
@@ -29,20 +33,19 @@ _FIRST_SYMBOL = 0x10000
 _OTHER_WORD = "?"
 _TEMPLATE_COLUMNS = """template int, label string, words array<string>, gram_words int,
     max_edits int, symbols map<string, string>, spelling string"""
+_TEMPLATE_FACTS = ("template", "label", "max_edits", "spelling")
+_SHORTEST_STRETCH = 1024
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    gram_words: int = 3,
-    max_drift: int = 6,
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3
 ) -> DataFrame:
     """Add ``licenses``: every place where a template stands in the text, in text order.
 
     A place has its ``first_word`` (from 0), ``end_word`` (exclusive), the index of its
-    ``template``, its ``label``, and a ``score``: one less the word edits per template word. Case
-    of A-Z and punctuation are ignored. Diagonals up to ``max_drift`` apart are merged, so that is
-    the most words that may be inserted or dropped at one spot.
+    ``template``, its ``label``, and a ``score``: one less the fewest word edits per template word.
+    Case of A-Z and punctuation are ignored. Of spans that tie, the one nearest to the template in
+    length is given, then the earliest. Templates that start at the same word are all listed.
 
     Null and empty texts have no places, and long ones are searched whole. Repeated rows and rows
     without an id get the places of their own text. A column ``licenses`` is replaced, and an empty
@@ -53,22 +56,20 @@ def scan_licenses(
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_WORDS} words in all")
     table = constant_table(docs.sparkSession, rows, _TEMPLATE_COLUMNS)
     lengths = sorted({row["gram_words"] for row in rows})
+    reach = max(len(row["words"]) + row["max_edits"] for row in rows)
 
     in_templates = (
-        _grams(table, F.col("words"), ["template", "gram_words", "max_edits"], lengths)
-        .where("length = gram_words AND get(excerpt, length - 1) IS NOT NULL")
-        .select("gram", "template", "max_edits", F.col("position").alias("offset"))
+        _grams(table, F.col("words"), ["template", "gram_words"], lengths, reach)
+        .where("length = gram_words")
+        .selectExpr("gram", "template", "position AS offset", "get(stretch, at - 1) AS previous")
     )
     words = F.regexp_extract_all(
         F.translate(text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0
     )
-    diagonals = (
-        _grams(docs.select(row_key().alias(ROW_KEY), "text"), words, [ROW_KEY], lengths)
-        .join(F.broadcast(in_templates), "gram")
-        .groupBy(ROW_KEY, "template", "max_edits", F.expr("position - offset").alias("diagonal"))
-        .agg(F.collect_set(F.struct("position", "excerpt")).alias("votes"))
-    )
-    places = _verified(_bands(diagonals, max_drift).join(F.broadcast(table), "template"))
+    grams = _grams(docs.select(row_key().alias(ROW_KEY), "text"), words, [ROW_KEY], lengths, reach)
+    votes = grams.join(F.broadcast(in_templates), "gram").join(F.broadcast(table), "template")
+    bands = _bands(_diagonals(votes)).join(F.broadcast(table), ["template", "max_edits"])
+    places = _best_spans(_verified(bands))
     place = F.struct("first_word", "end_word", "template", "label", "score")
     found = places.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(place)).alias("licenses"))
     return attach(docs, found).withColumn("licenses", F.coalesce("licenses", F.array()))
@@ -79,66 +80,118 @@ def _describe(index: int, template: Template, gram_words: int) -> dict:
     if not words or gram_words < 1 or not 0 < template.similarity <= 1:
         raise ValueError(f"Cannot search for {template} with {gram_words}-word grams")
     symbols = {word: chr(_FIRST_SYMBOL + n) for n, word in enumerate(dict.fromkeys(words))}
+    max_edits = min(floor(round((1 - template.similarity) * len(words), 9)), len(words) - 1)
     return {
         "template": index,
         "label": template.label,
         "words": words,
-        "gram_words": min(gram_words, len(words)),
-        "max_edits": floor(round((1 - template.similarity) * len(words), 9)),
+        # Short enough that the edits cannot spoil every k-gram.
+        "gram_words": min(gram_words, len(words) // (max_edits + 1)),
+        "max_edits": max_edits,
         "symbols": symbols,
         "spelling": "".join(symbols[word] for word in words),
     }
 
 
-def _grams(frame: DataFrame, words: Column, keep: list[str], lengths: list[int]) -> DataFrame:
-    """A row for each position and k-gram length, with the k-gram's hash.
+def _grams(
+    frame: DataFrame, words: Column, keep: list[str], lengths: list[int], reach: int
+) -> DataFrame:
+    """A row for each ``position`` and k-gram ``length``, with the k-gram's hash.
 
-    The ``excerpt`` holds the words from there on, enough to bridge a gap up to the next vote.
+    It stands ``at`` some place in a ``stretch`` that holds ``reach`` words on either side. Texts
+    are cut into such stretches first, so that no row carries a long text.
     """
-    width = 3 * max(lengths)
-    shifted = [F.slice("words", n + 1, F.size("words")).alias(f"word{n}") for n in range(width)]
-    ahead = [F.col("ahead")[f"word{n}"] for n in range(width)]
-    hashes = [
-        F.struct(F.lit(n).alias("length"), F.xxhash64(F.lit(n), *ahead[:n]).alias("gram"))
-        for n in lengths
-    ]
+    step = max(_SHORTEST_STRETCH, reach)
+    ahead = [f"get(stretch, at + {n})" for n in range(max(lengths))]
+    hashes = (f"struct({n} AS length, xxhash64({', '.join(ahead[:n])}) AS gram)" for n in lengths)
+    stretches = f"""inline(transform(sequence(0, size(words), {step}), first -> struct(
+        greatest(first - {reach}, 0) AS origin,
+        least(first, {reach}) AS lead,
+        slice(words, greatest(first - {reach}, 0) + 1, {step + 2 * reach}) AS stretch)))"""
+    places = f"explode(sequence(lead, least(lead + {step - 1}, size(stretch)))) AS at"
     return (
         frame.select(*keep, words.alias("words"))
-        .select(*keep, F.posexplode(F.arrays_zip(*shifted)).alias("position", "ahead"))
-        .select(*keep, "position", F.inline(F.array(*hashes)), F.array(*ahead).alias("excerpt"))
+        .selectExpr(*keep, stretches)
+        .selectExpr(*keep, "origin", "stretch", places)
+        .selectExpr("*", "origin + at AS position", f"inline(array({', '.join(hashes)}))")
+        .where("at + length <= size(stretch)")
     )
 
 
-def _bands(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Merge neighbouring diagonals. Those of a template that allows no edit stay apart."""
-    in_order = Window.partitionBy(ROW_KEY, "template").orderBy("diagonal")
-    step = F.col("diagonal") - F.lag("diagonal").over(in_order)
+def _diagonals(votes: DataFrame) -> DataFrame:
+    """Count each diagonal's votes. Those that start a run are its ``anchors``."""
+    starts_run = F.expr("offset = 0 OR NOT get(stretch, at - 1) <=> previous")
+    back = F.expr("least(at, offset + max_edits)")
+    around = F.struct(
+        F.slice("stretch", F.col("at") - back + 1, back).alias("behind"),
+        F.expr("slice(stretch, at + 1, size(words) - offset + max_edits)").alias("ahead"),
+    )
+
+    def spelt(side: str) -> Column:
+        symbols = F.transform(f"around.{side}", lambda word: F.try_element_at("symbols", word))
+        return F.array_join(symbols, "", _OTHER_WORD).alias(side)
+
+    anchor = F.when(F.isnotnull("around"), F.struct("offset", spelt("behind"), spelt("ahead")))
     return (
-        diagonals.withColumn("apart", step > F.least("max_edits", F.lit(max_drift)))
-        .withColumn("band", F.count_if("apart").over(in_order))
-        .groupBy(ROW_KEY, "template", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        votes.withColumn("around", F.when(starts_run, around))
+        .groupBy(ROW_KEY, "template", "max_edits", F.expr("position - offset").alias("diagonal"))
+        .agg(F.count("*").alias("votes"), F.collect_set(anchor).alias("anchors"))
     )
 
 
+def _bands(diagonals: DataFrame) -> DataFrame:
+    """Give each diagonal the votes of its band. Those of a template without edits stay apart."""
+    band = Window.partitionBy(ROW_KEY, "template", "group")
+    banded = _with_groups(diagonals, "diagonal", F.col("max_edits"))
+    return banded.withColumn("votes", F.sum("votes").over(band))
+
+
 def _verified(bands: DataFrame) -> DataFrame:
-    """The bands whose words, pieced together from their excerpts, are close to the template."""
-    votes, size = F.col("votes"), F.size("words")
+    """The best span through each anchor of a band with enough votes, if it is close enough."""
+    size, offset, slack = F.size("words"), F.col("offset"), F.col("max_edits")
     # One edit spoils at most gram_words of the template's k-grams.
-    needed = size - F.col("gram_words") * (F.col("max_edits") + 1) + 1
-    end_word = F.element_at(votes, -1)["position"] + F.col("gram_words")
+    needed = size - F.col("gram_words") * (slack + 1) + 1
+
+    def best_half(cut, side: str, wanted: Column) -> Column:
+        def tried(change: Column) -> Column:
+            found = cut(side, F.length(wanted) + change)
+            edits = F.levenshtein(found, wanted).alias("edits")
+            return F.struct(edits, F.abs(change), F.length(found).alias("words"))
 
-    def spelt_up_to_next(vote: Column, index: Column) -> Column:
-        symbols = F.transform(vote["excerpt"], lambda word: F.try_element_at("symbols", word))
-        stop = F.coalesce(F.get(votes, index + 1)["position"], end_word)
-        return F.rpad(F.array_join(symbols, "", _OTHER_WORD), stop - vote["position"], _OTHER_WORD)
+        return F.array_min(F.transform(F.sequence(-slack, slack), tried))
 
-    span = F.array_join(F.transform(votes, spelt_up_to_next), "")
+    left = best_half(F.right, "behind", F.left("spelling", offset))
+    right = best_half(F.left, "ahead", F.substr("spelling", offset + 1))
     return (
-        bands.where(F.size(votes) >= needed)
-        .withColumn("edits", F.levenshtein(span, "spelling"))
+        bands.where(F.col("votes") >= needed)
+        .select("*", F.inline("anchors"))
+        .select(ROW_KEY, *_TEMPLATE_FACTS, "diagonal", "offset", left.alias("l"), right.alias("r"))
+        .selectExpr(
+            ROW_KEY,
+            *_TEMPLATE_FACTS,
+            "l.edits + r.edits AS edits",
+            "bigint(diagonal + offset - l.words) AS first_word",
+            "bigint(diagonal + offset + r.words) AS end_word",
+        )
         .where("edits <= max_edits")
-        .withColumn("first_word", votes[0]["position"].cast("bigint"))
-        .withColumn("end_word", end_word.cast("bigint"))
-        .withColumn("score", 1 - F.col("edits") / size)
     )
+
+
+def _best_spans(spans: DataFrame) -> DataFrame:
+    """One span for each copy. The spans of one copy start within twice its edits of each other."""
+    ranking = Window.partitionBy(ROW_KEY, "template", "group").orderBy(
+        "edits", F.expr("abs(end_word - first_word - length(spelling))"), "first_word", "end_word"
+    )
+    return (
+        _with_groups(spans, "first_word", 2 * F.col("max_edits"))
+        .withColumn("rank", F.row_number().over(ranking))
+        .where("rank = 1")
+        .withColumn("score", F.expr("1 - edits / length(spelling)"))
+    )
+
+
+def _with_groups(rows: DataFrame, value: str, gap: Column) -> DataFrame:
+    """Number the runs of a text's rows for one template whose values are at most ``gap`` apart."""
+    in_order = Window.partitionBy(ROW_KEY, "template").orderBy(value)
+    apart = F.col(value) - F.lag(value).over(in_order) > gap
+    return rows.withColumn("apart", apart).withColumn("group", F.count_if("apart").over(in_order))

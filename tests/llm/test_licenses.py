@@ -54,3 +54,38 @@ def test_edited_notices_are_scored_by_their_word_edits(spark):
     for row in scan_licenses(corpus(spark, rows)).collect():
         assert [place.score for place in row.licenses] == pytest.approx(cases[row.doc_id][1])
         assert all((place.label, place.first_word) == ("mit", 7) for place in row.licenses[:1])
+
+
+def fewest_edits(template: list[str], words: list[str], anywhere: bool) -> int:
+    """The edit distance to all of ``words``, or to the span of them that is nearest."""
+    costs = [0 if anywhere else n for n in range(len(words) + 1)]
+    for wanted in template:
+        above, costs = costs, [costs[0] + 1]
+        for n, word in enumerate(words):
+            costs.append(min(above[n] + (word != wanted), above[n + 1] + 1, costs[n] + 1))
+    return min(costs) if anywhere else costs[-1]
+
+
+def test_random_edits_are_all_found_and_scored_as_by_brute_force(spark):
+    # The notices are corrupted on purpose, most often at their edges.
+    chance, cases, rows = random.Random(0), [], []
+    for n in range(840):
+        notice = words_of(NOTICES[n % 7].text)
+        words = list(notice)
+        for _ in range(chance.randint(1, len(notice) // 5 + 2)):
+            at = chance.choice([0, 2, len(words) - 3, *chance.sample(range(len(words)), 4)])
+            new = [chance.choice(["other", *notice[::9]])]
+            words[at : at + 1] = chance.choice([[], new, new + words[at : at + 1]])
+        before, after = (chance.choice([0, 0, 1, 30, 30, 30, most]) for most in (1010, 5))
+        rows.append(document(n, f"{prose(n, before)} {' '.join(words)} {prose(n, after)}"))
+        cases.append((notice, fewest_edits(notice, words, anywhere=True)))
+    within_limit = 0
+    for row in scan_licenses(corpus(spark, rows), NOTICES).collect():
+        notice, edits = cases[row.doc_id]
+        expected = [(row.doc_id % 7, 1 - edits / len(notice))] * (edits <= len(notice) // 5)
+        assert [(place.template, place.score) for place in row.licenses] == expected
+        for place in row.licenses:
+            span = words_of(row.text)[place.first_word : place.end_word]
+            assert fewest_edits(notice, span, anywhere=False) == edits
+            within_limit += 1
+    assert 600 < within_limit < 840
