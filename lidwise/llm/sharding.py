@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lidwise.llm.corpus import constant, shuffle_partitions, sum_before, text, unused_name
+from lidwise.llm.corpus import (
+    bounded_sample,
+    constant,
+    shuffle_partitions,
+    sum_before,
+    text,
+    unused_name,
+)
 from lidwise.scratch import materialize
 
 # A position is the curve index followed by hash bits, which split a crowded cell among tasks.
@@ -19,6 +26,7 @@ _POSITION_BITS = 52
 _MAX_CURVE_BITS = 36
 # Runs are hashed to partitions, so several per partition are needed to even the tasks out.
 _RUNS_PER_PARTITION = 8
+_SAMPLES_PER_RUN = 8
 
 
 def stored_size() -> Column:
@@ -82,7 +90,7 @@ def shard_by_curve(
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write ``shard=<n>`` folders of Parquet in slot order. ``path`` must not exist yet."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -173,8 +181,8 @@ def _cells(stored: DataFrame, axes: list[str], bits: int) -> list[Column]:
 def _even_runs(stored: DataFrame, position: str) -> Column:
     """Numbers for stretches of the curve with about equally many rows. They only spread work."""
     runs = _RUNS_PER_PARTITION * shuffle_partitions(stored.sparkSession)
-    shares = constant([index / runs for index in range(1, runs)], "double")
-    cuts = stored.select(F.percentile_approx(position, shares, 4 * runs)).first()[0] or []
+    sample = bounded_sample(stored[[position]], _SAMPLES_PER_RUN * runs, F.xxhash64(position))
+    cuts = sorted(place for (place,) in sample.collect())[_SAMPLES_PER_RUN::_SAMPLES_PER_RUN]
     return _count_at_most(constant(cuts), len(cuts), F.col(position))
 
 

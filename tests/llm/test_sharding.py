@@ -1,8 +1,9 @@
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lidwise.llm.sharding import (
@@ -35,6 +36,43 @@ def in_order(found):
     return found
 
 
+def plain_hilbert_index(cell: list[int], bits: int) -> int:
+    """Skilling's transform as published: in place on the coordinates, then bit by bit."""
+    x = list(cell)
+    for bit in (1 << level for level in range(bits - 1, 0, -1)):
+        for axis in range(len(x)):
+            change = bit - 1 if x[axis] & bit else (x[0] ^ x[axis]) & (bit - 1)
+            x[axis] ^= 0 if x[axis] & bit else change
+            x[0] ^= change
+    digits = (value >> level & 1 for level in reversed(range(bits)) for value in x)
+    return int("".join(str(total % 2) for total in accumulate(digits)), 2)
+
+
+def plain_shards(rows: list[dict], shards: int) -> list[tuple]:
+    """Each row's ``(shard, slot, curve_index, doc_id)`` by one sort of them all."""
+
+    def cells(name: str) -> dict:
+        counts = Counter(row[name] for row in rows)
+        values = sorted(counts, key=lambda value: (value is not None, value))
+        ends = zip(values, accumulate(map(counts.get, values)))
+        return {v: int((end - counts[v] / 2) / len(rows) * 256) for v, end in ends} | {None: 0}
+
+    def place(row: dict) -> tuple:
+        raw, key = (row["text"] or "").encode(), row["doc_id"]
+        seed = 42 if key is None else xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42)
+        index = plain_hilbert_index([scale[row[name]] for name, scale in scales.items()], 8)
+        return index, xxhash.xxh64_intdigest(raw, seed), len(raw) + 1, key
+
+    scales = {name: cells(name) for name in DIMENSIONS}
+    places, found, slots = sorted(map(place, rows)), [], Counter()
+    ends = list(accumulate(size for _, _, size, _ in places))
+    for (index, _, size, key), end in zip(places, ends):
+        shard = int((end - size / 2) * shards / ends[-1])
+        found.append((shard, slots[shard], index, key))
+        slots[shard] += 1
+    return found
+
+
 @pytest.mark.parametrize("axes, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(spark, axes, bits):
     grid = spark.createDataFrame(list(product(range(1 << bits), repeat=axes)))
@@ -49,6 +87,8 @@ def test_shards_are_stretches_of_the_curve_with_near_equal_bytes(spark):
     sharded = shard_by_curve(corpus(spark, rows), DIMENSIONS, 4)
     assert not any(word in plan_of(sharded) for word in ("Python", "Arrow", "SinglePartition"))
     found, sizes = in_order(results(sharded, rows)), Counter()
+    places = [(row["shard"], row["slot"], row["curve_index"], row["doc_id"]) for row in found]
+    assert places == plain_shards(rows, 4)
     for row in found:
         sizes[row["shard"]] += len((row["text"] or "").encode()) + 1
     largest = max(len((row["text"] or "").encode()) for row in rows)
