@@ -2,16 +2,20 @@
 
 1. A sample of the suffixes gives splitters. They compare leading bytes and then a hash of the
    suffix's place, so a passage that a third of the corpus shares is spread over many buckets.
-2. Suffixes travel to their buckets in compressed blocks. Each bucket is sorted by multikey
-   quicksort and searched for equal windows.
+2. Suffixes travel in compressed blocks to *ranges* of buckets, whose number grows only with the
+   square root of the corpus, so blocks stay full and few splitters are broadcast. A range's task
+   gets its other splitters through the shuffle, and deals the suffixes to its buckets on disk.
+   Each bucket is sorted by multikey quicksort and searched for equal windows.
 3. A window whose leading bytes equal a splitter's may have its twin beyond that boundary. One of
    each such window per bucket is compared across buckets, by a 128-bit digest.
 4. The repeated windows are merged into spans and cut out of their documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from math import ceil
+from itertools import groupby
+from math import ceil, isqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +31,27 @@ from lidwise.llm.texts import as_bytes, chunks, scramble
 from lidwise.operators.numbering import number_rows
 from lidwise.scratch import materialize
 
-# Bounds the broadcast splitters, to 109 MB for 200-byte windows. Beyond it, buckets grow instead.
-MAX_BUCKETS = 1 << 19
-
 _SAMPLES_PER_BUCKET = 64
 _SUFFIXES_PER_FLUSH = 1 << 16
+# Blocks with fewer suffixes than this would compress poorly.
+_SUFFIXES_PER_BLOCK = 48
+
+# A shuffled row holds a block of so many ``suffixes``, or else one of its bucket's two splitters.
+_SHUFFLED = "bucket int, suffixes int, block binary"
+_UPPER_SPLITTER, _LOWER_SPLITTER = -1, 0
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = 1 << 16) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, bucket_suffixes: int = 1 << 16, min_ranges: int = 1024
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``length`` bytes that also starts elsewhere.
 
     Texts are UTF-8 bytes. The other start may be in the same document and may overlap, but no
     string crosses documents. All occurrences go, judged on the input. ``bucket_suffixes`` sets how
-    much one task sorts and does not change the result. Added columns:
+    much is sorted at once, and up to ``min_ranges`` buckets each get a task of their own. Neither
+    changes the result. Added columns:
 
     - ``removed_spans``: the maximal removed runs, as byte offsets ``start`` and exclusive ``end``.
     - ``kept_bytes``: what is left. It is binary because a cut can fall inside a character.
@@ -53,15 +63,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = 1
     layout = SuffixLayout(length)
     texts = docs.select(row_key().alias(ROW_KEY), text().alias("text"))
     splitters = _splitters(texts, layout, bucket_suffixes)
-    shared = docs.sparkSession.sparkContext.broadcast(splitters)
-    windows = materialize(
-        texts.mapInArrow(partial(_pack, layout, shared), "bucket int, suffixes int, block binary")
-        .repartitionById(len(splitters) + 1, "bucket")
-        .mapInArrow(
-            partial(_search_bucket, layout, shared),
-            f"{ROW_KEY} {ROW_KEY_TYPE}, start int, end int, digest binary",
-        )
-    )
+    blocks = _blocks_by_bucket(texts, layout, splitters, min_ranges)
+    stretch = f"{ROW_KEY} {ROW_KEY_TYPE}, start int, end int, digest binary"
+    windows = materialize(blocks.mapInArrow(partial(_search_buckets, layout), stretch))
     within_buckets = windows.where(F.col("digest").isNull())
     across_boundaries = (
         windows.where(F.col("digest").isNotNull())
@@ -77,8 +81,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = 1
     )
 
 
-def _splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int) -> np.ndarray:
-    """Evenly spaced keys of a sample that is drawn from all suffixes and sorted by Spark."""
+def _splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int) -> DataFrame:
+    """The ``key`` at which each ``bucket`` but the last ends, from a sample of all suffixes."""
 
     def sample_keys(batches: Batches) -> Batches:
         for _, keys in _suffixes(layout, batches, ceil(bucket_suffixes / _SAMPLES_PER_BUCKET)):
@@ -87,9 +91,31 @@ def _splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int) ->
     sample = materialize(texts.mapInArrow(sample_keys, "key binary"))
     size = sample.count()
     buckets = max(shuffle_partitions(texts.sparkSession), size // _SAMPLES_PER_BUCKET)
-    step = max(1, ceil(size / min(buckets, MAX_BUCKETS)))
+    step = max(1, ceil(size / buckets))
     chosen = number_rows(sample, ["key"], "rank").where(F.col("rank") % step == 0)
-    return np.array(sorted(bytes(row.key) for row in chosen.collect()), f"S{layout.ahead + 8}")
+    return chosen.selectExpr(f"int(rank div {step}) - 1 AS bucket", "key")
+
+
+def _blocks_by_bucket(
+    texts: DataFrame, layout: SuffixLayout, splitters: DataFrame, min_ranges: int
+) -> DataFrame:
+    """Blocks of suffixes and the splitters around them, with each bucket's rows together."""
+    buckets = splitters.count() + 1
+    per_range = ceil(buckets / max(min_ranges, isqrt(buckets)))
+    between_ranges = splitters.where(f"(bucket + 1) % {per_range} = 0").collect()
+    coarse = np.array(sorted(bytes(row.key) for row in between_ranges), f"S{layout.ahead + 8}")
+    shared = texts.sparkSession.sparkContext.broadcast(coarse)
+    by_range = (
+        texts.mapInArrow(partial(_pack_by_range, layout, shared, per_range), _SHUFFLED)
+        .union(splitters.selectExpr("bucket", str(_UPPER_SPLITTER), "key"))
+        .union(splitters.selectExpr("bucket + 1", str(_LOWER_SPLITTER), "key"))
+        .repartitionById(len(coarse) + 1, F.expr(f"int(bucket div {per_range})"))
+    )
+    if per_range == 1:
+        return by_range
+    splitters_first = by_range.sortWithinPartitions(F.col("suffixes") > 0, "bucket")
+    dealt = splitters_first.mapInArrow(partial(_pack_by_bucket, layout), _SHUFFLED)
+    return dealt.sortWithinPartitions("bucket")
 
 
 def _suffixes(
@@ -113,11 +139,39 @@ def _suffixes(
             records["context"] = layout.contexts(
                 data, position[taken], records["nearest"], records["farthest"]
             )
-            keys = np.hstack([records["context"][:, layout.behind :], tie[taken, None].view("u1")])
-            yield records, keys.view(f"S{keys.shape[1]}").ravel()
+            yield records, _keys(layout, records)
+
+
+def _keys(layout: SuffixLayout, records: np.ndarray) -> np.ndarray:
+    tie = scramble(records["key"].sum(axis=1) + records["position"])
+    keys = np.hstack([records["context"][:, layout.behind :], tie[:, None].view("u1")])
+    return keys.view(f"S{keys.shape[1]}").ravel()
+
+
+def _pack_by_range(
+    layout: SuffixLayout, coarse: Broadcast, width: int, batches: Batches
+) -> Batches:
+    """Blocks of a task's suffixes, each under the first bucket of its range."""
+    found = _suffixes(layout, batches)
+    dealt = ((records, np.searchsorted(coarse.value, keys) * width) for records, keys in found)
+    return _pack(dealt, len(coarse.value) + 1)
+
 
+def _pack_by_bucket(layout: SuffixLayout, batches: Batches) -> Batches:
+    """Deal the blocks of one range to its buckets. Its splitters come first, and pass through."""
+    for are_blocks, rows in groupby(_shuffled_rows(batches), lambda row: row[1] > 0):
+        if are_blocks:
+            parts = (np.frombuffer(_unpack(layout, *row[1:]), layout.record) for row in rows)
+            dealt = ((part, first + np.searchsorted(ends, _keys(layout, part))) for part in parts)
+            yield from _pack(dealt, len(ends) + 1)
+        else:
+            buckets, kinds, keys = zip(*rows)
+            uppers = [key for kind, key in zip(kinds, keys) if kind == _UPPER_SPLITTER]
+            first, ends = buckets[0], np.array(uppers, f"S{layout.ahead + 8}")
+            yield _shuffled_batch(buckets, kinds, keys)
 
-def _pack(layout: SuffixLayout, splitters: Broadcast, batches: Batches) -> Batches:
+
+def _pack(dealt: Iterator[tuple[np.ndarray, np.ndarray]], targets: int) -> Batches:
     """Blocks of records by bucket. Zstandard shrinks text far more than a shuffle's own codec."""
     codec = pa.Codec("zstd", compression_level=1)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -128,33 +182,50 @@ def _pack(layout: SuffixLayout, splitters: Broadcast, batches: Batches) -> Batch
         numbers, sizes = np.unique(buckets, return_counts=True)
         members = np.split(np.argsort(buckets, kind="stable"), np.cumsum(sizes)[:-1])
         blocks = [codec.compress(rows[member].tobytes(), asbytes=True) for member in members]
-        return pa.record_batch(
-            {"bucket": numbers.astype("i4"), "suffixes": sizes.astype("i4"), "block": blocks}
-        )
+        return _shuffled_batch(numbers, sizes, blocks)
 
     count = 0
-    for records, keys in _suffixes(layout, batches):
-        as_rows = records.view("u1").reshape(len(records), -1)
-        waiting.append((as_rows, np.searchsorted(splitters.value, keys)))
+    for records, buckets in dealt:
+        waiting.append((records.view("u1").reshape(len(records), -1), buckets))
         count += len(records)
-        if count >= _SUFFIXES_PER_FLUSH:
+        if count >= max(_SUFFIXES_PER_FLUSH, _SUFFIXES_PER_BLOCK * targets):
             count = 0
             yield flush()
     if waiting:
         yield flush()
 
 
-def _search_bucket(layout: SuffixLayout, splitters: Broadcast, batches: Batches) -> Batches:
+def _unpack(layout: SuffixLayout, suffixes: int, block: bytes) -> bytes:
+    return pa.decompress(block, suffixes * layout.record.itemsize, "zstd", asbytes=True)
+
+
+def _shuffled_batch(buckets: Sequence, suffixes: Sequence, blocks: Sequence) -> pa.RecordBatch:
+    numbers = {"bucket": np.int32(buckets), "suffixes": np.int32(suffixes)}
+    return pa.record_batch(numbers | {"block": list(blocks)})
+
+
+def _shuffled_rows(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _search_buckets(layout: SuffixLayout, batches: Batches) -> Batches:
+    for _, rows in groupby(_shuffled_rows(batches), itemgetter(0)):
+        unpacked, splitters = bytearray(), []
+        for _, suffixes, block in rows:
+            if suffixes > 0:
+                unpacked += _unpack(layout, suffixes, block)
+            else:
+                splitters.append(np.frombuffer(block, np.uint8))
+        if unpacked:
+            yield from _search_bucket(layout, np.frombuffer(unpacked, layout.record), splitters)
+
+
+def _search_bucket(layout: SuffixLayout, records: np.ndarray, splitters: list) -> Batches:
     """The repeated stretches of one bucket, and digests of the windows on its boundaries."""
-    unpacked, bucket = bytearray(), 0
-    for batch in batches:
-        for bucket, count, block in zip(*batch.to_pydict().values()):
-            unpacked += pa.decompress(block, count * layout.record.itemsize, "zstd", asbytes=True)
-    records = np.frombuffer(unpacked, layout.record)
     suffixes = records["context"][:, layout.behind :]
     order, shared = sort_rows(suffixes)
     on_boundary = np.zeros(len(records), np.int64)
-    for splitter in splitters.value[max(0, bucket - 1) : bucket + 1, None].view("u1"):
+    for splitter in splitters:
         on_boundary = np.maximum(on_boundary, common_prefix(suffixes, splitter[:-8])[order])
 
     may_repeat = np.max([shared, np.roll(shared, -1), on_boundary], axis=0) >= layout.lead
