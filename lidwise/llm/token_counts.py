@@ -12,8 +12,6 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Regex
-from tokenizers.normalizers import Replace
 
 from lidwise.llm.texts import as_strings, per_text
 
@@ -106,8 +104,11 @@ def _piece_pattern() -> re.Pattern:
     """Splits a text into the pieces of a byte-level tokenizer, which no merge crosses.
 
     Regex engines follow different Unicode versions, so the character classes are taken from the
-    engine of the library whose counts are to be matched.
+    engine of the library whose counts are to be matched. Nothing else needs that library.
     """
+    from tokenizers import Regex
+    from tokenizers.normalizers import Replace
+
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
 
     def ranges(name: str) -> tuple[str, str]:
