@@ -1,10 +1,11 @@
 """Mix the sources of a corpus to target weights, dealt to shards as by one global shuffle.
 
-Each source is a stream of its documents in seeded random order, repeated as often as its target
-needs and cut into blocks of words. The target fixes the source's quota of blocks. A binary tree
-over the shards splits these quotas by multivariate hypergeometric draws, which is how a shuffle
-of all blocks would split them. Each shard then takes its own stretch of every source's permuted
-blocks and shuffles their documents.
+Each source's documents are put in seeded random order and cut into blocks of words. Every epoch
+permutes the blocks anew, and the source's quota is the number of *turns* through these permutations
+that comes nearest to its target. A binary tree over the shards splits the quotas by multivariate
+hypergeometric draws, which is how a shuffle of all blocks would split them. Each shard then draws
+the blocks of its own stretch of every source's turns, and shuffles their documents. The mix is what
+the shards have drawn, and nothing else.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -26,6 +27,7 @@ from lidwise.llm.corpus import (
     shuffle_partitions,
     sum_before,
     text,
+    unused_name,
 )
 from lidwise.llm.texts import expand_ranges, scramble
 from lidwise.scratch import materialize
@@ -36,9 +38,14 @@ MAX_SOURCES = 100_000
 _WORD = r"[^\x20\x09-\x0D]+"
 # NumPy draws from urns of under a billion items. Blocks are widened to stay well below that.
 _MAX_BLOCKS = 500_000_000
+# A small source gets narrower blocks, so that it still has this many to meet its target with.
+_MIN_BLOCKS = 256
 _RUNS_PER_PARTITION = 8
 _PLAN_COLUMNS = """source_index int, source_size bigint, target double, words_before bigint,
-    first_run int, runs int, whole_epochs int, extra_words double, quota bigint"""
+    first_run int, runs int, whole_epochs int, extra_words double, width bigint, blocks bigint"""
+_TURNS_PER_BATCH = 1 << 18
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -53,20 +60,35 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix: a document's row once for each ``epoch`` that takes it.
 
-        There is one partition for each ``mix_shard``, sorted by the random ``mix_order``.
+        The partitions are in the order of ``mix_shard``, then of the random ``mix_order``.
         """
         draws = self.draws.select(ROW_KEY, "epoch", "mix_shard", "mix_order")
         mixed = attach(self.docs, draws, "inner", row_key(_source()))
-        return mixed.repartitionById(self.shards, "mix_shard").sortWithinPartitions("mix_order")
+        lanes = ceil(shuffle_partitions(mixed.sparkSession) / self.shards)
+        lane = F.expr(f"mix_shard * {lanes} + int(((mix_order >> 32) + {2**31}) * {lanes} >> 32)")
+        return mixed.repartitionById(self.shards * lanes, lane).sortWithinPartitions("mix_order")
+
+    def unordered(self) -> DataFrame:
+        """The input's rows, each as often as it is drawn, for a step that orders them itself."""
+        times = unused_name(self.docs, "times")
+        drawn = materialize(self.draws.groupBy(ROW_KEY).agg(F.count("*").alias(times)))
+        taken = attach(self.docs, drawn, "inner", row_key(_source()))
+        return taken.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
 
     def ledger(self) -> DataFrame:
-        """Each input row's words, its source's words and target, and the words taken from it."""
-        taken = self.draws.groupBy(ROW_KEY).agg(F.sum("size").alias("taken"))
+        """Each input row's words, its source's words and target, and the words taken from it.
+
+        ``shards`` lists the shard that drew it in each epoch.
+        """
+        shards = F.sort_array(F.collect_list(F.struct("epoch", "mix_shard")))["mix_shard"]
+        drawn = self.draws.groupBy(ROW_KEY).agg(shards.alias("shards"))
         return (
-            self.members.join(taken, ROW_KEY, "left")
+            self.members.join(drawn, ROW_KEY, "left")
+            .withColumn("shards", F.coalesce("shards", F.array()))
+            .withColumn("taken", F.col("size") * F.size("shards"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("doc_id", "size", "source_size", "target", "taken", "source")
-            .fillna(0, ["target", "taken"])
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
+            .fillna(0, "target")
         )
 
 
@@ -82,7 +104,8 @@ def mix_sources(
     """Draw ``volume`` times the words of the weighted sources, shared by their ``weights``.
 
     No source gives more than ``max_epochs`` times its words; the others make up for it. Documents
-    stay whole, so a source misses its target by at most half its longest document. What is taken
+    stay whole, in the block where they start, so a source misses its target by at most half its
+    longest block. In a tie, when a block's middle lies on the target, it is left out. What is taken
     depends only on the rows and ``seed``. ``shards`` defaults to the shuffle partitions.
 
     The column ``source`` names a row's source, and null is a source like any other. One that has no
@@ -101,20 +124,23 @@ def mix_sources(
     plan = _plan(members, list(weights.values()), volume, max_epochs)
     block_words = max(block_words, ceil(sum(source["target"] for source in plan) / _MAX_BLOCKS))
     for source in plan:
-        source["quota"] = ceil(source["target"] / block_words)
+        source["width"] = max(1, min(block_words, source["source_size"] // _MIN_BLOCKS))
+        source["blocks"] = ceil(source["source_size"] / source["width"])
     sources = F.broadcast(constant_table(spark, plan, _PLAN_COLUMNS))
     members = members.join(sources, "source_index", "left")
-
-    quotas = np.array([source["quota"] for source in plan], np.int64)
-    dealt = spark.range(shards if quotas.any() else 0).mapInArrow(
-        partial(_deal_blocks, quotas, shards, seed), "source_index int, block bigint, mix_shard int"
-    )
-    draws = (
-        _streams(members.where("quota > 0"), block_words, seed)
-        .join(dealt.hint("shuffle_hash"), ["source_index", "block"])
-        .withColumn("mix_order", F.xxhash64(F.lit(seed), ROW_KEY, "epoch"))
+    placed = materialize(_in_blocks(members.where("target > 0"), seed))
+
+    blocks = np.array([source["blocks"] for source in plan], np.int64)
+    quotas = blocks * np.array([source["whole_epochs"] for source in plan], np.int64)
+    for index, turns in _last_epoch_turns(placed, sources, seed).collect():
+        quotas[index] += turns
+    drawn = spark.range(shards if quotas.any() else 0).mapInArrow(
+        partial(_draw_blocks, quotas, blocks, shards, seed),
+        "source_index int, block bigint, epoch int, mix_shard int",
     )
-    return Mixture(docs, members, draws, shards)
+    draws = placed.join(drawn.hint("shuffle_hash"), ["source_index", "block"])
+    order = F.xxhash64(F.lit(seed), ROW_KEY, "epoch")
+    return Mixture(docs, members, draws.withColumn("mix_order", order), shards)
 
 
 def source_targets(
@@ -153,10 +179,13 @@ def shard_quotas(
     return earlier, quotas
 
 
-def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def permute(
+    indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray, inverse: bool = False
+) -> np.ndarray:
     """Where the permutation of ``range(size)`` chosen by a key sends an index, for each triple.
 
     A Feistel network permutes the next even power of two, and is applied until it lands in range.
+    Its steps in reverse order undo it.
     """
     half_bits = ((np.frexp(sizes)[1] + 1) // 2).astype(np.uint64)
     values, sizes = indices.astype(np.uint64), sizes.astype(np.uint64)
@@ -165,13 +194,17 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
         bits = half_bits[pending]
         mask = (np.uint64(1) << bits) - np.uint64(1)
         left, right = values[pending] >> bits, values[pending] & mask
-        for step in range(4):
+        for step in reversed(range(4)) if inverse else range(4):
             left, right = right, left ^ (scramble(right * 4 + step + keys[pending]) & mask)
-        values[pending] = left << bits | right
+        values[pending] = right << bits | left
         pending = pending[values[pending] >= sizes[pending]]
     return values.astype(np.int64)
 
 
+def permutation_keys(seed: int, sources: np.ndarray, epochs: np.ndarray) -> np.ndarray:
+    return scramble(scramble(sources.astype(np.int64) << 32 | epochs) + np.uint64(seed))
+
+
 def _source() -> Column:
     return F.col("source").cast("string")
 
@@ -217,34 +250,52 @@ def _plan(members: DataFrame, weights: list[float], volume: float, max_epochs: f
     return plan
 
 
-def _streams(members: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The documents of each source's stream up to its target, with the block where each starts."""
+def _in_blocks(members: DataFrame, seed: int) -> DataFrame:
+    """Each document with the ``block`` in which it starts, in its source's random order."""
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), ROW_KEY), 32)
     run = F.col("first_run") + F.shiftright(F.col("lot") * F.col("runs"), 32).cast("int")
-    ordered = members.withColumn("lot", lot).withColumn("run", run)
-    words = F.col("size") * F.col("copies")
-    start = sum_before(ordered, words, "run", ["lot", ROW_KEY]) - F.col("words_before")
-    in_last_epoch = F.col("start") + words / 2 < F.col("extra_words")
-    block = F.expr(f"(epoch * source_size + start) div {block_words}")
-    return (
-        ordered.withColumn("start", start)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "whole_epochs")))
-        .where((F.col("epoch") < F.col("whole_epochs")) | in_last_epoch)
-        .withColumn("block", F.least(block, F.col("quota") - 1))
-        .select(ROW_KEY, "size", "epoch", "source_index", "block")
+    ordered = members.withColumns({"lot": lot, "words": F.expr("size * copies")})
+    ordered = ordered.withColumn("run", run)
+    start = sum_before(ordered, F.col("words"), "run", ["lot", ROW_KEY]) - F.col("words_before")
+    block = "least(start div width, blocks - 1) AS block"
+    return ordered.withColumn("start", start).selectExpr(ROW_KEY, "words", "source_index", block)
+
+
+def _last_epoch_turns(placed: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Per source, how many turns of its unfinished epoch bring it nearest to its target."""
+
+    @F.arrow_udf("bigint")
+    def turn_of(block: pa.Array, blocks: pa.Array, source: pa.Array, epoch: pa.Array) -> pa.Array:
+        keys = permutation_keys(seed, source.to_numpy(), epoch.to_numpy())
+        return pa.array(permute(block.to_numpy(), blocks.to_numpy(), keys, inverse=True))
+
+    turns = materialize(
+        placed.groupBy("source_index", "block")
+        .agg(F.sum("words").alias("words"))
+        .join(sources, "source_index")
+        .withColumn("turn", turn_of("block", "blocks", "source_index", "whole_epochs"))
+        .withColumn("run", F.expr("first_run + int(turn * runs div blocks)"))
     )
+    start = sum_before(turns, F.col("words"), "run", ["turn"]) - F.col("words_before")
+    reached = turns.withColumn("start", start).where("start + words / 2 < extra_words")
+    return reached.groupBy("source_index").agg(F.max("turn") + 1)
 
 
-def _deal_blocks(
-    quotas: np.ndarray, shards: int, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    keys = np.random.default_rng(seed).integers(1 << 63, size=len(quotas), dtype=np.uint64)
+def _draw_blocks(
+    quotas: np.ndarray, blocks: np.ndarray, shards: int, seed: int, batches: Batches
+) -> Batches:
     for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-        turns, source = expand_ranges(*shard_quotas(quotas, shard, shards, seed))
-        yield pa.record_batch(
-            {
-                "source_index": source.astype(np.int32),
-                "block": permute(turns, quotas[source], keys[source]),
-                "mix_shard": np.full(len(source), shard, np.int32),
-            }
-        )
+        first, left = shard_quotas(quotas, shard, shards, seed)
+        while left.any():
+            now = np.diff(np.minimum(np.cumsum(left), _TURNS_PER_BATCH), prepend=0)
+            turns, source = expand_ranges(first, now)
+            first, left = first + now, left - now
+            epoch, turn = np.divmod(turns, blocks[source])
+            yield pa.record_batch(
+                {
+                    "source_index": source.astype(np.int32),
+                    "block": permute(turn, blocks[source], permutation_keys(seed, source, epoch)),
+                    "epoch": epoch.astype(np.int32),
+                    "mix_shard": np.full(len(source), shard, np.int32),
+                }
+            )

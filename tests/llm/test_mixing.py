@@ -1,12 +1,15 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
-from lidwise.llm.mixing import mix_sources, permute, shard_quotas, source_targets
+from lidwise.llm.mixing import mix_sources, permutation_keys, permute, shard_quotas, source_targets
 from tests.llm.corpora import corpus, document, odd_rows, prose, words_of
 
 WEIGHTS = {"books": 5, "code": 2, "web": 1, None: 5}
@@ -19,6 +22,76 @@ def mixed_rows():
     return usual + odd_rows()
 
 
+def plain_targets(sizes: list[int], weights: list[int]) -> list[Fraction]:
+    """One and a half times all words, shared again and again until none is over twice its size."""
+    full: set[int] = set()
+    while True:
+        words = Fraction(3, 2) * sum(sizes) - sum(2 * sizes[n] for n in full)
+        share = words / sum(weight for n, weight in enumerate(weights) if n not in full)
+        over = {n for n, size in enumerate(sizes) if share * weights[n] > 2 * size}
+        if over <= full:
+            return [min(2 * size, share * weight) for size, weight in zip(sizes, weights)]
+        full |= over
+
+
+def plain_ledger(rows: list[dict], shards: int, block_words: int) -> Counter:
+    """``(doc_id, size, source_size, target, taken, source, shards)``, from lists of all blocks."""
+
+    def lot(doc_id, text, source) -> int:
+        own = 42 if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)
+        content = xxh64_intdigest(text.encode(), 42)
+        content = content if source is None else xxh64_intdigest(source.encode(), content)
+        mixed = xxh64_intdigest(bytes(4), 42)
+        for half in (own, content):
+            mixed = xxh64_intdigest(half.to_bytes(8, "little"), mixed)
+        return mixed
+
+    copies = Counter((row["doc_id"], row["text"] or "", row["source"]) for row in rows)
+    words = {key: len(words_of(key[1])) * count for key, count in copies.items()}
+    in_order = sorted(copies, key=lambda key: lot(*key))
+    streams = [[key for key in in_order if key[2] == name] for name in WEIGHTS]
+    sizes = [sum(map(words.get, stream)) for stream in streams]
+    targets, turns = plain_targets(sizes, list(WEIGHTS.values())), []
+    for index, (stream, size, target) in enumerate(zip(streams, sizes, targets)):
+        width = min(block_words, size // 256)
+        blocks = [[] for _ in range(-(-size // width))]
+        for key, start in zip(stream, accumulate(map(words.get, stream), initial=0)):
+            blocks[min(start // width, len(blocks) - 1)].append(key)
+        epochs, places = np.divmod(np.arange(2 * len(blocks)), len(blocks))
+        keys = permutation_keys(0, np.full_like(epochs, index), epochs)
+        order = [blocks[n] for n in permute(places, np.full_like(places, len(blocks)), keys)]
+        totals = list(accumulate((sum(map(words.get, block)) for block in order), initial=0))
+        options = range(target // size * len(blocks), len(totals))
+        turns.append(order[: min(options, key=lambda quota: abs(totals[quota] - target))])
+
+    drawn, quotas = defaultdict(tuple), np.array(list(map(len, turns)))
+    for shard in range(shards):
+        for order, first, count in zip(turns, *shard_quotas(quotas, shard, shards, 0)):
+            for key in sum(order[first : first + count], []):
+                drawn[key] += (shard,)
+    return Counter(
+        (key[0], own, size, float(target), own * len(drawn[key]), key[2], drawn[key])
+        for stream, size, target in zip(streams, sizes, targets)
+        for key in stream
+        for own in [len(words_of(key[1]))] * copies[key]
+    )
+
+
+def test_what_is_taken_is_what_the_shards_draw_through_the_permutations(spark):
+    rows = mixed_rows()
+    ledger = mix_sources(corpus(spark, rows), WEIGHTS, 1.5, 2, shards=5, block_words=300).ledger()
+    found = ledger.where("source_size IS NOT NULL").collect()
+    assert Counter((*row[:-1], tuple(row.shards)) for row in found) == plain_ledger(rows, 5, 300)
+
+
+@pytest.mark.parametrize(("volume", "taken"), [(0.375, 10), (0.376, 20)])
+def test_a_block_whose_middle_lies_on_the_target_is_left_out(spark, volume, taken):
+    docs = corpus(spark, [document(n, prose(n, 10)) for n in range(4)])
+    mixture = mix_sources(docs, {"web": 1}, volume)
+    assert sum(row.taken for row in mixture.ledger().collect()) == taken
+    assert mixture.unordered().count() == taken // 10
+
+
 def test_excess_is_shared_again_until_no_source_is_above_its_cap():
     assert source_targets([100, 300, 600], [5, 2, 1], 1.5, 2) == [200, 600, 700]
     assert source_targets([400, 400], [3, 1], 1, 2) == [600, 200]
@@ -45,7 +118,9 @@ def test_a_shard_varies_as_under_a_full_shuffle():
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_blocks_are_permuted(size):
-    order = permute(np.arange(size), np.full(size, size), np.full(size, 7, np.uint64)).tolist()
+    sizes, keys = np.full(size, size), np.full(size, 7, np.uint64)
+    order = permute(np.arange(size), sizes, keys).tolist()
+    assert permute(np.array(order), sizes, keys, inverse=True).tolist() == list(range(size))
     assert sorted(order) == list(range(size))
     assert size < 16 or order != sorted(order)
 
