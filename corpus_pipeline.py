@@ -10,14 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lidwise.llm.corpus import ROW_KEY, row_key
 from lidwise.llm.decontamination import find_contamination
-from lidwise.llm.queries import SHARD_DIMENSIONS, SHARDS, read_table, standard_mixture
+from lidwise.llm.queries import SHARDS, read_table, standard_mixture
 from lidwise.llm.repetition import judge_repetition
-from lidwise.llm.sharding import shard_by_curve
+from lidwise.llm.sharding import shard_by_curve, stored_size
 from lidwise.llm.simhash import drop_near_copies
-from lidwise.scratch import materialize_result
+from lidwise.scratch import materialize, materialize_result
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+PLACE = ["curve_index", "shard", "slot"]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,19 +48,31 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mixture, in shuffled order. A document comes twice, once or not at all.
+    """Draw the standard mixture. A document comes twice, once or not at all.
 
-    Null is a source of its own, a null text has no words, and repeated rows are drawn together.
+    Null is a source of its own, a null text has no words, and repeated rows are drawn together. In
+    a tie, a block that would overshoot its source's target by as much as it is short is left out.
     """
-    return standard_mixture(docs.select(COLUMNS)).documents().select(COLUMNS)
+    return standard_mixture(docs.select(COLUMNS)).unordered()
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard``, ``slot`` and ``curve_index`` by its source, language and length.
+    """Give every row a ``curve_index``, ``shard`` and ``slot`` by its language, length and lot.
 
-    Null metadata sorts first, a null text is empty, and repeated rows get slots of their own.
+    The lot is drawn anew for each copy of a row. It shuffles the mix: every shard gets all sources,
+    and copies lie apart. Places are settled on narrow rows, so the texts move only once. Null
+    metadata sorts first, a null text is empty, and ties on the curve go by a hash of the lot.
     """
-    return shard_by_curve(docs.select(COLUMNS), SHARD_DIMENSIONS, SHARDS)
+    identity = row_key(F.to_json(F.struct("lang", "source", "n_chars")))
+    keyed = docs.select(*COLUMNS, identity.alias(ROW_KEY))
+    lots = (
+        keyed.groupBy(ROW_KEY, "lang", "n_chars", stored_size().alias("size"))
+        .agg(F.sequence(F.lit(1), F.count("*").cast("int")).alias("copies"))
+        .select(ROW_KEY, "lang", "n_chars", "size", F.explode("copies").alias("copy"))
+        .withColumns({"doc_id": F.xxhash64(ROW_KEY, "copy"), "text": F.lit("")})
+    )
+    places = shard_by_curve(materialize(lots), ["doc_id", "n_chars", "lang"], SHARDS, F.col("size"))
+    return keyed.dropDuplicates([ROW_KEY]).join(places[[ROW_KEY, *PLACE]], ROW_KEY).drop(ROW_KEY)
 
 
 STAGES = [
