@@ -274,7 +274,8 @@ class _Section:
         self.vectors = _matrix(rows["embedding"], pivots.shape[1])
         within_pivot = np.arange(len(pivot)) - np.searchsorted(pivot, pivot)
         starts = np.flatnonzero(within_pivot % _ANNULUS_ROWS == 0)
-        outer, longest = (np.maximum.reduceat(x, starts) for x in (distance, _lengths(self.vectors)))
+        outer = np.maximum.reduceat(distance, starts)
+        longest = np.maximum.reduceat(_lengths(self.vectors), starts)
         self.annuli = Annuli(pivots, pivot[starts], distance[starts], outer, longest)
         # In order of id, so that a stable sort by score settles ties.
         spans = pairwise([*starts, len(pivot)])

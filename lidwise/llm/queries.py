@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, on the tables of one folder.
 
-The folder holds ``documents.parquet`` and, for the queries that need them, ``benchmark.parquet`` and
-``embeddings.parquet``. A query on the documents reports one row for each.
+The folder holds ``documents.parquet`` and, for the queries that need them, ``benchmark.parquet``
+and ``embeddings.parquet``. A query on the documents reports one row for each.
 """
 
 from itertools import cycle
@@ -18,7 +18,7 @@ from lidwise.llm.mixing import MAX_SOURCES, Mixture, mix_sources
 from lidwise.llm.pivot_search import build_pivot_index, quantise
 from lidwise.llm.prefix_trie import prefix_trie
 from lidwise.llm.repetition import judge_repetition
-from lidwise.llm.secret_scan import common_words, scan_secrets, train_secret_filter
+from lidwise.llm.secret_scan import corpus_dictionary, scan_secrets, train_secret_filter
 from lidwise.llm.sharding import shard_by_curve, stored_size
 from lidwise.llm.simhash import group_near_copies
 from lidwise.llm.suffix_dedup import remove_repeats
@@ -28,6 +28,7 @@ from lidwise.llm.unigram import score_by_word_frequency
 SHARDS = 8
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARDS = 64
 CONTEXT_TOKENS = 1024
 
 
@@ -44,7 +45,7 @@ def standard_mixture(docs: DataFrame) -> Mixture:
     # One more than a mix takes, so that it refuses too many sources rather than losing some.
     names = sources.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
     weights = {name: weight for (name,), weight in zip(names, cycle(SOURCE_WEIGHTS))}
-    return mix_sources(docs, weights, volume=1.5, max_epochs=2)
+    return mix_sources(docs, weights, volume=1.5, max_epochs=2, shards=MIX_SHARDS)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,9 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mixture takes from each document."""
-    return standard_mixture(read_table(spark, data_dir)).ledger()
+    """How many words the standard mixture takes from each document, and into which shards."""
+    ledger = standard_mixture(read_table(spark, data_dir)).ledger()
+    return ledger.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Where each document has secrets, by a forest trained on the labelled ``findings``."""
-    return scan_secrets(docs, train_secret_filter(findings, common_words(docs))).select(
+    return scan_secrets(docs, train_secret_filter(findings, corpus_dictionary(docs))).select(
         "doc_id",
         (F.size("secrets") > 0).alias("has_secret"),
         "n_candidates",

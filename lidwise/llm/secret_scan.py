@@ -2,13 +2,13 @@
 
 The forest learns from candidates that people have labelled. It sees a candidate's length, the
 transitions between its kinds of characters, how much of it is dictionary words, the words of its
-document's path, and the words next to it.
+document's path, and the words next to it. The dictionary is a table of any size, in which the
+candidates' substrings are looked up by a join. Candidates are stored in the shared scratch folder
+on the way, so guard that like the corpus itself.
 """
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lidwise.llm.corpus import ROW_KEY, attach, bounded_sample, row_key, text
@@ -37,7 +37,6 @@ _CANDIDATE = re.compile(
     re.VERBOSE,
 )
 _CANDIDATES = "array<struct<start: int, end: int, value: string, before: string, after: string>>"
-_LETTERS = re.compile("[a-z]{4,}")
 
 _CONTEXT_CHARS = 48
 _SHORTEST_WORD, _LONGEST_WORD = 4, 16
@@ -48,7 +47,7 @@ _WORD_FEATURES = 512
 class SecretFilter:
     """A forest, with the dictionary it was trained with. Without a forest it rejects nothing."""
 
-    dictionary: frozenset[str]
+    dictionary: DataFrame
     forest: PipelineModel | None
 
     def score(self, candidates: DataFrame) -> DataFrame:
@@ -73,16 +72,15 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def common_words(docs: DataFrame, size: int = 50_000) -> frozenset[str]:
-    """The most frequent plain words of a whole corpus, as a dictionary for its own languages."""
+def corpus_dictionary(docs: DataFrame, min_uses: int = 2) -> DataFrame:
+    """Every plain ``word`` that a corpus uses so often: a dictionary for its own languages."""
     counts = count_items(docs, F.lit(True), _plain_words, "string")
-    top = counts.orderBy(F.desc("uses"), "item").limit(size).select("item")
-    return frozenset(top.toArrow()["item"].to_pylist())
+    return materialize(counts.where(F.col("uses") >= min_uses).selectExpr("item AS word"))
 
 
 def train_secret_filter(
     findings: DataFrame,
-    dictionary: Iterable[str],
+    dictionary: DataFrame,
     max_findings: int = 100_000,
     trees: int = 60,
     seed: int = 0,
@@ -91,8 +89,8 @@ def train_secret_filter(
 
     At most ``max_findings`` distinct ones are used, chosen by a hash. Rows without a label are
     ignored. Unless both labels occur there is nothing to learn, and the filter rejects nothing.
+    ``dictionary`` has a ``word`` in lower case per row; those of 4 to 16 letters count.
     """
-    dictionary = frozenset(word.lower() for word in dictionary)
     labelled = findings.select("value", "before", "after", "path", "is_secret")
     labelled = materialize(labelled.where("is_secret IS NOT NULL").distinct())
     sample = bounded_sample(labelled, max_findings, F.xxhash64(F.lit(seed), *labelled.columns))
@@ -164,29 +162,55 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_plain), np.bincount(owner[is_plain], minlength=len(texts))
 
 
-def _features(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+def _features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each row as the struct ``candidate``, with its numeric ``shape`` and its nearby ``words``."""
 
     @F.arrow_udf("array<double>")
-    def shapes(values: pa.Array) -> pa.Array:
-        described = map(partial(_shape, dictionary), as_strings(values.fill_null("")))
-        return pa.array(described, pa.list_(pa.float64()))
+    def transitions(values: pa.Array) -> pa.Array:
+        return pa.array(map(_transitions, as_strings(values)), pa.list_(pa.float64()))
 
     def words_of(name: str) -> Column:
         # Names in camel case fall into their words too.
-        words = F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit("[A-Z]?[a-z]+|[A-Z]+"), 0)
+        near = F.nvl(f"candidate.{name}", F.lit(""))
+        words = F.regexp_extract_all(near, F.lit("[A-Z]?[a-z]+|[A-Z]+"), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), F.lower(word)))
 
+    numbered = ["struct(*) AS candidate", "monotonically_increasing_id() AS number"]
+    stored = materialize(candidates.selectExpr(*numbered))
+    stored = stored.withColumn("value", F.nvl("candidate.value", F.lit("")))
+    coverage = F.expr("nvl(covered, 0) / greatest(length(value), 1)")
+    shape = F.concat(F.array(F.length("value"), coverage), transitions("value"))
     nearest_before = F.slice(F.reverse(words_of("before")), 1, 3)
-    return candidates.select(
-        F.struct("*").alias("candidate"),
-        array_to_vector(shapes("value")).alias("shape"),
+    return stored.join(_covered(stored, dictionary), "number", "left").select(
+        "candidate",
+        array_to_vector(shape).alias("shape"),
         F.concat(nearest_before, F.slice(words_of("after"), 1, 2), words_of("path")).alias("words"),
     )
 
 
-def _shape(dictionary: frozenset[str], value: str) -> list[float]:
-    """Length, dictionary coverage, and the share of each kind of step from character to character.
+def _covered(values: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """How many characters of each numbered value lie inside some dictionary word."""
+    letters = f"regexp_extract_all(lower(value), '(?=([a-z]{{0,{_LONGEST_WORD}}}))')"
+    substrings = (
+        values.selectExpr("number", f"posexplode({letters}) AS (start, letters)")
+        .where(F.length("letters") >= _SHORTEST_WORD)
+        .selectExpr("*", f"explode(sequence({_SHORTEST_WORD}, length(letters))) AS size")
+        .selectExpr("number", "start", "left(letters, size) AS word")
+    )
+    earlier = Window.partitionBy("number").orderBy("start")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        substrings.join(dictionary, "word", "semi")
+        .groupBy("number", "start")
+        .agg(F.max(F.col("start") + F.length("word")).alias("end"))
+        .withColumn("added", F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0)))
+        .groupBy("number")
+        .agg(F.sum("added").alias("covered"))
+    )
+
+
+def _transitions(value: str) -> np.ndarray:
+    """The share of each kind of step from character to character.
 
     The kinds are the 16 pairs of lower case, upper case, digit and other, then a repeated
     character and the next one of the alphabet, which give placeholders away.
@@ -194,19 +218,4 @@ def _shape(dictionary: frozenset[str], value: str) -> list[float]:
     codes = np.array([ord(char) for char in value], np.int64)
     kinds = np.array([c.islower() + 2 * c.isupper() + 3 * c.isdigit() for c in value], np.int64)
     pairs, steps = np.bincount(4 * kinds[:-1] + kinds[1:], minlength=16), np.diff(codes)
-    transitions = np.append(pairs, [np.sum(steps == 0), np.sum(steps == 1)]) / max(1, len(steps))
-    covered = sum(_covered(dictionary, run) for run in _LETTERS.findall(value.lower()))
-    return [len(value), covered / max(1, len(value)), *transitions]
-
-
-def _covered(dictionary: frozenset[str], letters: str) -> int:
-    """How many of the letters lie inside some dictionary word."""
-    covered = reached = 0
-    for start in range(len(letters)):
-        shortest = max(start + _SHORTEST_WORD, reached + 1)
-        for end in range(min(start + _LONGEST_WORD, len(letters)), shortest - 1, -1):
-            if letters[start:end] in dictionary:
-                covered += end - max(start, reached)
-                reached = end
-                break
-    return covered
+    return np.append(pairs, [np.sum(steps == 0), np.sum(steps == 1)]) / max(1, len(steps))

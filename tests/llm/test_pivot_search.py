@@ -73,7 +73,8 @@ def test_scores_beyond_a_double_stay_exact_and_few_candidates_are_all_returned(s
 
 def test_nothing_to_search_or_nothing_asked(spark):
     one = [(1, [1, 2])]
-    assert search(spark, [], one, 3) == search(spark, one, [], 3) == search(spark, one, one, 3) == []
+    for rows, asked in [([], one), (one, []), (one, one)]:
+        assert search(spark, rows, asked, 3) == []
 
 
 def test_floats_must_be_quantised(spark):

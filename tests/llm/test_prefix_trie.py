@@ -34,7 +34,8 @@ def branching_turns(conversations: int, depths: list[int]) -> list[tuple]:
     ids=["usual limits", "many tiers"],
 )
 def test_nodes_equal_a_list_of_all_prefixes(spark, limits, rows):
-    twins = [(key, turn, "u", "é") for key, n in [(-70, 6), (-60, 8), (850, 8)] for turn in range(n)]
+    depths = {-70: 6, -60: 8, 850: 8}
+    twins = [(key, turn, "u", "é") for key, depth in depths.items() for turn in range(depth)]
     rows = rows + twins + odd_turns()
     known = chat_table(spark, [*rows, (-99, 0, "u", ""), (1000, 0, "u", "")])
     with settings(spark, limits):

@@ -1,6 +1,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -110,6 +111,14 @@ def test_a_stage_takes_odd_rows_directly(spark, tmp_path, stage, rows_out):
     assert run(spark, corpus(spark, odd_rows()), write_tables(tmp_path, [])).count() == rows_out
 
 
+def test_the_shards_keep_the_mix_and_part_a_documents_copies(spark):
+    rows = [document(n, prose(n, 20 + n % 50), source=f"s{n % 7}") for n in range(1000)]
+    placed = corpus_pipeline.sharding(spark, corpus(spark, rows * 2), "").sort("shard", "slot")
+    found = placed.select("shard", "source", "doc_id").collect()
+    assert len(found) == 2000 and len({row[:2] for row in found}) == 7 * queries.SHARDS
+    assert sum(one == other for one, other in pairwise(found)) < 30
+
+
 def test_the_mixing_stage_takes_odd_rows_directly(spark):
     mixed = corpus_pipeline.mixing(spark, corpus(spark, odd_rows()), "")
     given = Counter(tuple(row.values()) for row in odd_rows())

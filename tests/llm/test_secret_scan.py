@@ -1,13 +1,15 @@
 """Every credential here is made up for the test, from seeded random characters."""
 
 import random
+from itertools import combinations, pairwise, product
 from string import ascii_letters, digits
 
 import pytest
 from pyspark.sql import functions as F
 
 from lidwise.llm.secret_scan import (
-    common_words,
+    _features,
+    corpus_dictionary,
     find_candidates,
     redact_secrets,
     scan_secrets,
@@ -40,9 +42,13 @@ def findings(spark, ids):
     return candidates.withColumn("is_secret", F.col("doc_id") % 2 == 1)
 
 
+def dictionary(spark, words=WORDS):
+    return spark.createDataFrame([(word,) for word in words], "word string")
+
+
 @pytest.fixture(scope="module")
 def secret_filter(spark):
-    return train_secret_filter(findings(spark, range(700)), WORDS, max_findings=600)
+    return train_secret_filter(findings(spark, range(700)), dictionary(spark), max_findings=600)
 
 
 def test_held_out_findings_are_told_apart(spark, secret_filter):
@@ -80,11 +86,32 @@ def test_the_kinds_of_candidate(spark):
 
 
 def test_without_both_labels_nothing_is_rejected(spark):
-    untrained = train_secret_filter(findings(spark, [0, 2]), [])
+    untrained = train_secret_filter(findings(spark, [0, 2]), dictionary(spark, []))
     assert {row.probability for row in untrained.score(findings(spark, [0, 1])).collect()} == {1}
 
 
-def test_the_dictionary_has_the_most_frequent_plain_words(spark):
+def test_the_dictionary_has_every_plain_word_that_recurs(spark):
     texts = ["Rice rice of of of field", "field water rice. a1b2 a1b2 a1b2", None]
     docs = corpus(spark, [document(*pair) for pair in enumerate(texts)])
-    assert common_words(docs, size=2) == {"rice", "field"}
+    assert {word for (word,) in corpus_dictionary(docs).collect()} == {"rice", "field"}
+
+
+def test_the_features_equal_a_plain_version(spark):
+    words, chance = [*WORDS, "hand", "erex", "a" * 16], random.Random(0)
+    pieces = [*words, "Token", "aaa", "7", "_", "é", "\n", "XY"]
+    values = [None, "", *("".join(chance.choices(pieces, k=n % 9)) for n in range(200))]
+    rows = [(value, "a myApiKey = ", "; next_line here", None) for value in values]
+    columns = "value string, before string, after string, path string"
+    candidates = spark.createDataFrame(rows, columns)
+    found = _features(candidates, dictionary(spark, words * 2)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        value = row.candidate.value or ""
+        spans = combinations(range(len(value) + 1), 2)
+        covered = {n for a, b in spans if value[a:b].lower() in words for n in range(a, b)}
+        kinds = [1 if c.islower() else 2 if c.isupper() else 3 * c.isdigit() for c in value]
+        pairs, steps = list(pairwise(kinds)), [ord(b) - ord(a) for a, b in pairwise(value)]
+        counts = [*map(pairs.count, product(range(4), repeat=2)), steps.count(0), steps.count(1)]
+        shares = [len(covered) / max(1, len(value)), *(n / max(1, len(steps)) for n in counts)]
+        assert list(row.shape) == [len(value), *shares]
+        assert row.words == ["before:key", "before:api", "before:my", "after:next", "after:line"]
