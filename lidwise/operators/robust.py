@@ -4,6 +4,7 @@ A residual costs half its square up to ``delta``, and from there on grows only l
 """
 
 from functools import partial, reduce
+from math import inf
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from lidwise.scratch import materialize
 
 _RESULTS = "intercept double, slope double, bound double"
 _MAX_STEPS = 500
-_MAX_PASSES = 30
+_MAX_IDLE_PASSES = 30
 _X_BINS = 32
 _RESIDUAL_BIN_WIDTH = 0.01
 
@@ -28,7 +29,8 @@ def fit_huber_lines(
     A pass bins the points by ``x`` and by their residual from the current line, and fits the next
     line to the bins' centres. The loss is convex, so the best loss on the centres is a lower bound
     for the points. A group is done when its current line is within ``tolerance`` of that bound,
-    and no line is returned without that proof.
+    and no line is returned without that proof. Passes go on for as long as they finish groups or
+    narrow the gap to the bounds; only a fit that has stopped doing either is an error.
     """
     start = LineFit("x", "y")
     fractions = F.lit([step / _X_BINS for step in range(1, _X_BINS)])
@@ -47,8 +49,8 @@ def fit_huber_lines(
     residual = F.expr("y - intercept - slope * x")
     squared_part = F.least(F.abs(residual), F.lit(delta))
     residual_bin = F.floor(F.asinh(residual * 1e6) / _RESIDUAL_BIN_WIDTH).alias("residual_bin")
-    finished = []
-    for _ in range(_MAX_PASSES):
+    finished, least_left, idle_passes = [], (inf, inf), 0
+    while idle_passes < _MAX_IDLE_PASSES:
         centres = materialize(
             points.join(lines, keys)
             .groupBy(*keys, "intercept", "slope", "x_bin", residual_bin)
@@ -67,11 +69,16 @@ def fit_huber_lines(
             .withColumn("is_done", F.col("loss") <= F.col("next.bound") * (1 + tolerance) + 1e-7)
         )
         finished.append(checked.where("is_done"))
-        lines = checked.where("NOT is_done").select(*keys, "next.intercept", "next.slope")
-        if lines.isEmpty():
+        unfinished = checked.where("NOT is_done")
+        lines = unfinished.select(*keys, "next.intercept", "next.slope")
+        groups, gap = unfinished.selectExpr("count(*)", "sum(1 - next.bound / loss)").first()
+        if not groups:
             fits = reduce(DataFrame.union, finished)
             return fits.select(*keys, "points", "intercept", "slope", "loss")
-    raise RuntimeError(f"Robust fits did not converge in {_MAX_PASSES} passes: {lines.first()}")
+        idle_passes += 1
+        if (groups, gap * (1 + tolerance)) < least_left:
+            least_left, idle_passes = (groups, gap), 0
+    raise RuntimeError(f"Robust fits have stopped converging: {lines.first()}")
 
 
 def _solve(delta: float, groups: Groups) -> dict[str, np.ndarray]:

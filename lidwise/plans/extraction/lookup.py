@@ -33,7 +33,7 @@ class Lookup:
     to_time: datetime
 
     def in_table(self, stored: DataFrame) -> DataFrame:
-        """From a table as it is stored, before ``conform``. It may have ``reading_date`` folders."""
+        """From a table as stored, before ``conform``. It may have ``reading_date`` folders."""
         for field in stored.schema:
             stored = stored.where(self._rough_filter(field.name, field.dataType))
         return self._in_order(materialize(self._exactly(conform(stored))))
@@ -43,7 +43,8 @@ class Lookup:
         if table.partitioning != BY_READING_DATE:
             return self.in_table(store.read(table))
         first, last = (str(time.date()) for time in self._times)
-        return self.in_table(store.read(table, [d for d in store.keys(table) if first <= d <= last]))
+        dates = [day for day in store.keys(table) if first <= day <= last]
+        return self.in_table(store.read(table, dates))
 
     def in_database(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         """From a table or view in a DuckDB file."""

@@ -22,8 +22,8 @@ def export_bundles(
 ) -> int:
     """Write the CSV bundles that are not complete yet, and return this attempt's number.
 
-    The manifest keeps a receipt for each bundle, with a fingerprint of its rows. A bundle is skipped
-    only if all its parts are there unchanged, with a receipt for the rows that it would get now.
+    The manifest keeps a receipt for each bundle, with a fingerprint of its rows. A bundle is
+    skipped only if its parts are all there unchanged, with a receipt for the rows it would get now.
     ``stop_after_chamber`` leaves higher ids for later, to spread an export over several windows.
 
     No bundle is published before all have been drafted, so an early failure saves nothing.

@@ -135,19 +135,21 @@ class Database:
         """
         types = self.column_types(relation)
         names = list(columns or types)
-        reads = (f"{quoted(name)}::{_portable(types[name])} AS c{n}" for n, name in enumerate(names))
+        casts = (f"{quoted(name)}::{_portable(types[name])}" for name in names)
+        reads = (f"{cast} AS c{index}" for index, cast in enumerate(casts))
         clauses = f"SELECT {', '.join(reads)} WHERE {where}"
         with _connect(self.path, f"table {relation.name}") as connection:
             no_rows = connection.sql(f"FROM {relation.sql} {clauses} LIMIT 0").to_arrow_table()
         splits = self.splits(relation)
         read = partial(_scan, self.path, relation.name, splits, clauses)
         schema = from_arrow_schema(no_rows.schema, prefer_timestamp_ntz=True)
-        return self.spark.range(0, len(splits), 1, len(splits)).mapInArrow(read, schema).toDF(*names)
+        one_per_task = self.spark.range(len(splits), numPartitions=len(splits))
+        return one_per_task.mapInArrow(read, schema).toDF(*names)
 
     def verify_count(self, relation: Relation, copy: DataFrame, where: str = "true") -> None:
         """Fail unless ``copy`` has as many rows as the database itself counts."""
         with _connect(self.path, f"table {relation.name}") as connection:
-            [own] = connection.execute(f"SELECT count(*) FROM {relation.sql} WHERE {where}").fetchone()
+            [own] = connection.sql(f"SELECT count(*) FROM {relation.sql} WHERE {where}").fetchone()
         if (copied := copy.count()) != own:
             raise ValueError(f"Read {copied} rows of {relation.name}, but {self.path} counts {own}")
 
@@ -198,7 +200,7 @@ def _column_types(connection, relation: Relation) -> dict:
 
 
 def _rows(table: Relation, columns: list[str], which: str) -> str:
-    """Select by physical row id. The columns go by other names meanwhile, as one may be ``rowid``."""
+    """Select by physical row id. The columns are renamed meanwhile, as one may be ``rowid``."""
     aliases = [f"c{index}" for index in range(len(columns))]
     restored = (f"{alias} AS {quoted(name)}" for alias, name in zip(aliases, columns))
     return f"SELECT {', '.join(restored)} FROM {table.sql} AS t({', '.join(aliases)}) WHERE {which}"
