@@ -8,5 +8,7 @@ docstring says otherwise, an operator treats odd input like this:
 - Other columns pass through, except that a result replaces a column of the same name.
 - An empty corpus gives an empty result with the usual columns.
 
+The operators on conversations and on vectors state their own rules.
+
 Some operators read the corpus more than once, so it must give the same rows each time.
 """
