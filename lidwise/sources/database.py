@@ -148,8 +148,9 @@ class Database:
 
     def verify_count(self, relation: Relation, copy: DataFrame, where: str = "true") -> None:
         """Fail unless ``copy`` has as many rows as the database itself counts."""
+        count = f"SELECT count(*) FROM {relation.sql} WHERE {where}"
         with _connect(self.path, f"table {relation.name}") as connection:
-            [own] = connection.sql(f"SELECT count(*) FROM {relation.sql} WHERE {where}").fetchone()
+            [own] = connection.execute(count).fetchone()
         if (copied := copy.count()) != own:
             raise ValueError(f"Read {copied} rows of {relation.name}, but {self.path} counts {own}")
 
