@@ -19,6 +19,7 @@ from lidwise.sinks.store import (
     BY_CHAMBER_BUCKET,
     BY_READING_DATE,
     BY_START_MONTH,
+    Keys,
     Store,
     Table,
     Update,
@@ -31,8 +32,9 @@ SUMMARY = Table("session_summary", PERIOD_TYPES | STATISTIC_TYPES, _MONTH_BUCKET
 _HISTORY = Table(
     "summary_readings",
     {name: MEASUREMENT_TYPES[name] for name in (*READING_KEY, "chamber_status", *MEANS.values())},
-    BY_READING_DATE,
+    BY_READING_DATE.and_chamber_bucket(),
     READING_KEY,
+    is_log=True,
 )
 _DAYS = Table("summary_days", {"chamber_id": "bigint", "day": "date"}, BY_CHAMBER_BUCKET)
 
@@ -52,9 +54,9 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
         )
     )
     touched = new_days.groupBy("chamber_id").agg(F.min("earliest").alias("earliest"))
-    old_days = store.read(_DAYS, BY_CHAMBER_BUCKET.keys(touched))
+    old_days = store.read(_DAYS, store.touched(_DAYS, touched)).join(touched, "chamber_id", "semi")
     last_safe = (
-        store.read(SUMMARY, _summary_partitions(old_days.join(touched, "chamber_id", "semi")))
+        store.read(SUMMARY, _partitions(store, SUMMARY, old_days))
         .join(touched, "chamber_id")
         .where(F.col("active_start") + buffer < F.col("earliest"))
         .groupBy("chamber_id")
@@ -70,9 +72,8 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
         .join(anchors, "chamber_id")
         .where("anchor IS NULL OR day >= CAST(needed_from AS DATE)")
     )
-    [dates] = days.agg(F.collect_set("day")).first()
     earlier = (
-        store.read(_HISTORY, dates)
+        store.read(_HISTORY, _partitions(store, _HISTORY, days))
         .join(anchors, "chamber_id")
         .where("anchor IS NULL OR reading_time >= needed_from")
     )
@@ -81,7 +82,7 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
         .join(anchors, "chamber_id")
         .where("anchor IS NULL OR active_start >= anchor")
     )
-    changed = _summary_partitions(days)
+    changed = _partitions(store, SUMMARY, days)
     kept = (
         store.read(SUMMARY, changed)
         .join(anchors.withColumn("is_touched", F.lit(True)), "chamber_id", "left")
@@ -92,6 +93,7 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
     update.append(_DAYS, new_days.join(old_days, list(_DAYS.types), "anti"))
 
 
-def _summary_partitions(days: DataFrame) -> list[str]:
-    """The partitions of the sessions that start on these days of these chambers."""
-    return _MONTH_BUCKETS.keys(days.withColumnRenamed("day", "active_start"))
+def _partitions(store: Store, table: Table, days: DataFrame) -> Keys:
+    """Where the readings, or the sessions that start, on these days of these chambers are kept."""
+    times = dict.fromkeys(["reading_time", "active_start"], F.col("day"))
+    return store.touched(table, days.withColumns(times))

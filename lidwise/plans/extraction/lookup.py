@@ -39,12 +39,17 @@ class Lookup:
         return self._in_order(materialize(self._exactly(conform(stored))))
 
     def in_store(self, store: Store, table: Table) -> DataFrame:
-        """From a store's table. If it is kept by date, other dates are not even listed."""
-        if table.partitioning != BY_READING_DATE:
+        """From a store's table. If it is kept by date, other dates and buckets are not listed."""
+        table = store.tables().get(table.name, table)
+        if not table.partitioning or table.partitioning.expression != BY_READING_DATE.expression:
             return self.in_table(store.read(table))
         first, last = (str(time.date()) for time in self._times)
-        dates = [day for day in store.keys(table) if first <= day <= last]
-        return self.in_table(store.read(table, dates))
+        days = {key.partition("_")[0] for key in store.keys(table)}
+        keys = [day for day in days if first <= day <= last]
+        if keys and table.partitioning.by_chamber:
+            wanted = store.spark.range(1).select(F.lit(self.chamber_id), F.explode(F.lit(keys)))
+            keys = store.touched(table, wanted.toDF("chamber_id", "reading_time"))
+        return self.in_table(store.read(table, keys))
 
     def in_database(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         """From a table or view in a DuckDB file."""

@@ -61,7 +61,7 @@ def merge_fixes(store: Store, fixes: DataFrame) -> None:
     """
     merged = store.read(MERGED_FIXES)
     new = materialize(fixes.join(merged, "fix_id", "anti"))
-    dates = BY_READING_DATE.keys(new)
+    dates = store.touched(READINGS, new)
     if not dates:
         return
     contenders = new.unionByName(merged.join(new.select(*READING_KEY).distinct(), READING_KEY))

@@ -43,7 +43,7 @@ def add_lines(store: Store, update: Update, lines: DataFrame) -> None:
     """``load_lines`` within an update. Only the dates that the lines fall on are read."""
     checked = materialize(check_lines(lines))
     accepted = accepted_readings(checked)
-    known = store.read(LOGGER_READINGS, BY_READING_DATE.keys(accepted))
+    known = store.read(LOGGER_READINGS, store.touched(LOGGER_READINGS, accepted))
     update.append(LOGGER_READINGS, accepted.join(known, LINE_KEY, "anti"))
     update.append(QUARANTINE, _newly_rejected(store, checked))
 
@@ -92,7 +92,7 @@ def append_lines(store: Store, lines: DataFrame) -> DataFrame:
         .select(*READING_KEY, "values.*", "lines")
     )
     before = store.read(READINGS)
-    known = store.read(READINGS, BY_READING_DATE.keys(delivered)).select(*READING_KEY).distinct()
+    known = store.read(READINGS, store.touched(READINGS, delivered)).select(*READING_KEY).distinct()
     new = delivered.join(known, READING_KEY, "anti")
     with store.update() as update:
         update.append(

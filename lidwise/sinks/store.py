@@ -8,6 +8,7 @@ reader keeps the version it started with. No version is ever deleted. One job wr
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -15,15 +16,14 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidwise.folders import Folder, literal
 from lidwise.schemas import ddl
 from lidwise.scratch import scratch_scope
-
-# Tables that batches rewrite are also split by chamber, so that a batch leaves most files alone.
-CHAMBER_BUCKET = "pmod(chamber_id, 8)"
+from lidwise.settings import BUCKET_BYTES, LOG_BUCKET_BYTES
+from lidwise.sinks.buckets import ChamberBuckets
 
 # A partition that appends have spread over more folders than this has its small ones merged.
 _MAX_FOLDERS = 8
@@ -33,33 +33,43 @@ Keys = Collection[date | int | str]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A column to partition by, and the SQL expression that gives it."""
+    """A column to partition by, and the SQL expression that gives it.
+
+    With ``by_chamber``, the rows of each value are cut further into buckets of bounded size.
+    """
 
     column: str
     expression: str
+    by_chamber: bool = False
 
-    def keys(self, rows: DataFrame) -> Keys:
-        """The partitions that ``rows`` fall in: at most one per calendar day and chamber bucket."""
-        return rows.selectExpr(f"collect_set({self.expression})").first()[0]
+    def key(self, paths: Collection[str]) -> Column:
+        """A row's partition in a table that consists of these folders."""
+        return self.buckets(paths).key() if self.by_chamber else F.expr(self.expression)
+
+    def buckets(self, paths: Collection[str]) -> ChamberBuckets:
+        return ChamberBuckets.around(self.expression, map(_partition, paths))
 
     def and_chamber_bucket(self) -> Partitioning:
-        both = f"concat({self.expression}, '_', {CHAMBER_BUCKET})"
-        return Partitioning(f"{self.column}_bucket", both)
+        return Partitioning(f"{self.column}_bucket", self.expression, by_chamber=True)
 
 
-BY_CHAMBER_BUCKET = Partitioning("bucket", CHAMBER_BUCKET)
+BY_CHAMBER_BUCKET = Partitioning("bucket", "NULL", by_chamber=True)
 BY_READING_DATE = Partitioning("reading_date", "CAST(reading_time AS DATE)")
 BY_START_MONTH = Partitioning("start_month", "trunc(CAST(active_start AS DATE), 'month')")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's columns. Each file of a partition is sorted by ``sort_by``."""
+    """A stored table's columns. Each file of a partition is sorted by ``sort_by``.
+
+    A table that ``is_log`` is only ever appended to, and can afford larger chamber buckets.
+    """
 
     name: str
     types: dict[str, str]
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
+    is_log: bool = False
 
     @staticmethod
     def from_dict(saved: dict) -> Table:
@@ -91,6 +101,17 @@ class Store:
         """The partitions that a table has."""
         return sorted(set(map(_partition, self._latest()["paths"].get(table.name, []))))
 
+    def touched(self, table: Table, rows: DataFrame) -> Keys:
+        """The partitions that ``rows`` fall in: at most one per calendar day and chamber bucket.
+
+        If the table was stored with other partitions, the rows may belong in any of those.
+        """
+        version = self._latest()
+        if _is_outdated(table, version["tables"]) and self.keys(table):
+            return self.keys(table)
+        key = table.partitioning.key(version["paths"].get(table.name, []))
+        return rows.select(F.collect_set(key)).first()[0]
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Gather writes to any of the tables, and publish them together if none fails."""
@@ -138,23 +159,48 @@ class Update:
     batches: dict[str, int]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        known = self.tables.get(table.name)
-        if self.paths.get(table.name) and Table.from_dict(known).partitioning != table.partitioning:
-            raise ValueError(f"{table.name} has other partitions; rewrite it with Store.compact")
-        self.tables[table.name] = asdict(table)
-        written = self._write(table, rows)
-        paths = [*self.paths.get(table.name, []), *written]
-        if crowded := self._crowded(_in_partitions(paths, set(map(_partition, written)))):
-            merged = self._write(table, _read(rows.sparkSession, self.folder, table, crowded))
-            paths = [path for path in paths if path not in crowded] + merged
-        self.paths[table.name] = paths
+        """Add ``rows``. A table that was stored with other partitions is rewritten first."""
+        if _is_outdated(table, self.tables):
+            stored = _read(rows.sparkSession, self.folder, table, self.paths[table.name])
+            self.replace(table, stored)
+        self.replace(table, rows, keys=())
 
     def replace(self, table: Table, rows: DataFrame, keys: Keys | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of only some of its partitions."""
-        paths = self.paths.get(table.name, [])
+        spark, paths = rows.sparkSession, self.paths.get(table.name, [])
         replaced = set(paths if keys is None else _in_partitions(paths, keys))
-        self.paths[table.name] = [path for path in paths if path not in replaced]
-        self.append(table, rows)
+        starts_anew = keys is None or _is_outdated(table, self.tables)
+        if starts_anew and len(replaced) < len(paths):
+            raise ValueError(f"{table.name} has other partitions; rewrite it with Store.compact")
+        self.tables[table.name] = asdict(table)
+        key = table.partitioning and table.partitioning.key([] if starts_anew else paths)
+        touched = set(map(_partition, self._swap(table, replaced, rows, key)))
+        if crowded := self._crowded(_in_partitions(self.paths[table.name], touched)):
+            self._swap(table, crowded, _read(spark, self.folder, table, crowded), key)
+        if table.partitioning and table.partitioning.by_chamber:
+            self._split_full_buckets(spark, table, touched)
+
+    def _swap(self, table: Table, old: set[str], rows: DataFrame, key: Column | None) -> list[str]:
+        """Write ``rows`` in place of the ``old`` folders, and return the new ones."""
+        written = self._write(table, rows, key)
+        kept = [path for path in self.paths.get(table.name, []) if path not in old]
+        self.paths[table.name] = kept + written
+        return written
+
+    def _split_full_buckets(self, spark: SparkSession, table: Table, touched: Keys) -> None:
+        """Cut the touched buckets that exceed their limit into ones that are at most half full."""
+        limit = (LOG_BUCKET_BYTES if table.is_log else BUCKET_BYTES).get(spark)
+        paths, sizes = self.paths[table.name], Counter()
+        for path in _in_partitions(paths, touched):
+            sizes[_partition(path)] += (self.folder / path).size()
+        full = {key: size for key, size in sizes.items() if size > limit}
+        if not full:
+            return
+        rows = _read(spark, self.folder, table, _in_partitions(paths, full))
+        max_rows = max(1, rows.count() * limit // (2 * sum(full.values())))
+        finer = table.partitioning.buckets(paths).refined(rows, max_rows)
+        if split := set(_in_partitions(paths, finer.split)):
+            self._swap(table, split, _read(spark, self.folder, table, split), finer.key())
 
     def _crowded(self, paths: list[str]) -> set[str]:
         """In each partition with too many folders, those from the first that later ones outweigh.
@@ -171,7 +217,7 @@ class Update:
                 crowded.update(folders[next(outweighed, len(folders)) :])
         return crowded
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, key: Column | None) -> list[str]:
         target = (self.folder / table.name).new_child("write")
         path = target.uri.removeprefix(f"{self.folder.uri}/")
         rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.types.items()))
@@ -184,7 +230,7 @@ class Update:
             return []
         column = table.partitioning.column
         (
-            rows.withColumn(column, F.expr(table.partitioning.expression))
+            rows.withColumn(column, key)
             .hint("rebalance", column)
             .sortWithinPartitions(column, *table.sort_by)
             .write.mode("append")
@@ -203,6 +249,12 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _is_outdated(table: Table, stored: dict[str, dict]) -> bool:
+    """Whether the table was last written with other partitions than it has now."""
+    saved = stored.get(table.name)
+    return saved is not None and Table.from_dict(saved).partitioning != table.partitioning
+
+
 def _read(spark: SparkSession, folder: Folder, table: Table, paths: Collection[str]) -> DataFrame:
     reader = spark.read.schema(ddl(table.types))
     return reader.parquet(*(literal(f"{folder.uri}/{path}") for path in paths))

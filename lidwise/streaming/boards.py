@@ -78,7 +78,7 @@ def _add_to_minutes(store: Store, update: Update, batch: DataFrame) -> None:
         *(finite(name).alias(f"{name}_sum") for name in MEANS.values()),
         *(finite(name).isNotNull().cast("int").alias(f"{name}_count") for name in MEANS.values()),
     )
-    touched = _DATE_BUCKETS.keys(counted)
+    touched = store.touched(_MINUTES, counted)
     sums = (
         counted.union(store.read(_MINUTES, touched).select(*counted.columns))
         .groupBy(*_MINUTE_KEY)
@@ -104,7 +104,9 @@ def chamber_state(store: Store) -> DataFrame:
 def _update_board(store: Store, update: Update, batch: DataFrame) -> None:
     """A late idle reading can cut the current run anywhere, so that run's ticks are remembered."""
     rows = batch.where(has_key()).withColumn("tick", tick())
-    touched = BY_CHAMBER_BUCKET.keys(rows)
+    chambers = rows.select("chamber_id").distinct()
+    on_board, with_ticks = (store.touched(table, rows) for table in (_BOARD, _SHUT_TICKS))
+    board, ticks = store.read(_BOARD, on_board), store.read(_SHUT_TICKS, with_ticks)
     arrived = rows.select(
         "chamber_id",
         F.lit(1).alias("row_count"),
@@ -113,7 +115,7 @@ def _update_board(store: Store, update: Update, batch: DataFrame) -> None:
         F.when(~is_active(), F.col("tick")).alias("last_idle_tick"),
     )
     latest = materialize(
-        arrived.union(store.read(_BOARD, touched).select(*arrived.columns))
+        arrived.union(board.join(chambers, "chamber_id", "semi").select(*arrived.columns))
         .groupBy("chamber_id")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -125,12 +127,13 @@ def _update_board(store: Store, update: Update, batch: DataFrame) -> None:
     shut = materialize(
         rows.where(is_active())
         .select(*_SHUT_TICKS.types)
-        .union(store.read(_SHUT_TICKS, touched))
+        .union(ticks)
         .join(latest.where(is_active("last_status")), "chamber_id")
         .where("last_idle_tick IS NULL OR tick > last_idle_tick")
         .select(*_SHUT_TICKS.types)
         .distinct()
     )
     since = shut.groupBy("chamber_id").agg(F.min(tick_time("tick")).alias("shut_since"))
-    update.replace(_SHUT_TICKS, shut, touched)
-    update.replace(_BOARD, latest.join(since, "chamber_id", "left"), touched)
+    changed = latest.join(since, "chamber_id", "left")
+    update.replace(_SHUT_TICKS, shut.union(ticks.join(latest, "chamber_id", "anti")), with_ticks)
+    update.replace(_BOARD, changed.unionByName(board.join(latest, "chamber_id", "anti")), on_board)

@@ -20,7 +20,7 @@ from lidwise.operators.moments import MOMENT_TYPES, merged_lines, moments
 from lidwise.operators.series import LongSeries, ShortSeries
 from lidwise.schemas import PERIOD, PERIOD_TYPES
 from lidwise.scratch import materialize
-from lidwise.sinks.store import BY_START_MONTH, Store, Table, Update
+from lidwise.sinks.store import BY_CHAMBER_BUCKET, BY_START_MONTH, Store, Table, Update
 from lidwise.streaming.runner import start_stream
 
 # A rise faster than this, between points no further apart than this, raises an alert.
@@ -47,11 +47,13 @@ BUBBLE_ALERTS = Table(
 
 # A run that is still open is remembered as one summarised part for each batch that it spans.
 _PART = PERIOD_TYPES | {"first_tick": "bigint"}
-_OPEN_PERIODS = Table("open_periods", _PART | {"readings": "bigint"})
-_OPEN_FLUXES = Table("open_fluxes", _PART | MOMENT_TYPES | AIR_SUM_TYPES)
+_OPEN_PERIODS = Table("open_periods", _PART | {"readings": "bigint"}, BY_CHAMBER_BUCKET)
+_OPEN_FLUXES = Table("open_fluxes", _PART | MOMENT_TYPES | AIR_SUM_TYPES, BY_CHAMBER_BUCKET)
 _RUN = ["chamber_id", "run"]
 _LAST_POINTS = Table(
-    "last_points", {"chamber_id": "bigint", "point_time": "timestamp_ntz", "ch4": "double"}
+    "last_points",
+    {"chamber_id": "bigint", "point_time": "timestamp_ntz", "ch4": "double"},
+    BY_CHAMBER_BUCKET,
 )
 
 
@@ -118,7 +120,7 @@ def _finished_parts(
 
     All parts before a chamber's first idle reading in the batch, remembered ones too, are one run.
     """
-    closures = Closures(batch)
+    closures, touched = Closures(batch), store.touched(state, batch)
     idle = (
         closures.all_readings.where(~is_active())
         .groupBy("chamber_id")
@@ -128,7 +130,7 @@ def _finished_parts(
         closures.run_readings()
         .groupBy(*PERIOD, "first_tick")
         .agg(*summaries)
-        .unionByName(store.read(state))
+        .unionByName(store.read(state, touched))
         .join(idle, "chamber_id", "left")
         .selectExpr(
             *state.types,
@@ -136,15 +138,16 @@ def _finished_parts(
             "(first_tick < last_idle) IS TRUE AS is_finished",
         )
     )
-    update.replace(state, parts.where("NOT is_finished"))
+    update.replace(state, parts.where("NOT is_finished"), touched)
     return parts.where("is_finished")
 
 
 def _announce_bubbles(store: Store, update: Update, batch: DataFrame) -> None:
+    touched = store.touched(_LAST_POINTS, batch)
     points = (
         batch.where(has_key() & is_active() & is_finite("ch4"))
         .select("chamber_id", floor_time("reading_time", 1).alias("point_time"), "ch4")
-        .union(store.read(_LAST_POINTS))
+        .union(store.read(_LAST_POINTS, touched))
         .groupBy("chamber_id", "point_time")
         .agg(F.max("ch4").alias("ch4"))
     )
@@ -159,4 +162,4 @@ def _announce_bubbles(store: Store, update: Update, batch: DataFrame) -> None:
     )
     alert = {"alert_time": F.col("point_time"), "gap_seconds": gap, "rise_ppb": rise}
     update.append(BUBBLE_ALERTS, notable.where(is_alert).withColumns(alert))
-    update.replace(_LAST_POINTS, notable.where(is_last))
+    update.replace(_LAST_POINTS, notable.where(is_last), touched)

@@ -14,7 +14,11 @@ from lidwise.sinks.store import BY_READING_DATE, Store, Table, Update
 from lidwise.streaming.runner import start_stream
 
 DISTINCT_READINGS = Table(
-    "distinct_readings", TABLE_TYPES["readings"], BY_READING_DATE, READING_KEY
+    "distinct_readings",
+    TABLE_TYPES["readings"],
+    BY_READING_DATE.and_chamber_bucket(),
+    READING_KEY,
+    is_log=True,
 )
 
 
@@ -29,9 +33,9 @@ def start_dedupe(readings: DataFrame, store: Store, every: str | None = None) ->
 
 
 def _add_unseen(store: Store, update: Update, batch: DataFrame) -> None:
-    """The table is its own memory, of which only the batch's dates are read."""
+    """The table is its own memory, of which only the batch's dates and buckets are read."""
     rows = batch.where(has_key())
     arrived = rows.groupBy(*MEASUREMENTS).agg(F.min("loaded_at").alias("loaded_at"))
-    seen = store.read(DISTINCT_READINGS, BY_READING_DATE.keys(rows))
+    seen = store.read(DISTINCT_READINGS, store.touched(DISTINCT_READINGS, rows))
     same = reduce(and_, (arrived[name].eqNullSafe(seen[name]) for name in MEASUREMENTS))
     update.append(DISTINCT_READINGS, arrived.join(seen, same, "anti"))

@@ -11,9 +11,10 @@ from lidwise.plans.extraction.incremental import SUMMARY, refresh_summary
 from lidwise.plans.extraction.sessions import session_statistics
 from lidwise.plans.ingest import corrections, loading
 from lidwise.scratch import materialize, shared_folder
+from lidwise.settings import BUCKET_BYTES
 from lidwise.sinks.store import Store, Table
 from lidwise.sources.tables import Trial
-from tests.support import assert_same, at, each_second, frame, reading, records, stated
+from tests.support import assert_same, at, each_second, frame, reading, records, settings, stated
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 OTHERS = Table("others", {"id": "bigint"})
@@ -55,10 +56,13 @@ def test_empty_appends_add_no_folder_and_many_small_ones_are_merged(spark, store
 
 def test_a_batch_of_one_chamber_leaves_the_other_buckets_alone(spark, store):
     rows = [row for chamber in range(1, 7) for row in each_second([1, 1, 0], chamber)]
-    refresh_summary(store, frame(spark, rows), 0)
-    before = set(store.live_paths())
-    refresh_summary(store, frame(spark, [reading(1.5, 1, 3)]), 1)
-    assert [path.partition("=")[2] for path in before - set(store.live_paths())] == ["2024-06-01_3"]
+    with settings(spark, {BUCKET_BYTES.key: 1}):
+        refresh_summary(store, frame(spark, rows), 0)
+        before = set(store.live_paths())
+        refresh_summary(store, frame(spark, [reading(1.5, 1, 3)]), 1)
+    [replaced] = before - set(store.live_paths())
+    rewritten = spark.read.parquet((store.folder / replaced).uri)
+    assert [row["chamber_id"] for row in records(rewritten)] == [3]
 
 
 def test_a_batch_leaves_no_scratch_tables_behind(spark, store):

@@ -1,16 +1,28 @@
 """Streams give the batch result however their input is cut, and across stops and replays."""
 
+from collections.abc import Iterator
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lidwise.plans.extraction.incremental import SUMMARY
 from lidwise.plans.ingest.loading import LOGGER_READINGS
+from lidwise.settings import BUCKET_BYTES, LOG_BUCKET_BYTES
 from lidwise.sinks.store import Store
 from lidwise.sources.tables import Trial
 from lidwise.streaming import boards, events, ingest
 from lidwise.streaming.runner import watch_folder
-from tests.support import START, arrow_table, assert_same, reading, records, second_of, stated
+from tests.support import (
+    START,
+    arrow_table,
+    assert_same,
+    reading,
+    records,
+    second_of,
+    settings,
+    stated,
+)
 
 
 class Inbox:
@@ -29,8 +41,10 @@ class Inbox:
 
 
 @pytest.fixture
-def inbox(store, tmp_path) -> Inbox:
-    return Inbox(store, tmp_path / "inbox")
+def inbox(spark, store, tmp_path) -> Iterator[Inbox]:
+    """Its store splits every bucket of several chambers, so that batches miss some of the state."""
+    with settings(spark, {BUCKET_BYTES.key: 1, LOG_BUCKET_BYTES.key: 1}):
+        yield Inbox(store, tmp_path / "inbox")
 
 
 def batches_by(trial: str, column: str) -> list[list[dict]]:
