@@ -2,7 +2,8 @@
 
 A late reading can create, extend, split or move sessions, but none that ended well before it. So
 for each chamber in a batch, the summary is recomputed from an *anchor*: the last stored session to
-start more than a buffer before the chamber's earliest new reading. Other chambers are left alone.
+start more than a buffer before the chamber's earliest new reading. If the chamber has logged a
+whole day without a session since, that day's start is the anchor. Other chambers are left alone.
 """
 
 from pyspark.sql import DataFrame
@@ -17,24 +18,21 @@ from lidwise.schemas import CLOSURE_KEY, MEASUREMENT_TYPES, PERIOD_TYPES, READIN
 from lidwise.scratch import materialize
 from lidwise.sinks.store import (
     BY_CHAMBER_BUCKET,
-    BY_READING_DATE,
     BY_START_MONTH,
     Keys,
     Store,
     Table,
     Update,
+    readings_table,
 )
 
 _MONTH_BUCKETS = BY_START_MONTH.and_chamber_bucket()
 SUMMARY = Table("session_summary", PERIOD_TYPES | STATISTIC_TYPES, _MONTH_BUCKETS, CLOSURE_KEY)
 
 # The readings so far, and the dates on which each chamber has any.
-_HISTORY = Table(
+_HISTORY = readings_table(
     "summary_readings",
     {name: MEASUREMENT_TYPES[name] for name in (*READING_KEY, "chamber_status", *MEANS.values())},
-    BY_READING_DATE.and_chamber_bucket(),
-    READING_KEY,
-    is_log=True,
 )
 _DAYS = Table("summary_days", {"chamber_id": "bigint", "day": "date"}, BY_CHAMBER_BUCKET)
 
@@ -46,7 +44,6 @@ def refresh_summary(store: Store, readings: DataFrame, batch_number: int) -> Non
 
 def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
     """Add a batch to the history, and rewrite the partitions of ``SUMMARY`` that it can change."""
-    buffer = seconds(BUFFER_SECONDS)
     new = readings.where(has_key()).select(*_HISTORY.types)
     new_days = materialize(
         new.groupBy("chamber_id", calendar_date("reading_time").alias("day")).agg(
@@ -55,18 +52,8 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
     )
     touched = new_days.groupBy("chamber_id").agg(F.min("earliest").alias("earliest"))
     old_days = store.read(_DAYS, store.touched(_DAYS, touched)).join(touched, "chamber_id", "semi")
-    last_safe = (
-        store.read(SUMMARY, _partitions(store, SUMMARY, old_days))
-        .join(touched, "chamber_id")
-        .where(F.col("active_start") + buffer < F.col("earliest"))
-        .groupBy("chamber_id")
-        .agg(F.max("active_start").alias("anchor"))
-    )
-    anchors = materialize(
-        touched.join(last_safe, "chamber_id", "left").select(
-            "chamber_id", "anchor", (F.col("anchor") - buffer).alias("needed_from")
-        )
-    )
+    old_sessions = store.read(SUMMARY, _partitions(store, SUMMARY, old_days))
+    anchors = materialize(_anchors(touched, old_sessions, old_days))
     days = (
         old_days.union(new_days.select(*_DAYS.types))
         .join(anchors, "chamber_id")
@@ -93,6 +80,30 @@ def update_summary(store: Store, update: Update, readings: DataFrame) -> None:
     update.append(_DAYS, new_days.join(old_days, list(_DAYS.types), "anti"))
 
 
+def _anchors(touched: DataFrame, sessions: DataFrame, days: DataFrame) -> DataFrame:
+    """Each touched chamber's ``anchor`` and the first time that it needs; null means all times."""
+    buffer = seconds(BUFFER_SECONDS)
+    reach = F.col("earliest") - buffer
+    last_session = (
+        sessions.join(touched, "chamber_id")
+        .where(F.col("active_start") < reach)
+        .groupBy("chamber_id")
+        .agg(F.max("active_start").alias("active_start"), F.max("active_end").alias("active_end"))
+    )
+    last_day = (
+        days.join(touched, "chamber_id")
+        .where(F.col("day") < reach.cast("date"))
+        .groupBy("chamber_id")
+        .agg(F.max("day").cast("timestamp_ntz").alias("midnight"))
+    )
+    anchor = F.expr("IF(midnight IS NULL OR active_end >= midnight, active_start, midnight)")
+    return (
+        touched.join(last_session, "chamber_id", "left")
+        .join(last_day, "chamber_id", "left")
+        .select("chamber_id", anchor.alias("anchor"), (anchor - buffer).alias("needed_from"))
+    )
+
+
 def _partitions(store: Store, table: Table, days: DataFrame) -> Keys:
     """Where the readings, or the sessions that start, on these days of these chambers are kept."""
     times = dict.fromkeys(["reading_time", "active_start"], F.col("day"))

@@ -54,19 +54,19 @@ def apply_fixes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def merge_fixes(store: Store, fixes: DataFrame) -> None:
-    """Merge fixes into the stored ``READINGS``, rewriting only the dates they touch.
+    """Merge fixes into the stored ``READINGS``, rewriting only the dates and buckets they touch.
 
     Merged fixes are remembered. Sending one again does nothing, and an older fix that arrives
     late does not undo a newer one.
     """
     merged = store.read(MERGED_FIXES)
     new = materialize(fixes.join(merged, "fix_id", "anti"))
-    dates = store.touched(READINGS, new)
-    if not dates:
+    touched = store.touched(READINGS, new)
+    if not touched:
         return
     contenders = new.unionByName(merged.join(new.select(*READING_KEY).distinct(), READING_KEY))
     with store.update() as update:
-        update.replace(READINGS, apply_fixes(store.read(READINGS, dates), contenders), dates)
+        update.replace(READINGS, apply_fixes(store.read(READINGS, touched), contenders), touched)
         update.append(MERGED_FIXES, new)
 
 

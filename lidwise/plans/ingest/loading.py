@@ -8,7 +8,7 @@ from lidwise.functions.numbers import total
 from lidwise.functions.status import has_key, is_active
 from lidwise.schemas import MEASUREMENT_TYPES, READING_KEY, TABLE_TYPES, VALUES
 from lidwise.scratch import materialize
-from lidwise.sinks.store import BY_READING_DATE, Store, Table, Update
+from lidwise.sinks.store import BY_READING_DATE, Store, Table, Update, readings_table
 from lidwise.sources.logger_text import (
     LINE_KEY,
     OUTCOMES,
@@ -19,15 +19,12 @@ from lidwise.sources.logger_text import (
 )
 from lidwise.sources.tables import conform
 
-
-def _by_date(name: str, types: dict[str, str]) -> Table:
-    return Table(name, types, BY_READING_DATE, sort_by=READING_KEY)
-
-
-READINGS = _by_date("readings", {**TABLE_TYPES["readings"], "fix_id": "bigint"})
-ARCHIVE = _by_date("archive", MEASUREMENT_TYPES)
+READINGS = readings_table("readings", {**TABLE_TYPES["readings"], "fix_id": "bigint"})
+ARCHIVE = Table("archive", MEASUREMENT_TYPES, BY_READING_DATE, sort_by=READING_KEY)
 UNPLACED_READINGS = Table("unplaced_readings", MEASUREMENT_TYPES)
-LOGGER_READINGS = _by_date("logger_readings", dict.fromkeys(LINE_KEY, "bigint") | MEASUREMENT_TYPES)
+LOGGER_READINGS = readings_table(
+    "logger_readings", dict.fromkeys(LINE_KEY, "bigint") | MEASUREMENT_TYPES
+)
 QUARANTINE = Table(
     "quarantine", {**TABLE_TYPES["logger_lines"], "file_name": "string", "reason": "string"}
 )
@@ -40,7 +37,7 @@ def load_lines(store: Store, lines: DataFrame) -> None:
 
 
 def add_lines(store: Store, update: Update, lines: DataFrame) -> None:
-    """``load_lines`` within an update. Only the dates that the lines fall on are read."""
+    """``load_lines`` within an update. Only the dates and buckets of the lines are read."""
     checked = materialize(check_lines(lines))
     accepted = accepted_readings(checked)
     known = store.read(LOGGER_READINGS, store.touched(LOGGER_READINGS, accepted))

@@ -33,8 +33,8 @@ MAX_BROADCAST_ROWS = Setting("spark.lidwise.maxBroadcastRows", 1_000_000)
 # A stored bucket of several chambers is split beyond this size. A batch rewrites whole buckets.
 BUCKET_BYTES = Setting("spark.lidwise.bucketBytes", 8 << 20)
 
-# The same for tables that only grow, whose buckets a batch reads but does not rewrite.
-LOG_BUCKET_BYTES = Setting("spark.lidwise.logBucketBytes", 512 << 20)
+# The same for tables of single readings, which are far larger and seldom rewritten.
+READING_BUCKET_BYTES = Setting("spark.lidwise.readingBucketBytes", 512 << 20)
 
 # The rows in each part of a CSV export but the last. One task writes a part.
 PART_ROWS = Setting("spark.lidwise.partRows", 25_000)

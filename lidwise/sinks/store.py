@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lidwise.folders import Folder, literal
-from lidwise.schemas import ddl
+from lidwise.schemas import READING_KEY, ddl
 from lidwise.scratch import scratch_scope
-from lidwise.settings import BUCKET_BYTES, LOG_BUCKET_BYTES
+from lidwise.settings import BUCKET_BYTES, READING_BUCKET_BYTES
 from lidwise.sinks.buckets import ChamberBuckets
 
 # A partition that appends have spread over more folders than this has its small ones merged.
@@ -62,14 +62,14 @@ BY_START_MONTH = Partitioning("start_month", "trunc(CAST(active_start AS DATE),
 class Table:
     """A stored table's columns. Each file of a partition is sorted by ``sort_by``.
 
-    A table that ``is_log`` is only ever appended to, and can afford larger chamber buckets.
+    A table that ``holds_readings`` is mostly appended to, and gets larger chamber buckets.
     """
 
     name: str
     types: dict[str, str]
     partitioning: Partitioning | None = None
     sort_by: Sequence[str] = ()
-    is_log: bool = False
+    holds_readings: bool = False
 
     @staticmethod
     def from_dict(saved: dict) -> Table:
@@ -77,6 +77,12 @@ class Table:
         return Table(**saved | {"partitioning": partitioning})
 
 
+def readings_table(name: str, types: dict[str, str]) -> Table:
+    """A table of single readings, of which a batch opens only its own dates and chamber buckets."""
+    partitioning = BY_READING_DATE.and_chamber_bucket()
+    return Table(name, types, partitioning, READING_KEY, holds_readings=True)
+
+
 class Store:
     """A folder of tables that are updated together."""
 
@@ -189,7 +195,7 @@ class Update:
 
     def _split_full_buckets(self, spark: SparkSession, table: Table, touched: Keys) -> None:
         """Cut the touched buckets that exceed their limit into ones that are at most half full."""
-        limit = (LOG_BUCKET_BYTES if table.is_log else BUCKET_BYTES).get(spark)
+        limit = (READING_BUCKET_BYTES if table.holds_readings else BUCKET_BYTES).get(spark)
         paths, sizes = self.paths[table.name], Counter()
         for path in _in_partitions(paths, touched):
             sizes[_partition(path)] += (self.folder / path).size()

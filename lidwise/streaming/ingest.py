@@ -9,17 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lidwise.functions.status import has_key
 from lidwise.plans.ingest.loading import add_lines
-from lidwise.schemas import MEASUREMENTS, READING_KEY, TABLE_TYPES
-from lidwise.sinks.store import BY_READING_DATE, Store, Table, Update
+from lidwise.schemas import MEASUREMENTS, TABLE_TYPES
+from lidwise.sinks.store import Store, Update, readings_table
 from lidwise.streaming.runner import start_stream
 
-DISTINCT_READINGS = Table(
-    "distinct_readings",
-    TABLE_TYPES["readings"],
-    BY_READING_DATE.and_chamber_bucket(),
-    READING_KEY,
-    is_log=True,
-)
+DISTINCT_READINGS = readings_table("distinct_readings", TABLE_TYPES["readings"])
 
 
 def start_logger_ingest(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -13,7 +13,8 @@ from lidwise.operators.closures import Closures
 from lidwise.plans.extraction.incremental import SUMMARY, refresh_summary
 from lidwise.plans.extraction.lookup import Lookup
 from lidwise.plans.extraction.sessions import session_statistics
-from lidwise.settings import BUCKET_BYTES, LOG_BUCKET_BYTES
+from lidwise.plans.ingest import corrections, loading
+from lidwise.settings import BUCKET_BYTES, READING_BUCKET_BYTES
 from lidwise.sinks.store import BY_CHAMBER_BUCKET, Partitioning, Store, Table
 from lidwise.streaming.ingest import DISTINCT_READINGS
 from tests.support import assert_same, at, each_second, frame, reading, records, settings
@@ -99,6 +100,43 @@ def test_a_batch_rewrites_no_more_in_a_store_with_ten_times_the_chambers(spark,
     assert 0 < rewritten[1] <= 2 * rewritten[0] < 4000
 
 
+def test_a_chamber_that_stays_open_does_not_have_its_history_read_again(spark, store, monkeypatch):
+    idle = [reading(day * DAY + 60, 0, chamber) for day in range(10) for chamber in (1, 2)]
+    refresh_summary(store, frame(spark, each_second([1, 1, 0]) + idle), 0)
+    opened = {}
+
+    def read(table, keys):
+        opened[table.name] = sorted(keys)
+        return Store.read(store, table, keys)
+
+    monkeypatch.setattr(store, "read", read)
+    refresh_summary(store, frame(spark, [reading(10.5 * DAY, 1, n) for n in (1, 2)]), 1)
+    assert opened["summary_readings"] == ["2024-06-09_1", "2024-06-10_1", "2024-06-11_1"]
+
+
+def test_the_summary_is_right_for_any_readings_around_midnights(spark, store):
+    chance, batches = random.Random(5), [[], [], []]
+    for chamber in range(1500):
+        for _ in range(chance.randint(2, 14)):
+            day, second = chance.randrange(6), chance.choice([-6, -5, -1, 0, 0, 1, 5, 6, 4000])
+            batch = day // 2 if chance.random() < 0.8 else chance.randrange(3)
+            status = chance.choice([0, 0, None, 1, 1, 2])
+            batches[batch].append(reading(day * DAY + second, status, chamber, ch4=chance.random()))
+    for number, batch in enumerate(batches):
+        refresh_summary(store, frame(spark, batch), number)
+    assert_same(store.read(SUMMARY), session_statistics(Closures(frame(spark, sum(batches, [])))))
+
+
+def test_a_fix_rewrites_only_its_chambers_bucket(spark, store):
+    fix = reading(0, 1, 2, ch4=50, fix_id=1, issued_at=at(9), is_delete=False)
+    with settings(spark, {READING_BUCKET_BYTES.key: 1}):
+        loading.adopt_readings(store, frame(spark, [reading(0, 1, n) for n in (None, 1, 2, 3)]))
+        before = set(store.live_paths())
+        corrections.merge_fixes(store, frame(spark, [fix], "reading_fixes"))
+    assert [chambers_in(store, path) for path in before - set(store.live_paths())] == [[2]]
+    assert sorted(row["ch4"] for row in records(store.read(loading.READINGS))) == [1, 1, 1, 50]
+
+
 def test_a_table_with_other_partitions_is_converted_by_its_next_update(spark, store):
     fixed = Partitioning("bucket", "pmod(chamber_id, 8)")
     appended = replace(VALUES, name="appended")
@@ -120,7 +158,7 @@ def test_a_table_with_other_partitions_is_converted_by_its_next_update(spark, st
 
 def test_a_lookup_opens_only_its_chambers_buckets(spark, store, monkeypatch):
     rows = [reading(day * DAY, 1, chamber) for day in range(3) for chamber in range(4)]
-    with settings(spark, {LOG_BUCKET_BYTES.key: 1}), store.update() as update:
+    with settings(spark, {READING_BUCKET_BYTES.key: 1}), store.update() as update:
         update.append(DISTINCT_READINGS, frame(spark, rows))
     lookup = Lookup(2, at(DAY), at(9 * DAY))
     found = records(lookup.in_store(store, DISTINCT_READINGS))

@@ -129,7 +129,7 @@ def test_merging_rewrites_only_touched_dates_and_a_late_older_fix_loses(spark, s
     before = set(store.live_paths())
     assert merge(1, issued=100, ch4=50) == [1, 50]
     after = set(store.live_paths())
-    assert [path[-10:] for path in before & after] == ["2024-06-02"]
+    assert [path.partition("=")[2] for path in before & after] == ["2024-06-02_1"]
     assert merge(1, issued=100, ch4=50) == [1, 50] and set(store.live_paths()) == after
     assert merge(2, issued=99, ch4=60) == [1, 50]
 

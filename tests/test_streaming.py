@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lidwise.plans.extraction.incremental import SUMMARY
 from lidwise.plans.ingest.loading import LOGGER_READINGS
-from lidwise.settings import BUCKET_BYTES, LOG_BUCKET_BYTES
+from lidwise.settings import BUCKET_BYTES, READING_BUCKET_BYTES
 from lidwise.sinks.store import Store
 from lidwise.sources.tables import Trial
 from lidwise.streaming import boards, events, ingest
@@ -43,7 +43,7 @@ class Inbox:
 @pytest.fixture
 def inbox(spark, store, tmp_path) -> Iterator[Inbox]:
     """Its store splits every bucket of several chambers, so that batches miss some of the state."""
-    with settings(spark, {BUCKET_BYTES.key: 1, LOG_BUCKET_BYTES.key: 1}):
+    with settings(spark, {BUCKET_BYTES.key: 1, READING_BUCKET_BYTES.key: 1}):
         yield Inbox(store, tmp_path / "inbox")
 
 
