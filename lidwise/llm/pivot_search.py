@@ -10,6 +10,10 @@ then further ones in waves, and stops when no annulus is left that could reach i
 task expands through the narrower annuli of its section in the same way. Queries travel to sections
 by a shuffle, so there may be any number of them, and one wave moves about as many as the index has
 vectors. Vectors are integers, which makes scores, and so ties, exact.
+
+A vector with very many copies becomes a pivot itself. Its copies then lie in order of id at
+distance 0, where the bound is their very score, so a query stops after the first few. A section
+that too many queries visit at once is served by several tasks.
 """
 
 from collections.abc import Iterator
@@ -21,19 +25,23 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from lidwise.folders import literal
 from lidwise.functions import ColumnOrName
-from lidwise.llm.corpus import bounded_sample
+from lidwise.llm.corpus import bounded_sample, shuffle_partitions
 from lidwise.operators.numbering import number_rows
 from lidwise.scratch import materialize
+from lidwise.settings import MAX_GROUP_ROWS
 
 # The directory of sections goes to every task, and this bounds it.
 MAX_SECTIONS = 2_000_000
 
 _NO_SCORE = -(2**63) + 1
+# A query's k-th best score so far, and the id that has it.
+_TO_BEAT = ("floor", "floor_id")
 _ANNULUS_ROWS = 512
 _LLOYD_STEPS = 5
 # Arrays with a value for each pair of a query and an annulus are kept to about this many cells.
@@ -54,13 +62,14 @@ def quantise(vector: ColumnOrName, scale: float = 256) -> Column:
 
 @dataclass(frozen=True)
 class Annuli:
-    """Each annulus's ``pivot``, its ``inner`` and ``outer`` radius, and its ``longest`` vector."""
+    """Each annulus's ``pivot``, its two radii, its ``longest`` vector and its smallest id."""
 
     pivots: np.ndarray
     pivot: np.ndarray
     inner: np.ndarray
     outer: np.ndarray
     longest: np.ndarray
+    first_id: np.ndarray
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per query and annulus: how remote it is, and a score that nothing in it can exceed."""
@@ -72,8 +81,8 @@ class Annuli:
         slack = 1e-6 * (lengths + pivot_lengths + self.longest)
         gaps = np.maximum(np.maximum(distances - self.outer, self.inner - distances) - slack, 0)
         by_gap = (lengths**2 + (self.longest + slack) ** 2 - gaps**2) / 2
-        by_radius = products + lengths * (self.outer + slack)
-        return distances + gaps, np.minimum(by_gap, by_radius)
+        by_radius = products + 1e-15 * np.abs(products) + (1 + 1e-6) * lengths * self.outer
+        return distances + gaps, np.floor(np.minimum(by_gap, by_radius))
 
 
 @dataclass(frozen=True)
@@ -102,28 +111,50 @@ class PivotIndex:
         active = asked.where(F.lit(self.size > 0)).withColumn("cursor", F.lit(0).cast("bigint"))
         width = 1
         while not active.isEmpty():
-            floors = best.where(F.col("rank") == k).selectExpr("query", "score AS floor")
-            active = active.join(floors, "query", "left")
-            active = active.withColumn("floor", F.nvl("floor", F.lit(_NO_SCORE)))
+            last = best.where(F.col("rank") == k).select("query", "score", "vec_id")
+            active = active.join(last.toDF("query", *_TO_BEAT), "query", "left")
+            active = active.withColumns({name: F.nvl(name, F.lit(_NO_SCORE)) for name in _TO_BEAT})
             route = partial(_route, self.directory, self.section_starts, width)
             routed = active.mapInArrow(route, f"{active.schema.toDDL()}, sections array<bigint>")
             routed = materialize(routed)
             found = self._visit(routed, k, skip_own).unionByName(best.drop("rank"))
             ranked = found.withColumn("rank", F.row_number().over(ranking))
             best = materialize(ranked.where(F.col("rank") <= k))
-            active, width = routed.where("cursor >= 0").drop("floor", "sections"), wave_width
+            active, width = routed.where("cursor >= 0").drop(*_TO_BEAT, "sections"), wave_width
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def save(self, path: str) -> None:
+        """Keep the index for ``load_pivot_index``. An index already at ``path`` is an error."""
+        self.rows.write.parquet(f"{path}/rows")
+        vectors = pa.array(self.directory.pivots.tolist(), pa.list_(pa.int64()))
+        pivots = pa.table({"pivot": np.arange(len(vectors)), "embedding": vectors})
+        self.rows.sparkSession.createDataFrame(pivots).write.parquet(f"{path}/pivots")
+
     def _visit(self, routed: DataFrame, k: int, skip_own: bool) -> DataFrame:
-        """A task gets a section's vectors first, and then streams the queries that visit it."""
-        visits = routed.withColumn("section", F.explode("sections")).drop("sections", "cursor")
-        visited = self.rows.join(visits.select("section").distinct(), "section", "semi")
         search = partial(_search_sections, self.directory.pivots, k, skip_own)
+        found = "query bigint, query_id bigint, vec_id bigint, score bigint"
+        return self._deal(routed).mapInArrow(search, found)
+
+    def _deal(self, routed: DataFrame) -> DataFrame:
+        """A task gets a section's vectors first, and then streams the queries that visit it.
+
+        The visits to a crowded section are divided into *lanes*. Each lane has its own copy of the
+        section, and no two lanes of a section share a task.
+        """
+        spark = routed.sparkSession
+        tasks = max(len(self.section_starts), shuffle_partitions(spark))
+        visits = routed.withColumn("section", F.explode("sections")).drop("sections", "cursor")
+        needed = F.least(F.ceil(F.count("*") / MAX_GROUP_ROWS.get(spark)), F.lit(tasks))
+        # Two numbers for each of at most MAX_SECTIONS sections.
+        lanes = F.broadcast(visits.groupBy("section").agg(needed.alias("lanes")))
+        every_lane, one_lane = "explode(sequence(0, lanes - 1))", "pmod(xxhash64(query), lanes)"
+        visited = self.rows.join(lanes, "section").withColumn("lane", F.expr(every_lane))
+        visits = visits.join(lanes, "section").withColumn("lane", F.expr(one_lane))
         return (
             visited.unionByName(visits, allowMissingColumns=True)
-            .repartitionById(len(self.section_starts), F.col("section").cast("int"))
-            .sortWithinPartitions("section", "query", "pivot", "distance")
-            .mapInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint")
+            .repartitionById(tasks, F.expr(f"int((section + lane) % {tasks})"))
+            .sortWithinPartitions("section", "query", "pivot", "distance", "vec_id")
+            .drop("lane", "lanes")
         )
 
 
@@ -135,9 +166,10 @@ def build_pivot_index(
 ) -> PivotIndex:
     """Index every row of ``vectors``, which has a ``vec_id`` and an ``embedding`` of integers.
 
-    The pivots are cluster centres of a sample of at most ``sample_rows`` vectors. They only decide
-    how much a search can skip, never what it finds. A section takes at most ``section_bytes`` of a
-    task's memory, and copies of one vector are spread over as many sections as they fill.
+    The pivots are the frequent vectors and the cluster centres of a sample of at most
+    ``sample_rows`` vectors. They only decide how much a search can skip, never what it finds. A
+    section takes at most ``section_bytes`` of a task's memory, and copies of one vector are spread
+    over as many sections as they fill.
 
     A row whose id, vector or any component is null takes no part. Shorter vectors, empty ones
     included, count as padded with zeros. Repeated rows are separate candidates, other columns are
@@ -153,21 +185,33 @@ def build_pivot_index(
         raise ValueError(f"The index would have over {MAX_SECTIONS} sections; raise section_bytes")
 
     sample = bounded_sample(usable, sample_rows, F.xxhash64("row")).toArrow()["embedding"]
-    pivots = _centres(_matrix(sample, width), min(max_pivots, isqrt(size) // 2 + 1))
+    pivots = _pivots(_matrix(sample, width), min(max_pivots, isqrt(size) // 2 + 1))
     keyed = usable.mapInArrow(
         partial(_key_by_pivot, pivots), f"{usable.schema.toDDL()}, pivot bigint, distance double"
     )
-    rows = number_rows(materialize(keyed), ["pivot", "distance", "row"], "number").selectExpr(
-        f"(number - 1) div {section_rows} AS section", "pivot", "distance", "vec_id", "embedding"
-    )
-    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
+    key = ["pivot", "distance", "vec_id"]
+    numbered = number_rows(materialize(keyed), [*key, "row"], "number")
+    section = f"(number - 1) div {section_rows} AS section"
+    return _with_directory(numbered.selectExpr(section, *key, "embedding"), pivots)
+
+
+def load_pivot_index(spark: SparkSession, path: str) -> PivotIndex:
+    """The index that ``PivotIndex.save`` wrote. Its rows are scanned once, and not shuffled."""
+    rows, pivots = (spark.read.parquet(literal(f"{path}/{name}")) for name in ("rows", "pivots"))
+    vectors = pivots.toArrow().sort_by("pivot")["embedding"]
+    return _with_directory(rows, _matrix(vectors, len(vectors[0]) if len(vectors) else 1))
+
+
+def _with_directory(rows: DataFrame, pivots: np.ndarray) -> PivotIndex:
+    """Rows are in key order, so there are fewer annuli than sections and pivots together."""
+    length = F.expr("sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))")
     annuli = rows.groupBy("section", "pivot").agg(
-        F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max(F.expr(length))
+        F.min("distance"), F.max("distance"), F.max(length), F.min("vec_id"), F.count("*")
     )
     in_order = annuli.toArrow().sort_by([("section", "ascending"), ("pivot", "ascending")])
-    section, *figures = (column.to_numpy() for column in in_order.columns)
+    section, *figures, sizes = (column.to_numpy() for column in in_order.columns)
     starts = np.unique(section, return_index=True)[1]
-    return PivotIndex(rows, size, Annuli(pivots, *figures), starts)
+    return PivotIndex(rows, int(sizes.sum()), Annuli(pivots, *figures), starts)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -203,6 +247,19 @@ def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argmax(_products(vectors, pivots) - _lengths(pivots) ** 2 / 2, axis=1)
 
 
+def _may_beat(scores: np.ndarray, ids: np.ndarray, floors: np.ndarray, floor_ids: np.ndarray):
+    """Whether a score and id rank before the k-th best so far. A tie needs the smaller id."""
+    return (scores > floors) | ((scores == floors) & (ids < floor_ids))
+
+
+def _pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """The vectors whose copies outnumber an average cluster, and centres for all the others."""
+    distinct, kind, copies = np.unique(sample, axis=0, return_inverse=True, return_counts=True)
+    is_frequent = copies > max(1, len(sample) / count)
+    others = sample[~is_frequent[kind.ravel()]]
+    return np.vstack([distinct[is_frequent], _centres(others, count - is_frequent.sum())])
+
+
 def _centres(sample: np.ndarray, count: int) -> np.ndarray:
     """A few steps of k-means, kept on the integer grid. The sample is in random order."""
     centres = sample[:count].copy()
@@ -232,13 +289,15 @@ def _route(directory: Annuli, starts: np.ndarray, width: int, batches: Batches)
 
     Its ``cursor`` is how far it has come in that order, and -1 once nothing further is in reach.
     """
+    first_ids = np.minimum.reduceat(directory.first_id, starts)
     for batch in _slices(batches, max(len(directory.pivot), directory.pivots.shape[1])):
         queries = _matrix(batch["embedding"], directory.pivots.shape[1])
         remoteness, ceilings = directory.bounds(queries)
         order = np.argsort(np.minimum.reduceat(remoteness, starts, axis=1), axis=1, kind="stable")
         ceilings = np.take_along_axis(np.maximum.reduceat(ceilings, starts, axis=1), order, axis=1)
-        cursors, floors = (batch[name].to_numpy()[:, None] for name in ("cursor", "floor"))
-        in_reach = (ceilings >= floors) & (np.arange(len(starts)) >= cursors)
+        cursors, *to_beat = (batch[name].to_numpy()[:, None] for name in ("cursor", *_TO_BEAT))
+        is_ahead = np.arange(len(starts)) >= cursors
+        in_reach = is_ahead & _may_beat(ceilings, first_ids[order], *to_beat)
         now = in_reach & (np.cumsum(in_reach, axis=1) <= width)
         later = in_reach & ~now
         cursors = pa.array(np.where(later.any(axis=1), later.argmax(axis=1), -1))
@@ -276,7 +335,8 @@ class _Section:
         starts = np.flatnonzero(within_pivot % _ANNULUS_ROWS == 0)
         outer = np.maximum.reduceat(distance, starts)
         longest = np.maximum.reduceat(_lengths(self.vectors), starts)
-        self.annuli = Annuli(pivots, pivot[starts], distance[starts], outer, longest)
+        first_ids = np.minimum.reduceat(self.ids, starts)
+        self.annuli = Annuli(pivots, pivot[starts], distance[starts], outer, longest, first_ids)
         # In order of id, so that a stable sort by score settles ties.
         spans = pairwise([*starts, len(pivot)])
         self.members = [start + np.argsort(self.ids[start:end]) for start, end in spans]
@@ -284,13 +344,15 @@ class _Section:
     def search(self, visits: pa.RecordBatch, k: int, skip_own: bool) -> pa.RecordBatch:
         """Each query's best here that reach its floor. Its annuli are taken in widening steps."""
         queries = _matrix(visits["embedding"], self.vectors.shape[1])
-        own_ids, floors = visits["vec_id"].to_numpy(), visits["floor"].to_numpy().copy()
+        own_ids, floors, floor_ids = (visits[n].to_numpy().copy() for n in ("vec_id", *_TO_BEAT))
         scores, ids = np.full((2, len(queries), k), _NO_SCORE)
         remoteness, ceilings = self.annuli.bounds(queries)
         steps = np.log2(remoteness.argsort(axis=1).argsort(axis=1) + 1) // 3
         for step in np.unique(steps):
             for annulus, members in enumerate(self.members):
-                who = np.flatnonzero((steps[:, annulus] == step) & (ceilings[:, annulus] >= floors))
+                who = np.flatnonzero(steps[:, annulus] == step)
+                at_best = ceilings[who, annulus], self.annuli.first_id[annulus]
+                who = who[_may_beat(*at_best, floors[who], floor_ids[who])]
                 if not len(who):
                     continue
                 found = _products(queries[who], self.vectors[members])
@@ -304,7 +366,8 @@ class _Section:
                 order = np.lexsort((all_ids, -all_scores))[:, :k]
                 scores[who] = np.take_along_axis(all_scores, order, axis=1)
                 ids[who] = np.take_along_axis(all_ids, order, axis=1)
-                floors[who] = np.maximum(floors[who], scores[who, -1])
+                who = who[_may_beat(scores[who, -1], ids[who, -1], floors[who], floor_ids[who])]
+                floors[who], floor_ids[who] = scores[who, -1], ids[who, -1]
         row, place = np.nonzero((scores >= floors[:, None]) & (scores > _NO_SCORE))
         asked = {"query": visits["query"].take(row), "query_id": own_ids[row]}
         return pa.record_batch(asked | {"vec_id": ids[row, place], "score": scores[row, place]})

@@ -7,10 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lidwise.llm import queries
-from lidwise.llm.pivot_search import PivotIndex, build_pivot_index, quantise
+from lidwise.llm.pivot_search import PivotIndex, build_pivot_index, load_pivot_index, quantise
+from lidwise.scratch import scratch_scope
+from lidwise.settings import MAX_GROUP_ROWS
+from tests.support import settings
 
 CLASHING = "query row section pivot distance cursor floor rank score number a.b".split()
 
@@ -66,6 +70,53 @@ def test_bounds_spare_most_sections_of_clustered_vectors(spark, monkeypatch):
     assert visits[0] == 30 and sum(visits) < 0.3 * 30 * 60
 
 
+def a_third_of_copies() -> list[tuple]:
+    """The copied vector is the longest, so its copies tie for the top of their own queries."""
+    chance = np.random.default_rng(3)
+    vectors = chance.integers(-999, 1_000, (4_000, 8)).tolist() + [[3_000, -3_000] * 4] * 2_000
+    return list(zip(chance.permutation(6_000).tolist(), vectors))
+
+
+def test_a_query_stops_after_the_first_of_many_copies(spark, monkeypatch):
+    def counted(index, routed, deal=PivotIndex._deal):
+        visits.append(routed.selectExpr("sum(size(sections))").first()[0])
+        return deal(index, routed)
+
+    rows, visits = a_third_of_copies(), []
+    monkeypatch.setattr(PivotIndex, "_deal", counted)
+    found = search(spark, rows, rows[-20:], 5, section_bytes=100 * 8 * 8)
+    assert found == brute_force(rows, rows[-20:], 5)
+    assert sum(visits) == 20
+
+
+def test_several_tasks_serve_a_section_that_most_queries_visit(spark, monkeypatch):
+    def counted(index, routed, deal=PivotIndex._deal):
+        dealt = deal(index, routed)
+        by_task = dealt.select("query", F.spark_partition_id().alias("task")).groupBy("task")
+        loads.append(max(load for _, load in by_task.agg(F.count("query")).collect()))
+        return dealt
+
+    rows, loads = a_third_of_copies(), []
+    asked = rows[:10] + rows[-200:]
+    monkeypatch.setattr(PivotIndex, "_deal", counted)
+    with settings(spark, {MAX_GROUP_ROWS.key: 3}):
+        assert search(spark, rows, asked, 5) == brute_force(rows, asked, 5)
+    assert loads[0] < 50
+
+
+@pytest.mark.parametrize("size", [0, 700])
+def test_a_saved_index_outlives_its_scratch_tables(spark, tmp_path, size):
+    rows, path = a_third_of_copies()[::-8][:size], str(tmp_path / "index [1]")
+    with scratch_scope():
+        build_pivot_index(table(spark, rows)).save(path)
+    index, asked = load_pivot_index(spark, path), [*rows[::70], (-1, [1, 2])]
+    assert index.size == size
+    found = index.search(table(spark, asked), 3).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, asked, 3)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(path)
+
+
 def test_scores_beyond_a_double_stay_exact_and_few_candidates_are_all_returned(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 3]), (3, [2**30, 2]), (4, [-(2**30), 0])]
     assert search(spark, rows, rows, 9, skip_own=False) == brute_force(rows, rows, 9, False)
