@@ -10,9 +10,11 @@ from lidwise.plans.ingest.loading import READINGS
 from lidwise.schemas import CLOSURE_KEY, MEASUREMENTS, READING_KEY, TABLE_TYPES, VALUES
 from lidwise.scratch import materialize
 from lidwise.settings import BLOCK_SECONDS
-from lidwise.sinks.store import BY_READING_DATE, Store, Table
+from lidwise.sinks.store import BY_READING_MONTH, Store, Table
 
-MERGED_FIXES = Table("merged_fixes", TABLE_TYPES["reading_fixes"])
+MERGED_FIXES = Table(
+    "merged_fixes", TABLE_TYPES["reading_fixes"], BY_READING_MONTH.and_chamber_bucket(), READING_KEY
+)
 
 _BLOCK_KEY = ["chamber_id", "block"]
 
@@ -57,10 +59,10 @@ def merge_fixes(store: Store, fixes: DataFrame) -> None:
     """Merge fixes into the stored ``READINGS``, rewriting only the dates and buckets they touch.
 
     Merged fixes are remembered. Sending one again does nothing, and an older fix that arrives
-    late does not undo a newer one.
+    late does not undo a newer one. Only those of the same months and chamber buckets are read.
     """
-    merged = store.read(MERGED_FIXES)
-    new = materialize(fixes.join(merged, "fix_id", "anti"))
+    merged = store.read(MERGED_FIXES, store.touched(MERGED_FIXES, fixes))
+    new = materialize(fixes.join(merged, ["fix_id", *READING_KEY], "anti"))
     touched = store.touched(READINGS, new)
     if not touched:
         return

@@ -8,7 +8,7 @@ from lidwise.functions.numbers import total
 from lidwise.functions.status import has_key, is_active
 from lidwise.schemas import MEASUREMENT_TYPES, READING_KEY, TABLE_TYPES, VALUES
 from lidwise.scratch import materialize
-from lidwise.sinks.store import BY_READING_DATE, Store, Table, Update, readings_table
+from lidwise.sinks.store import BY_READING_DATE, Partitioning, Store, Table, Update, readings_table
 from lidwise.sources.logger_text import (
     LINE_KEY,
     OUTCOMES,
@@ -25,8 +25,12 @@ UNPLACED_READINGS = Table("unplaced_readings", MEASUREMENT_TYPES)
 LOGGER_READINGS = readings_table(
     "logger_readings", dict.fromkeys(LINE_KEY, "bigint") | MEASUREMENT_TYPES
 )
+# A stretch of one file's lines stays in one bucket, so even a huge unreadable file is spread.
 QUARANTINE = Table(
-    "quarantine", {**TABLE_TYPES["logger_lines"], "file_name": "string", "reason": "string"}
+    "quarantine",
+    {**TABLE_TYPES["logger_lines"], "file_name": "string", "reason": "string"},
+    Partitioning("bucket", "NULL", by_chamber=True, chamber="xxhash64(file_id, line_no div 50000)"),
+    sort_by=LINE_KEY,
 )
 
 
@@ -52,7 +56,9 @@ def quarantine_lines(store: Store, checked: DataFrame) -> None:
 
 
 def _newly_rejected(store: Store, checked: DataFrame) -> DataFrame:
-    return rejected_lines(checked).join(store.read(QUARANTINE), LINE_KEY, "anti")
+    rejected = rejected_lines(checked)
+    known = store.read(QUARANTINE, store.touched(QUARANTINE, rejected))
+    return rejected.join(known, LINE_KEY, "anti")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -10,38 +10,42 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DEPTH = 32
-_PATH = f"{1 << _DEPTH} + pmod(xxhash64(CAST(chamber_id AS BIGINT)), {1 << _DEPTH})"
 
 
 @dataclass(frozen=True)
 class ChamberBuckets:
-    """The SQL for a row's ``period``, and the keys of the nodes that are ``split``."""
+    """The SQL for a row's ``period`` and ``chamber``, and the keys of the ``split`` nodes."""
 
     period: str
+    chamber: str
     split: frozenset[str]
 
     @staticmethod
-    def around(period: str, stored: Iterable[str]) -> ChamberBuckets:
+    def around(period: str, chamber: str, stored: Iterable[str]) -> ChamberBuckets:
         """The trees in which the ``stored`` keys are buckets. Nothing else needs to be kept."""
         above = (
             f"{prefix}{mark}{int(node) >> steps}"
             for prefix, mark, node in (key.rpartition("_") for key in stored)
             for steps in range(1, int(node).bit_length())
         )
-        return ChamberBuckets(period, frozenset(above))
+        return ChamberBuckets(period, chamber, frozenset(above))
+
+    @property
+    def _path(self) -> str:
+        return f"{1 << _DEPTH} + pmod(xxhash64(CAST({self.chamber} AS BIGINT)), {1 << _DEPTH})"
 
     def key(self) -> Column:
         """The key of a row's bucket."""
         by_depth = defaultdict(list)
         for key in sorted(self.split):
             by_depth[int(key.rpartition("_")[2]).bit_length() - 1].append(repr(key))
-        nodes = [_node(self.period, _PATH, _DEPTH - depth) for depth in range(len(by_depth) + 1)]
+        nodes = [_node(self.period, self._path, _DEPTH - n) for n in range(len(by_depth) + 1)]
         unless_split = (
             f"IF({node} IN ({', '.join(by_depth[depth])}), NULL, {node})"
             for depth, node in enumerate(nodes[:-1])
@@ -54,14 +58,14 @@ class ChamberBuckets:
         For each level of the tree, at most one key per ``max_rows`` rows is collected.
         """
         overfull = (
-            rows.groupBy(F.expr(self.period).alias("period"), F.expr(_PATH).alias("path"))
+            rows.groupBy(F.expr(self.period).alias("period"), F.expr(self._path).alias("path"))
             .agg(F.count("*").alias("rows"))
             .withColumn("steps", F.explode(F.sequence(F.lit(1), F.lit(_DEPTH))))
             .groupBy(F.expr(_node("period", "path", "steps")).alias("key"))
             .agg(F.sum("rows").alias("rows"), F.count("*").alias("chambers"))
             .where((F.col("rows") > max_rows) & (F.col("chambers") > 1))
         )
-        return ChamberBuckets(self.period, self.split | {row.key for row in overfull.collect()})
+        return replace(self, split=self.split | {row.key for row in overfull.collect()})
 
 
 def _node(period: str, path: str, steps_up: int | str) -> str:

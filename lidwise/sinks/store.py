@@ -35,19 +35,21 @@ Keys = Collection[date | int | str]
 class Partitioning:
     """A column to partition by, and the SQL expression that gives it.
 
-    With ``by_chamber``, the rows of each value are cut further into buckets of bounded size.
+    With ``by_chamber``, the rows of each value are cut further into buckets of bounded size. A
+    table without chambers names in ``chamber`` another whole number that keeps rows together.
     """
 
     column: str
     expression: str
     by_chamber: bool = False
+    chamber: str = "chamber_id"
 
     def key(self, paths: Collection[str]) -> Column:
         """A row's partition in a table that consists of these folders."""
         return self.buckets(paths).key() if self.by_chamber else F.expr(self.expression)
 
     def buckets(self, paths: Collection[str]) -> ChamberBuckets:
-        return ChamberBuckets.around(self.expression, map(_partition, paths))
+        return ChamberBuckets.around(self.expression, self.chamber, map(_partition, paths))
 
     def and_chamber_bucket(self) -> Partitioning:
         return Partitioning(f"{self.column}_bucket", self.expression, by_chamber=True)
@@ -55,6 +57,7 @@ class Partitioning:
 
 BY_CHAMBER_BUCKET = Partitioning("bucket", "NULL", by_chamber=True)
 BY_READING_DATE = Partitioning("reading_date", "CAST(reading_time AS DATE)")
+BY_READING_MONTH = Partitioning("reading_month", "trunc(CAST(reading_time AS DATE), 'month')")
 BY_START_MONTH = Partitioning("start_month", "trunc(CAST(active_start AS DATE), 'month')")
 
 

@@ -137,6 +137,53 @@ def test_a_fix_rewrites_only_its_chambers_bucket(spark, store):
     assert sorted(row["ch4"] for row in records(store.read(loading.READINGS))) == [1, 1, 1, 50]
 
 
+def rows_opened(store: Store, table: Table, monkeypatch) -> list[int]:
+    """A list that gets the number of rows in each later read of ``table``."""
+
+    def read(wanted, keys=None):
+        rows = Store.read(store, wanted, keys)
+        if wanted == table:
+            opened.append(rows.count())
+        return rows
+
+    opened = []
+    monkeypatch.setattr(store, "read", read)
+    return opened
+
+
+def test_fixes_read_only_the_earlier_fixes_of_their_month_and_bucket(spark, store, monkeypatch):
+    def fix(number: int, day: int, chamber: int) -> dict:
+        facts = {"fix_id": number, "issued_at": at(number), "is_delete": False}
+        return reading(day * DAY, 1, chamber, ch4=number, **facts)
+
+    earlier = [fix(10 + n, 40 * (n // 4), n % 4) for n in range(8)]
+    with settings(spark, {BUCKET_BYTES.key: 1}):
+        corrections.merge_fixes(store, frame(spark, earlier, "reading_fixes"))
+    opened = rows_opened(store, corrections.MERGED_FIXES, monkeypatch)
+    corrections.merge_fixes(store, frame(spark, [earlier[2], fix(1, 0, 2)], "reading_fixes"))
+    assert opened == [1]
+    assert sorted(row["ch4"] for row in records(store.read(loading.READINGS))) == [*range(10, 18)]
+    assert store.read(corrections.MERGED_FIXES).count() == 9
+
+
+def test_a_load_reads_only_the_quarantine_of_its_own_files(spark, store, monkeypatch):
+    def unreadable(files, numbers):
+        # Made-up lines that no logger would write.
+        rows = [{"file_id": f, "line_no": n, "line_text": "noise"} for f in files for n in numbers]
+        return frame(spark, rows, "logger_lines")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "QUARANTINE", replace(loading.QUARANTINE, partitioning=None))
+        patch.setattr(loading, "_newly_rejected", lambda _, lines: loading.rejected_lines(lines))
+        loading.load_lines(store, unreadable(range(5), [1, 2]))
+    with settings(spark, {BUCKET_BYTES.key: 1}):
+        loading.load_lines(store, unreadable(range(6), [1, 2, 3]))
+    opened = rows_opened(store, loading.QUARANTINE, monkeypatch)
+    loading.load_lines(store, unreadable([4], [3, 4]))
+    assert opened == [3]
+    assert store.read(loading.QUARANTINE).count() == 19
+
+
 def test_a_table_with_other_partitions_is_converted_by_its_next_update(spark, store):
     fixed = Partitioning("bucket", "pmod(chamber_id, 8)")
     appended = replace(VALUES, name="appended")
