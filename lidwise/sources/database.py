@@ -2,9 +2,9 @@
 
 Tasks open the file read-only, so it must be mounted on every executor. Their *splits* come from its
 catalog. A table is cut into ranges of physical row ids. A view that treats each row by itself, by
-selecting, filtering and uniting, is cut along its tables: a task hides them behind temporary views
-that show only its own range, and then reads the view as it stands. Any other view is evaluated
-once, by one task. Either way no row is computed by two tasks.
+selecting, filtering, uniting and joining small tables, is cut along its large ones: a task reads
+it in a copy of the catalog in which they show only the task's own range. Any other view is
+evaluated once, by one task. Either way no row of it is computed by two tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lidwise.schemas import LOGGER_HEADERS
 from lidwise.scratch import materialize
 from lidwise.sources.tables import conform
+from lidwise.sources.views import ViewTables, view_tables
 
 try:
     import duckdb
@@ -42,15 +43,15 @@ _NEAREST_TYPES = {
     **dict.fromkeys(["timestamp_s", "timestamp_ms", "timestamp_ns"], "TIMESTAMP"),
 }
 
-# The steps of a query plan under which a row's fate does not depend on other rows.
-_SCAN = "SEQ_SCAN"
-_ROW_WISE_STEPS = {_SCAN, "FILTER", "PROJECTION", "UNION", "UNNEST", "ORDER_BY"}
-
 _CATALOG = """
     SELECT database_name, schema_name, table_name, estimated_size FROM duckdb_tables()
     UNION ALL
     SELECT database_name, schema_name, view_name, NULL FROM duckdb_views() WHERE NOT internal
     ORDER BY ALL"""
+# A table is newer than those that its foreign keys refer to, so this is an order to drop them in.
+_NEWEST_TABLES_FIRST = """
+    SELECT database_name, schema_name, table_name, 0 FROM duckdb_tables()
+    WHERE database_name = current_database() ORDER BY table_oid DESC"""
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,11 @@ class Relation:
     def sql(self) -> str:
         return ".".join(map(quoted, (self.database, self.schema, self.own_name)))
 
+    @property
+    def mirrored(self) -> Relation:
+        """The same relation in the copy of the catalog that a task keeps in memory."""
+        return replace(self, database=f"{self.database} mirror")
+
 
 @dataclass(frozen=True)
 class Split:
@@ -107,23 +113,24 @@ class Database:
     def splits(self, relation: Relation) -> list[Split]:
         """Shares that together hold each row once: one per core, or more for a large relation."""
         with _connect(self.path, f"table {relation.name}") as connection:
-            tables = _split_tables(connection, relation, self.relations())
-            columns = {table: list(_column_types(connection, table)) for table in tables}
+            if relation.row_ids is not None:
+                return [Split(f"({_rows(*cut)})") for cut in self._ranges(connection, [relation])]
+            tables = view_tables(_plan(connection, relation), self.relations(), self.rows_per_task)
+            if not tables or not (mirror := _mirror(connection, relation, tables)):
+                return [Split(relation.sql)]
+            cuts = self._ranges(connection, tables.driving)
+            return [Split(relation.mirrored.sql, [mirror, _show(*cut)]) for cut in cuts]
+
+    def _ranges(self, connection, tables: Sequence[Relation]) -> Iterator[tuple]:
+        """Each table, with its columns, once for each condition on row ids that it is cut by."""
         row_ids = sum(table.row_ids for table in tables)
         even_share = -(-row_ids // self.spark.sparkContext.defaultParallelism)
         step = max(1, min(self.rows_per_task, even_share))
-
-        splits = []
         for table in tables:
+            columns = list(_column_types(connection, table))
             for first in range(0, max(1, table.row_ids), step):
                 ends = f" AND rowid < {first + step}" if first + step < table.row_ids else ""
-                shown = dict.fromkeys(tables, "false") | {table: f"rowid >= {first}{ends}"}
-                rows = {each: _rows(each, columns[each], which) for each, which in shown.items()}
-                if table == relation:
-                    splits.append(Split(f"({rows[table]})"))
-                else:
-                    splits.append(Split(relation.sql, [_hide(*pair) for pair in rows.items()]))
-        return splits or [Split(relation.sql)]
+                yield table, columns, f"rowid >= {first}{ends}"
 
     def scan(
         self, relation: Relation, columns: Sequence[str] | None = None, where: str = "true"
@@ -207,43 +214,37 @@ def _rows(table: Relation, columns: list[str], which: str) -> str:
     return f"SELECT {', '.join(restored)} FROM {table.sql} AS t({', '.join(aliases)}) WHERE {which}"
 
 
-def _hide(table: Relation, rows: str) -> str:
-    return f"CREATE TEMPORARY VIEW {quoted(table.own_name)} AS {rows}"
+def _show(table: Relation, columns: list[str], which: str) -> str:
+    return f"CREATE OR REPLACE VIEW {table.mirrored.sql} AS {_rows(table, columns, which)}"
 
 
-def _split_tables(connection, relation: Relation, catalog: list[Relation]) -> list[Relation]:
-    """The tables along which a relation can be cut, or none.
+def _mirror(connection, view: Relation, tables: ViewTables) -> str | None:
+    """Statements that copy the catalog into memory, with the driving tables showing no rows yet.
 
-    A view must be row-wise as written, and have nothing left to read once its tables are hidden.
+    There are none if the view cannot be read in the copy, or has rows even so.
     """
-    if relation.row_ids is not None:
-        return [relation]
+    name = quoted(view.mirrored.database)
+    shown = dict.fromkeys(tables.driving, "false") | dict.fromkeys(tables.looked_up, "true")
+    views = [_show(t, list(_column_types(connection, t)), which) for t, which in shown.items()]
+    copy = f"""ATTACH OR REPLACE ':memory:' AS {name} (READ_WRITE); USE {name};
+        COPY FROM DATABASE {quoted(view.database)} TO {name} (SCHEMA)"""
+    try:
+        copied = connection.execute(copy).execute(_NEWEST_TABLES_FIRST).fetchall()
+        drops = [f"DROP TABLE {Relation(*row).sql}" for row in copied]
+        connection.execute("; ".join(drops + views))
+        if connection.execute(f"SELECT 1 FROM {view.mirrored.sql} LIMIT 1").fetchone():
+            return None
+    except duckdb.Error:
+        return None
+    return "; ".join([copy, *drops, *views])
+
+
+def _plan(connection, view: Relation) -> dict:
+    """The database's own plan for a view, as it was written."""
     connection.execute("PRAGMA disable_optimizer")
-    steps = _plan_steps(connection, relation)
+    [plan] = json.loads(connection.execute(f"EXPLAIN (FORMAT JSON) FROM {view.sql}").fetchone()[1])
     connection.execute("PRAGMA enable_optimizer")
-    scanned = {f".{table}".replace('"', "").lower() for _, table in steps if table}
-
-    def may_be_scanned(other: Relation) -> bool:
-        return any(name.endswith(f".{other.own_name.lower()}") for name in scanned)
-
-    tables = list(filter(may_be_scanned, catalog))
-    if {kind for kind, _ in steps} - _ROW_WISE_STEPS or any(t.row_ids is None for t in tables):
-        return []
-    try:
-        for table in tables:
-            nothing = _rows(table, list(_column_types(connection, table)), "false")
-            connection.execute(_hide(table, nothing))
-        return [] if _SCAN in dict(_plan_steps(connection, relation)) else tables
-    except (duckdb.BinderException, duckdb.CatalogException):
-        return []
-
-
-def _plan_steps(connection, view: Relation) -> list[tuple[str, str | None]]:
-    """The kind of each step in the database's own plan for a view, and the table that it scans."""
-    nodes = json.loads(connection.execute(f"EXPLAIN (FORMAT JSON) FROM {view.sql}").fetchone()[1])
-    for node in nodes:
-        nodes += node["children"]
-    return [(node["name"].strip(), node["extra_info"].get("Table")) for node in nodes]
+    return plan
 
 
 def _portable(kind) -> str:

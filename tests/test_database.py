@@ -22,6 +22,13 @@ TABLES = """
     CREATE TABLE north.twin AS FROM range(9);
     CREATE TABLE north.apart AS FROM range(9);
     CREATE TABLE twin AS FROM range(30);
+    CREATE TABLE codes AS SELECT unnest([1, 1, 3, 8, NULL]) AS c0, unnest([7, 8, 9, 50, 51]) AS m;
+    CREATE TYPE regime AS ENUM ('wet', 'dry');
+    CREATE MACRO doubled(x) AS 2 * x;
+    CREATE TABLE sites (site BIGINT PRIMARY KEY, water regime);
+    INSERT INTO sites VALUES (0, 'wet'), (1, 'dry');
+    CREATE TABLE "a.visits" (n BIGINT, site BIGINT REFERENCES sites, later BIGINT AS (n + 1));
+    INSERT INTO "a.visits" SELECT n, n % 2 FROM range(40) AS t(n);
 """
 # Each view, and whether it can be cut along its tables.
 VIEWS = {
@@ -39,8 +46,22 @@ VIEWS = {
     "SELECT n FROM plain UNION ALL SELECT 7": False,
     "SELECT n FROM plain UNION ALL FROM range(3)": False,
     "SELECT rowid AS place FROM plain": False,
-    "FROM twin UNION ALL FROM north.twin": False,
-    "SELECT n FROM plain UNION ALL FROM north.apart": False,
+    "FROM twin UNION ALL FROM north.twin": True,
+    "SELECT n FROM plain UNION ALL FROM north.apart": True,
+    """SELECT doubled(later), water FROM sites JOIN "a.visits" USING (site)""": True,
+    **{f"FROM plain {kind} JOIN codes USING (c0)": True for kind in ("", "LEFT", "SEMI", "ANTI")},
+    "FROM codes RIGHT JOIN plain USING (c0)": True,
+    "FROM plain ASOF JOIN codes ON n >= m": True,
+    "FROM plain JOIN codes ON n BETWEEN m AND m + 1": True,
+    "FROM plain WHERE c0 NOT IN (SELECT c0 FROM codes WHERE m < 51)": True,
+    "FROM plain JOIN (SELECT c0, sum(m) FROM codes GROUP BY c0) USING (c0)": True,
+    **{f"FROM plain {kind} JOIN codes USING (c0)": False for kind in ("RIGHT", "FULL")},
+    "FROM codes ANTI JOIN plain USING (c0)": False,
+    "FROM codes ASOF JOIN plain ON m >= n": False,
+    "FROM plain POSITIONAL JOIN codes": False,
+    "FROM codes JOIN codes AS other USING (c0)": False,
+    "SELECT m FROM plain JOIN codes USING (c0) UNION ALL SELECT m FROM codes": False,
+    "FROM plain JOIN (FROM codes LIMIT 2) USING (c0)": False,
 }
 
 
@@ -78,6 +99,16 @@ def test_the_splits_of_a_relation_hold_each_row_once(database, name, can_be_cut)
     assert not can_be_cut or max(map(len, shares)) <= 2 * database.rows_per_task
 
 
+def test_a_broken_view_beside_it_does_not_keep_a_view_from_being_cut(spark, tmp_path):
+    statements = """CREATE TABLE t AS FROM range(40); CREATE INDEX by_range ON t (range);
+        CREATE TABLE gone (n INT); CREATE VIEW broken AS FROM gone; DROP TABLE gone;
+        CREATE VIEW sound AS FROM t"""
+    database = Database(spark, database_file(tmp_path, statements), 9)
+    splits = database.splits(database.relation("sound"))
+    assert len(splits) > 1
+    assert sum(len(rows_of(database.path, split.source, split.setup)) for split in splits) == 40
+
+
 def test_a_column_called_rowid_loses_no_reading_and_a_lost_row_is_an_error(
     spark, tmp_path, monkeypatch
 ):
