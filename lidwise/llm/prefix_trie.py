@@ -33,6 +33,7 @@ from lidwise.operators.numbering import number_rows
 from lidwise.scratch import materialize
 from lidwise.settings import MAX_GROUP_ROWS
 
+_TURN_ORDER = ("turn", "said")
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_bytes")
 _NODE = ("node", "depth", "conv_id", "parent_conv_id", *_SUMS)
 # What is still to peel: a ``path`` of nodes, the ``sizes`` of their last texts, and its figures.
@@ -59,6 +60,17 @@ class PrefixTrie:
 
     nodes: DataFrame
     ends: DataFrame
+    turns: DataFrame
+
+    def with_last_turns(self) -> DataFrame:
+        """``nodes`` with the ``role`` and ``text`` that lead to each, which are null for the root.
+
+        This holds every shared turn once. A node's key is its ``conv_id`` and ``depth``, so a
+        conversation is read back by following ``parent_conv_id`` up from the node where it ends.
+        """
+        numbered = number_turns(self.turns.withColumn("said", _said()), _TURN_ORDER)
+        last_turns = numbered.selectExpr("conv_id", "position + 1 AS depth", "role", "text")
+        return self.nodes.join(last_turns, ["conv_id", "depth"], "left")
 
     def with_end_digests(self) -> DataFrame:
         """``nodes`` with ``ends_sha256``, over the ascending, comma-joined ids that end there.
@@ -88,9 +100,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     A very deep conversation is cut into tiers of ``spark.lidwise.maxGroupRows`` turns, which are
     peeled one after another, so that no task holds it whole.
     """
-    spark = turns.sparkSession
+    spark, turns = turns.sparkSession, plain_turns(turns)
     tier_turns = MAX_GROUP_ROWS.get(spark)
-    paths = materialize(_paths(plain_turns(turns), tier_turns))
+    paths = materialize(_paths(turns, tier_turns))
     ended = _ended(paths, conversations, tier_turns)
     [deepest] = ended.selectExpr("nvl(max(tier), 0)").first()
     [steps] = paths.selectExpr("nvl(sum(size(sizes)), 0)").first()
@@ -115,14 +127,18 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
         }
     )
     ends = ended.select("conv_id", F.element_at("path", -1).alias("node"))
-    return PrefixTrie(reduce(DataFrame.union, [*found, root.select(*_NODE)]), ends)
+    return PrefixTrie(reduce(DataFrame.union, [*found, root.select(*_NODE)]), ends, turns)
+
+
+def _said() -> Column:
+    """A digest of a turn's role and text."""
+    return F.unhex(F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256))
 
 
 def _paths(turns: DataFrame, tier_turns: int) -> DataFrame:
     """Per conversation and tier: the node that it has reached before, and those of its turns."""
-    said = F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256)
     size = F.octet_length("text").alias("size")
-    digests = materialize(turns.select("conv_id", "turn", F.unhex(said).alias("said"), size))
+    digests = materialize(turns.select("conv_id", "turn", _said().alias("said"), size))
     salted = F.md5(F.concat("said", F.col("position").cast("string").cast("binary")))
     halves = {"high": 1, "low": 17}
     so_far = Window.partitionBy("conv_id", "tier").orderBy("position")
@@ -139,7 +155,7 @@ def _paths(turns: DataFrame, tier_turns: int) -> DataFrame:
 
     steps = "array_prepend(steps, struct(-1L AS position, 0L AS high, 0L AS low, 0 AS size))"
     return (
-        number_turns(digests, ["turn", "said"])
+        number_turns(digests, _TURN_ORDER)
         .withColumns({"tier": F.expr(f"position div {tier_turns}"), "salted": salted})
         .withColumns({half: F.bit_xor(number(at)).over(so_far) for half, at in halves.items()})
         .groupBy("conv_id", "tier")

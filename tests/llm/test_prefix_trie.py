@@ -79,6 +79,23 @@ def test_order_role_and_text_all_tell_prefixes_apart_but_ties_do_not(spark):
     assert len(set(map(bytes, ends.values()))) == 4 and ends[4] == ends[5]
 
 
+@pytest.mark.parametrize("limits", [{}, {MAX_CONVERSATION_BYTES.key: 700}])
+def test_every_conversation_is_read_back_from_the_last_turns_of_its_nodes(spark, limits):
+    rows = branching_turns(60, range(1, 9)) + odd_turns()
+    with settings(spark, limits):
+        trie = prefix_trie.prefix_trie(chat_table(spark, rows))
+        nodes, ends = trie.with_last_turns().collect(), trie.ends.collect()
+    said = {}
+    for node in sorted(nodes, key=lambda node: node.depth):
+        above = said.get((node.parent_conv_id, node.depth - 1), [])
+        said[node.conv_id, node.depth] = said[bytes(node.node)] = [*above, (node.role, node.text)]
+    assert len(nodes) < len(rows)
+    assert {conv_id: said[bytes(node)] for conv_id, node in ends} == {
+        conv_id: [(None, None), *(turn[1:] for turn in chat)]
+        for conv_id, chat in by_conversation(rows).items()
+    }
+
+
 def test_without_turns_there_is_at_most_a_root(spark):
     nothing = chat_table(spark, [])
     assert trie_report(nothing).collect() == []
