@@ -56,6 +56,10 @@ VIEWS = {
     "FROM plain WHERE c0 NOT IN (SELECT c0 FROM codes WHERE m < 51)": True,
     "FROM plain JOIN (SELECT c0, sum(m) FROM codes GROUP BY c0) USING (c0)": True,
     **{f"FROM plain {kind} JOIN codes USING (c0)": False for kind in ("RIGHT", "FULL")},
+    "WITH a AS (FROM plain), b AS (FROM codes) FROM b JOIN a USING (c0)": True,
+    "WITH a AS (FROM plain) FROM a JOIN a AS other USING (c0)": False,
+    "SELECT c0 FROM plain EXCEPT ALL SELECT c0 FROM codes": False,
+    "SELECT c0 FROM plain INTERSECT SELECT c0 FROM codes": False,
     "FROM codes ANTI JOIN plain USING (c0)": False,
     "FROM codes ASOF JOIN plain ON m >= n": False,
     "FROM plain POSITIONAL JOIN codes": False,
