@@ -45,7 +45,7 @@ def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
     # Spark splits the hot key of a join only if both sides come straight from a shuffle. The minima
     # are already partitioned by node, so the join is on the node's complement.
     minima = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    minima = minima.select(F.bitwise_not("high").alias("complement"), "smallest")
+    minima = minima.select(F.bitwise_not("high").alias("complement"), "smallest").hint("merge")
     return links.withColumn("complement", F.bitwise_not(end)).join(minima, "complement", "left")
 
 

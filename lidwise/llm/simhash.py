@@ -4,6 +4,9 @@ If two fingerprints differ in at most ``d`` bits, one of their ``m`` segments di
 ``d // m``. Each segment has a table; a fingerprint probes it at every value in that small Hamming
 ball, and what it fetches is verified on all 64 bits. Wide segments keep the tables sparse for
 billions of documents, where exact matches on narrow ones would fill every cell.
+
+Tables that grow with the corpus are joined by merging. Spark sizes an exploded table like its
+source, and would otherwise gather dozens of probes per document on one machine to broadcast them.
 """
 
 from functools import partial
@@ -51,7 +54,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     leaders = groups.where(f"{ROW_KEY} = leader.{ROW_KEY}").select(f"{ROW_KEY}.*").toDF(*key)
     return (
         docs.withColumns(dict(zip(key, (row_key()["id"], row_key()["content"]))))
-        .join(leaders, key, "left_semi")
+        .join(leaders.hint("merge"), key, "left_semi")
         .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
         .where(F.col(copy) == 1)
         .drop(*key, copy)
@@ -93,7 +96,8 @@ def near_fingerprints(distinct: DataFrame, max_distance: int, page_size: int = 5
         .select("node", "cell", F.explode(F.sequence(F.lit(0), pages - 1)).alias("page"))
     )
     close = f"filter(fetched, other -> bit_count(other ^ node) BETWEEN 1 AND {max_distance})"
-    return probes.join(table, ["cell", "page"]).selectExpr("node", f"{close} AS neighbours")
+    fetched = probes.join(table.hint("merge"), ["cell", "page"])
+    return fetched.selectExpr("node", f"{close} AS neighbours")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -111,19 +115,19 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
             F.min(precedence).alias("first"), F.collect_set("salt").alias("salts")
         )
     )
-    roots = connected_components(near_fingerprints(distinct, max_distance))
+    roots = connected_components(near_fingerprints(distinct, max_distance)).hint("merge")
     members = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
     leaders = materialize(
         members.where("node IS NOT NULL").groupBy("root").agg(F.min("first").alias("leader"))
     )
-    led = members.join(leaders, "root", "left").select(
+    led = members.join(leaders.hint("merge"), "root", "left").select(
         "fingerprint",
         F.explode("salts").alias("salt"),
         F.coalesce("leader", "first").alias("leader"),
     )
-    return rows.join(led, ["fingerprint", "salt"])
+    return rows.join(led.hint("merge"), ["fingerprint", "salt"])
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> np.ndarray:

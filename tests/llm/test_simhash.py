@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     results,
     words_of,
 )
+from tests.support import settings
 
 
 def fingerprint(text):
@@ -101,3 +103,11 @@ def test_the_links_of_a_hub_are_split_among_tasks(spark, high, low):
     star = _small_star(_large_star(materialize(links)))
     assert sorted(star.collect()) == [(node, 0) for node in range(1, 20_001)]
     assert "skew=true" in plan_of(star)
+
+
+def test_neither_probes_nor_tables_are_broadcast_however_small_they_seem(spark):
+    stored = materialize(spark.range(200).selectExpr("xxhash64(id) AS fingerprint"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        close = near_fingerprints(stored, 3)
+        assert len(close.collect()) == 400
+        assert not re.search(r"BroadcastHashJoin .*page#", plan_of(close))
