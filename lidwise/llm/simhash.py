@@ -39,7 +39,8 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     Columns of these names are replaced, and an empty corpus stays empty.
     """
     groups = _groups(docs, shingle_words, max_distance)
-    return attach(docs, groups.selectExpr(ROW_KEY, "fingerprint", "leader.doc_id AS component_id"))
+    labels = groups.selectExpr(ROW_KEY, "fingerprint", "leader.doc_id AS component_id")
+    return attach(docs, labels.hint("merge"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

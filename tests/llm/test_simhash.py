@@ -111,3 +111,11 @@ def test_neither_probes_nor_tables_are_broadcast_however_small_they_seem(spark):
         close = near_fingerprints(stored, 3)
         assert len(close.collect()) == 400
         assert not re.search(r"BroadcastHashJoin .*page#", plan_of(close))
+
+
+@pytest.mark.parametrize("operator", [drop_near_copies, group_near_copies])
+def test_no_table_with_a_row_per_document_is_broadcast(spark, operator):
+    rows = [document(number, prose(number, 60)) for number in range(6)]
+    found = operator(corpus(spark, rows))
+    assert len(found.collect()) == len(rows)
+    assert "BroadcastHashJoin" not in plan_of(found)
