@@ -27,6 +27,9 @@ BLOCK_SECONDS = Setting("spark.lidwise.blockSeconds", 600)
 # A closure, plot or site with more rows than this is spread over many tasks.
 MAX_GROUP_ROWS = Setting("spark.lidwise.maxGroupRows", 100_000)
 
+# Whole closures are dealt out to as many tasks as give each about this many readings.
+TASK_ROWS = Setting("spark.lidwise.taskRows", 250_000)
+
 # A counted table of a few narrow columns is broadcast up to this size, and shuffled beyond it.
 MAX_BROADCAST_ROWS = Setting("spark.lidwise.maxBroadcastRows", 1_000_000)
 
