@@ -51,15 +51,21 @@ def spread_out(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def map_groups(
-    frame: DataFrame, keys: list[str], order: list[str], solve: Solver, results: str
+    frame: DataFrame,
+    keys: list[str],
+    order: list[str],
+    solve: Solver,
+    results: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per group: its non-null ``keys`` and what ``solve`` gives, in the schema ``results``.
 
-    A group is held whole in one task, so the caller must have bounded its size.
+    A group is held whole in one task, so the caller must have bounded its size. Without a number of
+    ``tasks``, Spark chooses one.
     """
     schema = StructType([*frame.select(*keys).schema, *StructType.fromDDL(results)])
     return (
-        frame.repartition(*keys)
+        (frame.repartition(tasks, *keys) if tasks else frame.repartition(*keys))
         .sortWithinPartitions(*keys, *order)
         .mapInArrow(partial(_solve_partition, keys, solve), schema)
     )

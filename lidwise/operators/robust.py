@@ -22,7 +22,11 @@ _RESIDUAL_BIN_WIDTH = 0.01
 
 
 def fit_huber_lines(
-    points: DataFrame, keys: list[str], delta: float, tolerance: float = 5e-5
+    points: DataFrame,
+    keys: list[str],
+    delta: float,
+    tolerance: float = 5e-5,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fit groups of any size, in a few passes over their points. Each needs two distinct ``x``.
 
@@ -31,11 +35,20 @@ def fit_huber_lines(
     for the points. A group is done when its current line is within ``tolerance`` of that bound,
     and no line is returned without that proof. Passes go on for as long as they finish groups or
     narrow the gap to the bounds; only a fit that has stopped doing either is an error.
+
+    A small group has nearly as many bins as points, so binning it before a shuffle only fills
+    memory. If every group is known to fit in a task, give the number of ``tasks`` to share them.
     """
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        return frame.repartition(tasks, *keys) if tasks else frame
+
     start = LineFit("x", "y")
     fractions = F.lit([step / _X_BINS for step in range(1, _X_BINS)])
     lines = materialize(
-        points.groupBy(*keys).agg(
+        dealt(points)
+        .groupBy(*keys)
+        .agg(
             start.intercept.alias("intercept"),
             start.slope.alias("slope"),
             F.percentile_approx("x", fractions).alias("x_quantiles"),
@@ -44,7 +57,7 @@ def fit_huber_lines(
     )
     # Cutting at quantiles as well as at even widths resolves bursts between long gaps.
     x_bin = f"size(filter(x_quantiles, q -> q <= x)) + floor({_X_BINS} * x / x_range) AS x_bin"
-    points = materialize(points.join(lines, keys).selectExpr(*keys, "x", "y", x_bin))
+    points = materialize(dealt(points).join(dealt(lines), keys).selectExpr(*keys, "x", "y", x_bin))
 
     residual = F.expr("y - intercept - slope * x")
     squared_part = F.least(F.abs(residual), F.lit(delta))
@@ -52,7 +65,8 @@ def fit_huber_lines(
     finished, least_left, idle_passes = [], (inf, inf), 0
     while idle_passes < _MAX_IDLE_PASSES:
         centres = materialize(
-            points.join(lines, keys)
+            dealt(points)
+            .join(dealt(lines), keys)
             .groupBy(*keys, "intercept", "slope", "x_bin", residual_bin)
             .agg(
                 F.avg("x").alias("x"),
@@ -61,7 +75,7 @@ def fit_huber_lines(
                 F.sum(squared_part * (F.abs(residual) - squared_part / 2)).alias("loss"),
             )
         )
-        proposed = map_groups(centres, keys, ["x", "y"], partial(_solve, delta), _RESULTS)
+        proposed = map_groups(centres, keys, ["x", "y"], partial(_solve, delta), _RESULTS, tasks)
         checked = materialize(
             centres.groupBy(*keys, "intercept", "slope")
             .agg(F.sum("weight").alias("points"), F.sum("loss").alias("loss"))

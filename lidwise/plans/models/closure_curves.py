@@ -28,13 +28,21 @@ def saturation_curves(closures: Closures) -> DataFrame:
 
     Gas that builds up under the lid slows its own flux, so a straight line underestimates it.
     """
-    fits = fit_curves(_points(closures, "elapsed - first_elapsed"), CLOSURE_KEY, SATURATION)
+    points = closures.analyse(lambda readings, _: _points(readings, "elapsed - first_elapsed"))
+    fits = fit_curves(points, CLOSURE_KEY, SATURATION)
     return fits.toDF(*CLOSURE_KEY, "points", "start_ppb", "initial_slope", "bend", "rmse")
 
 
 def robust_slopes(closures: Closures, delta_ppb: float = 2) -> DataFrame:
     """Each closure's CH4 line under the Huber loss, which spikes barely move."""
-    return fit_huber_lines(materialize(_points(closures, "elapsed")), CLOSURE_KEY, delta_ppb)
+
+    def fit(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+        points = materialize(_points(readings, "elapsed"))
+        return fit_huber_lines(points, CLOSURE_KEY, delta_ppb, tasks=tasks)
+
+    ordinary, oversized = closures.by_size()
+    lines = fit(ordinary, closures.tasks())
+    return lines if oversized is None else lines.union(fit(oversized))
 
 
 def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5) -> DataFrame:
@@ -57,9 +65,9 @@ def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5
     return cuts.withColumn("piece_starts", times).drop("starts")
 
 
-def _points(closures: Closures, x: str) -> DataFrame:
+def _points(readings: DataFrame, x: str) -> DataFrame:
     """CH4 as ``y`` against ``x``, in the closures where it is finite at enough distinct times."""
-    readings = closures.readings().where(is_finite("ch4"))
+    readings = readings.where(is_finite("ch4"))
     extents = readings.groupBy(*CLOSURE_KEY).agg(
         F.count_distinct("elapsed").alias("times"), F.min("elapsed").alias("first_elapsed")
     )

@@ -12,6 +12,7 @@ from tests.support import reading, settings, write_trial
 # Each analysis of whole closures, with the rows that it gives for the trial below.
 ANALYSES = {
     "best_linear_window": 4,
+    "robust_slopes": 4,
 }
 
 
