@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lidwise.plans.extraction.exported import of_kind, read_bundles
 from lidwise.plans.extraction.job import export_rows
 from lidwise.plans.extraction.sessions import ROW_TYPES
-from lidwise.scratch import materialize
+from lidwise.scratch import materialize, scratch_scope
 from lidwise.sources.exports import ExportFolder
 
 _RECEIPT = "chamber_id bigint, fingerprint string, attempt int"
@@ -29,12 +29,21 @@ def export_bundles(
     No bundle is published before all have been drafted, so an early failure saves nothing.
     ``wave_ends`` are chamber ids that cut a long export into waves, each finished before the next.
     """
+    with scratch_scope():
+        return _export_pending(rows, folder, stop_after_chamber, wave_ends)
+
+
+def _export_pending(
+    rows: DataFrame, folder: str, stop_after_chamber: int | None, wave_ends: Sequence[int]
+) -> int:
+    """The rows are stored, since the fingerprints and every wave would each join them anew."""
     output = ExportFolder(rows.sparkSession, folder)
     files = materialize(output.files(of_kind("chamber") & (F.col("format") == "csv")))
     attempt = 1 + (_receipts(files).agg(F.max("attempt")).first()[0] or 0)
 
     if stop_after_chamber is not None:
         rows = rows.where(F.col("chamber_id") <= stop_after_chamber)
+    rows = materialize(rows.select(*ROW_TYPES))
     finished = _receipts(output.intact(files))
     pending = materialize(_fingerprints(rows).join(finished, ["chamber_id", "fingerprint"], "anti"))
     receipt = F.to_json(F.struct("chamber_id", "fingerprint", F.lit(attempt).alias("attempt")))
