@@ -91,7 +91,7 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _bundles(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = sessions.session_rows(Closures(_readings(spark, args)))
+    rows = sessions.session_rows(Closures(_readings(spark, args)), in_ranges=True)
     resume.export_bundles(rows, args.output, args.stop_after_chamber, args.wave_ends)
     resume.bundle_progress(spark, args.output).orderBy("chamber_id").show(args.show)
 

@@ -36,7 +36,10 @@ def export_bundles(
 def _export_pending(
     rows: DataFrame, folder: str, stop_after_chamber: int | None, wave_ends: Sequence[int]
 ) -> int:
-    """The rows are stored, since the fingerprints and every wave would each join them anew."""
+    """The rows are stored, since the fingerprints and every wave would each join them anew.
+
+    If they come in ranges of chambers, a wave also skips the files of the others.
+    """
     output = ExportFolder(rows.sparkSession, folder)
     files = materialize(output.files(of_kind("chamber") & (F.col("format") == "csv")))
     attempt = 1 + (_receipts(files).agg(F.max("attempt")).first()[0] or 0)
