@@ -13,6 +13,7 @@ from tests.support import reading, settings, write_trial
 ANALYSES = {
     "best_linear_window": 4,
     "robust_slopes": 4,
+    "resample_closures": 80,
 }
 
 
