@@ -14,6 +14,7 @@ ANALYSES = {
     "best_linear_window": 4,
     "robust_slopes": 4,
     "resample_closures": 80,
+    "ebullition_split": 4,
 }
 
 
