@@ -15,6 +15,7 @@ ANALYSES = {
     "robust_slopes": 4,
     "resample_closures": 80,
     "ebullition_split": 4,
+    "ebullition_share_by_plot": 1,
 }
 
 
