@@ -146,12 +146,15 @@ class Segmenter:
         return np.where(n >= self.min_points, np.maximum(squares, 0) + self.penalty, np.inf)
 
 
-def cut_small_series(points: DataFrame, keys: list[str], segmenter: Segmenter) -> DataFrame:
+def cut_small_series(
+    points: DataFrame, keys: list[str], segmenter: Segmenter, tasks: int | None = None
+) -> DataFrame:
     """Cut groups that are known to fit in a task. ``x`` holds distinct whole numbers.
 
     The result has ``points``, ``cost``, and ``starts``: the first ``x`` of each piece.
     """
-    cuts = map_groups(points.select(*keys, "x", "y"), keys, ["x"], segmenter.cut_whole, _RESULTS)
+    points = points.select(*keys, "x", "y")
+    cuts = map_groups(points, keys, ["x"], segmenter.cut_whole, _RESULTS, tasks)
     return cuts.where(F.col("points") >= segmenter.min_points)
 
 

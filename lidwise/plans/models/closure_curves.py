@@ -58,7 +58,7 @@ def change_points(closures: Closures, penalty: float = 1000, min_points: int = 5
 
     segmenter = Segmenter(penalty, min_points)
     ordinary, oversized = closures.by_size()
-    cuts = cut_small_series(points(ordinary.repartition(*CLOSURE_KEY)), CLOSURE_KEY, segmenter)
+    cuts = cut_small_series(points(ordinary), CLOSURE_KEY, segmenter, closures.tasks())
     if oversized is not None:
         cuts = cuts.union(cut_series(points(oversized), CLOSURE_KEY, segmenter))
     times = F.transform("starts", lambda second: block_start(second.cast("bigint"), 1))

@@ -16,6 +16,7 @@ ANALYSES = {
     "resample_closures": 80,
     "ebullition_split": 4,
     "ebullition_share_by_plot": 1,
+    "closure_change_points": 4,
 }
 
 
