@@ -17,6 +17,7 @@ ANALYSES = {
     "ebullition_split": 4,
     "ebullition_share_by_plot": 1,
     "closure_change_points": 4,
+    "ebullition_by_pressure_trend": 1,
 }
 
 
