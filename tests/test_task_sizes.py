@@ -18,6 +18,7 @@ ANALYSES = {
     "ebullition_share_by_plot": 1,
     "closure_change_points": 4,
     "ebullition_by_pressure_trend": 1,
+    "screened_closure_fluxes": 4,
 }
 
 
