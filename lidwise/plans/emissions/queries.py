@@ -6,6 +6,7 @@ from lidwise.operators.closures import Closures
 from lidwise.plans.emissions import report
 from lidwise.scratch import materialize_result
 from lidwise.sources.tables import Trial
+from lidwise.tasks import small_tasks
 
 
 def screened_closure_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +33,5 @@ def emission_report(spark: SparkSession, data_dir: str) -> DataFrame:
             trial.table("weather"),
         )
 
-    return materialize_result(spark, totals)
+    with small_tasks(spark, trial.table("readings").count()):
+        return materialize_result(spark, totals)

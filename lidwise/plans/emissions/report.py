@@ -19,7 +19,8 @@ from lidwise.plans.quality.screening import (
 )
 from lidwise.plans.quality.sensors import spike_readings
 from lidwise.schemas import CLOSURE_KEY, READING_KEY
-from lidwise.scratch import materialize
+from lidwise.scratch import compact_tables, materialize, materialize_result
+from lidwise.tasks import small_tasks
 
 # Standard errors on either side of an estimate that make a 95 percent interval.
 _Z_95 = 1.96
@@ -33,15 +34,22 @@ def clean_readings(
     A spike's way up would pass for a bubble, so its CH4 is blanked.
     """
     needed = [*READING_KEY, "chamber_status", "chamber_tc", "ps01"]
-    corrected = dedupe_readings(apply_fixes(readings, fixes)).select(*needed, "ch4")
-    calibrated = calibrate(corrected, chambers, span_checks, ["ch4"])
-    calibrated = materialize(calibrated.select(corrected.columns))
-    spikes = materialize(spike_readings(calibrated).select(*READING_KEY, "local_median"))
-    return (
-        calibrated.join(spikes, READING_KEY, "left")
-        .withColumn("ch4", F.expr("if(local_median IS NULL, ch4, NULL)"))
-        .select(*needed, "ch4")
-    )
+
+    def cleaned() -> DataFrame:
+        corrected = dedupe_readings(apply_fixes(readings, fixes))
+        corrected = materialize(corrected.select(*needed, "ch4"))
+        calibrated = calibrate(corrected, chambers, span_checks, ["ch4"])
+        calibrated = materialize(calibrated.select(corrected.columns))
+        spikes = materialize(spike_readings(calibrated).select(*READING_KEY, "local_median"))
+        return (
+            calibrated.join(spikes, READING_KEY, "left")
+            .withColumn("ch4", F.expr("if(local_median IS NULL, ch4, NULL)"))
+            .select(*needed, "ch4")
+        )
+
+    spark = readings.sparkSession
+    with small_tasks(spark, readings.count()), compact_tables(spark):
+        return materialize_result(spark, cleaned)
 
 
 def screened_fluxes(closures: Closures, chambers: DataFrame, field_log: DataFrame) -> DataFrame:
@@ -55,6 +63,8 @@ def screened_fluxes(closures: Closures, chambers: DataFrame, field_log: DataFram
     # A closure fused across lost readings only seems to overlap all those in between.
     unfused = periods.where(seconds_between("active_start", "active_end") <= MAX_SECONDS)
     mixed = conflicted_closures(unfused, chambers).withColumn("is_mixed", F.lit(True))
+    # Stored, so that the tasks that sort the readings do not hold the joins below as well.
+    fluxes = materialize(split_fluxes(closures, chambers).drop("plot_id"))
     rejection = """CASE
         WHEN quality NOT IN ('ok', 'poor_fit') THEN quality
         WHEN total_flux IS NULL THEN 'no_flux'
@@ -64,7 +74,7 @@ def screened_fluxes(closures: Closures, chambers: DataFrame, field_log: DataFram
     return (
         quality_flags(closures)
         .join(chambers.select("chamber_id", "plot_id").dropna(), "chamber_id")
-        .join(split_fluxes(closures, chambers).drop("plot_id"), CLOSURE_KEY, "left")
+        .join(fluxes, CLOSURE_KEY, "left")
         .join(disturbed, CLOSURE_KEY, "left")
         .join(mixed, CLOSURE_KEY, "left")
         .selectExpr(*CLOSURE_KEY, "plot_id", "total_flux", "bubble_flux", rejection)

@@ -9,6 +9,7 @@ from lidwise.functions.status import has_key
 from lidwise.operators.intervals import cover_blocks, with_block
 from lidwise.operators.series import LongSeries, Running
 from lidwise.schemas import GASES
+from lidwise.scratch import materialize
 
 _ANALYSER_HISTORY = LongSeries(["analyser_id"], "checked_at")
 
@@ -71,9 +72,9 @@ def _spans_between_checks(span_checks: DataFrame, gases: list[str]) -> DataFrame
     )
     befores = {f"{gas}_before": Running(F.max, gas) for gas in gases}
     afters = {f"{gas}_after": Running(F.min, gas, backwards=True) for gas in gases}
-    timeline = _ANALYSER_HISTORY.with_neighbours(
-        _ANALYSER_HISTORY.with_running(checks, **befores, **afters), "checked_at", *afters
-    )
+    running = _ANALYSER_HISTORY.with_running(checks, **befores, **afters)
+    # Read twice below. Unless it is stored, a task holds the sort buffers of both readers.
+    timeline = materialize(_ANALYSER_HISTORY.with_neighbours(running, "checked_at", *afters))
     instant = seconds(1e-6)
     forever = clock_time("9999-12-31 23:59:59.999999")
     from_each_check = timeline.select(

@@ -10,6 +10,7 @@ from lidwise.schemas import GASES, READING_KEY
 from lidwise.scratch import scratch_folder
 from lidwise.sinks.store import Store
 from lidwise.sources.tables import Trial
+from lidwise.tasks import in_small_tasks
 
 
 def load_logger_files(
@@ -46,7 +47,7 @@ def archive_sorted_readings(
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and conflicting readings reduced to one per chamber and time."""
-    return corrections.dedupe_readings(Trial(spark, data_dir).table("readings"))
+    return in_small_tasks(Trial(spark, data_dir).table("readings"), corrections.dedupe_readings)
 
 
 def merge_reading_fixes(
@@ -68,5 +69,6 @@ def closure_changes_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame
 def calibrate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gas readings corrected for analyser drift."""
     trial = Trial(spark, data_dir)
-    rows = calibration.calibrate(trial.measurements, trial.chambers, trial.table("span_checks"))
+    checks = trial.table("span_checks")
+    rows = in_small_tasks(trial.measurements, calibration.calibrate, trial.chambers, checks)
     return rows.select(*READING_KEY, *GASES, "ch4_factor")

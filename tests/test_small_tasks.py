@@ -55,3 +55,13 @@ def test_tighter_limits_stay_and_all_come_back_after_a_failure(spark):
             assert limits() == ["1048576", "4000000", "1000"]
             raise EOFError
         assert limits() == ["1m", None, "8"]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("emission_report", 1), ("dedupe_readings", 400), ("calibrate_readings", 400)],
+)
+def test_readings_are_cleaned_in_small_tasks(spark, trial, shares, name, rows):
+    with settings(spark, {TASK_ROWS.key: 40}):
+        assert QUERIES[name](spark, trial).count() == rows
+    assert set(shares) == {(40, max(10, spark.sparkContext.defaultParallelism))}
